@@ -43,7 +43,9 @@ def amount_bands(amounts: pd.Series) -> pd.Series:
 
 def discounts(amounts: pd.Series, countries: pd.Series, statuses: pd.Series) -> pd.Series:
     rates = countries.map(DISCOUNT_RATES).astype(float).fillna(OTHER_DISCOUNT_RATE)
-    return amounts * rates.where(statuses == "completed", 0.0)
+    products = amounts * rates.where(statuses == "completed", 0.0)
+    # An explicit mask keeps a computed NaN apart from a missing amount.
+    return pd.Series(pd.arrays.FloatingArray(products.to_numpy(), amounts.isna().to_numpy()))
 
 
 def emails_parts(emails: pd.Series) -> pd.DataFrame:

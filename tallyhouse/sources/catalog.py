@@ -15,6 +15,7 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.plans.sizing import estimated_bytes, task_bytes
+from tallyhouse.sources.folders import limit_listing_tasks
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.sinks import clustered
 
@@ -33,6 +34,7 @@ class Database:
     @classmethod
     def open(cls, spark: SparkSession, name: str | None = None) -> "Database":
         """The named database, created if needed or, for a trial run without a name, a new one in scratch."""
+        limit_listing_tasks(spark)
         if name:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}")
             return cls(spark, name)

@@ -5,6 +5,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.plans.sizing import shuffle_partitions
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """List partition folders with as many tasks as a shuffle has, unless the session says otherwise.
+
+    By default Spark starts one task per folder, which for a table kept by date takes longer than the listing.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, shuffle_partitions(spark))
+
 
 @dataclass(frozen=True)
 class Folder:

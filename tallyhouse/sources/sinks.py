@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.plans.sizing import fits_one_task
+from tallyhouse.sources.folders import limit_listing_tasks
 
 _CODEC = "snappy"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -63,6 +64,7 @@ def replace_table(
         rows = rows.observe(written, F.count("*").alias("rows"))
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by), _CODEC)
 
+    limit_listing_tasks(frame.sparkSession)
     stored = frame.sparkSession.read.schema(rows.schema).parquet(path)
     if verify and (found := stored.count()) != written.get["rows"]:
         raise VerificationError(f"Wrote {written.get['rows']} rows to {path}, but read back {found}.")

@@ -11,7 +11,7 @@ SELECT
     total_rows - count(*) FILTER (email LIKE '%@%') AS emails_without_at,
     total_rows - count(*) FILTER (regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}'))
         AS invalid_emails,
-    count(*) FILTER (customer_name = lower(customer_name) AND customer_name <> upper(customer_name)) AS lowercase_names
+    count(*) FILTER (regexp_full_match(customer_name, '\P{Lu}*\p{Ll}\P{Lu}*')) AS lowercase_names
 FROM (VALUES ('raw'), ('staging')) AS layers (layer)
 LEFT JOIN (
     SELECT 'raw' AS layer, true AS present, customer_id, customer_name, email, country FROM landing_customers

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, limit_listing_tasks
 from tallyhouse.sources.sinks import replace_table
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
 from tallyhouse.warehouse.model import ENTITIES, INGESTED_AT, PARTITION_DATE, RAW, SOURCE_FILE, STAGING
@@ -55,6 +55,9 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        limit_listing_tasks(self.spark)
+
     def folder(self, *names: str) -> Folder:
         return Folder(self.spark, self.root).child("/".join(names))
 
