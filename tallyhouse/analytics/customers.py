@@ -15,7 +15,7 @@ from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.pairs import member_pairs
 from tallyhouse.operators.ranking import tile, top_rows, top_rows_per_group, with_tile
 from tallyhouse.warehouse.model import cents, completed, is_completed
-from tallyhouse.warehouse.sales import line_sales, with_customer, with_product
+from tallyhouse.warehouse.sales import line_sales, with_product
 from tallyhouse.warehouse.store import Staging
 
 QUINTILES = 5
@@ -210,19 +210,8 @@ def namesake_groups(staging: Staging) -> DataFrame:
     return members.select(*customers.columns, "first_customer_id", "namesakes")
 
 
-def line_details(staging: Staging) -> DataFrame:
-    """Every order line, of any status, with its order's date, its customer's name and its product."""
-    lines = staging.order_items.drop("discount_percent")
-    orders = with_customer(staging.orders.select("order_id", "customer_id", "order_date"), staging, "customer_name")
-    detailed = with_product(lookup_join(lines, orders, "order_id"), staging, "product_name", "category")
-    return detailed.select(
-        "order_item_id",
-        "order_id",
-        "order_date",
-        "customer_name",
-        "product_name",
-        "category",
-        "quantity",
-        "unit_price",
-        "line_total",
-    )
+def without_orders(staging: Staging, as_of: date) -> DataFrame:
+    """The customers who never placed an order of any status, and how long ago they signed up."""
+    idle = staging.customers.join(staging.orders.select("customer_id").distinct(), "customer_id", "anti")
+    days = F.datediff(F.lit(as_of), "signup_date")
+    return idle.select("customer_id", "customer_name", "email", "signup_date", days.alias("days_since_signup"))

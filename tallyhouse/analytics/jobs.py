@@ -1,10 +1,11 @@
 """Analytics jobs. Their data folder is a stored warehouse, or holds landing tables that they stage first."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import customers, products, revenue
+from tallyhouse.analytics import customers, orders, products, revenue
 from tallyhouse.analytics.segments import learn_segments
 from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.sources.tables import read_table
@@ -53,6 +54,11 @@ def customer_namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.namesake_groups(open_staging(spark, data_dir))
 
 
+def customers_without_orders(spark: SparkSession, data_dir: str, *, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+    """List the customers who signed up but never ordered."""
+    return customers.without_orders(open_staging(spark, data_dir), as_of)
+
+
 def top_customers_by_category(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """Find the customers who spend most in each product category."""
     return customers.top_spenders_by_category(open_staging(spark, data_dir), top)
@@ -70,7 +76,29 @@ def segment_country_revenue(spark: SparkSession, data_dir: str, *, top: int = 20
 
 def order_line_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give analysts one wide table of all order lines with their order, customer and product."""
-    return customers.line_details(open_staging(spark, data_dir))
+    return orders.line_details(open_staging(spark, data_dir))
+
+
+def order_value_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each order its amount as a percentage of the mean order value."""
+    return orders.against_average(open_staging(spark, data_dir))
+
+
+def top_orders_of_quarter(
+    spark: SparkSession, data_dir: str, *, as_of: date = WAREHOUSE_AS_OF, above: Decimal = Decimal(1000), top: int = 20
+) -> DataFrame:
+    """List the largest completed orders above an amount in the quarter of the reporting date."""
+    return orders.largest_of_quarter(open_staging(spark, data_dir), as_of, above, top)
+
+
+def category_product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report units and revenue per product, with a subtotal per category and the grand total."""
+    return products.revenue_rollup(open_staging(spark, data_dir))
+
+
+def product_price_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the products by price, overall and within their category, with and without gaps after ties."""
+    return products.price_ranks(open_staging(spark, data_dir))
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +134,7 @@ def executive_dashboard(spark: SparkSession, data_dir: str, *, top: int = 10) ->
 
 def order_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the order amounts of each status, with exact percentiles."""
-    return revenue.order_values_by_status(open_staging(spark, data_dir))
+    return orders.values_by_status(open_staging(spark, data_dir))
 
 
 def revenue_growth_mom(spark: SparkSession, data_dir: str) -> DataFrame:

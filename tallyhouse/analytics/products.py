@@ -7,7 +7,8 @@ from tallyhouse.functions.numbers import or_zero, ratio
 from tallyhouse.operators.hierarchy import PATH_SEPARATOR, root_paths
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.pairs import member_pairs
-from tallyhouse.operators.ranking import top_rows
+from tallyhouse.operators.ranking import top_rows, with_standings
+from tallyhouse.operators.reshape import rollup_levels, subtotals
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.warehouse.model import cents
 from tallyhouse.warehouse.sales import line_sales, with_product
@@ -63,6 +64,35 @@ def best_sellers(staging: Staging, top: int) -> DataFrame:
     )
 
 
+def revenue_rollup(staging: Staging) -> DataFrame:
+    """Units and revenue per product, per category and in total. The rollup multiplies products, not lines."""
+    sums = {"quantity": F.sum("quantity"), "revenue": F.sum("revenue")}
+    sold = line_sales(staging).groupBy("product_id").agg(*[total.alias(name) for name, total in sums.items()])
+    levels = rollup_levels(["category", "product_id"])
+    return subtotals(sold.join(staging.products, "product_id"), levels, {**sums, "name": F.max("product_name")}).select(
+        "grouped_by",
+        "category",
+        "product_id",
+        F.when(F.col("product_id").isNotNull(), F.col("name")).alias("product_name"),
+        F.col("quantity").alias("total_quantity"),
+        cents("revenue").alias("total_revenue"),
+    )
+
+
+def price_ranks(staging: Staging) -> DataFrame:
+    """Each product's rank and dense rank by price, dearest first, among all products and within its category."""
+    products = staging.products.select("product_id", "product_name", "category", "price")
+
+    def ranks(scope: str, groups: list[str]) -> DataFrame:
+        return with_standings(products.drop("product_name"), "price", groups).select(
+            "product_id",
+            (F.col("rows_above") + 1).alias(f"{scope}_rank"),
+            (F.col("values_above") + 1).alias(f"{scope}_dense_rank"),
+        )
+
+    return products.join(ranks("overall", []), "product_id").join(ranks("category", ["category"]), "product_id")
+
+
 def bought_together(staging: Staging) -> DataFrame:
     """Each pair of products that orders of any status hold together, with the confidence in both directions."""
     holdings = staging.order_items.select("order_id", "product_id")
@@ -88,7 +118,8 @@ def bought_together(staging: Staging) -> DataFrame:
 def priciest_per_category(staging: Staging, compared_category: str) -> DataFrame:
     """The dearest products of each category, ties kept, and whether they top ``all`` or ``any`` of another's."""
     products = staging.products.select("product_id", "product_name", "category", "price")
-    ranges = materialize(products.groupBy("category").agg(F.min("price").alias("lowest"), F.max("price").alias("price")))
+    extremes = [F.min("price").alias("lowest"), F.max("price").alias("price")]
+    ranges = materialize(products.groupBy("category").agg(*extremes))
     compared = ranges.filter(F.col("category") == compared_category)
     dearest = lookup_join(products, ranges.drop("lowest"), ["category", "price"], "semi")
     return dearest.select(

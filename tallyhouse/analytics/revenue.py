@@ -1,4 +1,4 @@
-"""Revenue over time, its distribution, and the executive dashboard.
+"""Revenue over time, and the executive dashboard.
 
 The windows here run over daily or monthly totals, whose number the calendar bounds.
 """
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnLike, as_column
 from tallyhouse.functions.numbers import growth_percentage, ratio, sum_or_zero
 from tallyhouse.operators.reshape import labelled_stack
-from tallyhouse.operators.statistics import QUARTILES_AND_P95, exact_quantiles
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.warehouse.model import REVENUE, cents, completed
@@ -46,21 +45,6 @@ def cumulative(staging: Staging) -> DataFrame:
     )
 
 
-def order_values_by_status(staging: Staging) -> DataFrame:
-    """Totals, dispersion and exact percentiles of the order amounts of each status."""
-    orders, amount = staging.orders, "total_amount"
-    moments = orders.groupBy("order_status").agg(
-        F.count("*").alias("total_orders"),
-        F.sum(amount).alias("total_revenue"),
-        F.min(amount).alias("min_value"),
-        F.max(amount).alias("max_value"),
-        ratio(F.sum(amount), F.count("*")).alias("mean_value"),
-        F.var_samp(amount).alias("variance_value"),
-        F.stddev_samp(amount).alias("stddev_value"),
-    )
-    return moments.join(exact_quantiles(orders, amount, QUARTILES_AND_P95, ["order_status"]), "order_status")
-
-
 def _metrics(frame: DataFrame, label: ColumnLike, value: ColumnLike, entity_id: str | None = None) -> DataFrame:
     entity = F.col(entity_id) if entity_id else F.lit(None)
     return frame.select(

@@ -1,6 +1,8 @@
 """Customer segments learned by k-means from recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,39 +10,52 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import materialize
 
+Centre = Sequence[float]
+
 _RESTARTS = 6
 _MAX_ITERATIONS = 50
 # A run has converged once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
 
 
-def _standardized_point(buyers: DataFrame) -> Column:
+def _standardized_axes(buyers: DataFrame) -> list[Column]:
     """The logarithms of the three values, which tame their long tails, each scaled to mean 0 and deviation 1."""
     axes = [F.log1p(F.greatest("recency_days", F.lit(0))), F.log1p("frequency"), F.log1p("monetary")]
     moments = buyers.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
-    scaled = [
+    return [
         (axis - mean) / deviation if deviation else F.lit(0.0)
         for axis, (mean, deviation) in zip(axes, moments, strict=True)
     ]
-    return F.array(*scaled)
 
 
-def _best_model(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """The tightest of several runs among those that use most segments; one run may end in a poor optimum.
+def _centres(points: DataFrame, segments: int, seed: int) -> list[Centre]:
+    """The centres of the tightest of several runs among those that use most segments.
 
-    The first run starts from random points, which gives it a full set of centres however few points there are.
+    A single run may end in a poor optimum. The first starts from random points, which gives it a full set
+    of centres however close together the points lie.
     """
+    if points.count() <= segments:
+        return [row.point for row in points.collect()]
+    features = points.withColumn("features", array_to_vector("point"))
 
-    def fit(run: int) -> KMeansModel:
+    def fit(run: int) -> tuple[int, float, list[Centre]]:
         start = "random" if run == 0 else "k-means||"
-        return KMeans(
+        model = KMeans(
             k=segments, seed=seed + run, initMode=start, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="buyers"
-        ).fit(points)
+        ).fit(features)
+        unused = model.summary.clusterSizes.count(0)
+        return unused, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    *_, centres = min(for_each(points.sparkSession, range(_RESTARTS), fit).values())
+    return centres
 
-    def badness(model: KMeansModel) -> tuple[int, float]:
-        return sum(size == 0 for size in model.summary.clusterSizes), model.summary.trainingCost
 
-    return min(for_each(points.sparkSession, range(_RESTARTS), fit).values(), key=badness)
+def _nearest(axes: Sequence[Column], centres: Sequence[Centre]) -> Column:
+    """The position, from 1, of the centre that is nearest to each row."""
+    distances = F.array(
+        *[sum((axis - at) ** 2 for axis, at in zip(axes, centre, strict=True)) for centre in centres]
+    ).cast("array<double>")
+    return F.array_position(distances, F.array_min(distances))
 
 
 def learn_segments(rfm_values: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
@@ -49,15 +64,11 @@ def learn_segments(rfm_values: DataFrame, segments: int = 5, seed: int = 42) ->
     All buyers take part; those with equal values are one weighted point.
     """
     buyers = materialize(rfm_values)
-    if buyers.isEmpty():
-        return buyers.withColumn("segment_no", F.lit(1))
-
-    point = _standardized_point(buyers)
-    points = buyers.groupBy(point.alias("point")).agg(F.count("*").alias("buyers"))
-    model = _best_model(materialize(points).withColumn("features", array_to_vector("point")), segments, seed)
-
-    assigned = model.transform(buyers.withColumn("features", array_to_vector(point)))
-    spend = assigned.groupBy("prediction").agg(F.avg("monetary").alias("mean")).collect()
-    by_spend = [row.prediction for row in sorted(spend, key=lambda row: (-row.mean, row.prediction))]
-    segment_no = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
-    return assigned.select(*buyers.columns, segment_no.alias("segment_no"))
+    axes = _standardized_axes(buyers)
+    points = materialize(buyers.groupBy(F.array(*axes).alias("point")).agg(F.count("*").alias("buyers")))
+    assigned = buyers.withColumn("centre", _nearest(axes, _centres(points, segments, seed)))
+
+    spend = assigned.groupBy("centre").agg(F.avg("monetary").alias("mean")).collect()
+    by_spend = [row.centre for row in sorted(spend, key=lambda row: (-row.mean, row.centre))]
+    segment_no = F.array_position(F.lit(by_spend).cast("array<bigint>"), F.col("centre"))
+    return assigned.select(*buyers.columns, segment_no.cast("int").alias("segment_no"))

@@ -53,7 +53,7 @@ def ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
 def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, result_type: str) -> Column:
     """The exact quotient of two numbers of up to six decimals, rounded half-up to two places.
 
-    Decimal division already rounds at its sixth place, so rounding that again can be a cent off.
+    A decimal quotient comes rounded at its sixth place, so rounding it again can be a cent off.
     Cutting the quotient after the third place loses nothing that the rounding depends on.
     The result is null for a zero divisor.
     """

@@ -128,9 +128,11 @@ def follow_revenue(
     output_dir: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream the order feed into revenue per day and country: until caught up or, given an interval, for good."""
-    await_all([daily_revenue.start_daily_revenue(spark, feed_dir, output_dir, Pace(interval, files_per_batch))])
+    pace = Pace(interval, files_per_batch)
+    await_all([daily_revenue.start_daily_revenue(spark, feed_dir, output_dir, pace, state_partitions)])
     return daily_revenue.revenue_table(spark, output_dir).read()
 
 

@@ -14,15 +14,16 @@ from tallyhouse.plans.sizing import fits_broadcast
 
 LOOKUP_FORMS = ("inner", "left", "semi", "anti")
 MATCH_FORMS = (*LOOKUP_FORMS, "right", "full")
+SHUFFLE_STRATEGIES = ("merge", "shuffle_hash")
 
 _KEY = "_key"
 _LEFT_PIECE = "_left_piece"
 _RIGHT_PIECE = "_right_piece"
 
 
-def _require_form(how: str, forms: tuple[str, ...]) -> None:
-    if how not in forms:
-        raise ValueError(f"Unknown join form {how!r}; choose from {', '.join(forms)}.")
+def _require(what: str, choice: str, choices: tuple[str, ...]) -> None:
+    if choice not in choices:
+        raise ValueError(f"Unknown join {what} {choice!r}; choose from {', '.join(choices)}.")
 
 
 def _own_piece(frame: DataFrame, pieces: str) -> Column:
@@ -44,17 +45,19 @@ def lookup_join(
     *,
     nulls_match: bool = False,
     count_keys_in: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join many rows per key to at most a few rows per key.
 
     A dimension under the broadcast threshold is broadcast. Otherwise the hot keys of the facts are salted
     and only their dimension rows are copied. Facts are spread by their values, so keep an id among them.
     ``count_keys_in`` names a frame with the same hot keys that is cheaper to scan than the facts.
+    ``strategy`` insists on a shuffled join, by sorting (``merge``) or without (``shuffle_hash``).
     """
-    _require_form(how, LOOKUP_FORMS)
+    _require("form", how, LOOKUP_FORMS)
     keys = as_names(keys)
     hot = None
-    if not fits_broadcast(dimension):
+    if strategy or not fits_broadcast(dimension):
         hot = hot_keys(facts if count_keys_in is None else count_keys_in, keys)
 
     helpers = []
@@ -68,6 +71,9 @@ def lookup_join(
         facts, dimension = facts.withColumn(_KEY, packed), dimension.withColumn(_KEY, packed).drop(*keys)
         keys = []
         helpers.append(_KEY)
+    if strategy:
+        _require("strategy", strategy, SHUFFLE_STRATEGIES)
+        dimension = dimension.hint(strategy)
     return facts.join(dimension, [*keys, *helpers], how).drop(*helpers)
 
 
@@ -77,7 +83,7 @@ def bucketed_join(facts: DataFrame, dimension: DataFrame, keys: Names, how: str
     A bucket is joined by one task, so the rows of hot keys take a second route: a scan split by file size
     and a broadcast of their few dimension rows.
     """
-    _require_form(how, LOOKUP_FORMS)
+    _require("form", how, LOOKUP_FORMS)
     keys = as_names(keys)
     hot = None if fits_broadcast(dimension) else hot_keys(facts, keys)
     if hot is None:
@@ -97,7 +103,7 @@ def match_join(left: DataFrame, right: DataFrame, keys: Names, how: str = "inner
     A hot key becomes a grid: each left row takes one row of it, each right row one column, and every
     pair meets in exactly one cell.
     """
-    _require_form(how, MATCH_FORMS)
+    _require("form", how, MATCH_FORMS)
     keys = as_names(keys)
     if how in ("semi", "anti"):
         return lookup_join(left, right.select(as_columns(keys)).distinct(), keys, how)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import Names, as_names
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.sizing import shuffle_partitions
+
+_TILE_TASKS_PER_PARTITION = 4
 
 
 def member_pairs(frame: DataFrame, groups: Names, member: str, block_size: int = 512) -> DataFrame:
@@ -43,11 +46,11 @@ def member_pairs(frame: DataFrame, groups: Names, member: str, block_size: int =
         block.alias("_column"),
         F.col("_members").alias("_partners"),
     )
-    # The tiles are small in bytes but large in pairs, so their partitions must not be merged by size.
-    tile, tasks = [*groups, "_row", "_column"], frame.sparkSession.sparkContext.defaultParallelism * 4
+    # The tiles are small in bytes but large in pairs, so they get partitions that are not merged by size.
+    tile = [*groups, "_row", "_column"]
     across_blocks = (
-        earlier.repartition(tasks, *tile)
-        .join(later.repartition(tasks, *tile), tile)
+        earlier.join(later, tile)
+        .repartition(shuffle_partitions(frame.sparkSession) * _TILE_TASKS_PER_PARTITION, *tile)
         .select(*groups, F.explode("_members").alias("_one"), "_partners")
         .select(*groups, "_one", F.explode("_partners").alias("_other"))
         .select(*groups, F.least("_one", "_other").alias("low"), F.greatest("_one", "_other").alias("high"))

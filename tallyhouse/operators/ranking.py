@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, as_column, as_columns
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import number_rows, running_sums
 
 
@@ -80,3 +81,8 @@ def value_standings(frame: DataFrame, column: str, groups: Sequence[str] = ()) -
         (F.col("_values_total") - F.col("_values")).alias("values_above"),
         F.col("_rows_total").alias("group_rows"),
     )
+
+
+def with_standings(frame: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:
+    """The rows that have a value, with the columns of ``value_standings``."""
+    return lookup_join(frame, value_standings(frame, column, groups), [*groups, column], nulls_match=True)

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import headline
 from tallyhouse.functions.numbers import percentage, rounded_ratio, sum_or_zero
 from tallyhouse.quality.grades import FAIL, PASS, pass_or_fail
 from tallyhouse.quality.rules import Outcome, Rule
@@ -32,7 +33,7 @@ def _outcome(frame: DataFrame, rule: Rule) -> tuple[Outcome, str | None]:
         outcome = rule.evaluate(frame)
         frame.agg(outcome.failed_rows)  # Resolves the expression without running it.
     except AnalysisException as error:
-        return cannot_run, str(error).partition("\n")[0]
+        return cannot_run, headline(error)
     return outcome, None
 
 

@@ -1,6 +1,7 @@
-"""The Spark session of the command line. Library functions work with any session they are given."""
+"""Spark sessions and their settings. Library functions work with any classic session that they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,23 @@ DEFAULT_SETTINGS = {
 }
 
 
-def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def open_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the given master or, without one, for the master that ``spark-submit`` names."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while, and then give the session its own back."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -41,10 +41,9 @@ def order_features(baskets: DataFrame) -> DataFrame:
 
 def lines(baskets: DataFrame) -> DataFrame:
     """One row per list position, from 0. The shorter list is padded with nulls, and a null list gives no rows."""
-    zipped = F.posexplode(F.arrays_zip("products", "prices")).alias("line_no", "line")
-    return baskets.select("order_id", "customer_id", zipped).select(
-        "order_id", "line_no", "customer_id", F.col("line.products").alias("product"), F.col("line.prices").alias("price")
-    )
+    zipped = F.arrays_zip(F.col("products").alias("product"), F.col("prices").alias("price"))
+    numbered = baskets.select("order_id", F.posexplode(zipped).alias("line_no", "line"), "customer_id")
+    return numbered.select("order_id", "line_no", "customer_id", "line.*")
 
 
 def list_fields(baskets: DataFrame) -> DataFrame:

@@ -73,7 +73,9 @@ def best_customers_per_city(
     """The cities' customers with most completed revenue from listed products, ties kept, and their shares."""
     residents = customers.filter(F.col("city").isin(*cities) & (F.col("age") >= min_age))
     residents = residents.select("customer_id", "name", "city", "tier")
-    sales = orders.filter(is_completed()).select("customer_id", "record_id", "order_id", "product_id", "order_date", "amount")
+    sales = orders.filter(is_completed()).select(
+        "customer_id", "record_id", "order_id", "product_id", "order_date", "amount"
+    )
     local_sales = bucketed_join(sales, residents, "customer_id")
     listed_sales = lookup_join(local_sales, products.select("product_id"), "product_id", "semi", count_keys_in=sales)
     spenders = materialize(

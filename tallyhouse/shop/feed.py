@@ -18,7 +18,9 @@ def is_completed() -> Column:
 
 def typed(feed: DataFrame) -> DataFrame:
     """The feed with real dates and exact money; what cannot be read is null."""
-    return feed.withColumns({"order_date": parse_date("order_date"), "amount": money("amount"), "price": money("price")})
+    return feed.withColumns(
+        {"order_date": parse_date("order_date"), "amount": money("amount"), "price": money("price")}
+    )
 
 
 def with_order_month(feed: DataFrame) -> DataFrame:

@@ -66,9 +66,15 @@ def orders_write_modes(spark: SparkSession, data_dir: str, *, output_dir: str |
     return exports.write_in_turn(spark, writes, output_path(spark, output_dir, "written_orders"))
 
 
-def enriched_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the orders with their customer, product and country code, kept by the customer's country."""
-    enriched = lookups.enrich(_feed(spark, data_dir), _customers(spark, data_dir), _catalog(spark, data_dir))
+def enriched_orders(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, join_strategy: str | None = None
+) -> DataFrame:
+    """Store the orders with their customer, product and country code, kept by the customer's country.
+
+    The customers are joined by ``merge`` or ``shuffle_hash`` if asked; otherwise their size decides.
+    """
+    feed, customers, catalog = _feed(spark, data_dir), _customers(spark, data_dir), _catalog(spark, data_dir)
+    enriched = lookups.enrich(feed, customers, catalog, join_strategy)
     return replace_table(enriched, output_path(spark, output_dir, "enriched_orders"), ["country"], verify=True)
 
 

@@ -25,7 +25,7 @@ UNKNOWN, UNKNOWN_CODE = "Unknown", "UNKNOWN"
 DAYS_PER_YEAR = 365
 
 
-def enrich(feed: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich(feed: DataFrame, customers: DataFrame, catalog: DataFrame, join_strategy: str | None = None) -> DataFrame:
     """Every order with its customer, its product and the code of its shop's country; misses get defaults."""
     codes = F.map_from_arrays(F.lit(list(COUNTRY_CODES)), F.lit(list(COUNTRY_CODES.values())))
     country_code = F.coalesce(F.try_element_at(codes, F.col("country")), F.lit(UNKNOWN_CODE)).alias("country_code")
@@ -35,7 +35,7 @@ def enrich(feed: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFra
     profiles = customers.select(
         "customer_id", F.col("name").alias("customer_name"), "country", F.col("tier").alias("customer_tier")
     )
-    with_customer = lookup_join(orders, profiles, "customer_id", "left")
+    with_customer = lookup_join(orders, profiles, "customer_id", "left", strategy=join_strategy)
     return (
         lookup_join(with_customer, catalog, "product_id", "left", count_keys_in=feed)
         .fillna(UNKNOWN, ["customer_name", "country", "customer_tier", "product_name", "category"])

@@ -1,21 +1,22 @@
 """Catalog tables: databases, bucketed layouts, schema changes, views and an inventory."""
 
+import atexit
 import logging
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SPARK_ERRORS, headline
 from tallyhouse.functions.columns import quoted
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.plans.sizing import estimated_bytes, task_bytes
-from tallyhouse.sources.folders import limit_listing_tasks
+from tallyhouse.sources.folders import Folder, limit_listing_tasks
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.sinks import clustered
 
@@ -33,13 +34,20 @@ class Database:
 
     @classmethod
     def open(cls, spark: SparkSession, name: str | None = None) -> "Database":
-        """The named database, created if needed or, for a trial run without a name, a new one in scratch."""
+        """The named database, created if needed. Without a name, a new one that lasts as long as the application."""
         limit_listing_tasks(spark)
         if name:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}")
             return cls(spark, name)
         name = f"tallyhouse_{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE {name} LOCATION :folder", args={"folder": scratch_path(spark, "database")})
+
+        @atexit.register
+        def drop() -> None:
+            if SparkSession.getActiveSession() is not None:
+                with suppress(*SPARK_ERRORS):
+                    spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
         return cls(spark, name)
 
     def qualified(self, table: str) -> str:
@@ -58,7 +66,8 @@ class Database:
 
     def register(self, table: str, path: str) -> None:
         """Make existing Parquet files a table. They are not copied, and dropping the table leaves them."""
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION :path", args={"path": path})
+        location = Folder(self.spark, path).absolute_path()
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION :path", args={"path": location})
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
@@ -155,8 +164,8 @@ def inventory(spark: SparkSession, databases: Mapping[str, Database]) -> DataFra
             frame = databases[reported_name].read(table)
             columns = len(frame.columns)
             return reported_name, table, columns, frame.count(), "SUCCESS"
-        except (PySparkException, Py4JJavaError) as error:
-            logger.warning("Cannot read %s.%s: %s", reported_name, table, str(error).partition("\n")[0])
+        except SPARK_ERRORS as error:
+            logger.warning("Cannot read %s.%s: %s", reported_name, table, headline(error))
             return reported_name, table, columns, -1, "FAILED"
 
     entries = [(name, table) for name, database in databases.items() for table in database.table_names()]

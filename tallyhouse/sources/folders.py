@@ -34,6 +34,10 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute_path(self) -> str:
+        file_system, location = self._resolve()
+        return file_system.makeQualified(location).toString()
+
     def exists(self) -> bool:
         file_system, location = self._resolve()
         return file_system.exists(location)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallyhouse.errors import VerificationError
+from tallyhouse.functions.columns import as_columns
 from tallyhouse.plans.sizing import fits_one_task
 from tallyhouse.sources.folders import limit_listing_tasks
 
@@ -16,10 +18,6 @@ _MAX_FOLDER_VALUE_BYTES = 64
 _EXACT_PREFIX = "_exact_"
 
 
-class VerificationError(RuntimeError):
-    """A table that was read back does not hold what was written."""
-
-
 def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring together the rows that go to one folder or bucket.
 
@@ -68,7 +66,7 @@ def replace_table(
     stored = frame.sparkSession.read.schema(rows.schema).parquet(path)
     if verify and (found := stored.count()) != written.get["rows"]:
         raise VerificationError(f"Wrote {written.get['rows']} rows to {path}, but read back {found}.")
-    return with_exact_folder_values(stored).select(frame.columns)
+    return with_exact_folder_values(stored).select(as_columns(frame.columns))
 
 
 def append_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

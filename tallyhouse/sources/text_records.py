@@ -89,13 +89,11 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None,
     dates = [field.name for field in fields if isinstance(field.dataType, DateType)]
     as_written = [StructField(field.name, StringType()) if field.name in dates else field for field in fields]
     line, record = F.col("value"), F.col("record")
+    is_one_object = line.rlike(r"\A\s*\{") & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
+    decoded = F.from_json(line, StructType(as_written).add(CORRUPT_RECORD, "string"), options)
     lines = spark.read.text(folder, pathGlobFilter=pattern).filter(line != "")
-    parsed = lines.select(
-        _file_name(), line, F.from_json(line, StructType(as_written).add(CORRUPT_RECORD, "string"), options).alias("record")
-    )
+    parsed = lines.select(_file_name(), line, F.when(is_one_object, decoded).alias("record"))
 
-    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
-    parsed = parsed.withColumn("record", F.when(is_one_value & line.rlike(r"\A\s*\{"), record))
     values = {name: parse_date(record[name]) if name in dates else record[name] for name in fields.names}
     dates_fit = [record[name].isNull() | values[name].isNotNull() for name in dates]
     is_sound = all_of([record.isNotNull(), record[CORRUPT_RECORD].isNull(), *dates_fit])

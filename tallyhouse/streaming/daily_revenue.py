@@ -1,12 +1,13 @@
 """Keep the completed revenue per day and country up to date from the order feed."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import settings
 from tallyhouse.shop.feed import is_completed, total, typed
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.daily_table import DailyTable
@@ -24,42 +25,44 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings while a stream starts. It copies them, and the session gets its own back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def revenue_table(spark: SparkSession, output_dir: str) -> DailyTable:
     columns = "order_date date, country string, orders bigint, revenue decimal(28,2)"
     return DailyTable(spark, f"{output_dir}/daily_revenue", columns)
 
 
+def _distinct_rows(frame: DataFrame) -> DataFrame:
+    """On a stream, ``distinct`` sends all copies of a row to one task, so each task first drops its own copies."""
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return frame.mapInArrow(without_copies, frame.schema).distinct()
+
+
 def daily_revenue(feed: DataFrame) -> DataFrame:
     """Orders and revenue per day and country, of a stream or a batch.
 
     There is no watermark: an order may come again months later, and no row may be dropped for being late.
     """
     orders = typed(feed).filter(is_completed()).select(*ORDER_IDENTITY).dropna(subset=["order_id", "order_date"])
-    return (
-        orders.dropDuplicates()
-        .groupBy("order_date", "country")
-        .agg(F.count("*").alias("orders"), total().alias("revenue"))
-    )
+    days = _distinct_rows(orders).groupBy("order_date", "country")
+    return days.agg(F.count("*").alias("orders"), total().alias("revenue"))
 
 
-def start_daily_revenue(spark: SparkSession, feed_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Follow the feed's files and rewrite ``revenue_table`` after each batch."""
+def start_daily_revenue(
+    spark: SparkSession, feed_dir: str, output_dir: str, pace: Pace = Pace(), state_partitions: int | None = None
+) -> StreamingQuery:
+    """Follow the feed's files and rewrite ``revenue_table`` after each batch.
+
+    The first start fixes the number of state partitions for good. Every batch commits each of them, so the
+    default is one per core.
+    """
     table = revenue_table(spark, output_dir)
     table.create()
     totals = daily_revenue(pace.read(spark, feed_dir, SCHEMAS["order_feed"]))
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda days, _: table.update(days))
-    with _settings(spark, _STATE_SETTINGS):
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    # A stream copies the session's settings as it starts.
+    with settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         return pace.start(writer, f"{output_dir}/_checkpoints/daily_revenue")

@@ -11,11 +11,10 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SPARK_ERRORS, headline
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.plans.concurrency import for_each
@@ -126,14 +125,14 @@ def _metadata_checks(warehouse: Warehouse) -> Iterator[Check]:
 def _take(measurement: Measurement) -> object:
     try:
         return measurement()
-    except (PySparkException, Py4JJavaError) as error:
+    except SPARK_ERRORS as error:
         return error
 
 
 def _result(check: Check, figures: list) -> tuple[bool, str]:
     for figure in figures:
         if isinstance(figure, Exception):
-            return False, "cannot run: " + str(figure).partition("\n")[0]
+            return False, f"cannot run: {headline(figure)}"
     if check.entry is not None:
         figures = [figure[check.entry] for figure in figures]
     return check.holds(*figures), "found " + " and ".join(str(figure) for figure in figures)

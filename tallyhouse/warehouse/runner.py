@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import headline
 from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.sources.literals import literal_table
@@ -107,7 +108,7 @@ def run_layers(
             logger.exception("The %s layer failed.", layer)
             failure = error
         seconds = time.monotonic() - started
-        status, message = (SUCCESS, None) if failure is None else (FAILED, str(failure).partition("\n")[0])
+        status, message = (SUCCESS, None) if failure is None else (FAILED, headline(failure))
         logger.info("Layer %s: %s after %.1f s, rows %s", layer, status, seconds, counts)
         entries += [(layer, name, counts.get(name), status, seconds, message) for name in tables]
         if failure is not None:

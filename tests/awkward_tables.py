@@ -9,12 +9,8 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
 from tallyhouse.sources.tables import SCHEMAS, table_path
+from tests.support import write_parquet
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -215,9 +211,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
-    """Store the input tables in the folder; those without rows are empty. It needs a running Spark session."""
+    """Store the input tables in the folder; those without rows are empty."""
     for name, columns in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), table_path(str(folder), name))
+        write_parquet(Path(table_path(str(folder), name)), rows.get(name, []), columns)
     return str(folder)

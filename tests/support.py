@@ -1,14 +1,19 @@
 """Helpers shared by the tests: sample data, DuckDB, result comparison, settings and plans."""
 
+import io
 import math
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import SCHEMAS, table_path
 
@@ -32,18 +37,6 @@ def duck_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _sort_key(value: object) -> str:
     """Text that orders rows alike even if their floating-point numbers differ in the last digits."""
     match value:
@@ -87,3 +80,23 @@ def final_plan(frame: DataFrame) -> str:
     """Run the frame and return the physical plan that it ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def planned(frame: DataFrame) -> str:
+    """The frame's physical plan in full detail, without running it."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return plan.getvalue()
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    """The share of the frame's rows that its busiest task produces."""
+    partitions = frame.withColumn("_partition", F.spark_partition_id()).toArrow()["_partition"].to_pylist()
+    return max(Counter(partitions).values()) / len(partitions)
+
+
+def write_parquet(path: Path, rows: list[tuple], columns: str) -> None:
+    """Write one Parquet file without a Spark job. Reading the column definitions needs a running session."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
