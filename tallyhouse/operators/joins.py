@@ -1,8 +1,7 @@
 """Equi joins that do not send all rows of a hot key to one task.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and never a full
-outer join. These operators salt the hot keys themselves, so they also hold behind an aggregate, a window
-or a bucketed scan.
+outer join. These operators salt the hot keys themselves, so they also hold behind an aggregate or a window.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,13 +43,16 @@ def lookup_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    spread_by: str | None = None,
     count_keys_in: DataFrame | None = None,
     strategy: str | None = None,
 ) -> DataFrame:
     """Join many rows per key to at most a few rows per key.
 
     A dimension under the broadcast threshold is broadcast. Otherwise the hot keys of the facts are salted
-    and only their dimension rows are copied. Facts are spread by their values, so keep an id among them.
+    and only their dimension rows are copied.
+
+    ``spread_by`` names an id by which to spread a hot key's rows; without it, all their columns are hashed.
     ``count_keys_in`` names a frame with the same hot keys that is cheaper to scan than the facts.
     ``strategy`` insists on a shuffled join, by sorting (``merge``) or without (``shuffle_hash``).
     """
@@ -62,7 +64,7 @@ def lookup_join(
 
     helpers = []
     if hot is not None:
-        facts = mark_hot(facts, hot, keys).withColumn(PIECES, _own_piece(facts, PIECES))
+        facts = mark_hot(facts, hot, keys).withColumn(PIECES, _own_piece(facts.select(spread_by or "*"), PIECES))
         dimension = mark_hot(dimension, hot, keys).withColumn(PIECES, _every_piece(F.col(PIECES)))
         helpers.append(PIECES)
     if nulls_match:
@@ -77,26 +79,6 @@ def lookup_join(
     return facts.join(dimension, [*keys, *helpers], how).drop(*helpers)
 
 
-def bucketed_join(facts: DataFrame, dimension: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
-    """Join two tables bucketed alike on the keys without shuffling either; the dimension's keys are unique.
-
-    A bucket is joined by one task, so the rows of hot keys take a second route: a scan split by file size
-    and a broadcast of their few dimension rows.
-    """
-    _require("form", how, LOOKUP_FORMS)
-    keys = as_names(keys)
-    hot = None if fits_broadcast(dimension) else hot_keys(facts, keys)
-    if hot is None:
-        return facts.join(dimension, keys, how)
-
-    def part(frame: DataFrame, is_hot: bool) -> DataFrame:
-        return mark_hot(frame, hot, keys).filter(F.col(PIECES).isNotNull() == is_hot).drop(PIECES)
-
-    by_bucket = part(facts, False).join(dimension, keys, how)
-    by_broadcast = part(facts, True).join(F.broadcast(part(dimension, True)), keys, how)
-    return by_bucket.unionByName(by_broadcast)
-
-
 def match_join(left: DataFrame, right: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
     """Join in any form when keys may repeat, and be hot, on both sides. Null keys match nothing.
 

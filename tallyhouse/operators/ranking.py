@@ -9,6 +9,8 @@ from tallyhouse.functions.columns import ColumnLike, as_column, as_columns
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import number_rows, running_sums
 
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_rows(frame: DataFrame, order: Sequence[ColumnLike], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task keeps its own best ``k``, so nothing is fully sorted."""
@@ -34,11 +36,13 @@ def top_rows_per_group(
     """The first ``k`` rows of each group, or with ``keep_ties`` all rows ranked ``k`` or better.
 
     Spark turns the filter on the rank into a group limit that runs before the shuffle, so a hot group
-    sends only ``k`` rows per input partition. Beyond the ``k`` for which it does so, groups are numbered
-    in slices instead.
+    sends only its best rows of each input partition. It does so up to a ``k`` that the session sets. Beyond
+    that, groups are numbered in slices, which cannot keep ties.
     """
-    threshold = int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if k > threshold and not keep_ties:
+    threshold = int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
+    if k > threshold and keep_ties:
+        raise ValueError(f"To keep ties among the top {k}, raise {_GROUP_LIMIT_SETTING} to at least that.")
+    if k > threshold:
         numbered = number_rows(frame, order, groups, position=rank, size="_size").drop("_size")
         return numbered.filter(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))
     window = Window.partitionBy(*as_columns(groups)).orderBy(*as_columns(order))

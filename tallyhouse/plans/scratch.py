@@ -11,11 +11,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_roots: dict[tuple[str, str], Folder] = {}
+_roots: dict[tuple[str, str], TemporaryFolder] = {}
 _roots_lock = threading.Lock()
 
 
@@ -36,10 +36,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         shared = _shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
         if key not in _roots:
-            _roots[key] = Folder(spark, shared).make_temporary_child("tallyhouse")
+            _roots[key] = TemporaryFolder.make_in(Folder(spark, shared), "tallyhouse")
     return _roots[key].child(f"{label}-{uuid.uuid4().hex[:12]}").path
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Free the folder that this application made, between the jobs of a long-lived one.
+
+    Frames that were built before, and the tables of trial runs, can no longer be read.
+    """
+    with _roots_lock:
+        if root := _roots.pop((spark.sparkContext.applicationId, _shared_folder(spark)), None):
+            root.remove()
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job stores ``name``: under its output folder or, for a trial run without one, in scratch."""
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else scratch_path(spark, name)

@@ -14,14 +14,20 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= threshold
 
 
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+
+
 def task_bytes(spark: SparkSession) -> int:
     """The amount of data that the session wants one task to handle after a shuffle."""
-    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+    return _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
-def fits_one_task(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) <= task_bytes(frame.sparkSession)
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether the frame would fit one task, and adaptive execution would leave cores idle after shuffling it."""
+    spark = frame.sparkSession
+    smallest_partition = _bytes_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    return estimated_bytes(frame) <= min(task_bytes(spark), smallest_partition * spark.sparkContext.defaultParallelism)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,6 +1,7 @@
-"""Reports that join orders to customers, and the bucketed tables that spare them the shuffle.
+"""Reports over the orders of known customers, which give the same rows from plain and from bucketed tables.
 
-Each report takes plain or bucketed tables and gives the same rows from both.
+``sales`` means the orders with their customer's ``PROFILE_COLUMNS``. Spark pushes each report's filters and
+its choice of columns through that join, down to the folders and files.
 """
 
 from collections.abc import Sequence
@@ -8,40 +9,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.numbers import MONEY_TOTAL, money, ratio
-from tallyhouse.operators.joins import bucketed_join, lookup_join
+from tallyhouse.functions.numbers import MONEY_TOTAL, ratio
+from tallyhouse.operators.bucketing import BucketedPair
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top_rows_per_group
-from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.shop.feed import ORDER_MONTH, is_completed, mean, total, with_order_month
+from tallyhouse.shop.feed import ORDER_MONTH, is_completed, mean, total, typed, with_order_month
 from tallyhouse.sources.catalog import Database, bucket_count
 
+PROFILE_COLUMNS = ("name", "age", "city", "tier")
 
-def store_by_customer(
-    database: Database, feed: DataFrame, customers: DataFrame, *, by_month: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Store orders, optionally in folders by month, and customers in the same number of customer buckets."""
-    buckets = bucket_count(feed)
-    orders = ("monthly_orders", with_order_month(feed), ORDER_MONTH) if by_month else ("orders", feed, ())
-    tables = {name: (rows, folders) for name, rows, folders in (orders, ("customers", customers, ()))}
 
-    def store(name: str) -> DataFrame:
-        rows, folders = tables[name]
-        return database.write_bucketed(name, rows, "customer_id", buckets, folders)
+def plain_sales(feed: DataFrame, customers: DataFrame) -> DataFrame:
+    return lookup_join(feed, customers.select("customer_id", *PROFILE_COLUMNS), "customer_id", spread_by="record_id")
 
-    stored_orders, stored_customers = for_each(database.spark, tables, store).values()
-    return stored_orders, stored_customers
 
+def bucketed_sales(database: Database, feed: DataFrame, customers: DataFrame, *, by_month: bool = False) -> DataFrame:
+    """Store the orders, optionally in folders by month, and the customers bucketed alike, and join those tables."""
+    tables = BucketedPair(database, "orders", "customers", "customer_id")
+    tables.store(with_order_month(feed), customers, ORDER_MONTH if by_month else ())
+    return tables.join(PROFILE_COLUMNS)
 
-def store_by_product(database: Database, catalog: DataFrame) -> DataFrame:
-    return database.write_bucketed("products", catalog, "product_id", bucket_count(catalog))
 
+def bucketed_products(database: Database, catalog: DataFrame) -> DataFrame:
+    database.write_bucketed("products", catalog, "product_id", bucket_count(catalog))
+    return database.read("products")
 
-def orders_of_month(orders: DataFrame, customers: DataFrame, year: int, month: int) -> DataFrame:
+
+def orders_of_month(sales: DataFrame, year: int, month: int) -> DataFrame:
     """One month's orders with their customers. Of a table kept by month, only that folder is read."""
-    chosen = orders.filter((F.col("order_year") == year) & (F.col("order_month") == month))
-    return bucketed_join(chosen, customers.select("customer_id", "name", "tier"), "customer_id").select(
+    return sales.filter((F.col("order_year") == year) & (F.col("order_month") == month)).select(
         "record_id",
         "order_id",
         F.col("name").alias("customer_name"),
@@ -52,11 +49,10 @@ def orders_of_month(orders: DataFrame, customers: DataFrame, year: int, month: i
     )
 
 
-def sales_per_tier(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders, sales and distinct customers of each tier, over the orders of known customers."""
-    amounts = orders.select("customer_id", "order_id", money("amount").alias("amount"))
+def totals_per_tier(sales: DataFrame) -> DataFrame:
+    """Orders, sales and distinct customers of each tier."""
     return (
-        bucketed_join(amounts, customers.select("customer_id", "tier"), "customer_id")
+        typed(sales)
         .groupBy("tier")
         .agg(
             F.count("order_id").alias("total_orders"),
@@ -68,19 +64,14 @@ def sales_per_tier(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def best_customers_per_city(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, cities: Sequence[str], min_age: int, top: int
+    sales: DataFrame, products: DataFrame, cities: Sequence[str], min_age: int, top: int
 ) -> DataFrame:
     """The cities' customers with most completed revenue from listed products, ties kept, and their shares."""
-    residents = customers.filter(F.col("city").isin(*cities) & (F.col("age") >= min_age))
-    residents = residents.select("customer_id", "name", "city", "tier")
-    sales = orders.filter(is_completed()).select(
-        "customer_id", "record_id", "order_id", "product_id", "order_date", "amount"
-    )
-    local_sales = bucketed_join(sales, residents, "customer_id")
-    listed_sales = lookup_join(local_sales, products.select("product_id"), "product_id", "semi", count_keys_in=sales)
+    local = sales.filter(is_completed() & F.col("city").isin(*cities) & (F.col("age") >= min_age))
+    listed = lookup_join(local, products.select("product_id"), "product_id", "semi", spread_by="record_id")
     spenders = materialize(
-        listed_sales.withColumns({"amount": money("amount"), "order_date": parse_date("order_date")})
-        .groupBy(residents.columns)
+        typed(listed)
+        .groupBy("customer_id", "name", "city", "tier")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.count_distinct("product_id").alias("unique_products"),

@@ -107,18 +107,15 @@ def bucketed_month_orders(
     spark: SparkSession, data_dir: str, *, database: str | None = None, year: int = 2024, month: int = 1
 ) -> DataFrame:
     """Store the orders by month and customer bucket, then read one month's orders with their customers."""
-    orders, customers = bucketed.store_by_customer(
-        Database.open(spark, database), _feed(spark, data_dir), _customers(spark, data_dir), by_month=True
-    )
-    return bucketed.orders_of_month(orders, customers, year, month)
+    feed, customers = _feed(spark, data_dir), _customers(spark, data_dir)
+    sales = bucketed.bucketed_sales(Database.open(spark, database), feed, customers, by_month=True)
+    return bucketed.orders_of_month(sales, year, month)
 
 
 def bucketed_tier_sales(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
     """Store orders and customers bucketed alike, then report orders, sales and customers per tier."""
-    orders, customers = bucketed.store_by_customer(
-        Database.open(spark, database), _feed(spark, data_dir), _customers(spark, data_dir)
-    )
-    return bucketed.sales_per_tier(orders, customers)
+    feed, customers = _feed(spark, data_dir), _customers(spark, data_dir)
+    return bucketed.totals_per_tier(bucketed.bucketed_sales(Database.open(spark, database), feed, customers))
 
 
 def city_customer_ranking(
@@ -132,12 +129,13 @@ def city_customer_ranking(
     top: int = 100,
 ) -> DataFrame:
     """Rank the best customers of some cities by completed revenue, with their share of the city's revenue."""
-    orders, customers, products = _feed(spark, data_dir), _customers(spark, data_dir), _catalog(spark, data_dir)
+    feed, customers, catalog = _feed(spark, data_dir), _customers(spark, data_dir), _catalog(spark, data_dir)
     if use_buckets:
         stored = Database.open(spark, database)
-        orders, customers = bucketed.store_by_customer(stored, orders, customers)
-        products = bucketed.store_by_product(stored, products)
-    return bucketed.best_customers_per_city(orders, customers, products, cities, min_age, top)
+        sales, catalog = bucketed.bucketed_sales(stored, feed, customers), bucketed.bucketed_products(stored, catalog)
+    else:
+        sales = bucketed.plain_sales(feed, customers)
+    return bucketed.best_customers_per_city(sales, catalog, cities, min_age, top)
 
 
 def sales_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, top: int = 10) -> DataFrame:

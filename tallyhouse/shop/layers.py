@@ -42,8 +42,8 @@ def merge_into_silver(delivery: DataFrame, database: Database) -> DataFrame:
         buckets = database.buckets_of(SILVER_TABLE)
     else:
         buckets = bucket_count(orders, folders=identified.select("order_date").distinct().count())
-    stored = database.write_bucketed(SILVER_TABLE, orders, "customer_id", buckets, ["order_date"], "append")
-    return stored.select(*SILVER_COLUMNS)
+    database.write_bucketed(SILVER_TABLE, orders, "customer_id", buckets, ["order_date"], "append")
+    return database.read_unbucketed(SILVER_TABLE).select(*SILVER_COLUMNS)
 
 
 def load_delivery(delivery: DataFrame, bronze_path: str, database: Database) -> DataFrame:

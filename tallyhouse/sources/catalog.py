@@ -109,8 +109,8 @@ class Database:
         buckets: int,
         partition_by: Sequence[str] = (),
         mode: str = "overwrite",
-    ) -> DataFrame:
-        """Store the rows bucketed and sorted by the key, and return the stored table.
+    ) -> None:
+        """Store the rows bucketed and sorted by the key.
 
         Rows are first clustered by folder and bucket. That gives one file per bucket instead of one per
         bucket and task, and a few more for the bucket of a hot key.
@@ -120,11 +120,17 @@ class Database:
         writer.bucketBy(buckets, key).sortBy(key).saveAsTable(
             self.qualified(table), "parquet", mode, list(partition_by) or None
         )
-        return self.read(table)
+
+    def _detail(self, table: str, name: str) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        return {row.col_name: row.data_type for row in described}[name]
 
     def buckets_of(self, table: str) -> int:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
-        return int(described.filter(F.col("col_name") == "Num Buckets").first().data_type)
+        return int(self._detail(table, "Num Buckets"))
+
+    def read_unbucketed(self, table: str) -> DataFrame:
+        """The table with scans split by size. Read by bucket, all rows of a hot key would go to one task."""
+        return self.spark.read.schema(self.read(table).schema).parquet(self._detail(table, "Location"))
 
 
 def bucket_count(rows: DataFrame, folders: int = 1) -> int:

@@ -46,14 +46,6 @@ class Folder:
         file_system, location = self._resolve()
         file_system.mkdirs(location)
 
-    def make_temporary_child(self, prefix: str) -> "Folder":
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self.child(f"{prefix}-{uuid.uuid4().hex}")
-        file_system, location = folder._resolve()
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-        return folder
-
     def names(self) -> list[str]:
         """The sorted names of the direct entries; none if the folder does not exist."""
         file_system, location = self._resolve()
@@ -79,3 +71,20 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A folder that this application made for itself. No other kind of folder can be removed."""
+
+    @classmethod
+    def make_in(cls, parent: Folder, prefix: str) -> "TemporaryFolder":
+        """Create a uniquely named subfolder that goes when the application ends."""
+        folder = cls(parent.spark, parent.child(f"{prefix}-{uuid.uuid4().hex}").path)
+        file_system, location = folder._resolve()
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        return folder
+
+    def remove(self) -> None:
+        file_system, location = self._resolve()
+        file_system.delete(location, True)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from tallyhouse.errors import VerificationError
 from tallyhouse.functions.columns import as_columns
-from tallyhouse.plans.sizing import fits_one_task
+from tallyhouse.plans.sizing import is_tiny
 from tallyhouse.sources.folders import limit_listing_tasks
 
 _CODEC = "snappy"
@@ -21,12 +21,12 @@ _EXACT_PREFIX = "_exact_"
 def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring together the rows that go to one folder or bucket.
 
-    A rebalance lets Spark split a hot value over many tasks. Input that would fit one task has no such
-    value, and a rebalance would leave all its folders to a single writer, so it is spread over the cores.
+    A rebalance lets Spark split a hot value over many tasks. For a tiny table the number of files is the
+    cost instead, and a rebalance would leave them all to one writer, so its folders are dealt to the cores.
     """
     if not columns:
         return frame
-    if fits_one_task(frame):
+    if is_tiny(frame):
         return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *columns)
     return frame.hint("rebalance", *columns)
 

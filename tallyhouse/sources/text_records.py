@@ -14,11 +14,13 @@ from tallyhouse.functions.columns import all_of, as_column
 from tallyhouse.functions.dates import ISO_DATE, ISO_TIMESTAMP, parse_date
 from tallyhouse.functions.text import wholly_matches
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.literals import literal_table
 
 FILE_NAME, CORRUPT_RECORD = "file_name", "corrupt_record"
 
+_BLANK = r"[\x00-\x20]+"
 _INTEGER = r"[+-]?[0-9]+"
 _FRACTION = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 _TYPE_OF_FAMILY = {"integer": "bigint", "fraction": "double", "date": "date", "string": "string"}
@@ -65,14 +67,21 @@ def file_names(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).select(_file_name())
 
 
+def _blank_lines(spark: SparkSession, folder: str, dialect: Dialect) -> DataFrame:
+    """The lines that hold only white space. They are data, but the CSV parser skips them like empty ones."""
+    return spark.read.text(folder, pathGlobFilter=dialect.file_pattern).filter(wholly_matches("value", _BLANK))
+
+
 def read_delimited(spark: SparkSession, folder: str, schema: str, dialect: Dialect = Dialect()) -> DataFrame:
     """The records of the folder's matching files. A line with too few or too many fields is malformed.
 
-    The parser only judges the fields that a query asks for, so the lines are parsed once, in full, and
+    The parser only checks the fields that a query asks for, so the lines are parsed once, in full, and
     stored. Later filters and counts then agree on which lines are malformed.
     """
     reader = dialect.reader(spark).options(mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_RECORD)
-    return materialize(reader.schema(f"{schema}, {CORRUPT_RECORD} string").load(folder).select(_file_name(), "*"))
+    parsed = reader.schema(f"{schema}, {CORRUPT_RECORD} string").load(folder).select(_file_name(), "*")
+    blank = _blank_lines(spark, folder, dialect).select(_file_name(), F.col("value").alias(CORRUPT_RECORD))
+    return materialize(stack([parsed, blank]))
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None, pattern: str = "*.jsonl") -> DataFrame:
@@ -156,7 +165,8 @@ def read_as_text(spark: SparkSession, folder: str, dialect: Dialect = Dialect())
     """The delimited files as text columns named by the header; no columns if no file matches."""
     if file_names(spark, folder, dialect.file_pattern).isEmpty():
         return spark.range(0).drop("id")
-    return dialect.reader(spark).load(folder)
+    parsed = dialect.reader(spark).load(folder)
+    return stack([parsed, _blank_lines(spark, folder, dialect).toDF(parsed.columns[0])])
 
 
 def read_inferred(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> DataFrame:

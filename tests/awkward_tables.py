@@ -45,6 +45,7 @@ CSV_LINES = [
     "8,Bo,bo@mail.example,HR,3000000000, 30,2021-2-3",
     "#9,Жанна,bo@mail.example,HR,1,2,2020-01-01",
     "",
+    "  ",
     HEADER,
 ]
 PSV_LINES = [

@@ -6,7 +6,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import LOOKUP_FORMS, MATCH_FORMS, bucketed_join, lookup_join, match_join
+from tallyhouse.operators.bucketing import BucketedPair
+from tallyhouse.operators.joins import LOOKUP_FORMS, MATCH_FORMS, lookup_join, match_join
 from tallyhouse.operators.pairs import member_pairs
 from tallyhouse.operators.skew import hot_keys
 from tallyhouse.operators.steps import highest_step_below
@@ -36,9 +37,8 @@ def test_only_keys_with_a_large_share_are_hot(facts, dimension):
 
 
 @pytest.mark.parametrize("how", LOOKUP_FORMS)
-@pytest.mark.parametrize("join", [lookup_join, bucketed_join])
-def test_lookups_equal_a_plain_join(facts, dimension, any_size, join, how):
-    assert_same_rows(join(facts, dimension, "key", how), facts.join(dimension, "key", how))
+def test_lookups_equal_a_plain_join(facts, dimension, any_size, how):
+    assert_same_rows(lookup_join(facts, dimension, "key", how), facts.join(dimension, "key", how))
 
 
 def test_null_keys_can_match(facts, dimension, any_size):
@@ -79,12 +79,14 @@ def test_an_unknown_form_is_refused(facts, dimension):
         lookup_join(facts, dimension, "key", "full")
 
 
-def test_tables_bucketed_alike_join_without_a_shuffle(spark, facts, dimension, as_if_large):
-    database = Database.open(spark)
-    stored = [database.write_bucketed(name, rows, "key", 4) for name, rows in (("facts", facts), ("labels", dimension))]
-    joined = bucketed_join(*stored, "key")
-    assert "Exchange hashpartitioning" not in final_plan(joined)
-    assert_same_rows(joined, facts.join(dimension, "key"))
+def test_tables_bucketed_alike_join_without_a_shuffle_or_a_hot_bucket(spark, facts, dimension, as_if_large):
+    tables = BucketedPair(Database.open(spark), "facts", "labels", "key")
+    tables.store(facts, dimension)
+    for how in LOOKUP_FORMS:
+        assert_same_rows(tables.join(["label"], how), facts.join(dimension, "key", how))
+    assert "Exchange hashpartitioning" not in final_plan(tables.join(["label"]))
+    assert planned(tables.join(["label"]).groupBy("label").count()).count("Bucketed: true") == 2
+    assert tables.database.read("facts").filter("NOT has_hot_key").count() == 299
 
 
 @pytest.mark.parametrize("block_size", [4, 1000])

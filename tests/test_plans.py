@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.concurrency import for_each
-from tallyhouse.plans.scratch import materialize, scratch_path
+from tallyhouse.plans.scratch import materialize, release_scratch, scratch_path
 from tallyhouse.shop import jobs as shop
 from tallyhouse.sources.sinks import replace_table
 from tests.support import planned, rows_of, sample_dir
@@ -24,10 +24,13 @@ def checkpoint_setting(spark, monkeypatch):
     return pretend
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, checkpoint_setting, tmp_path):
+def test_intermediate_results_go_to_the_shared_folder_and_only_they_are_released(spark, checkpoint_setting, tmp_path):
     checkpoint_setting(str(tmp_path))
+    (tmp_path / "of_another_job").mkdir()
     assert materialize(spark.range(3)).count() == 3
     assert any(tmp_path.rglob("*.parquet"))
+    release_scratch(spark)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["of_another_job"]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, checkpoint_setting, monkeypatch):
