@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.pairs import member_pairs
 from tallyhouse.operators.ranking import top_rows, with_standings
 from tallyhouse.operators.reshape import rollup_levels, subtotals
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import reusable
 from tallyhouse.warehouse.model import cents
 from tallyhouse.warehouse.sales import line_sales, with_product
 from tallyhouse.warehouse.store import Staging
@@ -96,7 +96,7 @@ def price_ranks(staging: Staging) -> DataFrame:
 def bought_together(staging: Staging) -> DataFrame:
     """Each pair of products that orders of any status hold together, with the confidence in both directions."""
     holdings = staging.order_items.select("order_id", "product_id")
-    orders_holding = materialize(holdings.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders")))
+    orders_holding = reusable(holdings.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders")))
     pairs = (
         member_pairs(holdings, "order_id", "product_id")
         .groupBy(F.col("low").alias("product_a"), F.col("high").alias("product_b"))
@@ -119,7 +119,7 @@ def priciest_per_category(staging: Staging, compared_category: str) -> DataFrame
     """The dearest products of each category, ties kept, and whether they top ``all`` or ``any`` of another's."""
     products = staging.products.select("product_id", "product_name", "category", "price")
     extremes = [F.min("price").alias("lowest"), F.max("price").alias("price")]
-    ranges = materialize(products.groupBy("category").agg(*extremes))
+    ranges = reusable(products.groupBy("category").agg(*extremes))
     compared = ranges.filter(F.col("category") == compared_category)
     dearest = lookup_join(products, ranges.drop("lowest"), ["category", "price"], "semi")
     return dearest.select(

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnLike, as_column, as_columns
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.skew import PIECES, hot_keys, mark_hot
-from tallyhouse.plans.scratch import materialize
-from tallyhouse.plans.sizing import fits_broadcast, shuffle_partitions
+from tallyhouse.plans.scratch import materialize, reusable
+from tallyhouse.plans.sizing import shuffle_partitions
 
 _GROUP = "_group"
 _SLICE = "_slice"
@@ -85,10 +85,8 @@ def number_rows(
             F.sum("_rows").over(Window.partitionBy(_GROUP)).alias(size),
         )
     )
-    if not groups:
-        offsets = F.broadcast(offsets)  # One row per slice.
-    elif not fits_broadcast(offsets):
-        offsets = materialize(offsets)  # Its true size is far below the estimate when groups are few.
+    # Without groups there is one offset per slice.
+    offsets = reusable(offsets) if groups else F.broadcast(offsets)
     numbered = rows.join(offsets, _RUN).withColumn(position, F.col(_SEQUENCE) + F.col("_offset"))
     return numbered.select(as_columns([*frame.columns, position, size]))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnLike, as_column, as_columns
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import number_rows, running_sums
+from tallyhouse.plans.scratch import reusable
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -89,4 +90,5 @@ def value_standings(frame: DataFrame, column: str, groups: Sequence[str] = ()) -
 
 def with_standings(frame: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:
     """The rows that have a value, with the columns of ``value_standings``."""
-    return lookup_join(frame, value_standings(frame, column, groups), [*groups, column], nulls_match=True)
+    standings = reusable(value_standings(frame, column, groups))
+    return lookup_join(frame, standings, [*groups, column], nulls_match=True)

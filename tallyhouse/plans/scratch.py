@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.sizing import fits_broadcast
 from tallyhouse.sources.folders import Folder, TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -61,3 +62,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def reusable(frame: DataFrame) -> DataFrame:
+    """A frame that is cheap to read several times, and that Spark broadcasts if it is small.
+
+    One that is known to be small is quicker to compute again than to store. Storing any other also
+    replaces an estimate, which for an aggregate is as large as its input, by the true size.
+    """
+    return frame if fits_broadcast(frame) else materialize(frame)

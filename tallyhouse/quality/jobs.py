@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.reshape import labelled_stack, stack
 from tallyhouse.periods import SHOP_AS_OF
+from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import output_path
 from tallyhouse.plans.sizing import shuffle_partitions
 from tallyhouse.quality import customers, orders, profiles, suite
@@ -132,10 +133,8 @@ def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows per product and per customer, to find hot keys before choosing a layout or a join."""
     tables = {"product_id": "landing_order_items", "customer_id": "landing_orders"}
-    return labelled_stack(
-        "key_name",
-        {key: profiles.key_frequencies(read_table(spark, data_dir, table), key) for key, table in tables.items()},
-    )
+    found = for_each(spark, tables, lambda key: profiles.key_frequencies(read_table(spark, data_dir, tables[key]), key))
+    return labelled_stack("key_name", found)
 
 
 def profile_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tallyhouse.cleaning.missing import non_finite_as_null
 from tallyhouse.functions.columns import as_column
 from tallyhouse.functions.numbers import or_zero, percentage, ratio, sum_or_zero
+from tallyhouse.operators.ranking import with_standings
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.quality.grades import pass_or_fail
@@ -86,26 +87,15 @@ def column_profile(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataFra
 
 
 def key_frequencies(frame: DataFrame, key: str) -> DataFrame:
-    """Rows per key value, with its share of the table, its ratio to the mean and its rank, hottest first.
-
-    Ranks come from the histogram of the counts. Different counts that add up to N rows number fewer than
-    the square root of 2N, which bounds both the window and the broadcast.
-    """
+    """Rows per key value, with its share of the table, its ratio to the mean and its rank, hottest first."""
     counts = materialize(frame.groupBy(as_column(key).alias("key_value")).agg(F.count("*").alias("row_count")))
-    hotter = Window.orderBy(F.desc("row_count")).rowsBetween(Window.unboundedPreceding, -1)
-    everything = hotter.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    table_rows = F.sum(F.col("row_count") * F.col("keys")).over(everything)
-    histogram = (
-        counts.groupBy("row_count")
-        .agg(F.count("*").alias("keys"))
-        .select(
-            "row_count",
-            ratio("row_count", table_rows).alias("row_share"),
-            ratio("row_count", table_rows / F.sum("keys").over(everything)).alias("skew_ratio"),
-            (or_zero(F.sum("keys").over(hotter)) + 1).alias("frequency_rank"),
-        )
+    share = ratio("row_count", frame.agg(F.count("*")).scalar())
+    return with_standings(counts, "row_count").select(
+        *counts.columns,
+        share.alias("row_share"),
+        (share * F.col("group_rows")).alias("skew_ratio"),
+        (F.col("rows_above") + 1).alias("frequency_rank"),
     )
-    return counts.join(F.broadcast(histogram), "row_count").select("key_value", *histogram.columns)
 
 
 def partition_sizes(frame: DataFrame, partitions: int) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import ISO_DATE, ISO_TIMESTAMP, parse_date
 from tallyhouse.functions.text import wholly_matches
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import stack
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize, reusable
 from tallyhouse.sources.literals import literal_table
 
 FILE_NAME, CORRUPT_RECORD = "file_name", "corrupt_record"
@@ -126,7 +126,7 @@ def faulty_files(records: DataFrame) -> DataFrame:
 
 def rows_of_sound_files(records: DataFrame) -> DataFrame:
     """The records of the files that have no malformed line at all."""
-    return lookup_join(sound_rows(records), materialize(faulty_files(records)), FILE_NAME, "anti")
+    return lookup_join(sound_rows(records), reusable(faulty_files(records)), FILE_NAME, "anti")
 
 
 def require_sound(records: DataFrame) -> DataFrame:

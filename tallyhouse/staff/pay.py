@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import or_zero, percentage, ratio, rounded_rat
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.ranking import tile, value_standings, with_standings
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import reusable
 from tallyhouse.staff.roster import HIGH_SALARY, is_active
 
 SALARY_BRACKETS = ("Top 25%", "Top 50%", "Top 75%", "Bottom 25%")
@@ -24,7 +24,7 @@ def salary_ranks(employees: DataFrame) -> DataFrame:
     """Each paid, active employee's ranks, quartile and relative standing in their department."""
     paid = employees.filter(is_active() & F.col("salary").isNotNull()).select("employee_id", "department", "salary")
     numbered = number_rows(paid, [F.desc("salary"), "employee_id"], ["department"], position="row_num", size="staff")
-    payroll = materialize(paid.groupBy("department").agg(F.sum("salary").alias("payroll")))
+    payroll = reusable(paid.groupBy("department").agg(F.sum("salary").alias("payroll")))
     ranked = with_standings(numbered, "salary", ["department"])
     ranked = lookup_join(ranked, payroll, "department", nulls_match=True, count_keys_in=paid)
     quartile = tile("row_num", "staff", len(SALARY_BRACKETS))

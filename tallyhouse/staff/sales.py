@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import over_neighbours
+from tallyhouse.plans.scratch import reusable
 from tallyhouse.staff.roster import is_active
 
 MOVING_AVERAGE_SALES = 3
@@ -55,5 +56,5 @@ def running_figures(sales: DataFrame) -> DataFrame:
         lambda window: {average: F.avg("amount").over(window.rowsBetween(-earlier, 0))},
         before=earlier,
     )
-    dated = lookup_join(averaged, days, "sale_date", nulls_match=True, count_keys_in=sales)
+    dated = lookup_join(averaged, reusable(days), "sale_date", nulls_match=True, count_keys_in=sales)
     return dated.select("sale_id", "sale_date", "amount", "running_total", "cumulative_count", average)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse.model import PARTITION_DATE, RAW, STAGING
-from tallyhouse.warehouse.staging import rebuild_on_demand
+from tallyhouse.warehouse.staging import derive_on_demand, rebuild_on_demand
 from tallyhouse.warehouse.store import Staging, Warehouse
 
 
@@ -31,8 +31,9 @@ def open_raw(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
 
 
 def open_staging(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> Staging:
-    """The stored staging tables or, if there are none, those that the job needs, built in the target."""
+    """The stored staging tables. If there are none, those that the job uses are built, in the target if given."""
     stored = Warehouse(spark, data_dir)
     if stored.folder(STAGING).exists():
         return stored.staging()
-    return rebuild_on_demand(target or target_warehouse(spark), open_raw(spark, data_dir))
+    raw = open_raw(spark, data_dir)
+    return rebuild_on_demand(target, raw) if target else derive_on_demand(spark, raw)

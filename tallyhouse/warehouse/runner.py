@@ -20,7 +20,7 @@ from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.sinks import append_table
 from tallyhouse.warehouse import marts, raw, staging
 from tallyhouse.warehouse.model import ENTITIES, LAYER_TABLES, PROD, RAW, STAGING
-from tallyhouse.warehouse.store import Staging, Warehouse
+from tallyhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -43,19 +43,6 @@ class Run:
         return self.report
 
 
-def _restage(warehouse: Warehouse, entities: Sequence[str]) -> Staging:
-    """Staging tables of which the chosen ones are rebuilt when used, and the others read as stored."""
-    stored = warehouse.staging()
-
-    def open_table(entity: str) -> DataFrame:
-        if entity in entities:
-            return staging.rebuild_table(warehouse, entity, warehouse.raw(entity), tables)
-        return stored.table(entity)
-
-    tables = Staging(warehouse.spark, open_table)
-    return tables
-
-
 def _build_layer(
     warehouse: Warehouse, layer: str, tables: Sequence[str], landing_dir: str | None, as_of: date
 ) -> dict[str, int]:
@@ -65,7 +52,7 @@ def _build_layer(
         for_each(spark, tables, lambda entity: raw.ingest_new_dates(warehouse, landing_dir, entity))
         stored = for_each(spark, tables, warehouse.raw)
     elif layer == STAGING:
-        stored = for_each(spark, tables, _restage(warehouse, tables).table)
+        stored = for_each(spark, tables, staging.rebuild_on_demand(warehouse, warehouse.raw, tables).table)
     else:
         stored = marts.rebuild(warehouse, warehouse.staging(), tables, as_of)
     return for_each(spark, tables, lambda name: stored[name].count())

@@ -27,9 +27,9 @@ def order_sales(staging: Staging) -> DataFrame:
 
 def line_sales(staging: Staging) -> DataFrame:
     """One row per line of a completed order, with its exact ``revenue`` and its order's date and customer."""
-    lines = staging.order_items.drop("line_total")
+    lines = staging.order_items
     orders = completed(staging.orders).select("order_id", "order_date", "customer_id")
-    return lookup_join(lines, orders, "order_id").select(
+    return lookup_join(lines, orders, "order_id", spread_by="order_item_id").select(
         *orders.columns, "order_item_id", "product_id", "quantity", line_revenue().alias("revenue")
     )
 

@@ -3,10 +3,10 @@
 The first copy of an id is chosen before it is validated, so a bad first copy hides good later ones.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
@@ -14,7 +14,9 @@ from tallyhouse.functions.text import is_email, tidy_name
 from tallyhouse.operators.duplicates import deduplicate, first_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.concurrency import for_each
+from tallyhouse.plans.scratch import reusable
 from tallyhouse.warehouse.model import (
+    ENTITIES,
     INGESTED_AT,
     KEYS,
     ORDER_STATUSES,
@@ -88,7 +90,8 @@ def staged_order_items(
     if default_discount is not None:
         default = F.lit(default_discount).cast(raw.schema["discount_percent"].dataType)
         raw = raw.withColumn("discount_percent", F.coalesce("discount_percent", default))
-    lines = _valid_rows(raw, "order_items", orders=orders, products=products)
+    # Orders come last, so that a shuffled join leaves each order's lines together for the marts to sum.
+    lines = _valid_rows(raw, "order_items", products=products, orders=orders)
     return lines.withColumn("line_total", cents(line_revenue()))
 
 
@@ -100,15 +103,27 @@ _TRANSFORMS = {
 }
 
 
-def rebuild_table(warehouse: Warehouse, entity: str, raw: DataFrame, staging: Staging) -> DataFrame:
-    """Replace one staging table from its raw rows, checked against its parents in ``staging``."""
-    parents = for_each(warehouse.spark, PARENTS[entity], staging.table)
-    return warehouse.replace(STAGING, entity, _TRANSFORMS[entity](raw, **parents))
+def _staged(entity: str, raw: DataFrame, staging: Staging) -> DataFrame:
+    return _TRANSFORMS[entity](raw, **for_each(staging.spark, PARENTS[entity], staging.table))
 
 
-def rebuild_on_demand(warehouse: Warehouse, raw: Callable[[str], DataFrame]) -> Staging:
-    """Staging tables that are each rebuilt in the warehouse when first used, after their parents."""
-    staging = Staging(warehouse.spark, lambda entity: rebuild_table(warehouse, entity, raw(entity), staging))
+def rebuild_on_demand(
+    warehouse: Warehouse, raw: Callable[[str], DataFrame], entities: Sequence[str] = ENTITIES
+) -> Staging:
+    """The warehouse's staging tables. Each of the entities is replaced when it is first used, after its parents."""
+
+    def open_table(entity: str) -> DataFrame:
+        if entity not in entities:
+            return warehouse.staging().table(entity)
+        return warehouse.replace(STAGING, entity, _staged(entity, raw(entity), staging))
+
+    staging = Staging(warehouse.spark, open_table)
+    return staging
+
+
+def derive_on_demand(spark: SparkSession, raw: Callable[[str], DataFrame]) -> Staging:
+    """Staging tables for one job that only reads them. They belong to no warehouse."""
+    staging = Staging(spark, lambda entity: reusable(_staged(entity, raw(entity), staging)))
     return staging
 
 

@@ -1,55 +1,59 @@
-"""Every job whose result SQL can state gives the same rows as DuckDB, on typical, awkward and empty tables."""
+"""Every job whose result SQL can state gives the same rows as DuckDB, on typical, awkward and empty tables.
 
-from collections.abc import Callable
-from functools import cache
+On tables this small a job mostly waits for its next stage, so the jobs of one kind of table run together.
+"""
 
 import pytest
 
 from tallyhouse.cli import TABLE_JOBS
 from tallyhouse.expected import Statements
+from tallyhouse.plans.concurrency import for_each
 from tallyhouse.session import settings
 from tallyhouse.warehouse.jobs import stage_order_items
-from tests.support import assert_same_rows, duck_tables, planned, sample_dir
+from tests.support import AS_IF_LARGE, assert_same_rows, duck_tables, planned, sample_dir
 
 STATEMENTS = Statements()
 STATED_JOBS = [name for name in TABLE_JOBS if name in STATEMENTS]
 
+# The awkward tables also take the plans meant for large data, in a zone with daylight saving time.
+SETTINGS = {"sample": {}, "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}, "empty": {}}
 
-@pytest.fixture(scope="module")
-def check(spark, tmp_path_factory) -> Callable[..., None]:
-    @cache
-    def staged_warehouse(data_dir: str) -> str:
-        root = str(tmp_path_factory.mktemp("staged"))
-        stage_order_items(spark, data_dir, output_dir=root)
-        return root
 
-    def compare(name: str, data_dir: str, *, from_warehouse: bool = False) -> None:
-        statement = STATEMENTS[name]
-        needs_raw = name.startswith("stage_") or name in ("audit_layer_counts", "audit_customer_issues")
-        starts_from_staging = "first_landed_" in statement and not needs_raw
-        folder = staged_warehouse(data_dir) if from_warehouse and starts_from_staging else data_dir
-        result = TABLE_JOBS[name](spark, folder)
-        assert "CartesianProduct" not in planned(result)
-        assert "NestedLoopJoin" not in planned(result)
-        assert_same_rows(result, duck_tables(data_dir).sql(statement).to_arrow_table())
+def starts_from_staging(name: str) -> bool:
+    needs_raw = name.startswith("stage_") or name in ("audit_layer_counts", "audit_customer_issues")
+    return "first_landed_" in STATEMENTS[name] and not needs_raw
 
-    return compare
 
+@pytest.fixture(scope="module", params=SETTINGS)
+def failures(request, spark, tmp_path_factory) -> dict[str, Exception | None]:
+    """Compare all selected jobs on one kind of table. With the awkward ones, jobs read a stored warehouse."""
+    tables = request.param
+    data_dir = sample_dir("sf0.001") if tables == "sample" else request.getfixturevalue(f"{tables}_dir")
+    staging_dir = data_dir
+    if tables == "awkward":
+        staging_dir = str(tmp_path_factory.mktemp("warehouse"))
+        stage_order_items(spark, data_dir, output_dir=staging_dir)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_sample_tables(check, name):
-    check(name, sample_dir("sf0.001"))
-
+    def failure_of(name: str) -> Exception | None:
+        try:
+            result = TABLE_JOBS[name](spark, staging_dir if starts_from_staging(name) else data_dir)
+            plan = planned(result)
+            assert "CartesianProduct" not in plan
+            assert "NestedLoopJoin" not in plan
+            assert_same_rows(result, duck_tables(data_dir).sql(STATEMENTS[name]).to_arrow_table())
+        except Exception as error:
+            return error
+        return None
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_awkward_tables_as_if_large_and_outside_utc(spark, check, awkward_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check(name, awkward_dir, from_warehouse=True)
+    selected = [item.callspec.params["name"] for item in request.session.items if "failures" in item.fixturenames]
+    with settings(spark, SETTINGS[tables]):
+        return for_each(spark, dict.fromkeys(selected), failure_of)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_empty_tables(check, empty_dir, name):
-    check(name, empty_dir, from_warehouse=True)
+def test_a_job_equals_its_statement(failures, name):
+    if failures[name] is not None:
+        raise failures[name]
 
 
 def test_the_other_jobs_are_those_with_tests_of_their_own():

@@ -13,7 +13,7 @@ from tallyhouse.operators.skew import hot_keys
 from tallyhouse.operators.steps import highest_step_below
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.literals import literal_table
-from tests.support import assert_same_rows, final_plan, largest_partition_share, rows_of
+from tests.support import assert_same_rows, final_plan, largest_partition_share, planned, rows_of
 
 
 def keyed(spark, name: str, keys: list):
