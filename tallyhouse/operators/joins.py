@@ -7,7 +7,7 @@ outer join. These operators salt the hot keys themselves, so they also hold behi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import Names, all_present, as_column, as_columns, as_names
+from tallyhouse.functions.columns import ColumnLike, Names, all_present, as_columns, as_names
 from tallyhouse.operators.skew import PIECES, hot_keys, mark_hot
 from tallyhouse.plans.sizing import fits_broadcast
 
@@ -25,10 +25,11 @@ def _require(what: str, choice: str, choices: tuple[str, ...]) -> None:
         raise ValueError(f"Unknown join {what} {choice!r}; choose from {', '.join(choices)}.")
 
 
-def _own_piece(frame: DataFrame, pieces: str) -> Column:
-    """One piece for each row. It is a hash of the row's values, so a retried task picks the same one."""
-    hashable = [as_column(name) for name, data_type in frame.dtypes if "map<" not in data_type]
-    return F.when(F.col(pieces) > 1, F.pmod(F.xxhash64(*hashable), F.col(pieces))).otherwise(0)
+def _own_piece(frame: DataFrame, pieces: str, spread_by: ColumnLike | None = None) -> Column:
+    """One piece for each row. It is a hash and not random, so a retried task picks the same one."""
+    hashable = [name for name, data_type in frame.dtypes if "map<" not in data_type]
+    row_hash = F.xxhash64(*as_columns(hashable if spread_by is None else [spread_by]))
+    return F.when(F.col(pieces) > 1, F.pmod(row_hash, F.col(pieces))).otherwise(0)
 
 
 def _every_piece(pieces: Column) -> Column:
@@ -43,7 +44,7 @@ def lookup_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    spread_by: str | None = None,
+    spread_by: ColumnLike | None = None,
     count_keys_in: DataFrame | None = None,
     strategy: str | None = None,
 ) -> DataFrame:
@@ -52,7 +53,7 @@ def lookup_join(
     A dimension under the broadcast threshold is broadcast. Otherwise the hot keys of the facts are salted
     and only their dimension rows are copied.
 
-    ``spread_by`` names an id by which to spread a hot key's rows; without it, all their columns are hashed.
+    ``spread_by``, such as an id, tells a hot key's rows apart; without it, all their columns are hashed.
     ``count_keys_in`` names a frame with the same hot keys that is cheaper to scan than the facts.
     ``strategy`` insists on a shuffled join, by sorting (``merge``) or without (``shuffle_hash``).
     """
@@ -64,7 +65,7 @@ def lookup_join(
 
     helpers = []
     if hot is not None:
-        facts = mark_hot(facts, hot, keys).withColumn(PIECES, _own_piece(facts.select(spread_by or "*"), PIECES))
+        facts = mark_hot(facts, hot, keys).withColumn(PIECES, _own_piece(facts, PIECES, spread_by))
         dimension = mark_hot(dimension, hot, keys).withColumn(PIECES, _every_piece(F.col(PIECES)))
         helpers.append(PIECES)
     if nulls_match:

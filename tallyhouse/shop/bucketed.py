@@ -32,8 +32,12 @@ def bucketed_sales(database: Database, feed: DataFrame, customers: DataFrame, *,
 
 
 def bucketed_products(database: Database, catalog: DataFrame) -> DataFrame:
+    """Store the catalogue bucketed by product.
+
+    It is read back by size: to meet its few buckets, a join would shuffle all orders into as few tasks.
+    """
     database.write_bucketed("products", catalog, "product_id", bucket_count(catalog))
-    return database.read("products")
+    return database.read_unbucketed("products")
 
 
 def orders_of_month(sales: DataFrame, year: int, month: int) -> DataFrame:

@@ -44,8 +44,8 @@ class Database:
 
         @atexit.register
         def drop() -> None:
-            if SparkSession.getActiveSession() is not None:
-                with suppress(*SPARK_ERRORS):
+            with suppress(*SPARK_ERRORS, ConnectionError):
+                if SparkSession.getActiveSession() is not None:
                     spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
 
         return cls(spark, name)

@@ -1,7 +1,8 @@
 """Typed tables from delimited and JSON-lines files whose lines may be malformed.
 
 A table of *records* has one row per line: its ``file_name``, the fields, null where they do not fit, and
-``corrupt_record``, which holds the whole line if it is malformed.
+``corrupt_record``, which holds the whole line if it is malformed. Files are found at any depth of their
+folder, and files of the same name count as parts of one.
 """
 
 from dataclasses import dataclass
@@ -30,6 +31,10 @@ class MalformedLineError(ValueError):
     """A strict read met lines that do not fit the schema."""
 
 
+def _matching(spark: SparkSession, pattern: str, source: str) -> DataFrameReader:
+    return spark.read.format(source).options(pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class Dialect:
     """How a family of delimited files is written. Each file starts with a header; nothing is trimmed."""
@@ -43,8 +48,7 @@ class Dialect:
     timestamp_format: str = ISO_TIMESTAMP
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("csv").options(
-            pathGlobFilter=self.file_pattern,
+        return _matching(spark, self.file_pattern, "csv").options(
             header=True,
             sep=self.separator,
             quote=self.quote,
@@ -64,12 +68,12 @@ def _file_name() -> Column:
 
 def file_names(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``file_name`` of every matching file, also of those without a data line."""
-    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).select(_file_name())
+    return _matching(spark, pattern, "binaryFile").load(folder).select(_file_name()).distinct()
 
 
 def _blank_lines(spark: SparkSession, folder: str, dialect: Dialect) -> DataFrame:
     """The lines that hold only white space. They are data, but the CSV parser skips them like empty ones."""
-    return spark.read.text(folder, pathGlobFilter=dialect.file_pattern).filter(wholly_matches("value", _BLANK))
+    return _matching(spark, dialect.file_pattern, "text").load(folder).filter(wholly_matches("value", _BLANK))
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: str, dialect: Dialect = Dialect()) -> DataFrame:
@@ -92,7 +96,7 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None,
     """
     options = {"columnNameOfCorruptRecord": CORRUPT_RECORD, "allowSingleQuotes": "false"}
     if schema is None:
-        return spark.read.options(**options).json(folder, pathGlobFilter=pattern).select(_file_name(), "*")
+        return _matching(spark, pattern, "json").load(folder, **options).select(_file_name(), "*")
 
     fields = StructType.fromDDL(schema)
     dates = [field.name for field in fields if isinstance(field.dataType, DateType)]
@@ -100,7 +104,7 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None,
     line, record = F.col("value"), F.col("record")
     is_one_object = line.rlike(r"\A\s*\{") & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
     decoded = F.from_json(line, StructType(as_written).add(CORRUPT_RECORD, "string"), options)
-    lines = spark.read.text(folder, pathGlobFilter=pattern).filter(line != "")
+    lines = _matching(spark, pattern, "text").load(folder).filter(line != "")
     parsed = lines.select(_file_name(), line, F.when(is_one_object, decoded).alias("record"))
 
     values = {name: parse_date(record[name]) if name in dates else record[name] for name in fields.names}
@@ -126,7 +130,9 @@ def faulty_files(records: DataFrame) -> DataFrame:
 
 def rows_of_sound_files(records: DataFrame) -> DataFrame:
     """The records of the files that have no malformed line at all."""
-    return lookup_join(sound_rows(records), reusable(faulty_files(records)), FILE_NAME, "anti")
+    # Lines have no id and may repeat, so a large file is spread by the splits in which it is read.
+    faulty = reusable(faulty_files(records))
+    return lookup_join(sound_rows(records), faulty, FILE_NAME, "anti", spread_by=F.spark_partition_id())
 
 
 def require_sound(records: DataFrame) -> DataFrame:
