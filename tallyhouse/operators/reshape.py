@@ -23,6 +23,11 @@ def labelled_stack(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     return stack(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
+def aggregate_to_rows(frame: DataFrame, records: Sequence[Column]) -> DataFrame:
+    """Evaluate records of aggregates, such as one per column, in a single scan, and return each as a row."""
+    return frame.agg(F.array(*records).alias("records")).select(F.inline("records"))
+
+
 def rollup_levels(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
     return [tuple(dimensions[:depth]) for depth in range(len(dimensions), -1, -1)]
 

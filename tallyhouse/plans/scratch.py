@@ -4,7 +4,6 @@ They are Parquet tables in the shared folder named by ``spark.checkpoint.dir``.
 one folder of its own there, which is removed when the application ends.
 """
 
-import re
 import tempfile
 import threading
 import uuid
@@ -12,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.sizing import fits_broadcast
+from tallyhouse.session import is_local
 from tallyhouse.sources.folders import Folder, TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -25,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

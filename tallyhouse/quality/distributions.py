@@ -13,10 +13,13 @@ from tallyhouse.quality.grades import pass_or_fail
 
 DRIFT_TOLERANCE = 0.1
 
+# Without this allowance, floating point would put 46.2 just over a tenth above 42.
+_ROUNDING_ERROR = 1e-14
+
 
 def is_near(actual: Column, expected: float, tolerance: float) -> Column:
     """Whether a figure is within a relative tolerance of the expected one; an undefined figure is not."""
-    return F.coalesce(F.abs(actual - expected) <= abs(expected) * tolerance, F.lit(False))
+    return F.coalesce(F.abs(actual - expected) <= abs(expected) * (tolerance + _ROUNDING_ERROR), F.lit(False))
 
 
 def distribution_report(

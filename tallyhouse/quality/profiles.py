@@ -11,7 +11,7 @@ from tallyhouse.cleaning.missing import non_finite_as_null
 from tallyhouse.functions.columns import as_column
 from tallyhouse.functions.numbers import or_zero, percentage, ratio, sum_or_zero
 from tallyhouse.operators.ranking import with_standings
-from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.reshape import aggregate_to_rows, stack
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.quality.grades import pass_or_fail
 
@@ -19,11 +19,6 @@ _NUMBER_STATISTICS = {"min_value": F.min, "max_value": F.max, "mean_value": F.av
 _TEXT_STATISTICS = {"min_text": F.min, "max_text": F.max}
 
 
-def _one_row_per_column(frame: DataFrame, entries: Sequence[Column]) -> DataFrame:
-    """Evaluate one record of aggregates per column in a single scan, and return the records as rows."""
-    return frame.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-
-
 def _counts_by_type(frame: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
     """Rows per ``column_name`` and ``value``, one frame per type so that values are compared uncast."""
     by_type = defaultdict(list)
@@ -68,7 +63,7 @@ def column_profile(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataFra
             ],
         )
 
-    statistics = _one_row_per_column(frame, [entry(field) for field in frame.schema])
+    statistics = aggregate_to_rows(frame, [entry(field) for field in frame.schema])
     distinct = stack(
         part.groupBy("column_name").agg(F.count("value").alias("distinct_count"))
         for part in _counts_by_type(frame, frame.columns)
@@ -118,7 +113,7 @@ def schema_drift(left: DataFrame, right: DataFrame) -> DataFrame:
             )
             for name, data_type in frame.dtypes
         ]
-        return _one_row_per_column(frame, entries)
+        return aggregate_to_rows(frame, entries)
 
     drift = (
         F.when(F.col("right_type").isNull(), "left_only")

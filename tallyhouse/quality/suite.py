@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import headline
 from tallyhouse.functions.numbers import percentage, rounded_ratio, sum_or_zero
+from tallyhouse.operators.reshape import aggregate_to_rows
 from tallyhouse.quality.grades import FAIL, PASS, pass_or_fail
 from tallyhouse.quality.rules import Outcome, Rule
 from tallyhouse.sources.literals import pinned
@@ -43,6 +44,7 @@ def _report_entry(frame: DataFrame, rule: Rule) -> Column:
     examples = F.array() if outcome.examples is None else outcome.examples
     return F.struct(
         F.lit(rule.name).alias("rule_name"),
+        F.count("*").alias("total"),
         outcome.failed_rows.cast("bigint").alias("failed"),
         pass_or_fail(holds).alias("status"),
         examples.cast("array<string>").alias("examples"),
@@ -57,10 +59,8 @@ def validate(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     if not rules:
         raise ValueError("A suite needs at least one rule.")
-    entries = F.array(*[_report_entry(frame, rule) for rule in rules])
-    results = frame.agg(F.count("*").alias("total"), entries.alias("entries"))
     passed = F.col("total") - F.col("failed")
-    report = results.select("total", F.inline("entries")).select(
+    report = aggregate_to_rows(frame, [_report_entry(frame, rule) for rule in rules]).select(
         "rule_name",
         "total",
         passed.alias("passed"),

@@ -32,17 +32,21 @@ def append_to_bronze(delivery: DataFrame, path: str) -> None:
 def merge_into_silver(delivery: DataFrame, database: Database) -> DataFrame:
     """Add the first received row of each order that silver lacks, and return the stored table.
 
-    Stored orders never change, and the table itself says what is new, so a replay or a restart after a
-    partial write adds no order twice. The first delivery decides the number of buckets.
+    Stored orders never change, and the table's files themselves say what is new, so a replay or a restart
+    after a partial write adds no order twice. The first delivery decides the number of buckets.
     """
     identified = delivery.filter(F.col("order_id").isNotNull()).withColumn("order_date", parse_date("order_date"))
     orders = first_per_key(identified, "order_id", ["received_at", "record_id"]).select(*SILVER_COLUMNS)
+
+    def append(rows: DataFrame, buckets: int) -> None:
+        database.write_bucketed(SILVER_TABLE, rows, "customer_id", buckets, ["order_date"], "append")
+
     if database.has(SILVER_TABLE):
-        orders = orders.join(database.read(SILVER_TABLE).select("order_id"), "order_id", "anti")
-        buckets = database.buckets_of(SILVER_TABLE)
+        database.recover_partitions(SILVER_TABLE)
     else:
-        buckets = bucket_count(orders, folders=identified.select("order_date").distinct().count())
-    database.write_bucketed(SILVER_TABLE, orders, "customer_id", buckets, ["order_date"], "append")
+        append(orders.limit(0), bucket_count(orders, folders=identified.select("order_date").distinct().count()))
+    known = database.read_unbucketed(SILVER_TABLE).select("order_id")
+    append(orders.join(known, "order_id", "anti"), database.buckets_of(SILVER_TABLE))
     return database.read_unbucketed(SILVER_TABLE).select(*SILVER_COLUMNS)
 
 

@@ -97,6 +97,10 @@ class Database:
         self.drop(table)
         self.rename(successor, table)
 
+    def recover_partitions(self, table: str) -> None:
+        """Enter in the catalog the folders that a stopped write completed but did not get to announce."""
+        self.spark.catalog.recoverPartitions(self.qualified(table))
+
     def analyze(self, table: str) -> None:
         """Store row and column statistics, which the cost-based optimizer uses to order joins."""
         self.spark.sql(f"ANALYZE TABLE {self.qualified(table)} COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -1,5 +1,6 @@
 """Export formats, write modes and compaction of file tables."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.plans.sizing import estimated_bytes, task_bytes
 from tallyhouse.sources.folders import Folder
 
 WRITTEN, SKIPPED, REFUSED = "written", "skipped", "refused"
@@ -82,11 +84,11 @@ def write_in_mode(frame: DataFrame, path: str, mode: str) -> str:
 def compact(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
     """Rewrite a Parquet table as fewer files in a new folder, and return it. The source stays readable.
 
-    By default the scan packs small files into one output file per ``spark.sql.files.maxPartitionBytes``,
-    which holds at any size. ``max_files`` also limits the number of writing tasks, so it suits a table or
-    partition of moderate size. Nothing is shuffled either way.
+    By default each new file gets about one task's share of data, which holds at any size. ``max_files``
+    also limits the number of writing tasks, so it suits a table or partition of moderate size.
+    Nothing is shuffled either way.
     """
     table = spark.read.parquet(source)
-    most = min(max_files or len(table.inputFiles()), len(table.inputFiles()))
-    table.coalesce(most).write.parquet(target, "error")
+    wanted = max_files or math.ceil(estimated_bytes(table) / task_bytes(spark))
+    table.coalesce(min(wanted, file_totals(spark, source).first().file_count)).write.parquet(target, "error")
     return spark.read.schema(table.schema).parquet(target)

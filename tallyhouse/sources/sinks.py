@@ -32,21 +32,22 @@ def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _with_safe_folder_values(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Move text that no folder name can hold, such as empty text, to the null folder and a side column."""
+    """Keep a copy of partitioning text in the files, and send what no folder name can hold to the null folder.
+
+    A folder name cannot be empty or very long, and some file systems change its case or its letters.
+    """
     for name in partition_by:
         if isinstance(frame.schema[name].dataType, StringType):
             value = F.col(name)
             fits = F.octet_length(value).between(1, _MAX_FOLDER_VALUE_BYTES) & (value != _NULL_FOLDER)
-            frame = frame.withColumns({_EXACT_PREFIX + name: F.when(~fits, value), name: F.when(fits, value)})
+            frame = frame.withColumns({_EXACT_PREFIX + name: value, name: F.when(fits, value)})
     return frame
 
 
 def with_exact_folder_values(stored: DataFrame) -> DataFrame:
-    """Restore the partition values that ``replace_table`` kept in a side column."""
-    for side in [name for name in stored.columns if name.startswith(_EXACT_PREFIX)]:
-        name = side.removeprefix(_EXACT_PREFIX)
-        stored = stored.withColumn(name, F.coalesce(side, name)).drop(side)
-    return stored
+    """Give a table that was written here the partitioning text from its files instead of its folder names."""
+    copies = {name: name.removeprefix(_EXACT_PREFIX) for name in stored.columns if name.startswith(_EXACT_PREFIX)}
+    return stored.drop(*copies.values()).withColumnsRenamed(copies)
 
 
 def replace_table(

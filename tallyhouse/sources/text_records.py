@@ -15,7 +15,7 @@ from tallyhouse.functions.columns import all_of, as_column
 from tallyhouse.functions.dates import ISO_DATE, ISO_TIMESTAMP, parse_date
 from tallyhouse.functions.text import wholly_matches
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.reshape import aggregate_to_rows, stack
 from tallyhouse.plans.scratch import materialize, reusable
 from tallyhouse.sources.literals import literal_table
 
@@ -163,8 +163,7 @@ def infer_types(texts: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     if not texts.columns:
         columns = "column_name string, column_no int, type_family string, non_null bigint"
         return literal_table(texts.sparkSession, [], columns)
-    entries = [entry(number, name) for number, name in enumerate(texts.columns, start=1)]
-    return texts.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return aggregate_to_rows(texts, [entry(number, name) for number, name in enumerate(texts.columns, start=1)])
 
 
 def read_as_text(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> DataFrame:

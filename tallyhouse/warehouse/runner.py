@@ -94,7 +94,7 @@ def run_layers(
         except Exception as error:
             logger.exception("The %s layer failed.", layer)
             failure = error
-        seconds = time.monotonic() - started
+        seconds = round(time.monotonic() - started, 3)
         status, message = (SUCCESS, None) if failure is None else (FAILED, headline(failure))
         logger.info("Layer %s: %s after %.1f s, rows %s", layer, status, seconds, counts)
         entries += [(layer, name, counts.get(name), status, seconds, message) for name in tables]

@@ -16,7 +16,7 @@ NAN, INFINITY = float("nan"), float("inf")
 
 NAMES = [
     *("ada quill", "ADA QUILL", " Ada\tQuill ", "ada quill", "Bo", "o'neil mc-tavish", "élan  vital", "жанна дарк"),
-    *("カナ　タロ", "𝒜stral 😀 name", "ｚ wide", "two\nlines", "", "   ", "Unknown", "9 lives"),
+    *("カナ　タロ", "𝒜stral 😀 name", "ｚ wide", "two\nlines", "", "   ", "Unknown", "9th 'tis #x"),
 ]
 EMAILS = [
     *("ada@mail.example", "ADA@mail.example", "a@b.c", "no-at.example", "two@@at.example", "x@y@z.example", "tail@"),

@@ -62,6 +62,11 @@ def test_every_kind_of_rule(spark, accounts):
     assert outcomes(accounts, named) == {rule.name: case[1:] for rule, case in zip(named, cases, strict=True)}
 
 
+def test_a_mean_exactly_at_the_tolerance_has_not_drifted(spark):
+    ages = literal_table(spark, [(46,)] * 4 + [(47,)], "age int")
+    assert outcomes(ages, [rules.distribution("age", mean=42)]) == {"distribution_age": (0, "PASS")}
+
+
 def test_a_rule_that_cannot_run_fails_alone(accounts):
     report = suite.validate(accounts, [rules.not_null("absent"), rules.condition("age >"), rules.not_null("seen")])
     missing, broken, sound = report.collect()

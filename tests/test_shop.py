@@ -1,7 +1,9 @@
 import math
+import shutil
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,17 +47,30 @@ def test_every_export_reads_back_with_the_feeds_totals(spark, data_dir):
     assert exported == [expected] * len(FORMATS)
 
 
-def test_silver_keeps_the_first_delivery_through_corrections_and_replays(spark, tmp_path):
-    def delivery(*orders: tuple):
-        rows = [
-            {"record_id": record, "order_id": order, "order_date": "2024-01-05", "received_at": datetime(2024, 1, day)}
-            for record, order, day in orders
-        ]
-        return literal_table(spark, rows, SCHEMAS["order_feed"])
+def delivery(spark, *orders: tuple):
+    """Orders of one date, each as its record id, its order id and the day on which it was received."""
+    rows = [
+        {"record_id": record, "order_id": order, "order_date": "2024-01-05", "received_at": datetime(2024, 1, day)}
+        for record, order, day in orders
+    ]
+    return literal_table(spark, rows, SCHEMAS["order_feed"])
+
+
+def test_silver_adds_nothing_twice_after_a_write_that_the_catalog_never_heard_of(spark):
+    database, orders = Database.open(spark), delivery(spark, (1, "A", 5), (2, "B", 5))
+    layers.merge_into_silver(orders.limit(0), database)
+    [folder] = {Path(file).parent for file in layers.merge_into_silver(orders, Database.open(spark)).inputFiles()}
+    table = Path(spark.catalog.getDatabase(database.name).locationUri, layers.SILVER_TABLE)
+    shutil.copytree(*(str(path).removeprefix("file:") for path in (folder, table / folder.name)))
 
+    assert rows_of(layers.merge_into_silver(orders, database), "order_id") == [("A",), ("B",)]
+    assert database.read(layers.SILVER_TABLE).count() == 2
+
+
+def test_silver_keeps_the_first_delivery_through_corrections_and_replays(spark, tmp_path):
     database, bronze = Database.open(spark), str(tmp_path / "bronze")
-    later = delivery((5, "A", 1), (7, "B", 9), (6, "B", 9))
-    for rows in (delivery((1, "A", 6), (2, "A", 5), (3, None, 5)), later, later):
+    later = delivery(spark, (5, "A", 1), (7, "B", 9), (6, "B", 9))
+    for rows in (delivery(spark, (1, "A", 6), (2, "A", 5), (3, None, 5)), later, later):
         silver = layers.load_delivery(rows, bronze, database)
     assert rows_of(silver, "order_id", "record_id") == [("A", 2), ("B", 6)]
     assert spark.read.parquet(f"{bronze}/order_date=2024-01-05").count() == 9

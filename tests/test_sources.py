@@ -62,7 +62,7 @@ def test_a_hot_partition_value_is_written_by_several_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("part=1/*.parquet"))) == 1
 
 
-@pytest.mark.parametrize(("max_files", "most"), [(3, 3), (100, 20), (None, 20)])
+@pytest.mark.parametrize(("max_files", "most"), [(3, 3), (100, 20), (None, 1)])
 def test_compaction_keeps_the_rows_and_the_source(spark, tmp_path, max_files, most):
     source, target = str(tmp_path / "small"), str(tmp_path / "large")
     spark.range(200, numPartitions=20).write.parquet(source)
