@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tallyhouse.plans.scratch import materialize
 
 Centre = Sequence[float]
 
-_RESTARTS = 6
+_SEEDING_PASSES = 3
 _MAX_ITERATIONS = 50
 # A run has converged once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
@@ -28,26 +28,22 @@ def _standardized_axes(buyers: DataFrame) -> list[Column]:
     ]
 
 
-def _centres(points: DataFrame, segments: int, seed: int) -> list[Centre]:
-    """The centres of the tightest of several runs among those that use most segments.
+def _centres(points: DataFrame, segments: int, seed: int, restarts: int) -> list[Centre]:
+    """The centres of the tightest of several runs, since a single run may end in a poor optimum.
 
-    A single run may end in a poor optimum. The first starts from random points, which gives it a full set
-    of centres however close together the points lie.
+    Equal points stay separate rows: k-means|| would ignore their weights when it picks its starting centres.
     """
-    if points.count() <= segments:
-        return [row.point for row in points.collect()]
-    features = points.withColumn("features", array_to_vector("point"))
+    distinct = points.distinct().take(segments + 1)
+    if len(distinct) <= segments:
+        return [row.point for row in distinct]
+    features = materialize(points.select(array_to_vector("point").alias("features")))
 
-    def fit(run: int) -> tuple[int, float, list[Centre]]:
-        start = "random" if run == 0 else "k-means||"
-        model = KMeans(
-            k=segments, seed=seed + run, initMode=start, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="buyers"
-        ).fit(features)
-        unused = model.summary.clusterSizes.count(0)
-        return unused, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+    def fit(run: int) -> KMeansModel:
+        options = {"initSteps": _SEEDING_PASSES, "maxIter": _MAX_ITERATIONS, "tol": _TOLERANCE}
+        return KMeans(k=segments, seed=seed + run, **options).fit(features)
 
-    *_, centres = min(for_each(points.sparkSession, range(_RESTARTS), fit).values())
-    return centres
+    models = for_each(points.sparkSession, range(restarts), fit).values()
+    return [centre.tolist() for centre in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
 
 
 def _nearest(axes: Sequence[Column], centres: Sequence[Centre]) -> Column:
@@ -58,15 +54,12 @@ def _nearest(axes: Sequence[Column], centres: Sequence[Centre]) -> Column:
     return F.array_position(distances, F.array_min(distances))
 
 
-def learn_segments(rfm_values: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
-    """Add ``segment_no``, from 1 for the segment with the highest mean spend.
-
-    All buyers take part; those with equal values are one weighted point.
-    """
+def learn_segments(rfm_values: DataFrame, segments: int = 5, seed: int = 42, restarts: int = 8) -> DataFrame:
+    """Add ``segment_no``, learned from all buyers and numbered from 1 for the highest mean spend."""
     buyers = materialize(rfm_values)
     axes = _standardized_axes(buyers)
-    points = materialize(buyers.groupBy(F.array(*axes).alias("point")).agg(F.count("*").alias("buyers")))
-    assigned = buyers.withColumn("centre", _nearest(axes, _centres(points, segments, seed)))
+    centres = _centres(buyers.select(F.array(*axes).alias("point")), segments, seed, restarts)
+    assigned = buyers.withColumn("centre", _nearest(axes, centres))
 
     spend = assigned.groupBy("centre").agg(F.avg("monetary").alias("mean")).collect()
     by_spend = [row.centre for row in sorted(spend, key=lambda row: (-row.mean, row.centre))]

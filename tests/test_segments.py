@@ -55,3 +55,10 @@ def test_few_distinct_points_each_get_their_own_segment(spark, spends):
     buyers = [(number, -3, 1, Decimal(spend)) for number, spend in enumerate(spends * 3)]
     segments = learn_segments(literal_table(spark, buyers, RFM_COLUMNS)).select("segment_no", "monetary").distinct()
     assert rows_of(segments) == [(number, Decimal(spend)) for number, spend in enumerate(spends, start=1)]
+
+
+def test_crowds_of_equal_buyers_outweigh_single_ones(spark):
+    spends = ["10", "30", "100", "300"] * 200 + ["1", "20000", "30000", "50000", "80000"]
+    buyers = [(number, 5, 1, Decimal(spend)) for number, spend in enumerate(spends)]
+    segments = learn_segments(literal_table(spark, buyers, RFM_COLUMNS))
+    assert rows_of(segments.groupBy("segment_no").count()) == [(1, 4), (2, 200), (3, 200), (4, 200), (5, 201)]
