@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
+from textwrap import shorten
 from types import NoneType, UnionType
 from typing import get_args
 
@@ -65,10 +66,12 @@ def build_parser() -> argparse.ArgumentParser:
         _session, folder, *options = inspect.signature(function).parameters.values()
         command.add_argument(folder.name)
         for option in options:
+            has_default = option.default is not option.empty
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
-                required=option.default is option.empty,
+                required=not has_default,
                 default=argparse.SUPPRESS,
+                help=shorten(f"default: {option.default}", 80) if has_default and option.default is not None else None,
                 **_option_settings(option.annotation),
             )
     return parser

@@ -29,7 +29,7 @@ class BucketedPair:
     def store(self, facts: DataFrame, dimension: DataFrame, partition_facts_by: Sequence[str] = ()) -> None:
         """Replace both tables. They get at least one bucket per core, since the join has one task per bucket."""
         spark = self.database.spark
-        buckets = max(bucket_count(facts), spark.sparkContext.defaultParallelism)
+        buckets = max(bucket_count(facts, partition_facts_by), spark.sparkContext.defaultParallelism)
         hot = hot_keys(facts, [self.key])
         tables = {self.facts: (facts, partition_facts_by), self.dimension: (dimension, ())}
 

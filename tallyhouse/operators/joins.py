@@ -50,8 +50,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows per key to at most a few rows per key.
 
-    A dimension under the broadcast threshold is broadcast. Otherwise the hot keys of the facts are salted
-    and only their dimension rows are copied.
+    With either side under the broadcast threshold, this is a plain join. Otherwise the hot keys of the facts
+    are salted and only their dimension rows are copied.
 
     ``spread_by``, such as an id, tells a hot key's rows apart; without it, all their columns are hashed.
     ``count_keys_in`` names a frame with the same hot keys that is cheaper to scan than the facts.
@@ -60,7 +60,7 @@ def lookup_join(
     _require("form", how, LOOKUP_FORMS)
     keys = as_names(keys)
     hot = None
-    if strategy or not fits_broadcast(dimension):
+    if strategy or not (fits_broadcast(dimension) or fits_broadcast(facts)):
         hot = hot_keys(facts if count_keys_in is None else count_keys_in, keys)
 
     helpers = []

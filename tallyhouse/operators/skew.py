@@ -14,6 +14,7 @@ PIECES = "_pieces"
 # A key is hot above half the rows of an average shuffle partition, and is cut into eighths of one.
 _HOT_SHARE_OF_PARTITION = 1 / 2
 _PIECE_SHARE_OF_PARTITION = 1 / 8
+_SLOTS_PER_PARTITION = 16
 
 
 def hot_keys(
@@ -23,16 +24,28 @@ def hot_keys(
 
     The counts are exact, so there are fewer hot keys than twice the shuffle partitions, whatever the
     size of the data. ``counts`` names aggregates to turn into piece numbers; the default counts all rows.
+
+    Counting every key would cost as much as the join that follows. So rows are first counted in a fixed
+    number of hash slots, and then by key only within the slots that are full enough to hold a hot one.
     """
-    counts = counts or {PIECES: F.count("*")}
-    per_key = frame.groupBy(as_columns(keys)).agg(
-        F.count("*").alias("_rows"), *[count.alias(name) for name, count in counts.items()]
+    counts, keys = counts or {PIECES: F.count("*")}, as_columns(keys)
+    partitions = shuffle_partitions(frame.sparkSession)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(partitions * _SLOTS_PER_PARTITION))
+    slot_rows = dict(frame.groupBy(slot).count().collect())
+    partition_rows = sum(slot_rows.values()) / partitions
+    hot_rows = max(partition_rows * _HOT_SHARE_OF_PARTITION, 1)
+    piece_rows = max(partition_rows * _PIECE_SHARE_OF_PARTITION, 1)
+
+    crowded = [number for number, rows in slot_rows.items() if rows > hot_rows]
+    if not crowded:
+        return None
+    hot = pinned(
+        frame.filter(slot.isin(crowded))
+        .groupBy(keys)
+        .agg(F.count("*").alias("_rows"), *[F.ceil(count / piece_rows).alias(name) for name, count in counts.items()])
+        .filter(F.col("_rows") > hot_rows)
+        .drop("_rows")
     )
-    partition_rows = frame.agg(F.count("*")).scalar() / shuffle_partitions(frame.sparkSession)
-    piece_rows = F.greatest(partition_rows * _PIECE_SHARE_OF_PARTITION, F.lit(1))
-    is_hot = F.col("_rows") > F.greatest(partition_rows * _HOT_SHARE_OF_PARTITION, F.lit(1))
-    pieces = [F.ceil(F.col(name) / piece_rows).alias(name) for name in counts]
-    hot = pinned(per_key.filter(is_hot).select(*as_columns(keys), *pieces))
     return None if hot.isEmpty() else hot
 
 

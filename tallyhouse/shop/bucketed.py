@@ -26,7 +26,8 @@ def plain_sales(feed: DataFrame, customers: DataFrame) -> DataFrame:
 
 def bucketed_sales(database: Database, feed: DataFrame, customers: DataFrame, *, by_month: bool = False) -> DataFrame:
     """Store the orders, optionally in folders by month, and the customers bucketed alike, and join those tables."""
-    tables = BucketedPair(database, "orders", "customers", "customer_id")
+    layout = "_monthly" if by_month else ""
+    tables = BucketedPair(database, f"orders{layout}", f"customers{layout}", "customer_id")
     tables.store(with_order_month(feed), customers, ORDER_MONTH if by_month else ())
     return tables.join(PROFILE_COLUMNS)
 

@@ -44,7 +44,7 @@ def merge_into_silver(delivery: DataFrame, database: Database) -> DataFrame:
     if database.has(SILVER_TABLE):
         database.recover_partitions(SILVER_TABLE)
     else:
-        append(orders.limit(0), bucket_count(orders, folders=identified.select("order_date").distinct().count()))
+        append(orders.limit(0), bucket_count(identified.select(*SILVER_COLUMNS), ["order_date"]))
     known = database.read_unbucketed(SILVER_TABLE).select("order_id")
     append(orders.join(known, "order_id", "anti"), database.buckets_of(SILVER_TABLE))
     return database.read_unbucketed(SILVER_TABLE).select(*SILVER_COLUMNS)

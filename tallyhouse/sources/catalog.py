@@ -137,8 +137,9 @@ class Database:
         return self.spark.read.schema(self.read(table).schema).parquet(self._detail(table, "Location"))
 
 
-def bucket_count(rows: DataFrame, folders: int = 1) -> int:
-    """A power of two of buckets that gives files of about one task's size across so many folders."""
+def bucket_count(rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    """A power of two of buckets that gives files of about one task's size in the average folder."""
+    folders = rows.select(*partition_by).distinct().count() if partition_by else 1
     files = estimated_bytes(rows) / task_bytes(rows.sparkSession) / max(folders, 1)
     return min(2 ** math.ceil(math.log2(max(files, _MIN_BUCKETS))), _MAX_BUCKETS)
 

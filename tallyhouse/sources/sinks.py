@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
 from tallyhouse.errors import VerificationError
 from tallyhouse.functions.columns import as_columns
@@ -23,8 +23,9 @@ def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A rebalance lets Spark split a hot value over many tasks. For a tiny table the number of files is the
     cost instead, and a rebalance would leave them all to one writer, so its folders are dealt to the cores.
+    Flags need neither: they cost each task only a file or two more.
     """
-    if not columns:
+    if all(isinstance(frame.schema[name].dataType, BooleanType) for name in columns):
         return frame
     if is_tiny(frame):
         return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *columns)

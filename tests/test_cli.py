@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -19,9 +21,10 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_the_help_lists_every_command():
-    listing = build_parser().format_help()
-    assert [name for name in COMMANDS if name not in listing] == []
+def test_the_help_and_the_job_list_name_every_command():
+    job_list = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", job_list, re.MULTILINE)) == set(COMMANDS)
+    assert set(build_parser().format_help().split()) >= set(COMMANDS)
 
 
 def test_operating_a_warehouse(spark, run, tmp_path):
