@@ -29,7 +29,7 @@ def _own_piece(frame: DataFrame, pieces: str, spread_by: ColumnLike | None = Non
     """One piece for each row. It is a hash and not random, so a retried task picks the same one."""
     hashable = [name for name, data_type in frame.dtypes if "map<" not in data_type]
     row_hash = F.xxhash64(*as_columns(hashable if spread_by is None else [spread_by]))
-    return F.when(F.col(pieces) > 1, F.pmod(row_hash, F.col(pieces))).otherwise(0)
+    return F.coalesce(F.pmod(row_hash, F.col(pieces)), F.lit(0))
 
 
 def _every_piece(pieces: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, as_column, as_columns
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.skew import PIECES, hot_keys, mark_hot
 from tallyhouse.plans.scratch import materialize, reusable
 from tallyhouse.plans.sizing import shuffle_partitions
@@ -21,6 +22,9 @@ _SLICE = "_slice"
 _SEQUENCE = "_sequence"
 _RUN = [_GROUP, _SLICE]
 
+# Blocks are hashed to partitions, which evens out only if there are many for each.
+_BLOCKS_PER_PARTITION = 64
+
 
 def _sliced(frame: DataFrame, order: Sequence[ColumnLike], groups: Sequence[str]) -> DataFrame:
     """The rows with their group, their slice and a number that counts up by one within the slice.
@@ -62,7 +66,9 @@ def _with_carry(rows: DataFrame, summaries: Mapping[str, Column], carries: Mappi
         .filter(F.col("_slices") > 1)
         .select(*_RUN, *carries)
     )
-    return rows.join(F.broadcast(spanning), _RUN, "left")
+    # Each slice is a file and gets a task of its own; hashing so few keys would give some tasks several.
+    tasks = max(len(rows.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(tasks, _SLICE).join(F.broadcast(spanning), _RUN, "left")
 
 
 def number_rows(
@@ -85,9 +91,11 @@ def number_rows(
             F.sum("_rows").over(Window.partitionBy(_GROUP)).alias(size),
         )
     )
-    # Without groups there is one offset per slice.
-    offsets = reusable(offsets) if groups else F.broadcast(offsets)
-    numbered = rows.join(offsets, _RUN).withColumn(position, F.col(_SEQUENCE) + F.col("_offset"))
+    if groups:
+        numbered = lookup_join(rows, reusable(offsets), _RUN, spread_by=_SEQUENCE)
+    else:
+        numbered = rows.join(F.broadcast(offsets), _RUN)  # There is one offset per slice.
+    numbered = numbered.withColumn(position, F.col(_SEQUENCE) + F.col("_offset"))
     return numbered.select(as_columns([*frame.columns, position, size]))
 
 
@@ -139,7 +147,7 @@ def _overlapping_blocks(
 ) -> DataFrame:
     """Cut each group into blocks of consecutive rows, and copy into each the neighbours that its rows see."""
     numbered = number_rows(frame, order, groups, position="_position", size="_size")
-    even_share = F.ceil(F.col("_size") / shuffle_partitions(frame.sparkSession))
+    even_share = F.ceil(F.col("_size") / (shuffle_partitions(frame.sparkSession) * _BLOCKS_PER_PARTITION))
     block_rows = F.greatest(even_share, F.lit(before + after + 1))
 
     def block_at(offset: int) -> Column:

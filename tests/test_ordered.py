@@ -83,11 +83,10 @@ def test_neighbours(scores, groups, before, after):
 
 def test_no_task_gets_the_whole_group(spark):
     rows = spark.range(4000).withColumn("team", (F.col("id") < 0).cast("string"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        summed = running_sums(rows, ["id"], {"sum": "id"}, ["team"])
-        lagged = over_neighbours(rows, ["id"], lambda window: {"lag": F.lag("id").over(window)}, ["team"], before=1)
-        assert largest_partition_share(summed) < 0.2
-        assert largest_partition_share(lagged) < 0.2
+    summed = running_sums(rows, ["id"], {"sum": "id"}, ["team"])
+    lagged = over_neighbours(rows, ["id"], lambda window: {"lag": F.lag("id").over(window)}, ["team"], before=1)
+    for result in (summed, lagged, number_rows(rows, ["id"], ["team"])):
+        assert largest_partition_share(result) < 0.2
 
 
 def test_standings_give_ranks(scores):
