@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tallyhouse.cleaning.conversion import FAILED_COLUMNS, convert_types, convert_types_strictly
+from tallyhouse.cleaning.conversion import FAILED_COLUMNS, convert_types
 from tallyhouse.cleaning.missing import Fill, handle_missing, non_finite_as_null, survives_drop
 from tallyhouse.cleaning.outliers import IQR_MULTIPLIER, quartile_fences, remove_outliers
 from tallyhouse.functions.columns import Names, as_column, as_names
@@ -92,10 +92,7 @@ class Cleaner:
 
     def convert_types(self, types: Mapping[str, str], *, strict: bool = False) -> "Cleaner":
         """A value that does not fit becomes null or, if ``strict``, raises."""
-        if strict:
-            converted = convert_types_strictly(self.frame, types)
-        else:
-            converted = convert_types(self.frame, types).drop(FAILED_COLUMNS)
+        converted = convert_types(self.frame, types, strict=strict).drop(FAILED_COLUMNS)
         return self._then("convert_types", "; ".join(f"{name} to {kind}" for name, kind in types.items()), converted)
 
     def apply(self, column: str, function: Callable[[Column], Column], new_column: str | None = None) -> "Cleaner":

@@ -22,19 +22,21 @@ def _converted(frame: DataFrame, name: str, new_type: str) -> Column:
     return as_column(name).try_cast(new_type)
 
 
-def convert_types(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert the columns that the table has, and add ``failed_columns``, those that became null in the row."""
-    converted = {name: _converted(frame, name, kind) for name, kind in types.items() if name in frame.columns}
-    failures = [F.when(as_column(name).isNotNull() & new.isNull(), name) for name, new in converted.items()]
-    failed = F.array_compact(F.array(*failures)).cast("array<string>")
-    return frame.withColumns({**converted, FAILED_COLUMNS: failed})
-
-
-def convert_types_strictly(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert the columns, or raise with the number of values per column that cannot be converted."""
-    converted = convert_types(frame, types)
+def _require_no_failures(converted: DataFrame, types: Mapping[str, str]) -> None:
     failures = converted.select(F.explode(FAILED_COLUMNS).alias("name")).groupBy("name").count()
     if counts := sorted(failures.collect()):
         described = ", ".join(f"{count} in {name} to {types[name]}" for name, count in counts)
         raise ConversionError(f"Values cannot be converted: {described}.")
-    return converted.drop(FAILED_COLUMNS)
+
+
+def convert_types(frame: DataFrame, types: Mapping[str, str], *, strict: bool = False) -> DataFrame:
+    """Convert the columns that the table has, and add ``failed_columns``, those that became null in the row.
+
+    If ``strict``, any such failure raises instead, with the number of bad values per column.
+    """
+    values = {name: _converted(frame, name, kind) for name, kind in types.items() if name in frame.columns}
+    failures = [F.when(as_column(name).isNotNull() & value.isNull(), name) for name, value in values.items()]
+    converted = frame.withColumns({**values, FAILED_COLUMNS: F.array_compact(F.array(*failures)).cast("array<string>")})
+    if strict:
+        _require_no_failures(converted, types)
+    return converted

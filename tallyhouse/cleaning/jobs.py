@@ -67,10 +67,10 @@ def clean_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_outliers(_profiles(spark, data_dir).select("row_id", "salary"), "salary").drop("salary")
 
 
-def clean_convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retype the date, age and salary of each customer, and list the values that did not fit."""
+def clean_convert_types(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Retype the date, age and salary of each customer, and list the values that did not fit or, if strict, raise."""
     types = {"registration_date": "date", "age": "double", "salary": "int"}
-    return convert_types(_profiles(spark, data_dir), types).select(
+    return convert_types(_profiles(spark, data_dir), types, strict=strict).select(
         "row_id",
         "registration_date",
         F.col("registration_date").cast("timestamp_ntz").alias("registration_time"),

@@ -1,16 +1,29 @@
 """Errors shared by several packages."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 # What a Spark query raises when it cannot be planned or fails while running.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+Result = TypeVar("Result")
+
 
 class VerificationError(RuntimeError):
     """A table that was read back does not hold what was written."""
 
 
+def attempt(query: Callable[[], Result]) -> Result | Exception:
+    """The result, or the error if Spark fails, for reports that go on after a failure."""
+    try:
+        return query()
+    except SPARK_ERRORS as error:
+        return error
+
+
 def headline(error: Exception) -> str:
     """The first line of an error, for a report. Spark's messages go on with whole plans and stack traces."""
     return str(error).strip().partition("\n")[0]

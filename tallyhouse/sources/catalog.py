@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import SPARK_ERRORS, headline
+from tallyhouse.errors import SPARK_ERRORS, attempt, headline
 from tallyhouse.functions.columns import quoted
-from tallyhouse.plans.concurrency import for_each
+from tallyhouse.plans.concurrency import Result, for_each
 from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.plans.sizing import estimated_bytes, task_bytes
 from tallyhouse.sources.folders import Folder, limit_listing_tasks
@@ -64,6 +64,10 @@ class Database:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def for_each_table(self, operation: Callable[[DataFrame], Result]) -> dict[str, Result | Exception]:
+        """Apply an operation to all tables at once. A table on which Spark fails gets the error as its result."""
+        return for_each(self.spark, self.table_names(), lambda table: attempt(lambda: operation(self.read(table))))
+
     def register(self, table: str, path: str) -> None:
         """Make existing Parquet files a table. They are not copied, and dropping the table leaves them."""
         location = Folder(self.spark, path).absolute_path()
@@ -162,34 +166,33 @@ def run_sql(
     return spark.sql(text, args=dict(parameters or {}))
 
 
+def _shape(table: DataFrame) -> tuple[int, int | Exception]:
+    """The catalog knows a table's columns even if its rows cannot be counted."""
+    return len(table.columns), attempt(table.count)
+
+
 def inventory(spark: SparkSession, databases: Mapping[str, Database]) -> DataFrame:
     """Columns and rows of every table in the databases, with totals under each database's reported name.
 
     A table that cannot be read is ``FAILED`` with -1 rows, and adds no rows to the totals.
     """
-
-    def measure(entry: tuple[str, str]) -> tuple:
-        reported_name, table = entry
-        columns = 0
-        try:
-            frame = databases[reported_name].read(table)
-            columns = len(frame.columns)
-            return reported_name, table, columns, frame.count(), "SUCCESS"
-        except SPARK_ERRORS as error:
-            logger.warning("Cannot read %s.%s: %s", reported_name, table, headline(error))
-            return reported_name, table, columns, -1, "FAILED"
-
-    entries = [(name, table) for name, database in databases.items() for table in database.table_names()]
+    rows = []
+    for name, database in databases.items():
+        for table, shape in database.for_each_table(_shape).items():
+            columns, count = (0, shape) if isinstance(shape, Exception) else shape
+            if isinstance(count, Exception):
+                logger.warning("Cannot read %s.%s: %s", name, table, headline(count))
+                rows.append((name, table, columns, -1, "FAILED"))
+            else:
+                rows.append((name, table, columns, count, "SUCCESS"))
     tables = literal_table(
-        spark,
-        for_each(spark, entries, measure).values(),
-        "database_name string, table_name string, column_count int, row_count bigint, status string",
+        spark, rows, "database_name string, table_name string, column_count int, row_count bigint, status string"
     )
-    database = Window.partitionBy("database_name")
+    own_database = Window.partitionBy("database_name")
     return tables.withColumns(
         {
-            "database_tables": F.count("*").over(database),
-            "database_columns": F.sum("column_count").over(database),
-            "database_rows": F.sum(F.greatest("row_count", F.lit(0))).over(database),
+            "database_tables": F.count("*").over(own_database),
+            "database_columns": F.sum("column_count").over(own_database),
+            "database_rows": F.sum(F.greatest("row_count", F.lit(0))).over(own_database),
         }
     )

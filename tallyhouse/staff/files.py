@@ -15,10 +15,16 @@ COMMA_FILES = Dialect()
 PIPE_FILES = Dialect(file_pattern="*.psv", separator="|", null_token="N/A", date_format="dd/MM/yyyy")
 
 
-def load_csv_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Load a folder's CSV files: sound rows go to a staging table and malformed lines to an error table."""
+def load_csv_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load a folder's CSV files: sound rows go to a staging table and malformed lines to an error table.
+
+    If ``strict``, a malformed line raises before anything is written.
+    """
     records = text_records.read_delimited(spark, data_dir, RECORD_SCHEMA, COMMA_FILES)
-    replace_table(text_records.sound_rows(records), output_path(spark, output_dir, "staff_staging"))
+    sound = text_records.require_sound(records) if strict else text_records.sound_rows(records)
+    replace_table(sound, output_path(spark, output_dir, "staff_staging"))
     replace_table(text_records.malformed_lines(records), output_path(spark, output_dir, "staff_errors"))
     return records
 
@@ -52,9 +58,9 @@ def count_monthly_hires(spark: SparkSession, data_dir: str, *, output_dir: str |
     return replace_table(hires, output_path(spark, output_dir, "monthly_hires"))
 
 
-def load_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_json_files(spark: SparkSession, data_dir: str, *, infer_schema: bool = False) -> DataFrame:
     """Read a folder's JSON-lines files as one typed table in which malformed lines stay visible."""
-    return text_records.read_json_lines(spark, data_dir, RECORD_SCHEMA)
+    return text_records.read_json_lines(spark, data_dir, None if infer_schema else RECORD_SCHEMA)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import SPARK_ERRORS, headline
+from tallyhouse.errors import attempt, headline
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.plans.concurrency import for_each
@@ -122,13 +122,6 @@ def _metadata_checks(warehouse: Warehouse) -> Iterator[Check]:
         yield Check("metadata", f"no staged customer lacks {stamp}", (partial(unstamped, stamp),), _is_zero)
 
 
-def _take(measurement: Measurement) -> object:
-    try:
-        return measurement()
-    except SPARK_ERRORS as error:
-        return error
-
-
 def _result(check: Check, figures: list) -> tuple[bool, str]:
     for figure in figures:
         if isinstance(figure, Exception):
@@ -147,7 +140,7 @@ def health_report(warehouse: Warehouse, as_of: date = WAREHOUSE_AS_OF) -> DataFr
         *_metadata_checks(warehouse),
     ]
     measurements = dict.fromkeys(measurement for check in checks for measurement in check.measurements)
-    figures = for_each(warehouse.spark, measurements, _take)
+    figures = for_each(warehouse.spark, measurements, attempt)
 
     rows, passes = [], 0
     for number, check in enumerate(checks, start=1):

@@ -21,7 +21,7 @@ def with_line_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 def order_sales(staging: Staging) -> DataFrame:
     """One row per completed order, with or without lines."""
-    order_items = staging.order_items
+    order_items = staging.order_items  # Opened first, so that its two parents are staged side by side.
     return with_line_totals(completed(staging.orders).drop("order_status"), order_items)
 
 

@@ -6,8 +6,9 @@ import pytest
 
 from tallyhouse.cli import COMMANDS, build_parser, main
 from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.streaming.daily_revenue import daily_revenue
 from tests.landing_area import THIRD, deliver, order, sound_landing_area
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -62,3 +63,12 @@ def test_loading_compacting_and_following_the_feed(spark, run, awkward_dir, tmp_
     assert rows_of(phases, "phase", "file_count", "row_count") == [("after", 2, 700), ("before", 6, 700)]
     _, scores = run("follow_quality", folder, "--output-dir", tmp_path / "monitor")
     assert sum(row.total_rows for row in scores.collect()) == 700
+    _, revenue = run("follow_revenue", folder, "--output-dir", tmp_path / "monitor", "--state-partitions", 2)
+    assert_same_rows(revenue, daily_revenue(feed))
+
+
+def test_a_streamed_raw_layer_feeds_the_later_layers(run, tmp_path):
+    warehouse, landing = tmp_path / "warehouse", sound_landing_area(tmp_path / "landing")
+    assert main(["follow_landing", str(warehouse), "--landing-dir", str(landing)]) == 0
+    exit_code, report = run("run", warehouse, "--layers", "staging")
+    assert (exit_code, rows_of(report, "row_count")) == (0, [(1,), (2,), (2,), (2,)])

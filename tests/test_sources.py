@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import VerificationError
 from tallyhouse.session import settings
 from tallyhouse.sources import files, text_records
 from tallyhouse.sources.catalog import Database, inventory, run_sql
-from tallyhouse.sources.jdbc import TableExistsError, embedded_database
+from tallyhouse.sources.jdbc import RelationalDatabase, TableExistsError, embedded_database
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.sinks import replace_table
 from tallyhouse.staff import files as staff_files
@@ -104,6 +105,10 @@ def test_a_strict_read_raises_on_a_malformed_line(spark, office_files):
 
 
 def test_a_load_splits_sound_rows_from_errors(spark, office_files, tmp_path):
+    with pytest.raises(text_records.MalformedLineError):
+        staff_files.load_csv_files(spark, office_files, output_dir=str(tmp_path), strict=True)
+    assert not (tmp_path / "staff_staging").exists()
+
     staff_files.load_csv_files(spark, office_files, output_dir=str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "staff_staging")).count() == 2
     errors = spark.read.parquet(str(tmp_path / "staff_errors"))
@@ -140,7 +145,7 @@ def test_json_lines_with_and_without_a_schema(spark, tmp_path):
     folder = write_files(tmp_path, {"a.jsonl": lines})
     typed = staff_files.load_json_files(spark, folder)
     assert rows_of(typed, "id", "age", "corrupt_record") == [(None, None, lines[2]), (1, 30, None), (2, None, lines[1])]
-    inferred = text_records.read_json_lines(spark, folder)
+    inferred = staff_files.load_json_files(spark, folder, infer_schema=True)
     assert rows_of(text_records.sound_rows(inferred), "id", "age") == [(1, 30), (2, 30.5)]
 
 
@@ -186,3 +191,10 @@ def test_database_write_modes_and_a_pushed_down_parallel_read(spark):
         found = database.query("SELECT id FROM {people} WHERE id > :least", {"people": stored}, {"least": 1})
         assert "GreaterThan(id,1)" in planned(found)
         assert rows_of(found) == [(2,), (2,)]
+
+
+def test_rows_that_reach_the_database_twice_are_noticed(spark, monkeypatch):
+    save = RelationalDatabase._save
+    monkeypatch.setattr(RelationalDatabase, "_save", lambda self, rows, *rest: save(self, rows.union(rows), *rest))
+    with embedded_database(spark) as database, pytest.raises(VerificationError, match="grew by 6"):
+        database.write(spark.range(3), "numbers")
