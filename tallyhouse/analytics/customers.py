@@ -133,7 +133,10 @@ def cohorts(staging: Staging) -> DataFrame:
 
 
 def purchase_patterns(staging: Staging) -> DataFrame:
-    """Each buyer's orders and spend, and the products and categories that they bought."""
+    """Each buyer's orders and spend, and the products and categories that they bought.
+
+    Products are only counted. The one list per buyer is no longer than the range has categories.
+    """
     bought = line_sales(staging).select("customer_id", "product_id").distinct()
     variety = (
         with_product(bought, staging, "category")

@@ -1,3 +1,5 @@
+"""Column functions. The names and addresses here are made up for the tests."""
+
 import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
