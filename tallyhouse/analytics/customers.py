@@ -160,6 +160,7 @@ def purchase_patterns(staging: Staging) -> DataFrame:
 
 
 def top_spenders_by_category(staging: Staging, top: int) -> DataFrame:
+    """Each category's best customers by unrounded spend; ties go to the lower id."""
     spend = (
         with_product(line_sales(staging), staging, "category")
         .groupBy("category", "customer_id")
@@ -185,6 +186,7 @@ def segment_averages(staging: Staging) -> DataFrame:
 
 
 def top_segment_countries(staging: Staging, top: int) -> DataFrame:
+    """The combinations of segment and country with most revenue."""
     markets = (
         staging.customers.join(_buyer_totals(staging), "customer_id")
         .groupBy("customer_segment", "country")

@@ -59,6 +59,7 @@ class Cleaner:
         return self._then("drop_missing", details, self.frame.filter(survives_drop(self.frame, columns, at_least)))
 
     def handle_missing(self, strategy: Mapping[str, object]) -> "Cleaner":
+        """Fill each column by a ``Fill`` method or a constant, or drop its gaps. Unknown columns are skipped."""
         def described(name: str, method: object) -> str:
             if name not in self.frame.columns:
                 return f"{name}: no such column"
@@ -70,6 +71,7 @@ class Cleaner:
     def standardize_text(
         self, columns: Names, *, case: str | None = "lower", strip: bool = True, squeeze: bool = True
     ) -> "Cleaner":
+        """Change the case and tidy the white space of text columns. Unknown columns are skipped."""
         names = [name for name in as_names(columns) if name in self.frame.columns]
         tidy = {name: standardize(name, case=case, strip=strip, squeeze=squeeze) for name in names}
         return self._then("standardize_text", ", ".join(names), self.frame.withColumns(tidy))
@@ -82,10 +84,12 @@ class Cleaner:
         return self._then("validate_email", F.format_string("%s: %d invalid", F.lit(column), invalid), self.frame)
 
     def remove_outliers(self, column: str, method: str = "iqr", threshold: float | None = None) -> "Cleaner":
+        """Drop the rows outside the quartile fences (``iqr``) or a z-score (``zscore``), and those without a value."""
         kept = remove_outliers(self.frame, column, method, threshold)
         return self._then("remove_outliers", f"{column} by {method}", kept)
 
     def cap_outliers(self, column: str, multiplier: float = IQR_MULTIPLIER) -> "Cleaner":
+        """Move the values outside the quartile fences onto the nearer fence."""
         fences = quartile_fences(self.frame, column, multiplier)
         capped = self.frame.withColumn(column, fences.capped(column))
         return self._then("cap_outliers", f"{column} within {fences.lower} and {fences.upper}", capped)

@@ -25,6 +25,7 @@ class Fences:
     upper: float | None
 
     def is_outlier(self, value: ColumnLike) -> Column:
+        """Null for a value that is missing or not finite."""
         return ~finite(value).between(_constant(self.lower), _constant(self.upper))
 
     def keeps(self, value: ColumnLike) -> Column:

@@ -17,7 +17,6 @@ from tallyhouse.cleaning import jobs as cleaning_jobs
 from tallyhouse.quality import jobs as quality_jobs
 from tallyhouse.session import open_session
 from tallyhouse.shop import jobs as shop_jobs
-from tallyhouse.sources.sinks import replace_table
 from tallyhouse.staff import files as staff_files
 from tallyhouse.staff import jobs as staff_jobs
 from tallyhouse.warehouse import jobs as warehouse_jobs
@@ -57,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail data jobs on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    parser.add_argument("--save", metavar="FOLDER", help="store the whole result there as Parquet")
+    parser.add_argument("--save", metavar="FOLDER", help="store the whole result as Parquet in this new folder")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows of the result to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
@@ -89,6 +88,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         result, exit_code = COMMANDS[command](spark, **arguments), 0
     except operations.Unsuccessful as failure:
         result, exit_code = failure.report, 1
-    if result is not None:
-        (replace_table(result, save) if save else result).show(show, truncate=False)
+    if result is None:
+        return exit_code
+    if save:
+        result.write.parquet(save, "error")
+        result = spark.read.parquet(save)
+    result.show(show, truncate=False)
     return exit_code

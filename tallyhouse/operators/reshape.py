@@ -29,10 +29,12 @@ def aggregate_to_rows(frame: DataFrame, records: Sequence[Column]) -> DataFrame:
 
 
 def rollup_levels(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
+    """All leading parts of the dimensions, finest first."""
     return [tuple(dimensions[:depth]) for depth in range(len(dimensions), -1, -1)]
 
 
 def cube_levels(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
+    """All subsets of the dimensions, finest first."""
     return [level for size in range(len(dimensions), -1, -1) for level in combinations(dimensions, size)]
 
 

@@ -21,6 +21,7 @@ PROFILE_COLUMNS = ("name", "age", "city", "tier")
 
 
 def plain_sales(feed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Join the tables as they are, without storing them."""
     return lookup_join(feed, customers.select("customer_id", *PROFILE_COLUMNS), "customer_id", spread_by="record_id")
 
 

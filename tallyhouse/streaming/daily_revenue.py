@@ -26,6 +26,7 @@ _STATE_SETTINGS = {
 
 
 def revenue_table(spark: SparkSession, output_dir: str) -> DailyTable:
+    """The stored result of the stream that writes to the folder."""
     columns = "order_date date, country string, orders bigint, revenue decimal(28,2)"
     return DailyTable(spark, f"{output_dir}/daily_revenue", columns)
 

@@ -26,6 +26,7 @@ _COUNT_COLUMNS = "received_date date, total_rows bigint, passed_rows bigint, fai
 
 
 def score_table(spark: SparkSession, output_dir: str) -> DailyTable:
+    """The stored counts, score, grade and alert of each day on which orders were received."""
     columns = f"{_COUNT_COLUMNS}, score double, grade string, alert boolean"
     return DailyTable(spark, f"{output_dir}/daily_scores", columns)
 

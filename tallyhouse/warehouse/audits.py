@@ -111,6 +111,7 @@ def staging_rule_violations(staging: Staging, as_of: date) -> DataFrame:
 
 
 def is_acceptable_loss(raw_rows: Column | int, staged_rows: Column | int) -> Column | bool:
+    """Whether staging kept enough customers. Without raw rows it did not."""
     return (raw_rows - staged_rows) * 100 < raw_rows * MAX_CUSTOMER_LOSS_PCT
 
 

@@ -53,6 +53,7 @@ def landing_folder(spark: SparkSession, landing_dir: str, entity: str) -> Folder
 
 
 def landing_dates(spark: SparkSession, landing_dir: str, entity: str) -> set[date]:
+    """The dates for which the entity has a landing folder."""
     return _dates_among(landing_folder(spark, landing_dir, entity).names())
 
 
@@ -75,6 +76,7 @@ def read_landing(spark: SparkSession, landing_dir: str, entity: str, dates: Iter
 
 
 def stored_dates(table: Folder) -> set[date]:
+    """The dates that have a folder in a raw table, complete or not."""
     return _dates_among(name.removeprefix(f"{PARTITION_DATE}=") for name in table.names())
 
 

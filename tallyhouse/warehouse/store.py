@@ -52,6 +52,8 @@ class Staging:
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The stored layers under one root folder."""
+
     spark: SparkSession
     root: str
 
@@ -83,4 +85,5 @@ class Warehouse:
         return self.read(RAW, entity)
 
     def staging(self) -> Staging:
+        """The staging tables as they are stored."""
         return Staging(self.spark, lambda entity: self.read(STAGING, entity).drop(*STAMPS))

@@ -3,6 +3,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.cli import COMMANDS, build_parser, main
 from tallyhouse.sources.tables import read_table, table_path
@@ -12,11 +13,11 @@ from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path_factory):
     """Run a command, and return its exit code and its saved result."""
 
     def run_command(*arguments):
-        result = str(tmp_path / "result")
+        result = str(tmp_path_factory.mktemp("saved") / "result")
         return main(["--save", result, *map(str, arguments)]), spark.read.parquet(result)
 
     return run_command
@@ -28,6 +29,13 @@ def test_the_help_and_the_job_list_name_every_command():
     assert set(build_parser().format_help().split()) >= set(COMMANDS)
 
 
+def test_saving_never_replaces_a_folder(spark, awkward_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["--save", str(tmp_path), "headcount_unpivot", awkward_dir])
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_operating_a_warehouse(spark, run, tmp_path):
     warehouse, landing = tmp_path / "warehouse", sound_landing_area(tmp_path / "landing")
     assert run("run", warehouse, "--layers", "staging")[0] == 1
