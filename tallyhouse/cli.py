@@ -22,7 +22,7 @@ from tallyhouse.staff import jobs as staff_jobs
 from tallyhouse.warehouse import jobs as warehouse_jobs
 
 
-def _public_functions(*modules) -> dict[str, Callable]:
+def public_functions(*modules) -> dict[str, Callable]:
     return {
         name: member
         for module in modules
@@ -31,8 +31,8 @@ def _public_functions(*modules) -> dict[str, Callable]:
     }
 
 
-TABLE_JOBS = _public_functions(warehouse_jobs, analytics_jobs, cleaning_jobs, quality_jobs, shop_jobs, staff_jobs)
-COMMANDS = {**_public_functions(operations, staff_files), **TABLE_JOBS}
+TABLE_JOBS = public_functions(warehouse_jobs, analytics_jobs, cleaning_jobs, quality_jobs, shop_jobs, staff_jobs)
+COMMANDS = {**public_functions(operations, staff_files), **TABLE_JOBS}
 
 
 def _json_file(path: str) -> list:
@@ -52,16 +52,16 @@ def _option_settings(annotation: object) -> dict:
     return special.get(annotation, {"type": annotation})
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail data jobs on Spark.")
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Data jobs on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--save", metavar="FOLDER", help="store the whole result as Parquet in this new folder")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows of the result to print")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in commands.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        command = subparsers.add_parser(name, help=description.partition("\n")[0], description=description)
         _session, folder, *options = inspect.signature(function).parameters.values()
         command.add_argument(folder.name)
         for option in options:
@@ -76,16 +76,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> int:
     """Run one command and return its exit code: 1 if its report shows a failure, else 0."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     master, settings, save, show, command = map(arguments.pop, ("master", "conf", "save", "show", "command"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 
     spark = open_session(master, dict(setting.split("=", 1) for setting in settings))
     try:
-        result, exit_code = COMMANDS[command](spark, **arguments), 0
+        result, exit_code = commands[command](spark, **arguments), 0
     except operations.Unsuccessful as failure:
         result, exit_code = failure.report, 1
     if result is None:
