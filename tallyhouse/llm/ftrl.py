@@ -10,6 +10,7 @@ their order. So the model does not depend on how the examples are partitioned.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -110,15 +111,20 @@ def fit(examples: DataFrame, features: int, classes: int, training: Training) ->
 
 
 def best_temperature(examples: DataFrame, weights: SparseWeights) -> float:
-    """The divisor of the logits that gives unseen examples the least log loss; 1 if there are none."""
+    """The divisor of the logits that gives unseen examples the least log loss; 1 if there are none.
+
+    Of n examples, each label is doubted by 1 in n + 2 (Platt, 1999). Otherwise a few examples that all happen to be
+    classified rightly would make the model certain of everything.
+    """
+    doubt = 1 / (examples.count() + 2)
+
+    def loss_of(label: int, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        surprise = -log_softmax(weights.logits(features, values) / _TEMPERATURES[:, None])
+        return (1 - doubt) * surprise[:, label] + doubt * surprise.mean(axis=1)
 
     def losses(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            loss = sum(
-                -log_softmax(weights.logits(features, values) / _TEMPERATURES[:, None])[:, label]
-                for label, features, values in _each_example(batch)
-            )
-            yield pa.record_batch({"temperature": _TEMPERATURES, "loss": loss})
+            yield pa.record_batch({"temperature": _TEMPERATURES, "loss": sum(starmap(loss_of, _each_example(batch)))})
 
     totals = map_batches(examples, losses, "temperature double, loss double").groupBy("temperature")
     best = totals.agg(F.round(F.sum("loss"), 6).alias("loss")).orderBy("loss", F.desc("temperature")).first()
