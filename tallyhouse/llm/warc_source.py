@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from http.client import responses
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -56,7 +57,8 @@ def schema_of(columns: Iterable[str]) -> str:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+    """The file system and the path in it. As in Hadoop, the characters of a URI stand for themselves."""
+    return fs.FileSystem.from_uri(quote(path, safe=":/@")) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
 def _tested_column(predicate: api.Filter) -> str | None:
