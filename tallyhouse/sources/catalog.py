@@ -23,6 +23,7 @@ from tallyhouse.sources.sinks import clustered
 logger = logging.getLogger(__name__)
 
 _MIN_BUCKETS, _MAX_BUCKETS = 2, 65_536
+_SUPERSEDED = "_superseded"
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ class Database:
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        is_set_aside = not self.has(table) and self.has(table + _SUPERSEDED)
+        return self.spark.table(self.qualified(table + _SUPERSEDED if is_set_aside else table))
 
     def for_each_table(self, operation: Callable[[DataFrame], Result]) -> dict[str, Result | Exception]:
         """Apply an operation to all tables at once. A table on which Spark fails gets the error as its result."""
@@ -94,12 +96,16 @@ class Database:
     def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Retype, drop or fill columns, which Parquet files cannot do in place.
 
-        The old table stays until its successor is complete.
+        The old table is set aside once its successor is complete, and dropped once that has taken its name.
+        ``read`` finds the old rows if a rewrite is stopped in between, and the next rewrite starts from them.
         """
-        successor = f"{table}_rewritten"
+        successor, superseded = f"{table}_rewritten", table + _SUPERSEDED
         change(self.read(table)).write.saveAsTable(self.qualified(successor), "parquet", "overwrite")
-        self.drop(table)
+        if self.has(table):
+            self.drop(superseded)
+            self.rename(table, superseded)
         self.rename(successor, table)
+        self.drop(superseded)
 
     def recover_partitions(self, table: str) -> None:
         """Enter in the catalog the folders that a stopped write completed but did not get to announce."""

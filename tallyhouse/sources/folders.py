@@ -1,7 +1,11 @@
 """Folder metadata on any file system that Spark can reach, such as HDFS or an object store."""
 
+import re
 import uuid
+from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +23,16 @@ def limit_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, shuffle_partitions(spark))
 
 
+def dates_among(names: Iterable[str]) -> set[date]:
+    """The names that are real dates written as yyyy-MM-dd."""
+    dates = set()
+    for name in names:
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name):
+            with suppress(ValueError):
+                dates.add(date.fromisoformat(name))
+    return dates
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder addressed by path or URI. Only names and small notes pass through here, never table rows."""
@@ -46,6 +60,11 @@ class Folder:
         file_system, location = self._resolve()
         file_system.mkdirs(location)
 
+    def rename(self, target: "Folder") -> None:
+        file_system, location = self._resolve()
+        if target.exists() or not file_system.rename(location, target._resolve()[1]):
+            raise OSError(f"Cannot rename {self.path} to {target.path}.")
+
     def names(self) -> list[str]:
         """The sorted names of the direct entries; none if the folder does not exist."""
         file_system, location = self._resolve()
@@ -53,6 +72,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
+    def has_subfolder(self) -> bool:
+        file_system, location = self._resolve()
+        return any(status.isDirectory() for status in file_system.listStatus(location))
+
     def read_note(self, name: str) -> str:
         """The text of a small file in this folder; empty if there is none."""
         file_system, location = self.child(name)._resolve()

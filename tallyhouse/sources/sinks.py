@@ -1,21 +1,23 @@
 """Parquet tables in folders, with few files per folder and no folder left to a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from tallyhouse.errors import VerificationError
-from tallyhouse.functions.columns import as_columns
+from tallyhouse.functions.columns import as_column, as_columns
+from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.sizing import is_tiny
-from tallyhouse.sources.folders import limit_listing_tasks
+from tallyhouse.sources.folders import Folder, dates_among, limit_listing_tasks
+from tallyhouse.sources.versions import current_version, new_version
 
 _CODEC = "snappy"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Escaping can triple a value's length, and file systems allow 255 bytes per name.
-_MAX_FOLDER_VALUE_BYTES = 64
-_EXACT_PREFIX = "_exact_"
+_KEY_SUFFIX = "_folder"
+_READABLE_KEY_LENGTH = 16
 
 
 def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,23 +34,41 @@ def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.hint("rebalance", *columns)
 
 
-def _with_safe_folder_values(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Keep a copy of partitioning text in the files, and send what no folder name can hold to the null folder.
+def _folder_key(text: Column) -> Column:
+    """A short name for any text that every file system can hold: its opening in plain letters, and a checksum."""
+    opening = F.lower(F.regexp_replace(F.substring(text, 1, _READABLE_KEY_LENGTH), "[^A-Za-z0-9]", "_"))
+    return F.concat(opening, F.format_string("-%08x", F.crc32(text.cast("binary"))))
 
-    A folder name cannot be empty or very long, and some file systems change its case or its letters.
+
+def _laid_out(frame: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows ready for writing, and the columns that name their folders.
+
+    Text stays in the files as it is, and its folders are named by the derived column ``<name>_folder``.
     """
-    for name in partition_by:
-        if isinstance(frame.schema[name].dataType, StringType):
-            value = F.col(name)
-            fits = F.octet_length(value).between(1, _MAX_FOLDER_VALUE_BYTES) & (value != _NULL_FOLDER)
-            frame = frame.withColumns({_EXACT_PREFIX + name: value, name: F.when(fits, value)})
-    return frame
+    is_text = {name: isinstance(frame.schema[name].dataType, StringType) for name in partition_by}
+    folders = [name + _KEY_SUFFIX * is_text[name] for name in partition_by]
+    keys = {name + _KEY_SUFFIX: _folder_key(as_column(name)) for name in partition_by if is_text[name]}
+    return clustered(frame.withColumns(keys), folders), folders
+
 
+def write_table(frame: DataFrame, folder: Folder, partition_by: Sequence[str] = (), *, verify: bool = False) -> None:
+    """Fill an empty folder with a table that can be read without knowing its schema, even if it has no rows.
+
+    With ``verify``, the rows are counted while they are written and again in the stored files.
+    """
+    rows, folders = _laid_out(frame, partition_by)
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows")) if verify else rows
+    counted.write.parquet(folder.path, "append", folders, _CODEC)
+    if folders and not folder.has_subfolder():
+        nowhere = folder.child("/".join(f"{name}={_NULL_FOLDER}" for name in folders))
+        rows.drop(*folders).limit(0).write.parquet(nowhere.path, "append", compression=_CODEC)
 
-def with_exact_folder_values(stored: DataFrame) -> DataFrame:
-    """Give a table that was written here the partitioning text from its files instead of its folder names."""
-    copies = {name: name.removeprefix(_EXACT_PREFIX) for name in stored.columns if name.startswith(_EXACT_PREFIX)}
-    return stored.drop(*copies.values()).withColumnsRenamed(copies)
+    limit_listing_tasks(frame.sparkSession)
+    if verify:
+        found = frame.sparkSession.read.schema(rows.schema).parquet(folder.path).count()
+        if found != written.get["rows"]:
+            raise VerificationError(f"Wrote {written.get['rows']} rows to {folder.path}, but read back {found}.")
 
 
 def replace_table(
@@ -56,22 +76,50 @@ def replace_table(
 ) -> DataFrame:
     """Replace the table at the path, also by an empty one, and return the stored table.
 
-    With ``verify``, the rows are counted while they are written and again in the stored files.
+    The old table stays in place until the new one is written and verified, so the frame may also be read from it.
     """
-    rows = clustered(_with_safe_folder_values(frame, partition_by), partition_by)
-    written = Observation()
-    if verify:
-        rows = rows.observe(written, F.count("*").alias("rows"))
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by), _CODEC)
-
-    limit_listing_tasks(frame.sparkSession)
-    stored = frame.sparkSession.read.schema(rows.schema).parquet(path)
-    if verify and (found := stored.count()) != written.get["rows"]:
-        raise VerificationError(f"Wrote {written.get['rows']} rows to {path}, but read back {found}.")
-    return with_exact_folder_values(stored).select(as_columns(frame.columns))
+    spark = frame.sparkSession
+    with new_version(Folder(spark, path)) as incoming:
+        write_table(frame, incoming, partition_by, verify=verify)
+    return spark.read.schema(frame.schema).parquet(path).select(as_columns(frame.columns))
 
 
 def append_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add the rows to the table at the path, creating it if needed."""
-    rows = clustered(_with_safe_folder_values(frame, partition_by), partition_by)
-    rows.write.parquet(path, "append", list(partition_by), _CODEC)
+    rows, folders = _laid_out(frame, partition_by)
+    rows.write.parquet(path, "append", folders, _CODEC)
+
+
+def read_stored(spark: SparkSession, path: str, **wanted: object) -> DataFrame:
+    """A stored table, or its rows with the wanted values. If it is kept by those, only their folders are read."""
+    limit_listing_tasks(spark)
+    stored = spark.read.parquet(current_version(Folder(spark, path)).path)
+    keys = [name + _KEY_SUFFIX for name in stored.columns if name + _KEY_SUFFIX in stored.columns]
+    for name, value in wanted.items():
+        stored = stored.filter(as_column(name).eqNullSafe(value))
+        if name + _KEY_SUFFIX in keys:
+            stored = stored.filter(as_column(name + _KEY_SUFFIX).eqNullSafe(_folder_key(F.lit(value).cast("string"))))
+    return stored.drop(*keys)
+
+
+def stored_dates(table: Folder, column: str) -> set[date]:
+    """The dates that have a folder in a table kept by that column."""
+    return dates_among(name.removeprefix(f"{column}=") for name in table.names() if name.startswith(f"{column}="))
+
+
+def overwrite_dates(frame: DataFrame, table: Folder, column: str) -> None:
+    """Replace the folders of the dates that the rows have. Spark swaps them only once all rows are written."""
+    frame.write.option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite", column, _CODEC)
+
+
+def empty_dates(table: Folder, column: str, dates: Iterable[date]) -> None:
+    """Overwrite the folders of the dates with no rows, unless they have none already."""
+    # Unlike a plain write, a partitioned one leaves no file when there is no row.
+    nothing = table.spark.range(0).withColumn(column, F.lit(0))
+
+    def empty(day: date) -> None:
+        folder = table.child(f"{column}={day}")
+        if any(name.endswith(".parquet") for name in folder.names()):
+            nothing.write.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", column)
+
+    for_each(table.spark, dates, empty)

@@ -2,6 +2,7 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.sinks import stored_dates
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
 from tallyhouse.streaming.pace import Pace
 from tallyhouse.warehouse import raw
@@ -18,7 +19,7 @@ def start_raw_ingest(warehouse: Warehouse, landing_dir: str, entity: str, pace:
     row appear exactly once. For the same reason a raw table is fed by the stream or by batch loads, not both.
     """
     table = warehouse.folder(RAW, entity)
-    if raw.stored_dates(table) and not table.child(raw.STREAM_LOG).exists():
+    if stored_dates(table, PARTITION_DATE) and not table.child(raw.STREAM_LOG).exists():
         raise RuntimeError(f"{table.path} was loaded in batches; a stream would hide those rows from its readers.")
     deliveries = raw.landing_folder(warehouse.spark, landing_dir, entity).child(_DATE_FOLDERS)
     rows = raw.with_lineage(pace.read(warehouse.spark, deliveries.path, DELIVERED_COLUMNS[entity]))

@@ -4,16 +4,15 @@ Deliveries are Parquet files in folders ``<landing>/<entity>/<yyyy-MM-dd>``. A l
 repeating it never doubles a row. Each file belongs to one date, so a load needs no shuffle.
 """
 
-import re
 from collections.abc import Iterable
-from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, dates_among
+from tallyhouse.sources.sinks import empty_dates, overwrite_dates, stored_dates
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
 from tallyhouse.warehouse.model import INGESTED_AT, PARTITION_DATE, RAW, SOURCE_FILE
 from tallyhouse.warehouse.store import Warehouse
@@ -35,17 +34,8 @@ class Load:
     rows: int = 0
 
 
-def _dates_among(names: Iterable[str]) -> set[date]:
-    dates = set()
-    for name in names:
-        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name):
-            with suppress(ValueError):
-                dates.add(date.fromisoformat(name))
-    return dates
-
-
 def landing_folder(spark: SparkSession, landing_dir: str, entity: str) -> Folder:
-    """The entity's folder. A missing landing area is an error, so that a typo cannot empty a table."""
+    """The entity's folder. A missing landing area is an error."""
     landing = Folder(spark, landing_dir)
     if not landing.exists():
         raise FileNotFoundError(f"The landing folder {landing_dir} does not exist.")
@@ -54,7 +44,7 @@ def landing_folder(spark: SparkSession, landing_dir: str, entity: str) -> Folder
 
 def landing_dates(spark: SparkSession, landing_dir: str, entity: str) -> set[date]:
     """The dates for which the entity has a landing folder."""
-    return _dates_among(landing_folder(spark, landing_dir, entity).names())
+    return dates_among(landing_folder(spark, landing_dir, entity).names())
 
 
 def with_lineage(files: DataFrame) -> DataFrame:
@@ -69,19 +59,14 @@ def with_lineage(files: DataFrame) -> DataFrame:
 def read_landing(spark: SparkSession, landing_dir: str, entity: str, dates: Iterable[date] | None = None) -> DataFrame:
     """The rows delivered on the dates, by default on all, with lineage."""
     folder = landing_folder(spark, landing_dir, entity)
-    delivered = _dates_among(folder.names())
+    delivered = dates_among(folder.names())
     chosen = delivered if dates is None else delivered.intersection(dates)
     reader = spark.read.schema(DELIVERED_COLUMNS[entity]).option("pathGlobFilter", DELIVERY_FILES)
     return with_lineage(reader.parquet(*[folder.child(str(day)).path for day in sorted(chosen)]))
 
 
-def stored_dates(table: Folder) -> set[date]:
-    """The dates that have a folder in a raw table, complete or not."""
-    return _dates_among(name.removeprefix(f"{PARTITION_DATE}=") for name in table.names())
-
-
 def _dates_not_loaded(table: Folder) -> set[date]:
-    return _dates_among(table.read_note(_NOT_LOADED_NOTE).split())
+    return dates_among(table.read_note(_NOT_LOADED_NOTE).split())
 
 
 def _note_not_loaded(table: Folder, dates: set[date]) -> None:
@@ -101,12 +86,11 @@ def _replace_dates(warehouse: Warehouse, landing_dir: str, entity: str, dates: s
     left_over = _dates_not_loaded(table) - dates
     _note_not_loaded(table, left_over | dates)
     observed = rows.observe(seen, F.collect_set(PARTITION_DATE).alias("dates"), F.count("*").alias("rows"))
-    observed.write.option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite", PARTITION_DATE)
+    overwrite_dates(observed, table, PARTITION_DATE)
     load = Load(frozenset(seen.get["dates"]), seen.get["rows"])
 
-    withdrawn = (dates - load.dates) & stored_dates(table)
-    for day in withdrawn:
-        rows.drop(PARTITION_DATE).limit(0).write.parquet(table.child(f"{PARTITION_DATE}={day}").path, "overwrite")
+    withdrawn = (dates - load.dates) & stored_dates(table, PARTITION_DATE)
+    empty_dates(table, PARTITION_DATE, withdrawn)
     _note_not_loaded(table, left_over | withdrawn)
     return load
 
@@ -114,21 +98,26 @@ def _replace_dates(warehouse: Warehouse, landing_dir: str, entity: str, dates: s
 def ingest_new_dates(warehouse: Warehouse, landing_dir: str, entity: str) -> Load:
     """Load the landing dates that the raw table does not hold yet, late ones included."""
     table = warehouse.folder(RAW, entity)
-    loaded = stored_dates(table) - _dates_not_loaded(table)
+    loaded = stored_dates(table, PARTITION_DATE) - _dates_not_loaded(table)
     return _replace_dates(warehouse, landing_dir, entity, landing_dates(warehouse.spark, landing_dir, entity) - loaded)
 
 
+def _dates_to_reload(warehouse: Warehouse, landing_dir: str, entity: str) -> set[date]:
+    """All landed and stored dates. The entity's folder must exist, so that a wrong path cannot empty its table."""
+    folder = landing_folder(warehouse.spark, landing_dir, entity)
+    if not folder.exists():
+        raise FileNotFoundError(f"The landing folder {folder.path} does not exist.")
+    return dates_among(folder.names()) | stored_dates(warehouse.folder(RAW, entity), PARTITION_DATE)
+
+
 def reload_range(warehouse: Warehouse, landing_dir: str, entity: str, start: date, end: date) -> Load:
     """Replace the dates from ``start`` through ``end`` by what their landing folders hold now."""
     if start > end:
         raise ValueError(f"The range starts on {start}, after its end on {end}.")
-    known = landing_dates(warehouse.spark, landing_dir, entity) | stored_dates(warehouse.folder(RAW, entity))
-    return _replace_dates(warehouse, landing_dir, entity, {day for day in known if start <= day <= end})
+    dates = {day for day in _dates_to_reload(warehouse, landing_dir, entity) if start <= day <= end}
+    return _replace_dates(warehouse, landing_dir, entity, dates)
 
 
 def refresh(warehouse: Warehouse, landing_dir: str, entity: str) -> Load:
-    """Empty the entity's raw table and load all its landing dates. The other entities are left alone."""
-    no_rows = read_landing(warehouse.spark, landing_dir, entity, dates=[])
-    writer = no_rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(warehouse.folder(RAW, entity).path, "overwrite", PARTITION_DATE)
-    return ingest_new_dates(warehouse, landing_dir, entity)
+    """Make the entity's raw table hold exactly its landed rows. No stored row goes before all those are written."""
+    return _replace_dates(warehouse, landing_dir, entity, _dates_to_reload(warehouse, landing_dir, entity))

@@ -107,7 +107,7 @@ def test_each_run_is_appended_to_the_history(spark, awkward_dir, tmp_path):
         jobs.order_quality_rules(spark, awkward_dir, output_dir=str(tmp_path))
     history = spark.read.parquet(str(tmp_path / "quality_history"))
     assert [count for _, count in rows_of(history.groupBy("report_timestamp").count())] == [12, 12]
-    assert (tmp_path / "quality_history" / "status=FAIL").is_dir()
+    assert len(list(tmp_path.glob("quality_history/status_folder=fail-*"))) == 1
 
 
 def test_failing_orders_are_stored_apart_and_none_is_lost(spark, awkward_dir, tmp_path):

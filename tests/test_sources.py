@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import VerificationError
+from tallyhouse.errors import SPARK_ERRORS, VerificationError
 from tallyhouse.session import settings
 from tallyhouse.sources import files, text_records
 from tallyhouse.sources.catalog import Database, inventory, run_sql
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.jdbc import RelationalDatabase, TableExistsError, embedded_database
 from tallyhouse.sources.literals import literal_table
-from tallyhouse.sources.sinks import replace_table
+from tallyhouse.sources.sinks import read_stored, replace_table
+from tallyhouse.sources.versions import earlier_versions
 from tallyhouse.staff import files as staff_files
 from tallyhouse.staff.jobs import employee_table_evolution
 from tests.support import assert_same_rows, planned, rows_of
@@ -45,7 +47,63 @@ def test_partition_values_that_no_folder_name_can_hold_survive(spark, tmp_path):
     values = [None, "", " ", "a/b=c", "%20", "007", "x" * 400, "__HIVE_DEFAULT_PARTITION__", "USA", "usa"]
     frame = literal_table(spark, [(value, number) for number, value in enumerate(values)], "country string, id int")
     assert_same_rows(replace_table(frame, str(tmp_path / "table"), ["country"], verify=True), frame)
-    assert (tmp_path / "table" / "country=USA").is_dir()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")).select("country", "id"), frame)
+    for number, value in enumerate(values):
+        found = read_stored(spark, str(tmp_path / "table"), country=value)
+        assert rows_of(found) == [(value, number)]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numPartitions").value() == 1
+
+
+@pytest.mark.parametrize("partition_by", [(), ["part"]])
+def test_a_failing_task_leaves_the_old_table(spark, tmp_path, partition_by):
+    frame, path = spark.range(8, numPartitions=4).withColumn("part", F.col("id") % 2), str(tmp_path / "table")
+    replace_table(frame, path, partition_by)
+    with pytest.raises(SPARK_ERRORS, match="DIVIDE_BY_ZERO"):
+        replace_table(frame.withColumn("id", F.expr("100 div (id - 7)")), path, partition_by)
+    assert rows_of(spark.read.parquet(path)) == rows_of(frame)
+    assert list((tmp_path / "_versions" / "table").iterdir()) == []
+
+
+def test_a_table_can_be_replaced_by_its_own_rows_and_its_old_version_is_kept(spark, tmp_path):
+    path = str(tmp_path / "table")
+    stored = replace_table(spark.range(3), path)
+    assert rows_of(replace_table(stored.filter("id > 0"), path)) == [(1,), (2,)]
+    [earlier] = earlier_versions(Folder(spark, path))
+    assert spark.read.parquet(earlier.path).count() == 3
+
+
+def test_the_old_rows_stay_readable_if_a_replacement_is_stopped_between_its_renames(spark, tmp_path, monkeypatch):
+    path, rename = str(tmp_path / "table"), Folder.rename
+
+    def stop_before_the_second(folder, target):
+        if target.path == path:
+            raise KeyboardInterrupt
+        rename(folder, target)
+
+    replace_table(spark.range(3), path)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "rename", stop_before_the_second)
+        replace_table(spark.range(5), path)
+    assert read_stored(spark, path).count() == 3
+    assert replace_table(spark.range(5), path).count() == read_stored(spark, path).count() == 5
+
+
+def test_a_rewrite_that_is_stopped_between_its_renames_loses_no_row(spark, monkeypatch):
+    database, rename = Database.open(spark), Database.rename
+
+    def stop_before_the_second(self, table, new_name):
+        if new_name == "numbers":
+            raise KeyboardInterrupt
+        rename(self, table, new_name)
+
+    spark.range(3).write.saveAsTable(database.qualified("numbers"))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Database, "rename", stop_before_the_second)
+        database.rewrite("numbers", lambda numbers: numbers.selectExpr("id + 1 AS id"))
+    assert rows_of(database.read("numbers")) == [(0,), (1,), (2,)]
+    database.rewrite("numbers", lambda numbers: numbers.selectExpr("id + 1 AS id"))
+    assert (database.table_names(), rows_of(database.read("numbers"))) == (["numbers"], [(1,), (2,), (3,)])
 
 
 def test_replacing_leaves_no_old_partition_whatever_the_session_prefers(spark, tmp_path):
@@ -53,6 +111,7 @@ def test_replacing_leaves_no_old_partition_whatever_the_session_prefers(spark, t
     replace_table(frame, path, ["part"])
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         assert replace_table(frame.filter("id < 0"), path, ["part"], verify=True).isEmpty()
+    assert read_stored(spark, path).isEmpty()
 
 
 def test_a_hot_partition_value_is_written_by_several_tasks(spark, tmp_path):

@@ -104,5 +104,7 @@ def test_a_raw_table_is_fed_by_batches_or_by_a_stream(spark, landing, tmp_path):
     with pytest.raises(RuntimeError, match="loaded in batches"):
         start_raw_ingest(warehouse, str(landing), "customers")
     await_all([start_raw_ingest(warehouse, str(landing), "orders")])
-    with pytest.raises(RuntimeError, match="fed by a stream"):
-        raw.ingest_new_dates(warehouse, str(landing), "orders")
+    for load in (raw.ingest_new_dates, raw.refresh):
+        with pytest.raises(RuntimeError, match="fed by a stream"):
+            load(warehouse, str(landing), "orders")
+    assert warehouse.raw("orders").count() == 3

@@ -94,6 +94,26 @@ def test_a_refresh_replaces_one_entity_and_refuses_a_missing_landing_area(wareho
     assert (raw_orders(warehouse), warehouse.raw("customers").count()) == ([(THIRD, 2)], 2)
 
 
+def test_a_refresh_that_cannot_load_leaves_the_stored_rows(warehouse, landing):
+    raw.ingest_new_dates(warehouse, str(landing), "orders")
+    with pytest.raises(FileNotFoundError):
+        raw.refresh(warehouse, str(landing / "orders"), "orders")
+    with pytest.raises(FileNotFoundError):
+        raw.reload_range(warehouse, str(landing / "orders"), "orders", FIRST, THIRD)
+    (landing / "orders" / str(THIRD) / "data.parquet").write_text("cut off in transfer")
+    with pytest.raises(Py4JJavaError):
+        raw.refresh(warehouse, str(landing), "orders")
+    assert raw_orders(warehouse) == [(SECOND, 1), (SECOND, 1), (THIRD, 2)]
+
+
+def test_a_refresh_from_a_folder_without_deliveries_empties_the_table(warehouse, landing, tmp_path):
+    raw.ingest_new_dates(warehouse, str(landing), "orders")
+    (tmp_path / "nothing" / "orders").mkdir(parents=True)
+    assert raw.refresh(warehouse, str(tmp_path / "nothing"), "orders") == raw.Load()
+    assert raw_orders(warehouse) == []
+    assert raw.ingest_new_dates(warehouse, str(landing), "orders") == raw.Load({SECOND, THIRD}, 3)
+
+
 def test_rows_carry_lineage_and_stamps(built):
     assert built.raw("products").first()["_source_file"].endswith("/products/2025-01-01/data.parquet")
     assert built.read(STAGING, "orders").columns[-2:] == ["created_at", "updated_at"]
