@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite, money, nan_as_null, or_zero
+from tallyhouse.functions.text import standardize
 from tallyhouse.operators.joins import lookup_join, match_join
 from tallyhouse.operators.ordered import running_sums
 from tallyhouse.operators.ranking import top_rows_per_group
@@ -99,12 +100,18 @@ def match_with_profiles(feed: DataFrame, profiles: DataFrame, how: str = "full")
 
 
 def large_domestic_orders(feed: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders placed in the customer's own country that cost more than the customer earns in a day."""
+    """The orders placed in the customer's own country that cost more than the customer earns in a day.
+
+    Countries are compared without regard to case and spacing, and a blank one is nobody's own.
+    """
     orders = feed.select("record_id", "order_id", "customer_id", "country", finite("amount").alias("amount"))
-    earners = customers.select("customer_id", "country", (finite("salary") / DAYS_PER_YEAR).alias("daily_income"))
-    domestic = lookup_join(orders, earners, ["customer_id", "country"])
+    earners = customers.select(
+        "customer_id", standardize("country").alias("home"), (finite("salary") / DAYS_PER_YEAR).alias("daily_income")
+    )
+    is_domestic = (F.col("home") != "") & (standardize("country") == F.col("home"))
     is_large = (F.col("daily_income") > 0) & (F.col("amount") > F.col("daily_income"))
-    return domestic.filter(is_large).select(*orders.columns, "daily_income")
+    matched = lookup_join(orders, earners, "customer_id", spread_by="record_id")
+    return matched.filter(is_domestic & is_large).select(*orders.columns, "daily_income")
 
 
 def cheaper_products(feed: DataFrame, catalog: DataFrame) -> DataFrame:
