@@ -83,14 +83,16 @@ class Cleaner:
         invalid = F.count("*") - F.count_if(is_email(column))
         return self._then("validate_email", F.format_string("%s: %d invalid", F.lit(column), invalid), self.frame)
 
-    def remove_outliers(self, column: str, method: str = "iqr", threshold: float | None = None) -> "Cleaner":
+    def remove_outliers(
+        self, column: str, method: str = "iqr", threshold: float | None = None, *, exact: bool = True
+    ) -> "Cleaner":
         """Drop the rows outside the quartile fences (``iqr``) or a z-score (``zscore``), and those without a value."""
-        kept = remove_outliers(self.frame, column, method, threshold)
+        kept = remove_outliers(self.frame, column, method, threshold, exact=exact)
         return self._then("remove_outliers", f"{column} by {method}", kept)
 
-    def cap_outliers(self, column: str, multiplier: float = IQR_MULTIPLIER) -> "Cleaner":
-        """Move the values outside the quartile fences onto the nearer fence."""
-        fences = quartile_fences(self.frame, column, multiplier)
+    def cap_outliers(self, column: str, multiplier: float = IQR_MULTIPLIER, *, exact: bool = True) -> "Cleaner":
+        """Move the values outside the fences of the exact or the estimated quartiles onto the nearer fence."""
+        fences = quartile_fences(self.frame, column, multiplier, exact=exact)
         capped = self.frame.withColumn(column, fences.capped(column))
         return self._then("cap_outliers", f"{column} within {fences.lower} and {fences.upper}", capped)
 

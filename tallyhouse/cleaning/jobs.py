@@ -1,5 +1,6 @@
 """Cleaning jobs over the customer export and the order feed."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import customers
 from tallyhouse.cleaning.cleaner import quick_clean
 from tallyhouse.cleaning.conversion import FAILED_COLUMNS, convert_types
-from tallyhouse.cleaning.outliers import flag_outliers
+from tallyhouse.cleaning.outliers import cap_outliers, capping_report, flag_outliers, quartiles
 from tallyhouse.operators.duplicates import flag_duplicates
 from tallyhouse.periods import SHOP_AS_OF
 from tallyhouse.plans.scratch import output_path
@@ -67,6 +68,21 @@ def clean_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_outliers(_profiles(spark, data_dir).select("row_id", "salary"), "salary").drop("salary")
 
 
+def clean_feed_estimated_fences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    columns: Sequence[str] = ("quantity", "price", "amount"),
+    exact: bool = False,
+) -> DataFrame:
+    """Store the order feed with its measures capped at fences from estimated quartiles, and report what changed."""
+    feed = read_table(spark, data_dir, "order_feed")
+    found = quartiles(feed, columns, exact=exact)
+    stored = replace_table(cap_outliers(feed, found), output_path(spark, output_dir, "capped_order_feed"))
+    return capping_report(feed, stored, found)
+
+
 def clean_convert_types(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Retype the date, age and salary of each customer, and list the values that did not fit or, if strict, raise."""
     types = {"registration_date": "date", "age": "double", "salary": "int"}

@@ -1,17 +1,22 @@
 """Find, remove or cap outlying numbers. Statistics cover the finite values of a column."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnLike
+from tallyhouse.functions.columns import ColumnLike, as_column
 from tallyhouse.functions.numbers import clamp, finite
+from tallyhouse.operators.reshape import aggregate_to_rows
 from tallyhouse.operators.statistics import exact_quantiles
+from tallyhouse.plans.concurrency import for_each
 
 IQR_MULTIPLIER = 1.5
 ZSCORE_LIMIT = 3.0
 
+_ACCURACY = 10_000
+
 
 def _constant(value: float | None) -> Column:
     return F.lit(value).cast("double")
@@ -35,6 +40,20 @@ class Fences:
         return clamp(finite(value), self.lower, self.upper)
 
 
+@dataclass(frozen=True)
+class Quartiles:
+    """Both are None for a column without values."""
+
+    first: float | None = None
+    third: float | None = None
+
+    def fences(self, multiplier: float = IQR_MULTIPLIER) -> Fences:
+        if self.first is None:
+            return Fences(None, None)
+        reach = multiplier * (self.third - self.first)
+        return Fences(self.first - reach, self.third + reach)
+
+
 @dataclass(frozen=True)
 class Spread:
     """A column's mean and sample standard deviation; None where undefined."""
@@ -58,36 +77,84 @@ def threshold_of(method: str, threshold: float | None) -> float:
     return usual[method] if threshold is None else threshold
 
 
+def quartiles(frame: DataFrame, columns: Sequence[str], *, exact: bool = True) -> dict[str, Quartiles]:
+    """The quartiles of each column: interpolated if ``exact``, which takes a sort per column.
+
+    Estimates take one scan for all columns. Each is a value whose rank is off by at most a ten-thousandth of the rows.
+    """
+    values = {column: finite(column).cast("double") for column in columns}
+    if not exact:
+        estimates = frame.agg(*[F.percentile_approx(value, [0.25, 0.75], _ACCURACY) for value in values.values()])
+        return {column: Quartiles(*pair or ()) for column, pair in zip(values, estimates.first(), strict=True)}
+
+    def interpolated(column: str) -> Quartiles:
+        found = exact_quantiles(frame.select(values[column].alias("value")), "value", {"first": 0.25, "third": 0.75})
+        return Quartiles(*found.first())
+
+    return for_each(frame.sparkSession, values, interpolated)
+
+
 def quartile_fences(frame: DataFrame, column: str, multiplier: float = IQR_MULTIPLIER, *, exact: bool = True) -> Fences:
-    """Fences so many interquartile ranges outside the quartiles. Estimated quartiles save a sort."""
-    values = frame.select(finite(column).cast("double").alias("value"))
-    if exact:
-        quartiles = exact_quantiles(values, "value", {"first": 0.25, "third": 0.75})
-    else:
-        quartiles = values.agg(F.percentile_approx("value", 0.25), F.percentile_approx("value", 0.75))
-    first, third = quartiles.first()
-    if first is None:
-        return Fences(None, None)
-    reach = multiplier * (third - first)
-    return Fences(first - reach, third + reach)
+    """Fences so many interquartile ranges outside the exact or the estimated quartiles."""
+    return quartiles(frame, [column], exact=exact)[column].fences(multiplier)
 
 
-def spread(frame: DataFrame, column: str) -> Spread:
+def mean_and_deviation(column: ColumnLike) -> tuple[Column, Column]:
+    """Aggregates that are exact for a constant column, which merging partial results would give a tiny deviation."""
     value = finite(column).cast("double")
-    return Spread(*frame.agg(F.avg(value), F.stddev_samp(value)).first())
+    is_constant = (F.min(value) == F.max(value)) & (F.count(value) > 1)
+    mean = F.when(is_constant, F.min(value)).otherwise(F.avg(value))
+    return mean, F.when(is_constant, 0.0).otherwise(F.stddev_samp(value))
+
+
+def spread(frame: DataFrame, column: str) -> Spread:
+    return Spread(*frame.agg(*mean_and_deviation(column)).first())
 
 
-def remove_outliers(frame: DataFrame, column: str, method: str = "iqr", threshold: float | None = None) -> DataFrame:
+def remove_outliers(
+    frame: DataFrame, column: str, method: str = "iqr", threshold: float | None = None, *, exact: bool = True
+) -> DataFrame:
     """Keep the rows inside the quartile fences (``iqr``) or under a z-score (``zscore``).
 
     Rows without a finite value go too, and under ``zscore`` so do all rows of a constant column.
     """
     threshold = threshold_of(method, threshold)
     if method == "iqr":
-        return frame.filter(quartile_fences(frame, column, threshold).keeps(column))
+        return frame.filter(quartile_fences(frame, column, threshold, exact=exact).keeps(column))
     return frame.filter(spread(frame, column).keeps(column, threshold))
 
 
+def cap_outliers(frame: DataFrame, found: Mapping[str, Quartiles]) -> DataFrame:
+    """The columns as doubles, with values beyond a fence moved onto it and those that are not finite as null."""
+    return frame.withColumns(
+        {column: each.fences().capped(as_column(column).cast("double")) for column, each in found.items()}
+    )
+
+
+def capping_report(frame: DataFrame, capped: DataFrame, found: Mapping[str, Quartiles]) -> DataFrame:
+    """One row per column: its quartiles and fences, the values that they moved, and the capped table's figures."""
+
+    def before(column: str, each: Quartiles) -> Column:
+        value, fences = finite(column).cast("double"), each.fences()
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count(value).alias("value_count"),
+            _constant(each.first).alias("q1"),
+            _constant(each.third).alias("q3"),
+            _constant(fences.lower).alias("lower_fence"),
+            _constant(fences.upper).alias("upper_fence"),
+            F.count_if(value < _constant(fences.lower)).alias("raised_rows"),
+            F.count_if(value > _constant(fences.upper)).alias("lowered_rows"),
+        )
+
+    def after(column: str) -> Column:
+        figures = F.avg(as_column(column)).alias("capped_mean"), F.count("*").alias("stored_rows")
+        return F.struct(F.lit(column).alias("column_name"), *figures)
+
+    changes = aggregate_to_rows(frame, [before(*entry) for entry in found.items()])
+    return changes.join(aggregate_to_rows(capped, [after(column) for column in found]), "column_name")
+
+
 def flag_outliers(frame: DataFrame, column: str) -> DataFrame:
     """Add the fences, the outlier flag, the capped value and whether each removal method keeps the row."""
     fences = quartile_fences(frame, column)

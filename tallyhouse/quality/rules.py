@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.cleaning.missing import known_value
-from tallyhouse.cleaning.outliers import quartile_fences, spread, threshold_of
+from tallyhouse.cleaning.outliers import mean_and_deviation, quartile_fences, spread, threshold_of
 from tallyhouse.functions.columns import Names, as_column, as_names
 from tallyhouse.functions.dates import ISO_DATE, parse_date
-from tallyhouse.functions.numbers import finite, ratio
+from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import EMAIL_PATTERN, PHONE_PATTERN, wholly_matches
 from tallyhouse.operators.duplicates import surplus_copies
 from tallyhouse.quality.distributions import DRIFT_TOLERANCE, is_near
@@ -180,13 +180,13 @@ def foreign_key(column: str, parent: DataFrame, parent_column: str | None = None
     return Rule(f"foreign_key_{column}", [column], evaluate)
 
 
-def outliers(column: str, method: str = "iqr", threshold: float | None = None) -> Rule:
-    """Count the values beyond the quartile fences (``iqr``) or a z-score (``zscore``). It always holds."""
+def outliers(column: str, method: str = "iqr", threshold: float | None = None, exact: bool = True) -> Rule:
+    """Count the values beyond exact or estimated fences (``iqr``) or a z-score (``zscore``). It always holds."""
     threshold = threshold_of(method, threshold)
 
     def evaluate(frame: DataFrame) -> Outcome:
         if method == "iqr":
-            is_outlier = quartile_fences(frame, column, threshold).is_outlier(column)
+            is_outlier = quartile_fences(frame, column, threshold, exact=exact).is_outlier(column)
         else:
             is_outlier = spread(frame, column).deviations_away(column) > threshold
         return Outcome(F.count_if(is_outlier), F.lit(True))
@@ -201,9 +201,9 @@ def distribution(
 
     def evaluate(_: DataFrame) -> Outcome:
         holds = F.lit(True)
-        for statistic, expected in ((F.avg, mean), (F.stddev_samp, deviation)):
+        for statistic, expected in zip(mean_and_deviation(column), (mean, deviation), strict=True):
             if expected is not None:
-                holds &= is_near(statistic(finite(column)), expected, tolerance)
+                holds &= is_near(statistic, expected, tolerance)
         return Outcome(F.lit(0), holds)
 
     return Rule(f"distribution_{column}", [column], evaluate)
