@@ -1,10 +1,12 @@
 """Typed tables from delimited and JSON-lines files whose lines may be malformed.
 
-A table of *records* has one row per line: its ``file_name``, the fields, null where they do not fit, and
-``corrupt_record``, which holds the whole line if it is malformed. Files are found at any depth of their
-folder, and files of the same name count as parts of one.
+A table of *records* has one row per line: the ``file_path`` within the folder, which identifies its file, the bare
+``file_name``, the fields, null where they do not fit, and ``corrupt_record``, which holds the whole line if it is
+malformed. Files are found at any depth of their folder.
 """
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -17,9 +19,10 @@ from tallyhouse.functions.text import wholly_matches
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import aggregate_to_rows, stack
 from tallyhouse.plans.scratch import materialize, reusable
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.literals import literal_table
 
-FILE_NAME, CORRUPT_RECORD = "file_name", "corrupt_record"
+FILE_PATH, FILE_NAME, CORRUPT_RECORD = "file_path", "file_name", "corrupt_record"
 
 _BLANK = r"[\x00-\x20]+"
 _INTEGER = r"[+-]?[0-9]+"
@@ -37,7 +40,10 @@ def _matching(spark: SparkSession, pattern: str, source: str) -> DataFrameReader
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a family of delimited files is written. Each file starts with a header; nothing is trimmed."""
+    """How a family of delimited files is written.
+
+    Each file starts with a header. Nothing is trimmed, and the null token means null whether it is quoted or not.
+    """
 
     file_pattern: str = "*.csv"
     separator: str = ","
@@ -47,28 +53,31 @@ class Dialect:
     date_format: str = ISO_DATE
     timestamp_format: str = ISO_TIMESTAMP
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        return _matching(spark, self.file_pattern, "csv").options(
-            header=True,
-            sep=self.separator,
-            quote=self.quote,
-            escape=self.escape,
-            nullValue=self.null_token,
-            dateFormat=self.date_format,
-            timestampFormat=self.timestamp_format,
-            timestampNTZFormat=self.timestamp_format,
-            enableDateTimeParsingFallback=False,
-        )
+    def options(self) -> dict[str, str]:
+        return {
+            "sep": self.separator,
+            "quote": self.quote,
+            "escape": self.escape,
+            "nullValue": self.null_token,
+            "timestampFormat": self.timestamp_format,
+            "timestampNTZFormat": self.timestamp_format,
+            "enableDateTimeParsingFallback": "false",
+        }
 
 
-def _file_name() -> Column:
-    """The bare name of a row's file. Spark gives it URI-encoded, where a plus sign is no space."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias(FILE_NAME)
+def _file_columns(spark: SparkSession, folder: str) -> list[Column]:
+    """The path of a row's file below the folder, or below the fixed part of a glob, and its bare name."""
+    root = re.split(r"/[^/]*[*?\[{]", Folder(spark, folder).absolute_path())[0]
+    # Spark gives the path URI-encoded, where a plus sign is no space.
+    names = F.split(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "/+")
+    first_below = F.least(F.lit(len(re.findall("[^/]+", root)) + 1), F.size(names))
+    path = F.array_join(F.slice(names, first_below, F.size(names)), "/")
+    return [path.alias(FILE_PATH), F.element_at(names, -1).alias(FILE_NAME)]
 
 
-def file_names(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``file_name`` of every matching file, also of those without a data line."""
-    return _matching(spark, pattern, "binaryFile").load(folder).select(_file_name()).distinct()
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``file_path`` and ``file_name`` of every matching file, also of those without a data line."""
+    return _matching(spark, pattern, "binaryFile").load(folder).select(_file_columns(spark, folder))
 
 
 def _blank_lines(spark: SparkSession, folder: str, dialect: Dialect) -> DataFrame:
@@ -76,16 +85,46 @@ def _blank_lines(spark: SparkSession, folder: str, dialect: Dialect) -> DataFram
     return _matching(spark, dialect.file_pattern, "text").load(folder).filter(wholly_matches("value", _BLANK))
 
 
+def _data_lines(spark: SparkSession, folder: str, dialect: Dialect) -> DataFrame:
+    """Each file's whole lines after its header, which only the CSV reader can tell in a file that is split."""
+    one_field = {"header": True, "sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "several_fields"}
+    lines = _matching(spark, dialect.file_pattern, "csv").load(
+        folder, schema="value string, several_fields string", **one_field
+    )
+    file = _file_columns(spark, folder)
+    filled = lines.select(*file, F.coalesce("several_fields", "value").alias("value"))
+    return stack([filled, _blank_lines(spark, folder, dialect).select(*file, "value")])
+
+
+def _records(lines: DataFrame, schema: str, parse: Callable[[StructType], Column], date_format: str) -> DataFrame:
+    """Parse each line's ``value``. Dates are taken as text first, since Spark's parsers allow signed or long years."""
+    fields, record = StructType.fromDDL(schema), F.col("record")
+    dates = [field.name for field in fields if isinstance(field.dataType, DateType)]
+    as_written = [StructField(field.name, StringType()) if field.name in dates else field for field in fields]
+    parsed = lines.withColumn("record", parse(StructType(as_written).add(CORRUPT_RECORD, "string")))
+
+    values = {name: parse_date(record[name], date_format) if name in dates else record[name] for name in fields.names}
+    dates_fit = [record[name].isNull() | values[name].isNotNull() for name in dates]
+    is_sound = all_of([record.isNotNull(), record[CORRUPT_RECORD].isNull(), *dates_fit])
+    return parsed.select(
+        FILE_PATH,
+        FILE_NAME,
+        *[value.alias(name) for name, value in values.items()],
+        F.when(~is_sound, F.col("value")).alias(CORRUPT_RECORD),
+    )
+
+
 def read_delimited(spark: SparkSession, folder: str, schema: str, dialect: Dialect = Dialect()) -> DataFrame:
     """The records of the folder's matching files. A line with too few or too many fields is malformed.
 
-    The parser only checks the fields that a query asks for, so the lines are parsed once, in full, and
-    stored. Later filters and counts then agree on which lines are malformed.
+    The lines are parsed once and stored, since a load reads them several times.
     """
-    reader = dialect.reader(spark).options(mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_RECORD)
-    parsed = reader.schema(f"{schema}, {CORRUPT_RECORD} string").load(folder).select(_file_name(), "*")
-    blank = _blank_lines(spark, folder, dialect).select(_file_name(), F.col("value").alias(CORRUPT_RECORD))
-    return materialize(stack([parsed, blank]))
+    options = {**dialect.options(), "columnNameOfCorruptRecord": CORRUPT_RECORD}
+
+    def parse(fields: StructType) -> Column:
+        return F.from_csv("value", fields.toDDL(), options)
+
+    return materialize(_records(_data_lines(spark, folder, dialect), schema, parse, dialect.date_format))
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None, pattern: str = "*.jsonl") -> DataFrame:
@@ -95,24 +134,13 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None,
     rows and overlook text after the object, so the lines are read as text and parsed here.
     """
     options = {"columnNameOfCorruptRecord": CORRUPT_RECORD, "allowSingleQuotes": "false"}
+    file, line = _file_columns(spark, folder), F.col("value")
     if schema is None:
-        return _matching(spark, pattern, "json").load(folder, **options).select(_file_name(), "*")
+        return _matching(spark, pattern, "json").load(folder, **options).select(*file, "*")
 
-    fields = StructType.fromDDL(schema)
-    dates = [field.name for field in fields if isinstance(field.dataType, DateType)]
-    as_written = [StructField(field.name, StringType()) if field.name in dates else field for field in fields]
-    line, record = F.col("value"), F.col("record")
     is_one_object = line.rlike(r"\A\s*\{") & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
-    decoded = F.from_json(line, StructType(as_written).add(CORRUPT_RECORD, "string"), options)
-    lines = _matching(spark, pattern, "text").load(folder).filter(line != "")
-    parsed = lines.select(_file_name(), line, F.when(is_one_object, decoded).alias("record"))
-
-    values = {name: parse_date(record[name]) if name in dates else record[name] for name in fields.names}
-    dates_fit = [record[name].isNull() | values[name].isNotNull() for name in dates]
-    is_sound = all_of([record.isNotNull(), record[CORRUPT_RECORD].isNull(), *dates_fit])
-    return parsed.select(
-        FILE_NAME, *[value.alias(name) for name, value in values.items()], F.when(~is_sound, line).alias(CORRUPT_RECORD)
-    )
+    lines = _matching(spark, pattern, "text").load(folder).filter(line != "").select(*file, line)
+    return _records(lines, schema, lambda fields: F.when(is_one_object, F.from_json(line, fields, options)), ISO_DATE)
 
 
 def sound_rows(records: DataFrame) -> DataFrame:
@@ -121,24 +149,24 @@ def sound_rows(records: DataFrame) -> DataFrame:
 
 
 def malformed_lines(records: DataFrame) -> DataFrame:
-    return records.filter(F.col(CORRUPT_RECORD).isNotNull()).select(FILE_NAME, CORRUPT_RECORD)
+    return records.filter(F.col(CORRUPT_RECORD).isNotNull()).select(FILE_PATH, CORRUPT_RECORD)
 
 
 def faulty_files(records: DataFrame) -> DataFrame:
-    return malformed_lines(records).select(FILE_NAME).distinct()
+    return malformed_lines(records).select(FILE_PATH).distinct()
 
 
 def rows_of_sound_files(records: DataFrame) -> DataFrame:
     """The records of the files that have no malformed line at all."""
     # Lines have no id and may repeat, so a large file is spread by the splits in which it is read.
     faulty = reusable(faulty_files(records))
-    return lookup_join(sound_rows(records), faulty, FILE_NAME, "anti", spread_by=F.spark_partition_id())
+    return lookup_join(sound_rows(records), faulty, FILE_PATH, "anti", spread_by=F.spark_partition_id())
 
 
 def require_sound(records: DataFrame) -> DataFrame:
     """The strict read: all records, or ``MalformedLineError`` with an example if any line is malformed."""
     if example := malformed_lines(records).first():
-        raise MalformedLineError(f"Malformed line in {example[FILE_NAME]}: {example[CORRUPT_RECORD]!r}")
+        raise MalformedLineError(f"Malformed line in {example[FILE_PATH]}: {example[CORRUPT_RECORD]!r}")
     return sound_rows(records)
 
 
@@ -168,9 +196,9 @@ def infer_types(texts: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
 
 def read_as_text(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> DataFrame:
     """The delimited files as text columns named by the header; no columns if no file matches."""
-    if file_names(spark, folder, dialect.file_pattern).isEmpty():
+    if matching_files(spark, folder, dialect.file_pattern).isEmpty():
         return spark.range(0).drop("id")
-    parsed = dialect.reader(spark).load(folder)
+    parsed = _matching(spark, dialect.file_pattern, "csv").load(folder, header=True, **dialect.options())
     return stack([parsed, _blank_lines(spark, folder, dialect).toDF(parsed.columns[0])])
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
 from tallyhouse.plans.scratch import output_path
 from tallyhouse.sources import text_records
 from tallyhouse.sources.sinks import replace_table
-from tallyhouse.sources.text_records import FILE_NAME, Dialect
+from tallyhouse.sources.text_records import Dialect
+from tallyhouse.staff.loads import load_sound_files
 
 RECORD_SCHEMA = "id bigint, name string, email string, department string, salary int, age int, hire_date date"
 
@@ -32,20 +32,8 @@ def load_csv_files(
 def load_whole_csv_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load each CSV file of a folder entirely or, if it has a malformed line, not at all, and report per file."""
     records = text_records.read_delimited(spark, data_dir, RECORD_SCHEMA, COMMA_FILES)
-    loaded = replace_table(text_records.rows_of_sound_files(records), output_path(spark, output_dir, "staff_staging"))
-    totals = loaded.groupBy(FILE_NAME).agg(F.count("*").alias("rows"), F.sum("salary").alias("salaries"))
-    failed = text_records.faulty_files(records).withColumn("status", F.lit("failed"))
-    return (
-        text_records.file_names(spark, data_dir, COMMA_FILES.file_pattern)
-        .join(failed, FILE_NAME, "left")
-        .join(totals, FILE_NAME, "left")
-        .select(
-            FILE_NAME,
-            F.coalesce("status", F.lit("loaded")).alias("status"),
-            or_zero("rows").alias("rows_loaded"),
-            or_zero("salaries").alias("salary_sum"),
-        )
-    )
+    files = text_records.matching_files(spark, data_dir, COMMA_FILES.file_pattern)
+    return load_sound_files(files, records, output_path(spark, output_dir, "staff_staging"))
 
 
 def count_monthly_hires(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -176,7 +176,7 @@ def test_a_load_splits_sound_rows_from_errors(spark, office_files, tmp_path):
 
 def test_a_faulty_file_contributes_no_row_to_a_whole_file_load(spark, office_files, tmp_path):
     report = staff_files.load_whole_csv_files(spark, office_files, output_dir=str(tmp_path))
-    assert rows_of(report) == [
+    assert rows_of(report.drop("file_path")) == [
         ("bare.csv", "loaded", 0, 0),
         ("faulty.csv", "failed", 0, 0),
         ("sound + 1.csv", "loaded", 1, 50),
@@ -184,6 +184,36 @@ def test_a_faulty_file_contributes_no_row_to_a_whole_file_load(spark, office_fil
     assert rows_of(spark.read.parquet(str(tmp_path / "staff_staging")), "file_name") == [("sound + 1.csv",)]
 
 
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_files_of_the_same_name_in_two_offices_are_judged_apart(spark, tmp_path, pattern):
+    write_files(tmp_path / "paris", {"staff.csv": [HEADER, SOUND_LINE]})
+    write_files(tmp_path / "rome", {"staff.csv": [HEADER, SOUND_LINE, "2,Bo"]})
+    assert rows_of(staff_files.load_whole_csv_files(spark, f"{tmp_path}{pattern}")) == [
+        ("paris/staff.csv", "staff.csv", "loaded", 1, 50),
+        ("rome/staff.csv", "staff.csv", "failed", 0, 0),
+    ]
+
+
+def test_a_date_must_keep_to_its_pattern(spark, tmp_path):
+    faulty = [f"{n},A,,,5,30,{day}" for n, day in enumerate(["+12020-01-01", "-2020-01-01", "0000-01-01", "2020-1-1"])]
+    pipes = [HEADER.replace(",", "|"), "1|A||HR|10|30|01/01/-2020", "2|B||HR|20|30|01/02/2020"]
+    folder = write_files(tmp_path, {"a.csv": [HEADER, *faulty], "a.psv": pipes})
+    records = staff_files.load_csv_files(spark, folder)
+    assert rows_of(records, "id", "hire_date", "corrupt_record") == [(n, None, line) for n, line in enumerate(faulty)]
+    assert rows_of(staff_files.load_whole_csv_files(spark, folder), "status") == [("failed",)]
+    assert rows_of(staff_files.count_monthly_hires(spark, folder)) == [(date(2020, 2, 1), 1, 20)]
+
+
+def test_fields_keep_their_characters_and_a_quoted_null_token_is_null(spark, tmp_path):
+    lines = ['1, A\x1fB ,"NULL","","NULL",,', '"2",#\\x,,,,,', "\x1f"]
+    records = staff_files.load_csv_files(spark, write_files(tmp_path, {"a.csv": [HEADER, *lines]}))
+    assert rows_of(records, "id", "name", "email", "department", "salary", "corrupt_record") == [
+        (None, None, None, None, None, "\x1f"),
+        (1, " A\x1fB ", None, "", None, None),
+        (2, "#\\x", None, None, None, None),
+    ]
+
+
 def test_pipe_files_have_their_own_null_token_and_dates(spark, tmp_path):
     lines = [HEADER.replace(",", "|"), "1|A||HR|10|30|31/01/2020", "2|B||HR|N/A|30|02/01/2020", "x|C||HR|9|30|N/A"]
     hires = staff_files.count_monthly_hires(spark, write_files(tmp_path, {"a.psv": lines}))
