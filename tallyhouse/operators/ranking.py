@@ -13,6 +13,10 @@ from tallyhouse.plans.scratch import reusable
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+def _group_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
+
+
 def top_rows(frame: DataFrame, order: Sequence[ColumnLike], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task keeps its own best ``k``, so nothing is fully sorted."""
     order = as_columns(order)
@@ -21,34 +25,42 @@ def top_rows(frame: DataFrame, order: Sequence[ColumnLike], k: int, rank: str =
 
 
 def page(frame: DataFrame, order: Sequence[ColumnLike], skip: int, size: int, rank: str = "rank") -> DataFrame:
-    """One page of the sorted rows, each with its place in the whole result."""
-    return top_rows(frame, order, skip + size, rank).filter(F.col(rank) > skip)
+    """One page of the sorted rows, each with its place in the whole result. A deep page is numbered in slices."""
+    if skip + size <= _group_limit(frame):
+        return top_rows(frame, order, skip + size, rank).filter(F.col(rank) > skip)
+    numbered = top_rows_per_group(frame, [], order, skip + size, rank)
+    return numbered.filter(F.col(rank) > skip).select(as_columns([rank, *frame.columns]))
 
 
 def top_rows_per_group(
-    frame: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[ColumnLike],
-    k: int,
-    rank: str = "rank",
-    *,
-    keep_ties: bool = False,
+    frame: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike], k: int, rank: str = "rank"
 ) -> DataFrame:
-    """The first ``k`` rows of each group, or with ``keep_ties`` all rows ranked ``k`` or better.
+    """The first ``k`` rows of each group.
 
     Spark turns the filter on the rank into a group limit that runs before the shuffle, so a hot group
     sends only its best rows of each input partition. It does so up to a ``k`` that the session sets. Beyond
-    that, groups are numbered in slices, which cannot keep ties.
+    that, groups are numbered in slices.
     """
-    threshold = int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
-    if k > threshold and keep_ties:
-        raise ValueError(f"To keep ties among the top {k}, raise {_GROUP_LIMIT_SETTING} to at least that.")
-    if k > threshold:
+    if k > _group_limit(frame):
         numbered = number_rows(frame, order, groups, position=rank, size="_size").drop("_size")
         return numbered.filter(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))
     window = Window.partitionBy(*as_columns(groups)).orderBy(*as_columns(order))
-    ranking = F.rank() if keep_ties else F.row_number()
-    return frame.withColumn(rank, ranking.over(window)).filter(F.col(rank) <= k)
+    return frame.withColumn(rank, F.row_number().over(window)).filter(F.col(rank) <= k)
+
+
+def highest_per_group(frame: DataFrame, groups: Sequence[str], column: str, k: int, rank: str = "rank") -> DataFrame:
+    """The rows whose value fewer than ``k`` rows of their group exceed, so that ties are kept. Nulls rank last.
+
+    Only the counts of a group's ``k`` highest values meet in a task, however many rows tie. The frame is read twice.
+    """
+    keys, highest_first = [*groups, column], as_column(column).desc()
+    counts = frame.groupBy(as_columns(keys)).agg(F.count("*").alias("_rows"))
+    down_to_value = F.sum("_rows").over(Window.partitionBy(*as_columns(groups)).orderBy(highest_first))
+    ranks = top_rows_per_group(counts, groups, [highest_first], k, "_place").select(
+        *as_columns(keys), (down_to_value - F.col("_rows") + 1).alias(rank)
+    )
+    best = reusable(ranks.filter(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int")))
+    return lookup_join(frame, best, keys, nulls_match=True)
 
 
 def tile(position: ColumnLike, size: ColumnLike, tiles: int) -> Column:

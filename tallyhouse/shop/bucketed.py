@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import MONEY_TOTAL, ratio
 from tallyhouse.operators.bucketing import BucketedPair
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ranking import top_rows_per_group
+from tallyhouse.operators.ranking import highest_per_group
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.shop.feed import ORDER_MONTH, is_completed, mean, total, typed, with_order_month
 from tallyhouse.sources.catalog import Database, bucket_count
@@ -87,7 +87,7 @@ def best_customers_per_city(
         )
     )
     city_totals = spenders.groupBy("city").agg(F.sum("total_revenue").cast(MONEY_TOTAL).alias("city_total_revenue"))
-    best = top_rows_per_group(spenders, ["city"], [F.desc("total_revenue")], top, "rank_in_city", keep_ties=True)
+    best = highest_per_group(spenders, ["city"], "total_revenue", top, "rank_in_city")
     # There is one total per city that the caller named.
     return best.join(F.broadcast(city_totals), "city").select(
         *best.columns,

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import carry_values, number_rows, over_neighbours, running_sums
-from tallyhouse.operators.ranking import page, top_rows_per_group, value_standings, with_tile
+from tallyhouse.operators.ranking import highest_per_group, page, top_rows_per_group, value_standings, with_tile
 from tallyhouse.operators.statistics import exact_quantiles, most_frequent
 from tallyhouse.session import settings
 from tallyhouse.sources.literals import literal_table
@@ -115,12 +115,30 @@ def test_a_page_keeps_the_places_of_the_whole_result(spark):
     assert rows_of(page(spark.range(5), [F.desc("id")], skip=3, size=10)) == [(4, 1), (5, 0)]
 
 
-@pytest.mark.parametrize("keep_ties", [False, True])
-def test_the_top_of_a_group_is_cut_before_the_shuffle(scores, keep_ties):
-    plan = final_plan(top_rows_per_group(scores.repartition(4), ["team"], order(), 2, keep_ties=keep_ties))
+def test_a_deep_page_is_not_gathered_in_one_task(spark):
+    deep = page(spark.range(5000), [F.desc("id")], skip=4000, size=2)
+    assert rows_of(deep) == [(4001, 999), (4002, 998)]
+    assert "TakeOrdered" not in final_plan(deep)
+
+
+def test_the_top_of_a_group_is_cut_before_the_shuffle(scores):
+    plan = final_plan(top_rows_per_group(scores.repartition(4), ["team"], order(), 2))
     assert "Partial" in plan.partition("Exchange hashpartitioning")[2]
 
 
+@pytest.mark.parametrize("k", [1, 30, 1001])
+def test_the_highest_with_ties_equal_a_plain_rank(scores, k):
+    plain = scores.withColumn("rank", F.rank().over(Window.partitionBy("team").orderBy(F.desc("score"))))
+    assert_same_rows(highest_per_group(scores, ["team"], "score", k), plain.filter(F.col("rank") <= k))
+
+
+def test_thousands_of_ties_at_the_cut_are_kept_and_spread_over_tasks(spark):
+    tied = spark.range(9000).selectExpr("id", "'all' AS team", "if(id < 1000, 1 + id, -(id div 8000)) AS score")
+    best = highest_per_group(tied, ["team"], "score", 1001)
+    assert (best.count(), best.filter("rank = 1001").count()) == (8000, 7000)
+    assert largest_partition_share(best) < 0.35
+
+
 def test_a_top_too_large_for_a_group_limit_is_still_right(spark, scores):
     expected = top_rows_per_group(scores, ["team"], order(), 30).toArrow()
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
