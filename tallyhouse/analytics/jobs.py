@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import customers, orders, products, revenue
-from tallyhouse.analytics.segments import learn_segments
+from tallyhouse.analytics.segments import MAX_ITERATIONS, RESTARTS, TOLERANCE, learn_segments
 from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse.inputs import open_staging
@@ -23,10 +23,19 @@ def customer_rfm(spark: SparkSession, data_dir: str, *, as_of: date = WAREHOUSE_
 
 
 def customer_rfm_clusters(
-    spark: SparkSession, data_dir: str, *, as_of: date = WAREHOUSE_AS_OF, segments: int = 5, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = WAREHOUSE_AS_OF,
+    segments: int = 5,
+    seed: int = 42,
+    restarts: int = RESTARTS,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Group the buyers into segments learned from recency, frequency and spend, instead of fixed quintiles."""
-    return learn_segments(customers.rfm_values(open_staging(spark, data_dir), as_of), segments, seed)
+    buyers = customers.rfm_values(open_staging(spark, data_dir), as_of)
+    return learn_segments(buyers, segments, seed, restarts, max_iterations, tolerance)
 
 
 def customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:

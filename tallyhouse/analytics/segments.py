@@ -1,5 +1,6 @@
 """Customer segments learned by k-means from recency, frequency and spend."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -12,10 +13,16 @@ from tallyhouse.plans.scratch import materialize
 
 Centre = Sequence[float]
 
-_SEEDING_PASSES = 3
-_MAX_ITERATIONS = 50
+RESTARTS = 8
+MAX_ITERATIONS = 300
 # A run has converged once no centre moves by more than this many standard deviations.
-_TOLERANCE = 0.01
+TOLERANCE = 0.01
+
+_SEEDING_PASSES = 3
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """The chosen run of k-means used up its iterations, so its centres may still have been moving."""
 
 
 def _standardized_axes(buyers: DataFrame) -> list[Column]:
@@ -28,7 +35,9 @@ def _standardized_axes(buyers: DataFrame) -> list[Column]:
     ]
 
 
-def _centres(points: DataFrame, segments: int, seed: int, restarts: int) -> list[Centre]:
+def _centres(
+    points: DataFrame, segments: int, seed: int, restarts: int, max_iterations: int, tolerance: float
+) -> list[Centre]:
     """The centres of the tightest of several runs, since a single run may end in a poor optimum.
 
     Equal points stay separate rows: k-means|| would ignore their weights when it picks its starting centres.
@@ -39,11 +48,15 @@ def _centres(points: DataFrame, segments: int, seed: int, restarts: int) -> list
     features = materialize(points.select(array_to_vector("point").alias("features")))
 
     def fit(run: int) -> KMeansModel:
-        options = {"initSteps": _SEEDING_PASSES, "maxIter": _MAX_ITERATIONS, "tol": _TOLERANCE}
+        options = {"initSteps": _SEEDING_PASSES, "maxIter": max_iterations, "tol": tolerance}
         return KMeans(k=segments, seed=seed + run, **options).fit(features)
 
     models = for_each(points.sparkSession, range(restarts), fit).values()
-    return [centre.tolist() for centre in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= max_iterations:
+        message = f"k-means used all {max_iterations} iterations; allow more for settled segments."
+        warnings.warn(message, ConvergenceWarning, stacklevel=3)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
 
 
 def _nearest(axes: Sequence[Column], centres: Sequence[Centre]) -> Column:
@@ -54,11 +67,22 @@ def _nearest(axes: Sequence[Column], centres: Sequence[Centre]) -> Column:
     return F.array_position(distances, F.array_min(distances))
 
 
-def learn_segments(rfm_values: DataFrame, segments: int = 5, seed: int = 42, restarts: int = 8) -> DataFrame:
-    """Add ``segment_no``, learned from all buyers and numbered from 1 for the highest mean spend."""
+def learn_segments(
+    rfm_values: DataFrame,
+    segments: int = 5,
+    seed: int = 42,
+    restarts: int = RESTARTS,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """Add ``segment_no``, learned from all buyers and numbered from 1 for the highest mean spend.
+
+    Each iteration of each restart is a pass over the buyers. Running out of them gives a ``ConvergenceWarning``.
+    """
     buyers = materialize(rfm_values)
     axes = _standardized_axes(buyers)
-    centres = _centres(buyers.select(F.array(*axes).alias("point")), segments, seed, restarts)
+    points = buyers.select(F.array(*axes).alias("point"))
+    centres = _centres(points, segments, seed, restarts, max_iterations, tolerance)
     assigned = buyers.withColumn("centre", _nearest(axes, centres))
 
     spend = assigned.groupBy("centre").agg(F.avg("monetary").alias("mean")).collect()

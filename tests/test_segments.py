@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.analytics.jobs import customer_rfm_clusters
-from tallyhouse.analytics.segments import learn_segments
+from tallyhouse.analytics.segments import ConvergenceWarning, learn_segments
 from tallyhouse.expected import Statements
 from tallyhouse.sources.literals import literal_table
 from tests.support import assert_same_rows, duck_tables, rows_of, sample_dir
@@ -62,3 +62,9 @@ def test_crowds_of_equal_buyers_outweigh_single_ones(spark):
     buyers = [(number, 5, 1, Decimal(spend)) for number, spend in enumerate(spends)]
     segments = learn_segments(literal_table(spark, buyers, RFM_COLUMNS))
     assert rows_of(segments.groupBy("segment_no").count()) == [(1, 4), (2, 200), (3, 200), (4, 200), (5, 201)]
+
+
+def test_running_out_of_iterations_is_never_silent(spark):
+    buyers = literal_table(spark, [(n, n % 90, n % 7 + 1, Decimal(n)) for n in range(300)], RFM_COLUMNS)
+    with pytest.warns(ConvergenceWarning, match="all 2 iterations"):
+        learn_segments(buyers, restarts=1, max_iterations=2, tolerance=0.0)
