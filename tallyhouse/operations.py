@@ -11,7 +11,7 @@ from tallyhouse.plans.concurrency import for_each
 from tallyhouse.quality import suite
 from tallyhouse.quality.grades import PASS
 from tallyhouse.quality.rules import rules_from_config
-from tallyhouse.shop import exports
+from tallyhouse.shop import exports, retention
 from tallyhouse.shop.layers import load_delivery
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.literals import literal_table
@@ -60,7 +60,7 @@ def run(
 def ingest(
     spark: SparkSession, warehouse_dir: str, *, landing_dir: str, entities: Sequence[str] = ENTITIES, full: bool = False
 ) -> DataFrame:
-    """Load new landing dates into the raw layer or, in full, empty the chosen raw tables and load all dates."""
+    """Load new landing dates into the raw layer or, in full, replace all dates of the chosen raw tables."""
     warehouse, load = Warehouse(spark, warehouse_dir), raw.refresh if full else raw.ingest_new_dates
     loads = for_each(spark, _known(entities), lambda entity: load(warehouse, landing_dir, entity))
     rows = [(entity, len(loaded.dates), loaded.rows) for entity, loaded in loads.items()]
@@ -96,10 +96,27 @@ def validate(
     return _require(report, F.col("status") == PASS)
 
 
-def load_orders(spark: SparkSession, delivery_dir: str, *, bronze_dir: str, database: str) -> DataFrame:
+def load_orders(
+    spark: SparkSession, delivery_dir: str, *, bronze_dir: str, database: str, buckets: int | None = None
+) -> DataFrame:
     """Append a delivery of the order feed to bronze, and merge its unseen orders into silver."""
     delivery = spark.read.schema(SCHEMAS["order_feed"]).parquet(delivery_dir)
-    return load_delivery(delivery, bronze_dir, Database.open(spark, database))
+    return load_delivery(delivery, bronze_dir, Database.open(spark, database), buckets)
+
+
+def expire_orders(
+    spark: SparkSession,
+    bronze_dir: str,
+    *,
+    database: str,
+    gold_dir: str,
+    as_of: date,
+    bronze_days: int = retention.BRONZE_DAYS,
+    silver_months: int = retention.SILVER_MONTHS,
+) -> DataFrame:
+    """Expire old orders from bronze and silver for good, after gold has taken in their revenue."""
+    stored = Database.open(spark, database)
+    return retention.expire_orders(stored, bronze_dir, gold_dir, as_of, bronze_days, silver_months)
 
 
 def compact_orders(spark: SparkSession, table_dir: str, *, output_dir: str, max_files: int | None = None) -> DataFrame:

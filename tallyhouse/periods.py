@@ -1,5 +1,6 @@
 """Default reporting dates. No result depends on the wall clock; pass ``as_of`` to report on another day."""
 
+from calendar import monthrange
 from datetime import date
 
 WAREHOUSE_AS_OF = date(2025, 12, 31)
@@ -7,3 +8,9 @@ SHOP_AS_OF = date(2024, 12, 31)
 
 # No order can be older than the business.
 FIRST_TRADING_DAY = date(2020, 1, 1)
+
+
+def months_before(day: date, months: int) -> date:
+    """The same day of an earlier month, or that month's last if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))

@@ -35,11 +35,17 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_customer_daily_revenue(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge the feed into the silver orders, and rebuild the gold table of revenue per customer and day."""
-    silver = layers.merge_into_silver(_feed(spark, data_dir), Database.open(spark, database))
-    return layers.rebuild_gold(silver, output_path(spark, output_dir, "gold_customer_daily_revenue"))
+    stored = Database.open(spark, database)
+    layers.merge_into_silver(_feed(spark, data_dir), stored, buckets)
+    return layers.rebuild_gold(stored, output_path(spark, output_dir, "gold_customer_daily_revenue"))
 
 
 def orders_publish(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

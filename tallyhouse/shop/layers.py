@@ -1,13 +1,16 @@
 """The order feed in three layers: bronze as received, silver with each order once, gold as daily revenue."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.numbers import money
 from tallyhouse.operators.duplicates import first_per_key
-from tallyhouse.sources.catalog import Database, bucket_count
-from tallyhouse.sources.sinks import append_table, replace_table
+from tallyhouse.sources.catalog import Database
+from tallyhouse.sources.folders import Folder, dates_among
+from tallyhouse.sources.sinks import append_table, clustered, empty_dates, overwrite_dates, replace_table, stored_dates
 
 SILVER_TABLE = "silver_orders"
 SILVER_COLUMNS = (
@@ -21,6 +24,10 @@ SILVER_COLUMNS = (
     "amount",
     "status",
 )
+# Each delivery adds up to this many files to each of its days. Choose about one bucket per 128 MB of a day's orders.
+SILVER_BUCKETS = 4
+
+_EXPIRY_NOTES = "_expired_before"
 
 
 def append_to_bronze(delivery: DataFrame, path: str) -> None:
@@ -29,11 +36,12 @@ def append_to_bronze(delivery: DataFrame, path: str) -> None:
     append_table(dated, path, ["order_date"])
 
 
-def merge_into_silver(delivery: DataFrame, database: Database) -> DataFrame:
+def merge_into_silver(delivery: DataFrame, database: Database, buckets: int | None = None) -> DataFrame:
     """Add the first received row of each order that silver lacks, and return the stored table.
 
     Stored orders never change, and the table's files themselves say what is new, so a replay or a restart
-    after a partial write adds no order twice. The first delivery decides the number of buckets.
+    after a partial write adds no order twice. A new table gets ``buckets`` per day, by default ``SILVER_BUCKETS``.
+    A stored table keeps its own number, and asking for another is an error.
     """
     identified = delivery.filter(F.col("order_id").isNotNull()).withColumn("order_date", parse_date("order_date"))
     orders = first_per_key(identified, "order_id", ["received_at", "record_id"]).select(*SILVER_COLUMNS)
@@ -44,19 +52,47 @@ def merge_into_silver(delivery: DataFrame, database: Database) -> DataFrame:
     if database.has(SILVER_TABLE):
         database.recover_partitions(SILVER_TABLE)
     else:
-        append(orders.limit(0), bucket_count(identified.select(*SILVER_COLUMNS), ["order_date"]))
-    known = database.read_unbucketed(SILVER_TABLE).select("order_id")
-    append(orders.join(known, "order_id", "anti"), database.buckets_of(SILVER_TABLE))
+        append(orders.limit(0), buckets or SILVER_BUCKETS)
+    if buckets not in (None, stored_buckets := database.buckets_of(SILVER_TABLE)):
+        raise ValueError(f"The silver table has {stored_buckets} buckets, not {buckets}.")
+    append(orders.join(read_silver(database).select("order_id"), "order_id", "anti"), stored_buckets)
+    return read_silver(database)
+
+
+def read_silver(database: Database) -> DataFrame:
     return database.read_unbucketed(SILVER_TABLE).select(*SILVER_COLUMNS)
 
 
-def load_delivery(delivery: DataFrame, bronze_path: str, database: Database) -> DataFrame:
+def load_delivery(delivery: DataFrame, bronze_path: str, database: Database, buckets: int | None = None) -> DataFrame:
     """Take one delivery of the feed into bronze and silver, and return the stored silver table."""
     append_to_bronze(delivery, bronze_path)
-    return merge_into_silver(delivery, database)
+    return merge_into_silver(delivery, database, buckets)
+
 
+def rebuild_gold(database: Database, path: str) -> DataFrame:
+    """Bring the revenue per customer and day, of all statuses, up to date with silver, and return it as stored.
 
-def rebuild_gold(silver: DataFrame, path: str) -> DataFrame:
-    """Replace the revenue per customer and day, of all statuses, kept by order date."""
+    Gold keeps its rows of the dates that silver has expired, even if a stray order of such a date has come since.
+    """
+    silver, gold = read_silver(database), Folder(database.spark, path)
     revenue = silver.groupBy("customer_id", "order_date").agg(F.sum(money("amount")).alias("revenue"))
-    return replace_table(revenue, path, ["order_date"])
+    first_kept = first_kept_date(database.folder(SILVER_TABLE))
+    if first_kept is None:
+        return replace_table(revenue, path, ["order_date"])
+    current = revenue.filter(F.coalesce(F.col("order_date") >= first_kept, F.lit(True)))
+    overwrite_dates(clustered(current, ["order_date"]), gold, "order_date")
+    return database.spark.read.schema(revenue.schema).parquet(path).select(revenue.columns)
+
+
+def first_kept_date(layer: Folder) -> date | None:
+    """The date before which the layer's orders have been expired, if they ever were."""
+    return max(dates_among(layer.child(_EXPIRY_NOTES).names()), default=None)
+
+
+def expire_before(layer: Folder, first_kept: date) -> None:
+    """Empty the layer's folders of earlier dates. No other row is read or written, and null dates stay.
+
+    The date is noted first, so gold never takes a half-expired day for a whole one.
+    """
+    layer.child(_EXPIRY_NOTES).write_note(str(first_kept), "")
+    empty_dates(layer, "order_date", [day for day in stored_dates(layer, "order_date") if day < first_kept])

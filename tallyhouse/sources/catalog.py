@@ -142,9 +142,16 @@ class Database:
     def buckets_of(self, table: str) -> int:
         return int(self._detail(table, "Num Buckets"))
 
+    def folder(self, table: str) -> Folder:
+        return Folder(self.spark, self._detail(table, "Location"))
+
+    def refresh(self, table: str) -> None:
+        """Forget which files the table had."""
+        self.spark.catalog.refreshTable(self.qualified(table))
+
     def read_unbucketed(self, table: str) -> DataFrame:
         """The table with scans split by size. Read by bucket, all rows of a hot key would go to one task."""
-        return self.spark.read.schema(self.read(table).schema).parquet(self._detail(table, "Location"))
+        return self.spark.read.schema(self.read(table).schema).parquet(self.folder(table).path)
 
 
 def bucket_count(rows: DataFrame, partition_by: Sequence[str] = ()) -> int:

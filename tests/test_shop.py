@@ -74,7 +74,16 @@ def test_silver_keeps_the_first_delivery_through_corrections_and_replays(spark,
         silver = layers.load_delivery(rows, bronze, database)
     assert rows_of(silver, "order_id", "record_id") == [("A", 2), ("B", 6)]
     assert spark.read.parquet(f"{bronze}/order_date=2024-01-05").count() == 9
-    assert database.buckets_of(layers.SILVER_TABLE) == 2
+    assert database.buckets_of(layers.SILVER_TABLE) == layers.SILVER_BUCKETS
+
+
+def test_the_caller_and_not_the_first_delivery_decides_the_buckets(spark):
+    database, orders = Database.open(spark), delivery(spark, (1, "A", 5), (2, "B", 5), (3, "C", 5))
+    layers.merge_into_silver(orders, database, buckets=50)
+    layers.merge_into_silver(orders, database)
+    assert database.buckets_of(layers.SILVER_TABLE) == 50
+    with pytest.raises(ValueError, match="has 50 buckets"):
+        layers.merge_into_silver(orders, database, buckets=8)
 
 
 def test_a_month_is_read_from_its_folder_and_joined_without_a_shuffle(spark, awkward_dir, as_if_large):
