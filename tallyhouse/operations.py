@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.periods import SHOP_AS_OF, WAREHOUSE_AS_OF
+from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.quality import suite
 from tallyhouse.quality.grades import PASS
@@ -16,7 +16,7 @@ from tallyhouse.shop.layers import load_delivery
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.streaming import daily_revenue, quality_monitor, raw_ingest
+from tallyhouse.streaming import daily_revenue, quality_monitor, raw_ingest, timeliness
 from tallyhouse.streaming.pace import Pace, await_all
 from tallyhouse.warehouse import audits, health, raw, runner
 from tallyhouse.warehouse.model import ENTITIES, LAYER_TABLES
@@ -146,10 +146,12 @@ def follow_revenue(
     interval: str | None = None,
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
+    many_copies: bool = False,
 ) -> DataFrame:
     """Stream the order feed into revenue per day and country: until caught up or, given an interval, for good."""
     pace = Pace(interval, files_per_batch)
-    await_all([daily_revenue.start_daily_revenue(spark, feed_dir, output_dir, pace, state_partitions)])
+    start = daily_revenue.start_daily_revenue
+    await_all([start(spark, feed_dir, output_dir, pace, state_partitions, many_copies=many_copies)])
     return daily_revenue.revenue_table(spark, output_dir).read()
 
 
@@ -160,9 +162,25 @@ def follow_quality(
     output_dir: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
-    as_of: date = SHOP_AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Stream the order feed through the quality checks: until caught up or, given an interval, for good."""
+    """Stream the order feed through the quality checks: until caught up or, given an interval, for good.
+
+    An order lies in the future if it is dated after ``as_of`` or, without one, after the day on which it arrived.
+    """
     pace = Pace(interval, files_per_batch)
     await_all([quality_monitor.start_quality_monitor(spark, feed_dir, output_dir, pace, as_of)])
     return quality_monitor.score_table(spark, output_dir).read()
+
+
+def follow_timeliness(
+    spark: SparkSession,
+    feed_dir: str,
+    *,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream the order feed past a check of its dates: until caught up or, given an interval, for good."""
+    await_all([timeliness.start_timeliness(spark, feed_dir, output_dir, Pace(interval, files_per_batch))])
+    return timeliness.freshness_table(spark, output_dir).read()

@@ -59,7 +59,7 @@ def business_rules(as_of: date) -> list[dict]:
     ]
 
 
-def with_flags(orders: DataFrame, as_of: date) -> DataFrame:
+def with_flags(orders: DataFrame, as_of: date | Column) -> DataFrame:
     """Add one flag per check and ``is_quality_pass``. A check of a null value is null. Works on streams."""
     order_date = parse_date("order_date")
     is_unpaid = (F.col("status") == "completed") & (F.col("amount") <= 0)

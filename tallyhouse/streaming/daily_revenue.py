@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.session import settings
 from tallyhouse.shop.feed import is_completed, total, typed
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.streaming.daily_table import DailyTable
+from tallyhouse.streaming.daily_table import DailyTable, replacing
 from tallyhouse.streaming.pace import Pace
 
 # Rows equal in these columns are one order that was delivered again.
@@ -31,38 +31,44 @@ def revenue_table(spark: SparkSession, output_dir: str) -> DailyTable:
     return DailyTable(spark, f"{output_dir}/daily_revenue", columns)
 
 
-def _distinct_rows(frame: DataFrame) -> DataFrame:
-    """On a stream, ``distinct`` sends all copies of a row to one task, so each task first drops its own copies."""
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_local_copies(frame: DataFrame) -> DataFrame:
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return frame.mapInArrow(without_copies, frame.schema).distinct()
+    return frame.mapInArrow(distinct_in_batch, frame.schema)
 
 
-def daily_revenue(feed: DataFrame) -> DataFrame:
+def daily_revenue(feed: DataFrame, *, many_copies: bool = False) -> DataFrame:
     """Orders and revenue per day and country, of a stream or a batch.
 
     There is no watermark: an order may come again months later, and no row may be dropped for being late.
+    On a stream, all copies of a row meet in one task. For a feed that repeats a row massively, ``many_copies`` has
+    each task drop its own copies first, at the cost of a pass through Python.
     """
     orders = typed(feed).filter(is_completed()).select(*ORDER_IDENTITY).dropna(subset=["order_id", "order_date"])
-    days = _distinct_rows(orders).groupBy("order_date", "country")
+    days = (_without_local_copies(orders) if many_copies else orders).distinct().groupBy("order_date", "country")
     return days.agg(F.count("*").alias("orders"), total().alias("revenue"))
 
 
 def start_daily_revenue(
-    spark: SparkSession, feed_dir: str, output_dir: str, pace: Pace = Pace(), state_partitions: int | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+    state_partitions: int | None = None,
+    *,
+    many_copies: bool = False,
 ) -> StreamingQuery:
-    """Follow the feed's files and rewrite ``revenue_table`` after each batch.
+    """Follow the feed's files, and after each batch rewrite the months of ``revenue_table`` that it changed.
 
     The first start fixes the number of state partitions for good. Every batch commits each of them, so the
     default is one per core.
     """
-    table = revenue_table(spark, output_dir)
+    table, merge = revenue_table(spark, output_dir), replacing("order_date", "country")
     table.create()
-    totals = daily_revenue(pace.read(spark, feed_dir, SCHEMAS["order_feed"]))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda days, _: table.update(days))
+    totals = daily_revenue(pace.read(spark, feed_dir, SCHEMAS["order_feed"]), many_copies=many_copies)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda days, batch: table.update(days, batch, merge))
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     # A stream copies the session's settings as it starts.
     with settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):

@@ -1,18 +1,24 @@
-"""The result table of a stream: a few rows per day, rewritten after every batch."""
+"""The result table of a stream: a few rows per day, of which a batch rewrites only the months that it touches."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, limit_listing_tasks
+from tallyhouse.sources.sinks import clustered, overwrite_dates
 
-_YEAR = "year"
+_MONTH = "month"
+_BATCH_NOTE = "_batch_id"
+
+# Makes the new rows of some months from their stored rows and a batch's changes.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A Parquet table kept by year, whose first column is the day."""
+    """A Parquet table kept by month, whose first column is the day."""
 
     spark: SparkSession
     path: str
@@ -20,16 +26,49 @@ class DailyTable:
 
     def create(self) -> None:
         """Make the table readable, as empty, before the first batch."""
+        limit_listing_tasks(self.spark)
         Folder(self.spark, self.path).make()
 
-    def update(self, days: DataFrame) -> None:
-        """Store the figures of all days so far.
+    def _by_month(self, folder: Folder) -> DataFrame:
+        return self.spark.read.schema(f"{self.columns}, {_MONTH} date").parquet(folder.path)
+
+    def update(self, changes: DataFrame, batch_id: int, merge: Merge) -> None:
+        """Merge a batch's changes into their months, exactly once.
 
-        The folders are swapped only once their successors are complete, so the last figures stay readable
-        while a batch runs or after one fails. Repeating an update changes nothing.
+        The merged months are first stored aside under the batch's number. A batch that is repeated after a stop
+        puts those in place again, instead of merging into months that may already hold its changes.
         """
-        by_year = days.withColumn(_YEAR, F.year(days.columns[0])).repartition(_YEAR)
-        by_year.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", _YEAR)
+        table = Folder(self.spark, self.path)
+        changed, merged = table.child("_last_batch/changes"), table.child("_last_batch/months")
+        # A repeated batch must be computed too, or Spark would not commit its state.
+        changes.withColumn(_MONTH, F.trunc(changes.columns[0], "month")).write.parquet(changed.path, "overwrite")
+        if merged.read_note(_BATCH_NOTE) != str(batch_id):
+            changes = self._by_month(changed)
+            months = [month for (month,) in changes.select(_MONTH).distinct().collect()]
+            is_touched = F.col(_MONTH).isin(months) | (F.col(_MONTH).isNull() & F.lit(None in months))
+            merge(self._by_month(table).filter(is_touched), changes).write.parquet(merged.path, "overwrite")
+            merged.write_note(_BATCH_NOTE, str(batch_id))
+        overwrite_dates(clustered(self._by_month(merged), [_MONTH]), table, _MONTH)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.columns}, {_YEAR} int").parquet(self.path).drop(_YEAR)
+        return self._by_month(Folder(self.spark, self.path)).drop(_MONTH)
+
+
+def replacing(*keys: str) -> Merge:
+    """A changed row takes the place of the stored one with the same keys, null keys included."""
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        same_keys = [stored[key].eqNullSafe(changes[key]) for key in keys]
+        return stored.join(changes, same_keys, "anti").unionByName(changes)
+
+    return merge
+
+
+def accumulating(combine: Callable[[DataFrame], DataFrame]) -> Merge:
+    """The stored and the new figures of a day are combined into one row."""
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        days = combine(stored.unionByName(changes))
+        return days.withColumn(_MONTH, F.trunc(days.columns[0], "month"))
+
+    return merge

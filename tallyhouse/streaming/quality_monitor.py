@@ -1,8 +1,4 @@
-"""Check orders as they arrive, quarantine the failing ones and grade each day.
-
-Everything that a batch writes goes to a folder named after the batch, so a batch that is repeated after a
-restart replaces its own first attempt.
-"""
+"""Check orders as they arrive, quarantine the failing ones and grade each day."""
 
 from datetime import date
 
@@ -12,58 +8,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.periods import SHOP_AS_OF
 from tallyhouse.quality.grades import with_score
-from tallyhouse.quality.orders import pass_counts, with_flags
-from tallyhouse.sources.sinks import replace_table
+from tallyhouse.quality.orders import with_flags
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.daily_table import DailyTable
 from tallyhouse.streaming.pace import Pace
+from tallyhouse.streaming.screening import received_date, screen
 
 ACCEPTED, QUARANTINE = "accepted_orders", "quarantined_orders"
 ALERT_BELOW_SCORE = 95
 
-_COUNTS = "_checkpoints/quality_counts"
-_COUNT_COLUMNS = "received_date date, total_rows bigint, passed_rows bigint, failed_rows bigint"
+_COUNTS = ("total_rows", "passed_rows", "failed_rows")
 
 
 def score_table(spark: SparkSession, output_dir: str) -> DailyTable:
     """The stored counts, score, grade and alert of each day on which orders were received."""
-    columns = f"{_COUNT_COLUMNS}, score double, grade string, alert boolean"
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    columns = f"received_date date, {counts}, score double, grade string, alert boolean"
     return DailyTable(spark, f"{output_dir}/daily_scores", columns)
 
 
-def _batch_path(output_dir: str, table: str, batch_id: int) -> str:
-    return f"{output_dir}/{table}/batch_id={batch_id}"
-
-
-def _counts_through(flagged: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
-    """The daily counts so far: those stored by the batch before, plus this batch's."""
-    counts = flagged.groupBy(F.col("received_at").cast("date").alias("received_date")).agg(*pass_counts())
-    if batch_id > 0:
-        reader = flagged.sparkSession.read.schema(_COUNT_COLUMNS)
-        both = counts.unionByName(reader.parquet(_batch_path(output_dir, _COUNTS, batch_id - 1)))
-        counts = both.groupBy("received_date").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
-    return replace_table(counts, _batch_path(output_dir, _COUNTS, batch_id))
-
-
-def process_batch(flagged: DataFrame, batch_id: int, output_dir: str) -> None:
-    """Store one batch's passing and failing orders apart, and bring the daily scores up to date."""
-    passes = F.col("is_quality_pass")
-    flagged.persist()
-    try:
-        replace_table(flagged.filter(passes), _batch_path(output_dir, ACCEPTED, batch_id))
-        replace_table(flagged.filter(~passes), _batch_path(output_dir, QUARANTINE, batch_id))
-        counts = _counts_through(flagged, output_dir, batch_id)
-    finally:
-        flagged.unpersist()
-    scores = with_score(counts).withColumn("alert", F.col("score") < ALERT_BELOW_SCORE)
-    score_table(flagged.sparkSession, output_dir).update(scores)
+def _daily_scores(counts: DataFrame) -> DataFrame:
+    days = counts.groupBy("received_date").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    return with_score(days).withColumn("alert", F.col("score") < ALERT_BELOW_SCORE)
 
 
 def start_quality_monitor(
-    spark: SparkSession, feed_dir: str, output_dir: str, pace: Pace = Pace(), as_of: date = SHOP_AS_OF
+    spark: SparkSession, feed_dir: str, output_dir: str, pace: Pace = Pace(), as_of: date | None = SHOP_AS_OF
 ) -> StreamingQuery:
-    """Follow the feed's files. An order dated after ``as_of`` fails as lying in the future."""
-    score_table(spark, output_dir).create()
-    flagged = with_flags(pace.read(spark, feed_dir, SCHEMAS["order_feed"]), as_of)
-    writer = flagged.writeStream.foreachBatch(lambda batch, batch_id: process_batch(batch, batch_id, output_dir))
+    """Follow the feed's files. An order fails if it is dated after ``as_of`` or, with None, after its arrival."""
+    flagged = with_flags(pace.read(spark, feed_dir, SCHEMAS["order_feed"]), as_of or received_date())
+    passes = F.col("is_quality_pass")
+    counts = [flag.cast("bigint").alias(name) for flag, name in zip((F.lit(1), passes, ~passes), _COUNTS, strict=True)]
+    paths = f"{output_dir}/{ACCEPTED}", f"{output_dir}/{QUARANTINE}"
+    writer = screen(flagged, passes, *paths, score_table(spark, output_dir), counts, _daily_scores)
     return pace.start(writer, f"{output_dir}/_checkpoints/quality_monitor")

@@ -1,5 +1,7 @@
 """Streams end with the same tables however their input is cut, and wherever they are stopped."""
 
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,15 +11,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.periods import SHOP_AS_OF
 from tallyhouse.quality.orders import pass_counts, with_flags
-from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.streaming import daily_revenue, quality_monitor
+from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
+from tallyhouse.streaming import daily_revenue, quality_monitor, timeliness
 from tallyhouse.streaming.daily_table import DailyTable
 from tallyhouse.streaming.pace import Pace, await_all
 from tallyhouse.streaming.raw_ingest import start_raw_ingest
 from tallyhouse.warehouse import raw
 from tallyhouse.warehouse.store import Warehouse
 from tests.landing_area import FIRST, SECOND, THIRD, deliver, order, sound_landing_area
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_parquet
 
 
 @pytest.fixture
@@ -27,8 +29,8 @@ def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
     orders = pq.read_table(table_path(awkward_dir, "order_feed"))
     update, updates = DailyTable.update, []
 
-    def update_then_crash(table, days):
-        update(table, days)
+    def update_then_crash(table, *arguments):
+        update(table, *arguments)
         updates.append(table)
         if len(updates) == 2:
             raise RuntimeError("the machine went down")
@@ -51,8 +53,66 @@ def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
     return run
 
 
-def test_daily_revenue_equals_the_batch_result(spark, awkward_dir, run_with_a_crash):
-    stored = daily_revenue.revenue_table(spark, run_with_a_crash(daily_revenue.start_daily_revenue)).read()
+@pytest.fixture
+def receive(spark, tmp_path):
+    """Deliver sound orders, each as its date and the day of its arrival, and let a stream catch up."""
+    feed, received = tmp_path / "feed", []
+
+    def deliver_and_catch_up(start, *orders: tuple[str | None, str]) -> str:
+        sound = ("UK", "Books", 1, 5.0, 5.0, "Online", "completed", None)
+        rows = [
+            (number, f"O{number}", "C", "c@mail.example", "P", day, *sound, datetime.fromisoformat(arrival))
+            for number, (day, arrival) in enumerate(orders, len(received))
+        ]
+        received.extend(rows)
+        write_parquet(feed / f"{len(received)}.parquet", rows, SCHEMAS["order_feed"])
+        await_all([start(spark, str(feed), str(tmp_path))])
+        return str(tmp_path)
+
+    return deliver_and_catch_up
+
+
+def test_a_batch_rewrites_only_the_months_that_it_touches(spark, receive, tmp_path):
+    start, arrival = daily_revenue.start_daily_revenue, "2024-03-01"
+    receive(start, ("2024-01-10", arrival), ("2024-02-10", arrival), ("2024-02-11", arrival))
+    january = list(tmp_path.glob("daily_revenue/month=2024-01-01/*.parquet"))
+    output = receive(start, ("2024-02-10", arrival))
+    assert list(tmp_path.glob("daily_revenue/month=2024-01-01/*.parquet")) == january != []
+    assert rows_of(daily_revenue.revenue_table(spark, output).read(), "order_date", "revenue") == [
+        (date(2024, 1, 10), 5),
+        (date(2024, 2, 10), 10),
+        (date(2024, 2, 11), 5),
+    ]
+
+
+def test_the_monitor_can_take_the_day_of_arrival_as_today(spark, receive):
+    start = partial(quality_monitor.start_quality_monitor, as_of=None)
+    output = receive(start, ("2031-05-01", "2031-05-01 23:59"), ("2031-05-02", "2031-05-01 23:59"))
+    assert rows_of(spark.read.parquet(f"{output}/{quality_monitor.ACCEPTED}"), "order_date") == [("2031-05-01",)]
+
+
+def test_freshness_adds_up_over_batches(spark, receive):
+    receive(timeliness.start_timeliness, ("2024-03-01", "2024-03-04"), ("2024-03-05", "2024-03-04"))
+    later = ("2024-03-04", "2024-03-04"), ("2024-02-30", "2024-03-04"), (None, "2024-04-01")
+    output = receive(timeliness.start_timeliness, *later)
+    assert rows_of(timeliness.freshness_table(spark, output).read()) == [
+        (date(2024, 3, 4), 4, 1, 1, 2, 25.0, 1, 3, date(2024, 3, 4)),
+        (date(2024, 4, 1), 1, 1, 0, 0, 0.0, 0, None, None),
+    ]
+    held_back = spark.read.parquet(f"{output}/{timeliness.QUARANTINE}")
+    assert rows_of(held_back, "record_id", "timeliness") == [(1, "future"), (3, "undated"), (4, "undated")]
+
+
+def test_timeliness_counts_every_order_once_through_a_crash(spark, run_with_a_crash):
+    output = run_with_a_crash(timeliness.start_timeliness)
+    totals = timeliness.freshness_table(spark, output).read().agg(F.sum("total_rows"), F.sum("accepted_rows"))
+    assert rows_of(totals) == [(700, spark.read.parquet(f"{output}/{timeliness.ACCEPTED}").count())]
+
+
+@pytest.mark.parametrize("many_copies", [False, True])
+def test_daily_revenue_equals_the_batch_result(spark, awkward_dir, run_with_a_crash, many_copies):
+    start = partial(daily_revenue.start_daily_revenue, many_copies=many_copies)
+    stored = daily_revenue.revenue_table(spark, run_with_a_crash(start)).read()
     assert_same_rows(stored, daily_revenue.daily_revenue(read_table(spark, awkward_dir, "order_feed")))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
