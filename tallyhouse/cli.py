@@ -20,6 +20,7 @@ from tallyhouse.shop import jobs as shop_jobs
 from tallyhouse.staff import files as staff_files
 from tallyhouse.staff import jobs as staff_jobs
 from tallyhouse.warehouse import jobs as warehouse_jobs
+from tallyhouse.warehouse.model import Settings
 
 
 def public_functions(*modules) -> dict[str, Callable]:
@@ -35,7 +36,7 @@ TABLE_JOBS = public_functions(warehouse_jobs, analytics_jobs, cleaning_jobs, qua
 COMMANDS = {**public_functions(operations, staff_files), **TABLE_JOBS}
 
 
-def _json_file(path: str) -> list:
+def _json_file(path: str) -> list | dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
@@ -48,6 +49,7 @@ def _option_settings(annotation: object) -> dict:
         date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
         Sequence[str]: {"nargs": "*"},
         Sequence[Mapping]: {"type": _json_file, "metavar": "JSON_FILE"},
+        Settings: {"type": lambda path: Settings(**_json_file(path)), "metavar": "JSON_FILE"},
     }
     return special.get(annotation, {"type": annotation})
 

@@ -10,6 +10,7 @@ from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.quality import suite
 from tallyhouse.quality.grades import PASS
+from tallyhouse.quality.publication import publish_if_valid
 from tallyhouse.quality.rules import rules_from_config
 from tallyhouse.shop import exports, retention
 from tallyhouse.shop.layers import load_delivery
@@ -19,8 +20,9 @@ from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming import daily_revenue, quality_monitor, raw_ingest, timeliness
 from tallyhouse.streaming.pace import Pace, await_all
 from tallyhouse.warehouse import audits, health, raw, runner
-from tallyhouse.warehouse.model import ENTITIES, LAYER_TABLES
+from tallyhouse.warehouse.model import ENTITIES, LAYER_TABLES, Settings, publication_rules
 from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.update import update_warehouse
 
 
 class Unsuccessful(Exception):
@@ -51,12 +53,25 @@ def run(
     layers: Sequence[str] = tuple(LAYER_TABLES),
     table: str | None = None,
     as_of: date = WAREHOUSE_AS_OF,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Build all warehouse layers, some of them or one table, stopping at the first layer that fails."""
-    report = runner.run_layers(Warehouse(spark, warehouse_dir), landing_dir, layers, table, as_of).report
+    report = runner.run_layers(Warehouse(spark, warehouse_dir), landing_dir, layers, table, as_of, settings).report
     return _require(report, F.col("status") == runner.SUCCESS)
 
 
+def update(
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    landing_dir: str,
+    as_of: date = WAREHOUSE_AS_OF,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Take in newly landed days, rewrite the daily marts' changed months, and report what became of each date."""
+    return update_warehouse(Warehouse(spark, warehouse_dir), landing_dir, as_of, settings)
+
+
 def ingest(
     spark: SparkSession, warehouse_dir: str, *, landing_dir: str, entities: Sequence[str] = ENTITIES, full: bool = False
 ) -> DataFrame:
@@ -68,16 +83,25 @@ def ingest(
 
 
 def reload(
-    spark: SparkSession, warehouse_dir: str, *, landing_dir: str, start: date, end: date, as_of: date = WAREHOUSE_AS_OF
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    landing_dir: str,
+    start: date,
+    end: date,
+    as_of: date = WAREHOUSE_AS_OF,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Replace a range of landing dates in the raw layer, then rebuild staging and the marts."""
-    report = runner.repair_range(Warehouse(spark, warehouse_dir), landing_dir, start, end, as_of).report
+    report = runner.repair_range(Warehouse(spark, warehouse_dir), landing_dir, start, end, as_of, settings).report
     return _require(report, F.col("status") == runner.SUCCESS)
 
 
-def audit(spark: SparkSession, warehouse_dir: str, *, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def audit(
+    spark: SparkSession, warehouse_dir: str, *, as_of: date = WAREHOUSE_AS_OF, settings: Settings = Settings()
+) -> DataFrame:
     """Run all health checks on a stored warehouse, and fail if one does."""
-    return _require(health.health_report(Warehouse(spark, warehouse_dir), as_of), F.col("passed"))
+    return _require(health.health_report(Warehouse(spark, warehouse_dir), as_of, settings), F.col("passed"))
 
 
 def lineage(spark: SparkSession, warehouse_dir: str, *, landing_dir: str) -> DataFrame:
@@ -96,6 +120,16 @@ def validate(
     return _require(report, F.col("status") == PASS)
 
 
+def publish(
+    spark: SparkSession, candidate_dir: str, *, target_dir: str, rules: Sequence[Mapping] | None = None
+) -> DataFrame:
+    """Publish a folder of tables if all rules hold, by default the warehouse's; else list the failed ones and fail."""
+    report = publish_if_valid(spark, candidate_dir, rules or publication_rules(), target_dir)
+    if not (failed := report.filter(F.col("status") != PASS)).isEmpty():
+        raise Unsuccessful(failed)
+    return report
+
+
 def load_orders(
     spark: SparkSession, delivery_dir: str, *, bronze_dir: str, database: str, buckets: int | None = None
 ) -> DataFrame:

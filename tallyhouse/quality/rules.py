@@ -4,6 +4,7 @@ A rule turns a table into aggregate expressions, so a whole suite is one aggrega
 one scan, and the rules that need a shuffle run beside it as scalar subqueries.
 """
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -14,13 +15,14 @@ from pyspark.sql import types as T
 
 from tallyhouse.cleaning.missing import known_value
 from tallyhouse.cleaning.outliers import mean_and_deviation, quartile_fences, spread, threshold_of
-from tallyhouse.functions.columns import Names, as_column, as_names
+from tallyhouse.functions.columns import Names, all_present, as_column, as_names
 from tallyhouse.functions.dates import ISO_DATE, parse_date
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import EMAIL_PATTERN, PHONE_PATTERN, wholly_matches
 from tallyhouse.operators.duplicates import surplus_copies
 from tallyhouse.quality.distributions import DRIFT_TOLERANCE, is_near
 from tallyhouse.quality.keys import orphan_counts
+from tallyhouse.sources.sinks import read_stored
 
 MAX_EXAMPLES = 5
 
@@ -73,8 +75,10 @@ def _is_within(value: Column, low: object, high: object) -> Column:
     return value.between(value if low is None else low, value if high is None else high)
 
 
-def not_null(column: str) -> Rule:
-    return _row_rule(f"no_nulls_{column}", [column], lambda _: as_column(column).isNotNull(), False)
+def not_null(column: Names) -> Rule:
+    """The column has a value or, if there are several, each has."""
+    names = as_names(column)
+    return _row_rule(f"no_nulls_{'_'.join(names)}", names, lambda _: all_present(names), False)
 
 
 def completeness(column: str, threshold: float = 0.95) -> Rule:
@@ -171,11 +175,12 @@ def condition(expression: Column | str, nulls_pass: bool = True) -> Rule:
     return _row_rule("condition", [], is_valid, nulls_pass)
 
 
-def foreign_key(column: str, parent: DataFrame, parent_column: str | None = None) -> Rule:
-    """Every key occurs in the parent table; a null key needs a null there."""
+def foreign_key(column: str, parent: DataFrame | str, parent_column: str | None = None) -> Rule:
+    """Every key occurs in the parent table, which may be given by its path; a null key needs a null there."""
 
     def evaluate(frame: DataFrame) -> Outcome:
-        return Outcome(orphan_counts(frame, column, parent, parent_column).select("orphan_rows").scalar())
+        table = read_stored(frame.sparkSession, parent) if isinstance(parent, str) else parent
+        return Outcome(orphan_counts(frame, column, table, parent_column).select("orphan_rows").scalar())
 
     return Rule(f"foreign_key_{column}", [column], evaluate)
 
@@ -232,15 +237,18 @@ RULE_KINDS: dict[str, Callable[..., Rule]] = {
 }
 
 
-def rules_from_config(entries: Iterable[Mapping]) -> list[Rule]:
+def rules_from_config(entries: Iterable[Mapping], folder: str | None = None) -> list[Rule]:
     """Rules from plain dicts, such as parsed JSON.
 
     An entry has ``rule``, one of ``RULE_KINDS``, that function's arguments and, optionally, a ``name``.
+    The path of a ``parent`` table may be relative to the folder.
     """
 
     def build(rule: str, name: str | None = None, **arguments) -> Rule:
         if rule not in RULE_KINDS:
             raise ValueError(f"Unknown rule {rule!r}; choose from {', '.join(RULE_KINDS)}.")
+        if folder and isinstance(parent := arguments.get("parent"), str) and not re.match(r"(\w+:)?/", parent):
+            arguments["parent"] = f"{folder.rstrip('/')}/{parent}"
         built = RULE_KINDS[rule](**arguments)
         return built.named(name) if name else built
 

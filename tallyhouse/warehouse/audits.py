@@ -1,6 +1,6 @@
 """Audits within and across the layers. Parquet enforces no constraints, so these stand in for them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -17,8 +17,17 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.quality import rules
 from tallyhouse.quality.grades import PASS
 from tallyhouse.quality.suite import validate
-from tallyhouse.warehouse import model
-from tallyhouse.warehouse.model import ENTITIES, EXACT_REVENUE, INGESTED_AT, PARTITION_DATE, SOURCE_FILE, cents
+from tallyhouse.warehouse.model import (
+    ENTITIES,
+    EXACT_REVENUE,
+    INGESTED_AT,
+    KEYS,
+    PARTITION_DATE,
+    SOURCE_FILE,
+    Settings,
+    cents,
+    line_revenue,
+)
 from tallyhouse.warehouse.raw import read_landing
 from tallyhouse.warehouse.sales import order_sales, with_customer, with_line_totals
 from tallyhouse.warehouse.store import Staging, Warehouse
@@ -51,15 +60,15 @@ STAGING_RULES = (
 )
 
 
-def rules_by_entity(staging: Staging, as_of: date) -> dict[str, dict[str, rules.Rule]]:
+def rules_by_entity(staging: Staging, as_of: date, settings: Settings) -> dict[str, dict[str, rules.Rule]]:
     """The rules of each staging table by name, including those that staging should guarantee."""
 
     def has_parent(parent: str) -> rules.Rule:
         """The parent is opened when the rule runs, so a missing parent table fails only this rule."""
-        key = model.KEYS[parent]
+        key = KEYS[parent]
         return rules.Rule(parent, [key], lambda rows: rules.foreign_key(key, staging.table(parent)).evaluate(rows))
 
-    def one_of(column: str, values: tuple[str, ...]) -> rules.Rule:
+    def one_of(column: str, values: Sequence[str]) -> rules.Rule:
         return rules.condition(F.col(column).isin(*values))
 
     return {
@@ -68,19 +77,19 @@ def rules_by_entity(staging: Staging, as_of: date) -> dict[str, dict[str, rules.
             "duplicate_email": rules.unique("email"),
             "null_email": rules.not_null("email"),
             "malformed_email": rules.condition("email LIKE '%@%.%'"),
-            "bad_segment": one_of("customer_segment", model.CUSTOMER_SEGMENTS),
+            "bad_segment": one_of("customer_segment", settings.segments),
             "future_signup": rules.timeliness("signup_date", latest=as_of),
         },
         "products": {
             "duplicate_product_id": rules.unique("product_id"),
             "negative_price": rules.value_range("price", low=0),
             "zero_price": rules.condition("price <> 0"),
-            "bad_category": one_of("category", model.PRODUCT_CATEGORIES),
+            "bad_category": one_of("category", settings.categories),
         },
         "orders": {
             "duplicate_order_id": rules.unique("order_id"),
             "order_without_customer": has_parent("customers"),
-            "bad_status": one_of("order_status", model.ORDER_STATUSES),
+            "bad_status": one_of("order_status", settings.statuses),
             "future_order": rules.timeliness("order_date", latest=as_of),
             "old_order": rules.timeliness("order_date", earliest=FIRST_TRADING_DAY),
         },
@@ -92,16 +101,17 @@ def rules_by_entity(staging: Staging, as_of: date) -> dict[str, dict[str, rules.
     }
 
 
-def entity_rule_report(staging: Staging, entity: str, as_of: date) -> DataFrame:
+def entity_rule_report(staging: Staging, entity: str, as_of: date, settings: Settings) -> DataFrame:
     """The quality report of one staging table: its own rules, and that no column is null."""
     table = staging.table(entity)
-    suite = {**rules_by_entity(staging, as_of)[entity], "missing_required": rules.condition(all_present(table.columns))}
+    suite = rules_by_entity(staging, as_of, settings)[entity]
+    suite["missing_required"] = rules.condition(all_present(table.columns))
     return validate(table, [rule.named(name) for name, rule in suite.items()])
 
 
-def staging_rule_violations(staging: Staging, as_of: date) -> DataFrame:
+def staging_rule_violations(staging: Staging, as_of: date, settings: Settings = Settings()) -> DataFrame:
     """The offending rows per numbered rule, over all four staging tables."""
-    reports = for_each(staging.spark, ENTITIES, lambda entity: entity_rule_report(staging, entity, as_of))
+    reports = for_each(staging.spark, ENTITIES, lambda entity: entity_rule_report(staging, entity, as_of, settings))
     rule_no = F.array_position(F.lit(list(STAGING_RULES)), F.col("rule_name")).cast("int")
     return (
         stack(reports.values())
@@ -183,6 +193,35 @@ def orders_before_signup(staging: Staging) -> DataFrame:
     )
 
 
+def changed_orders(before: Staging, after: Staging) -> DataFrame:
+    """The orders that two stagings of the same rows treat differently, with their lines and revenue in each."""
+
+    def orders_of(side: str) -> DataFrame:
+        staging = before if side == "before" else after
+        lines = staging.order_items.groupBy("order_id").agg(
+            F.count("*").alias(f"lines_{side}"), F.sum(line_revenue()).alias(f"revenue_{side}")
+        )
+        orders = staging.orders.select("order_id", F.col("order_status").alias(f"status_{side}"))
+        return orders.join(lines, "order_id", "left")
+
+    sides = for_each(before.spark, ("before", "after"), orders_of)
+    change_kind = (
+        F.when(F.col("status_after").isNull(), "dropped")
+        .when(F.col("status_before").isNull(), "added")
+        .when(or_zero("lines_after") > or_zero("lines_before"), "lines_added")
+        .when(or_zero("lines_after") < or_zero("lines_before"), "lines_dropped")
+        .when(F.col("revenue_after") != F.col("revenue_before"), "repriced")
+    )
+    compared = sides["before"].join(sides["after"], "order_id", "full").select(
+        "order_id",
+        change_kind.alias("change_kind"),
+        F.coalesce("status_before", "status_after").alias("order_status"),
+        *[or_zero(f"lines_{side}").alias(f"lines_{side}") for side in sides],
+        *[cents(or_zero(f"revenue_{side}")).alias(f"revenue_{side}") for side in sides],
+    )
+    return compared.dropna(subset="change_kind")
+
+
 def revenue_reconciliation(staging: Staging, daily_sales: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Completed revenue by order amounts, by lines and in the mart, per date and in ``total``.
 

@@ -20,7 +20,7 @@ from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.warehouse import audits
-from tallyhouse.warehouse.model import ENTITIES, LAYER_TABLES, PARTITION_DATE, PROD, RAW, STAGING, completed
+from tallyhouse.warehouse.model import ENTITIES, LAYER_TABLES, PARTITION_DATE, PROD, RAW, STAGING, Settings, completed
 from tallyhouse.warehouse.store import STAMPS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -77,11 +77,11 @@ def _flow_checks(warehouse: Warehouse) -> Iterator[Check]:
     yield Check("flow", "staging keeps most raw customers", customers, audits.is_acceptable_loss)
 
 
-def _content_checks(warehouse: Warehouse, as_of: date) -> Iterator[Check]:
+def _content_checks(warehouse: Warehouse, as_of: date, settings: Settings) -> Iterator[Check]:
     staging = warehouse.staging()
 
     def violations(entity: str) -> dict[str, int | str]:
-        report = audits.entity_rule_report(staging, entity, as_of).collect()
+        report = audits.entity_rule_report(staging, entity, as_of, settings).collect()
         return {row.rule_name: row.problem or row.failed for row in report}
 
     def staged_revenue() -> Decimal:
@@ -94,7 +94,7 @@ def _content_checks(warehouse: Warehouse, as_of: date) -> Iterator[Check]:
         return audits.order_total_mismatches(staging).count()
 
     reports = {entity: partial(violations, entity) for entity in ENTITIES}
-    suites = audits.rules_by_entity(staging, as_of)
+    suites = audits.rules_by_entity(staging, as_of, settings)
     report_of = {rule: reports[entity] for entity, suite in suites.items() for rule in suite}
 
     for rule in _QUALITY_RULES:
@@ -131,12 +131,12 @@ def _result(check: Check, figures: list) -> tuple[bool, str]:
     return check.holds(*figures), "found " + " and ".join(str(figure) for figure in figures)
 
 
-def health_report(warehouse: Warehouse, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def health_report(warehouse: Warehouse, as_of: date = WAREHOUSE_AS_OF, settings: Settings = Settings()) -> DataFrame:
     """One row per check with what it found. The totals and the failed checks are also logged."""
     checks = [
         *_existence_checks(warehouse),
         *_flow_checks(warehouse),
-        *_content_checks(warehouse, as_of),
+        *_content_checks(warehouse, as_of, settings),
         *_metadata_checks(warehouse),
     ]
     measurements = dict.fromkeys(measurement for check in checks for measurement in check.measurements)

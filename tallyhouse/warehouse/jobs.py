@@ -1,5 +1,6 @@
 """Jobs that build or audit single tables of the warehouse. ``runner`` builds whole layers."""
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -8,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.reshape import labelled_stack
 from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.plans.concurrency import for_each
-from tallyhouse.warehouse import audits, marts
+from tallyhouse.sources.jdbc import open_database
+from tallyhouse.warehouse import audits, marts, reporting
 from tallyhouse.warehouse.inputs import open_raw, open_staging, target_warehouse
-from tallyhouse.warehouse.model import ENTITIES, PROD
-from tallyhouse.warehouse.staging import outcome_counts, rebuild_on_demand
+from tallyhouse.warehouse.model import ENTITIES, PROD, Settings
+from tallyhouse.warehouse.staging import derive_on_demand, outcome_counts, rebuild_on_demand
 from tallyhouse.warehouse.store import Staging, Warehouse
 
+_PROPOSED = Settings(statuses=("completed", "pending", "cancelled"), default_discount=0)
 
-def _stage(spark: SparkSession, data_dir: str, output_dir: str | None) -> Staging:
-    return rebuild_on_demand(target_warehouse(spark, output_dir), open_raw(spark, data_dir))
+
+def _stage(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings = Settings()) -> Staging:
+    return rebuild_on_demand(target_warehouse(spark, output_dir), open_raw(spark, data_dir), settings=settings)
 
 
 def _build_mart(
@@ -44,23 +48,38 @@ def stage_products(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return _stage(spark, data_dir, output_dir).products
 
 
-def stage_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stage_orders(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Replace the staging orders, and first their customers: one valid row per order of a staged customer."""
-    return _stage(spark, data_dir, output_dir).orders
+    return _stage(spark, data_dir, output_dir, settings).orders
 
 
-def stage_order_items(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stage_order_items(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Replace the staging order lines, and first their parents: one valid row per line, with its total."""
-    return _stage(spark, data_dir, output_dir).order_items
+    return _stage(spark, data_dir, output_dir, settings).order_items
 
 
-def stage_rejection_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stage_rejection_counts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Stage everything and account for each landed row: staged, or rejected for which reason."""
-    raw, staging = open_raw(spark, data_dir), _stage(spark, data_dir, output_dir)
-    counts = for_each(spark, ENTITIES, lambda entity: outcome_counts(entity, raw(entity), staging.table(entity)))
+    raw, staging = open_raw(spark, data_dir), _stage(spark, data_dir, output_dir, settings)
+    counts = for_each(spark, ENTITIES, lambda name: outcome_counts(name, raw(name), staging.table(name), settings))
     return labelled_stack("entity", counts)
 
 
+def staging_settings_impact(
+    spark: SparkSession, data_dir: str, *, proposed: Settings = _PROPOSED, current: Settings = Settings()
+) -> DataFrame:
+    """Try other staging settings without storing anything, and list the orders that they would change."""
+    raw = open_raw(spark, data_dir)
+    before = derive_on_demand(spark, raw, current)
+    return audits.changed_orders(before, derive_on_demand(spark, raw, proposed, like=before))
+
+
 def mart_daily_sales(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of orders, units, revenue, customers and average order value per day."""
     return _build_mart(spark, data_dir, output_dir, "daily_sales")
@@ -88,6 +107,26 @@ def mart_customer_metrics(
     return _build_mart(spark, data_dir, output_dir, "customer_metrics", as_of)
 
 
+def database_mart_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    jdbc_url: str | None = None,
+    sql: str = reporting.CATEGORY_MONTHS,
+    categories: Sequence[str] = reporting.TRIAL_CATEGORIES,
+    start_date: date = date(2025, 10, 1),
+    end_date: date = WAREHOUSE_AS_OF,
+) -> DataFrame:
+    """Load two sales marts into a relational database, and have it run a report once for each category.
+
+    Without a JDBC URL it uses an embedded database, which needs a local master.
+    """
+    tables = _open_marts(data_dir, open_staging(spark, data_dir), *reporting.MARTS)
+    runs = [{"category": category, "start_date": start_date, "end_date": end_date} for category in categories]
+    with open_database(spark, jdbc_url) as database:
+        return reporting.run_report(database, dict(zip(reporting.MARTS, tables, strict=True)), sql, runs)
+
+
 def audit_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the row counts of raw, staging and prod, and show what each entity loses in staging."""
     staging = open_staging(spark, data_dir)
@@ -101,9 +140,11 @@ def audit_customer_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_stack("layer", {layer: audits.customer_issues(rows) for layer, rows in layers.items()})
 
 
-def audit_staging_rules(spark: SparkSession, data_dir: str, *, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def audit_staging_rules(
+    spark: SparkSession, data_dir: str, *, as_of: date = WAREHOUSE_AS_OF, settings: Settings = Settings()
+) -> DataFrame:
     """Check the staging tables for repeats, orphans, bad values, unknown codes and implausible dates."""
-    return audits.staging_rule_violations(open_staging(spark, data_dir), as_of)
+    return audits.staging_rule_violations(open_staging(spark, data_dir), as_of, settings)
 
 
 def audit_order_totals(spark: SparkSession, data_dir: str, *, tolerance: Decimal = audits.TOLERANCE) -> DataFrame:

@@ -1,6 +1,10 @@
 """The retail model: customers place orders, whose lines name products."""
 
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +17,13 @@ KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_i
 PARENTS = {"customers": (), "products": (), "orders": ("customers",), "order_items": ("orders", "products")}
 ENTITIES = tuple(KEYS)
 MARTS = ("daily_sales", "monthly_sales", "daily_category_metrics", "daily_product_metrics", "customer_metrics")
+DAILY_MARTS = ("daily_sales", "daily_category_metrics", "daily_product_metrics")
 LAYER_TABLES = {RAW: ENTITIES, STAGING: ENTITIES, PROD: MARTS}
 
 # The lineage columns of a raw row.
 INGESTED_AT, SOURCE_FILE, PARTITION_DATE = "_ingested_at", "_source_file", "_partition_date"
 
-# The known values of the coded columns, shared by staging and the audits.
+# The values that the coded columns are known to take.
 ORDER_STATUSES = ("completed", "pending", "cancelled", "returned")
 CUSTOMER_SEGMENTS = ("Premium", "Standard", "Basic")
 PRODUCT_CATEGORIES = ("Electronics", "Clothing", "Food", "Books", "Home", "Sports", "Toys")
@@ -27,6 +32,25 @@ REVENUE = "decimal(20,2)"
 EXACT_REVENUE = "decimal(28,6)"
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What staging accepts and the audits expect.
+
+    Staging drops orders of other statuses, and lines without a discount unless there is a default. Other segments and
+    categories are staged, and reported by the audits.
+    """
+
+    statuses: Sequence[str] = ORDER_STATUSES
+    segments: Sequence[str] = CUSTOMER_SEGMENTS
+    categories: Sequence[str] = PRODUCT_CATEGORIES
+    default_discount: Decimal | float | None = None
+
+
+def publication_rules() -> list[dict]:
+    """The keys, required values, ranges and references that the four tables must keep to be published."""
+    return json.loads(files(__package__).joinpath("publication_rules.json").read_text(encoding="utf-8"))
+
+
 def line_revenue() -> Column:
     """Quantity times price less the discount, exact to its six decimal places."""
     return F.col("unit_price") * (100 - F.col("discount_percent")) * F.col("quantity") * Decimal("0.01")

@@ -19,7 +19,7 @@ from tallyhouse.plans.concurrency import for_each
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.sinks import append_table
 from tallyhouse.warehouse import marts, raw, staging
-from tallyhouse.warehouse.model import ENTITIES, LAYER_TABLES, PROD, RAW, STAGING
+from tallyhouse.warehouse.model import ENTITIES, LAYER_TABLES, PROD, RAW, STAGING, Settings
 from tallyhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ class Run:
 
 
 def _build_layer(
-    warehouse: Warehouse, layer: str, tables: Sequence[str], landing_dir: str | None, as_of: date
+    warehouse: Warehouse, layer: str, tables: Sequence[str], landing_dir: str | None, as_of: date, settings: Settings
 ) -> dict[str, int]:
     """Build the tables and count the rows that they then hold."""
     spark = warehouse.spark
@@ -52,7 +52,7 @@ def _build_layer(
         for_each(spark, tables, lambda entity: raw.ingest_new_dates(warehouse, landing_dir, entity))
         stored = for_each(spark, tables, warehouse.raw)
     elif layer == STAGING:
-        stored = for_each(spark, tables, staging.rebuild_on_demand(warehouse, warehouse.raw, tables).table)
+        stored = for_each(spark, tables, staging.rebuild_on_demand(warehouse, warehouse.raw, tables, settings).table)
     else:
         stored = marts.rebuild(warehouse, warehouse.staging(), tables, as_of)
     return for_each(spark, tables, lambda name: stored[name].count())
@@ -77,6 +77,7 @@ def run_layers(
     layers: Sequence[str] = tuple(LAYER_TABLES),
     table: str | None = None,
     as_of: date = WAREHOUSE_AS_OF,
+    settings: Settings = Settings(),
 ) -> Run:
     """Build the layers, or only one table of them, and stop at the first layer that fails.
 
@@ -90,7 +91,7 @@ def run_layers(
     for layer, tables in chosen.items():
         started, counts = time.monotonic(), {}
         try:
-            counts = _build_layer(warehouse, layer, tables, landing_dir, as_of)
+            counts = _build_layer(warehouse, layer, tables, landing_dir, as_of, settings)
         except Exception as error:
             logger.exception("The %s layer failed.", layer)
             failure = error
@@ -106,7 +107,14 @@ def run_layers(
     return Run(report, failure)
 
 
-def repair_range(warehouse: Warehouse, landing_dir: str, start: date, end: date, as_of: date = WAREHOUSE_AS_OF) -> Run:
+def repair_range(
+    warehouse: Warehouse,
+    landing_dir: str,
+    start: date,
+    end: date,
+    as_of: date = WAREHOUSE_AS_OF,
+    settings: Settings = Settings(),
+) -> Run:
     """Reload a range of landing dates for all entities, then rebuild staging and the marts from raw."""
     for_each(warehouse.spark, ENTITIES, lambda entity: raw.reload_range(warehouse, landing_dir, entity, start, end))
-    return run_layers(warehouse, layers=[STAGING, PROD], as_of=as_of)
+    return run_layers(warehouse, layers=[STAGING, PROD], as_of=as_of, settings=settings)

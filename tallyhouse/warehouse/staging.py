@@ -4,7 +4,6 @@ The first copy of an id is chosen before it is validated, so a bad first copy hi
 """
 
 from collections.abc import Callable, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,11 @@ from tallyhouse.warehouse.model import (
     ENTITIES,
     INGESTED_AT,
     KEYS,
-    ORDER_STATUSES,
     PARENTS,
     PARTITION_DATE,
     SOURCE_FILE,
     STAGING,
+    Settings,
     cents,
     line_revenue,
 )
@@ -33,7 +32,7 @@ from tallyhouse.warehouse.store import Staging, Warehouse
 CUSTOMER_DEFAULTS = {"country": "Unknown", "customer_segment": "Standard"}
 
 
-def _value_check(entity: str) -> tuple[str, Column]:
+def _value_check(entity: str, settings: Settings) -> tuple[str, Column]:
     """The fault of a row with bad values, and what the entity's values must satisfy."""
     match entity:
         case "customers":
@@ -41,57 +40,58 @@ def _value_check(entity: str) -> tuple[str, Column]:
         case "products":
             return "invalid_value", (F.col("price") >= 0) & (F.col("cost") >= 0)
         case "orders":
-            return "invalid_value", F.col("order_status").isin(*ORDER_STATUSES) & (F.col("total_amount") >= 0)
+            return "invalid_value", F.col("order_status").isin(*settings.statuses) & (F.col("total_amount") >= 0)
         case "order_items":
             is_priced = (F.col("unit_price") >= 0) & F.col("discount_percent").between(0, 100)
             return "invalid_value", (F.col("quantity") > 0) & is_priced
     raise ValueError(f"Unknown entity {entity!r}.")
 
 
-def _first_copies(raw: DataFrame, entity: str) -> DataFrame:
-    """Each id's earliest delivery; within one day, the row with the smallest values."""
+def _first_copies(raw: DataFrame, entity: str, settings: Settings) -> DataFrame:
+    """Each id's earliest delivery; within one day, the row with the smallest values. Defaults have no say in that."""
     delivered = raw.drop(INGESTED_AT, SOURCE_FILE)
-    return deduplicate(delivered, KEYS[entity], order=[PARTITION_DATE]).drop(PARTITION_DATE)
+    chosen = deduplicate(delivered, KEYS[entity], order=[PARTITION_DATE]).drop(PARTITION_DATE)
+    if entity != "order_items" or settings.default_discount is None:
+        return chosen
+    default = F.lit(settings.default_discount).cast(raw.schema["discount_percent"].dataType)
+    return chosen.withColumn("discount_percent", F.coalesce("discount_percent", default))
 
 
 def _is_complete(rows: DataFrame) -> Column:
     return all_present(name for name in rows.columns if name not in CUSTOMER_DEFAULTS)
 
 
-def _valid_rows(raw: DataFrame, entity: str, **parents: DataFrame) -> DataFrame:
-    first_copies = _first_copies(raw, entity)
-    _, has_valid_values = _value_check(entity)
+def _valid_rows(raw: DataFrame, entity: str, settings: Settings, **parents: DataFrame) -> DataFrame:
+    first_copies = _first_copies(raw, entity, settings)
+    _, has_valid_values = _value_check(entity, settings)
     rows = first_copies.filter(_is_complete(first_copies) & has_valid_values)
     for parent, staged in parents.items():
         rows = lookup_join(rows, staged.select(KEYS[parent]), KEYS[parent], "semi", count_keys_in=raw)
     return rows.select(first_copies.columns)
 
 
-def staged_customers(raw: DataFrame) -> DataFrame:
+def staged_customers(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Valid customers with tidy names. Of those who share an email, the lowest id stays."""
-    unique = first_per_key(_valid_rows(raw, "customers"), "email", ["customer_id"])
+    unique = first_per_key(_valid_rows(raw, "customers", settings), "email", ["customer_id"])
     return unique.withColumn("customer_name", tidy_name("customer_name")).fillna(CUSTOMER_DEFAULTS)
 
 
-def staged_products(raw: DataFrame) -> DataFrame:
+def staged_products(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Valid products with tidy names, at the price of their first delivery."""
-    return _valid_rows(raw, "products").withColumn("product_name", tidy_name("product_name"))
+    return _valid_rows(raw, "products", settings).withColumn("product_name", tidy_name("product_name"))
 
 
-def staged_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
+def staged_orders(raw: DataFrame, customers: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Valid orders of staged customers, with the status of their first delivery."""
-    return _valid_rows(raw, "orders", customers=customers)
+    return _valid_rows(raw, "orders", settings, customers=customers)
 
 
 def staged_order_items(
-    raw: DataFrame, orders: DataFrame, products: DataFrame, default_discount: Decimal | None = None
+    raw: DataFrame, orders: DataFrame, products: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
     """Valid lines of staged orders and products. One without a discount goes unless there is a default."""
-    if default_discount is not None:
-        default = F.lit(default_discount).cast(raw.schema["discount_percent"].dataType)
-        raw = raw.withColumn("discount_percent", F.coalesce("discount_percent", default))
     # Orders come last, so that a shuffled join leaves each order's lines together for the marts to sum.
-    lines = _valid_rows(raw, "order_items", products=products, orders=orders)
+    lines = _valid_rows(raw, "order_items", settings, products=products, orders=orders)
     return lines.withColumn("line_total", cents(line_revenue()))
 
 
@@ -103,39 +103,53 @@ _TRANSFORMS = {
 }
 
 
-def _staged(entity: str, raw: DataFrame, staging: Staging) -> DataFrame:
-    return _TRANSFORMS[entity](raw, **for_each(staging.spark, PARENTS[entity], staging.table))
+def _staged(entity: str, raw: DataFrame, staging: Staging, settings: Settings) -> DataFrame:
+    return _TRANSFORMS[entity](raw, **for_each(staging.spark, PARENTS[entity], staging.table), settings=settings)
 
 
 def rebuild_on_demand(
-    warehouse: Warehouse, raw: Callable[[str], DataFrame], entities: Sequence[str] = ENTITIES
+    warehouse: Warehouse,
+    raw: Callable[[str], DataFrame],
+    entities: Sequence[str] = ENTITIES,
+    settings: Settings = Settings(),
 ) -> Staging:
     """The warehouse's staging tables. Each of the entities is replaced when it is first used, after its parents."""
 
     def open_table(entity: str) -> DataFrame:
         if entity not in entities:
             return warehouse.staging().table(entity)
-        return warehouse.replace(STAGING, entity, _staged(entity, raw(entity), staging))
+        return warehouse.replace(STAGING, entity, _staged(entity, raw(entity), staging, settings))
 
     staging = Staging(warehouse.spark, open_table)
     return staging
 
 
-def derive_on_demand(spark: SparkSession, raw: Callable[[str], DataFrame]) -> Staging:
-    """Staging tables for one job that only reads them. They belong to no warehouse."""
-    staging = Staging(spark, lambda entity: reusable(_staged(entity, raw(entity), staging)))
+def derive_on_demand(
+    spark: SparkSession, raw: Callable[[str], DataFrame], settings: Settings = Settings(), like: Staging | None = None
+) -> Staging:
+    """Staging tables for one job that only reads them. They belong to no warehouse.
+
+    No setting affects customers and products, so those are taken from ``like`` if it is given.
+    """
+
+    def open_table(entity: str) -> DataFrame:
+        if like and not PARENTS[entity]:
+            return like.table(entity)
+        return reusable(_staged(entity, raw(entity), staging, settings))
+
+    staging = Staging(spark, open_table)
     return staging
 
 
-def outcome_counts(entity: str, raw: DataFrame, staged: DataFrame) -> DataFrame:
+def outcome_counts(entity: str, raw: DataFrame, staged: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Account for every raw row: the rows per ``outcome``, which is the first step that rejects a row.
 
     Only one step separates the valid rows from the staged ones. It looks for a lower id with the same
     email among customers, and for missing parents elsewhere.
     """
-    first_copies = _first_copies(raw, entity)
+    first_copies = _first_copies(raw, entity, settings)
     is_complete = _is_complete(first_copies)
-    fault, has_valid_values = _value_check(entity)
+    fault, has_valid_values = _value_check(entity, settings)
     raw_rows, staged_rows = (frame.agg(F.count("*")).scalar() for frame in (raw, staged))
     last_step = "duplicate_email" if entity == "customers" else "orphan"
     counts = first_copies.agg(

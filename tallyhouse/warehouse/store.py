@@ -1,23 +1,36 @@
-"""Where the warehouse keeps its tables: Parquet folders ``<root>/<layer>/<table>``."""
+"""Where the warehouse keeps its tables: Parquet folders ``<root>/<layer>/<table>``, daily marts by month."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.folders import Folder, limit_listing_tasks
-from tallyhouse.sources.sinks import replace_table
+from tallyhouse.sources.sinks import clustered, empty_dates, overwrite_dates, read_stored, replace_table, stored_dates
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
-from tallyhouse.warehouse.model import ENTITIES, INGESTED_AT, PARTITION_DATE, RAW, SOURCE_FILE, STAGING
+from tallyhouse.warehouse.model import DAILY_MARTS, ENTITIES, INGESTED_AT, PARTITION_DATE, PROD, RAW, SOURCE_FILE, STAGING
 
 STAMPS = ("created_at", "updated_at")
+ORDER_MONTH = "order_month"
 
 # These tables hold facts that are never amended, so their rows carry no update time.
 _NEVER_UPDATED = ("order_items", "daily_category_metrics", "daily_product_metrics")
 
 
+def _as_stored(table: str, rows: DataFrame) -> DataFrame:
+    stamps = STAMPS[:1] if table in _NEVER_UPDATED else STAMPS
+    month = {ORDER_MONTH: F.trunc("order_date", "month")} if table in DAILY_MARTS else {}
+    return rows.withColumns({stamp: F.current_timestamp() for stamp in stamps} | month)
+
+
+def _months_of(rows: DataFrame) -> set[date]:
+    return {month for (month,) in rows.select(F.trunc("order_date", "month")).distinct().collect()}
+
+
 class Staging:
     """The four staging tables without their time stamps. Each is opened once, when it is first used."""
 
@@ -63,23 +76,38 @@ class Warehouse:
     def folder(self, *names: str) -> Folder:
         return Folder(self.spark, self.root).child("/".join(names))
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """A stored table.
-
-        An empty raw table has no file, so its schema is declared. The other tables always have a file, and
-        one whose write was stopped before it had any fails here instead of passing for empty.
-        """
-        reader = self.spark.read
-        if layer == RAW:
-            lineage = f"{INGESTED_AT} timestamp, {SOURCE_FILE} string, {PARTITION_DATE} date"
-            reader = reader.schema(f"{DELIVERED_COLUMNS[table]}, {lineage}")
-        return reader.parquet(self.folder(layer, table).path)
+    def read(self, layer: str, table: str, **wanted: object) -> DataFrame:
+        """A stored table. Of a daily mart, ``order_month=<its first day>`` reads only that month's folder."""
+        path = self.folder(layer, table).path
+        if layer != RAW:
+            return read_stored(self.spark, path, **wanted).drop(ORDER_MONTH)
+        # An empty raw table has no file to take a schema from.
+        lineage = f"{INGESTED_AT} timestamp, {SOURCE_FILE} string, {PARTITION_DATE} date"
+        return self.spark.read.schema(f"{DELIVERED_COLUMNS[table]}, {lineage}").parquet(path)
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a staging or prod table by the stamped rows, and return them as stored, without stamps."""
-        stamps = STAMPS[:1] if table in _NEVER_UPDATED else STAMPS
-        stamped = rows.withColumns({stamp: F.current_timestamp() for stamp in stamps})
-        return replace_table(stamped, self.folder(layer, table).path).drop(*stamps)
+        folders = [ORDER_MONTH] if table in DAILY_MARTS else []
+        return replace_table(_as_stored(table, rows), self.folder(layer, table).path, folders).select(rows.columns)
+
+    def restate(self, mart: str, rows: DataFrame) -> DataFrame:
+        """Make a mart hold the rows, and return them as stored. A daily mart rewrites only the months that differ.
+
+        The comparison is with what is stored, so it also completes a restatement that was stopped halfway.
+        """
+        folder = self.folder(PROD, mart)
+        if mart not in DAILY_MARTS or not stored_dates(folder, ORDER_MONTH):
+            return self.replace(PROD, mart, rows)
+        rows = materialize(rows)
+        stored = self.spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
+        unmatched = stored.unionByName(rows).groupBy(rows.columns).count().filter("count = 1")
+        changed, present = (_months_of(some) for some in (unmatched, rows))
+        if not present:
+            return self.replace(PROD, mart, rows)
+        restated = _as_stored(mart, rows).filter(F.col(ORDER_MONTH).isin(*changed))
+        overwrite_dates(clustered(restated, [ORDER_MONTH]), folder, ORDER_MONTH)
+        empty_dates(folder, ORDER_MONTH, changed - present)
+        return self.read(PROD, mart).select(rows.columns)
 
     def raw(self, entity: str) -> DataFrame:
         return self.read(RAW, entity)

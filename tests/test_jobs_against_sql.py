@@ -20,7 +20,7 @@ SETTINGS = {"sample": {}, "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone
 
 
 def starts_from_staging(name: str) -> bool:
-    needs_raw = name.startswith("stage_") or name in ("audit_layer_counts", "audit_customer_issues")
+    needs_raw = name.startswith(("stage_", "staging_")) or name in ("audit_layer_counts", "audit_customer_issues")
     return "first_landed_" in STATEMENTS[name] and not needs_raw
 
 
@@ -60,6 +60,7 @@ def test_the_other_jobs_are_those_with_tests_of_their_own():
     assert set(TABLE_JOBS) - set(STATED_JOBS) == {
         "approx_amount_percentiles",
         "approx_distinct_customers",
+        "clean_feed_estimated_fences",
         "customer_rfm_clusters",
         "orders_export_formats",
         "orders_publish",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.warehouse import audits, jobs, raw, runner, staging
 from tallyhouse.warehouse.health import health_report
-from tallyhouse.warehouse.model import PROD, RAW, STAGING
+from tallyhouse.warehouse.model import PROD, RAW, STAGING, Settings
 from tallyhouse.warehouse.store import Staging, Warehouse
 from tests.landing_area import FIRST, SECOND, THIRD, customer, deliver, line, order, sound_landing_area
 from tests.support import planned, rows_of
@@ -139,7 +139,7 @@ def test_a_line_without_a_discount_needs_a_default(built):
     lines = built.raw("order_items").withColumn("discount_percent", F.lit(None).cast("decimal(5,2)"))
     parents = built.staging().orders, built.staging().products
     assert staging.staged_order_items(lines, *parents).isEmpty()
-    defaulted = staging.staged_order_items(lines, *parents, default_discount=Decimal(10))
+    defaulted = staging.staged_order_items(lines, *parents, Settings(default_discount=Decimal(10)))
     assert rows_of(defaulted, "line_total") == [(9,), (9,)]
 
 
