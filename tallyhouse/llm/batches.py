@@ -1,6 +1,8 @@
 """Hand whole texts to Python tasks in Arrow batches of a bounded size."""
 
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,8 @@ from tallyhouse.functions.columns import ColumnLike, as_column
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
+_BYTES_SPLIT_AT_ONCE = 1024 * 1024
+_WHITE_SPACE = re.compile(rb"\s|\Z")
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -20,6 +24,18 @@ def utf8(text: ColumnLike) -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")
 
 
+def _stretches(text: bytes) -> Iterator[bytes]:
+    end = 0
+    while end < len(text):
+        start, end = end, _WHITE_SPACE.search(text, end + _BYTES_SPLIT_AT_ONCE).end()
+        yield text[start:end]
+
+
+def each_word(text: bytes) -> Iterator[bytes]:
+    """The words between ASCII white space. Those of a very long text are never all in memory at once."""
+    return chain.from_iterable(map(bytes.split, _stretches(text)))
+
+
 def limit_batch_bytes(spark: SparkSession) -> None:
     """Keep Arrow batches small, unless the session says otherwise. Spark's default suits short rows."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

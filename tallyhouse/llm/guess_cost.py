@@ -5,6 +5,7 @@ Costs are in bits, the base-2 logarithm of the number of guesses. The model foll
 
 import math
 import re
+from array import array
 from collections.abc import Iterator, Mapping
 from itertools import chain
 from typing import NamedTuple
@@ -127,19 +128,24 @@ def cheapest_segments(value: str, ranks: Mapping[str, int]) -> list[Segment]:
     for segment in patterns_in(value, ranks):
         ending_at.setdefault(segment.end, []).append(segment)
 
+    # For each prefix: its least cost, and where its last segment starts. That is brute force unless ``chosen`` has it.
+    cost, back, chosen = array("d", [0]), array("q", [0]), {}
     # Brute force costs the same for every character, so the best start of such a span does not depend on its end.
-    cost, last, brute_start = [0.0], [None], 0
+    brute_start = 0
     for end in range(1, len(value) + 1):
-        choices = [*ending_at.get(end, ()), brute_force(brute_start, end)]
-        last.append(min(choices, key=lambda segment: cost[segment.start] + segment.bits))
-        cost.append(cost[last[end].start] + last[end].bits + _SEGMENT_BITS)
-        if cost[end] < cost[brute_start] + brute_force(brute_start, end).bits:
+        forced = brute_force(brute_start, end)
+        best = min([*ending_at.pop(end, ()), forced], key=lambda segment: cost[segment.start] + segment.bits)
+        cost.append(cost[best.start] + best.bits + _SEGMENT_BITS)
+        back.append(best.start)
+        if best is not forced:
+            chosen[end] = best
+        if cost[end] < cost[brute_start] + forced.bits:
             brute_start = end
 
     segments, end = [], len(value)
     while end:
-        segments.append(last[end])
-        end = last[end].start
+        segments.append(chosen.get(end) or brute_force(back[end], end))
+        end = back[end]
     return segments[::-1]
 
 

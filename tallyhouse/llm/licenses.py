@@ -11,7 +11,7 @@ The texts are read once and never shuffled. Only the places of tokens that occur
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import chain, pairwise, repeat
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
-from tallyhouse.llm.batches import map_values, utf8
+from tallyhouse.llm.batches import each_word, map_values, utf8
 from tallyhouse.llm.license_templates import TEMPLATES, Template
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.literals import literal_table
@@ -34,16 +34,17 @@ _NO_TOKEN = -1
 Token = tuple[bytes, bytes]
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_WORD_BYTES).split()
+def _words(text: bytes) -> Iterator[bytes]:
+    return each_word(text.translate(_WORD_BYTES))
 
 
 def _locate_tokens(texts: pa.Array, numbers: Mapping[Token, int]) -> pa.Array:
     located = []
     for words in map(_words, texts.to_pylist()):
-        tokens = np.fromiter(map(numbers.get, pairwise(words), repeat(_NO_TOKEN)), np.int32)
+        from_each_word = pairwise(chain(words, [b""]))
+        tokens = np.fromiter(map(numbers.get, from_each_word, repeat(_NO_TOKEN)), np.int32)
         places = np.flatnonzero(tokens != _NO_TOKEN)
-        located.append((len(words), places, tokens[places]))
+        located.append((len(tokens), places, tokens[places]))
     fields = {"n_words": pa.int64(), "place": pa.list_(pa.int64()), "token": pa.list_(pa.int32())}
     return pa.array(located, pa.struct(fields))
 

@@ -5,7 +5,7 @@ Only ids and fingerprints are shuffled to find the groups.
 """
 
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
-from tallyhouse.llm.batches import map_values, utf8
+from tallyhouse.llm.batches import each_word, map_values, utf8
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.hamming import spanning_links
 from tallyhouse.llm.rows import one_row_per_key
@@ -35,8 +35,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words end at ASCII white space, and only A to Z are lower-cased. A text with too few words is one shingle, and one
     without any has the fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    words = each_word(text.lower())
+    first_shingle = list(islice(words, shingle_words))
+    readers = tee(chain(first_shingle, words), len(first_shingle))
+    shingles = map(b" ".join, zip(*(islice(reader, skip, None) for skip, reader in enumerate(readers))))
     hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED))
     votes, voters = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):

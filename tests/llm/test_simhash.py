@@ -6,6 +6,7 @@ import pytest
 import xxhash
 
 from tallyhouse.llm import jobs, simhash
+from tallyhouse.llm.batches import each_word
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.hamming import spanning_links
 from tallyhouse.sources.literals import literal_table
@@ -43,6 +44,11 @@ def test_fingerprints_follow_their_definition(text):
     assert simhash.fingerprint(text.encode()) == signed(plain_fingerprint(text))
 
 
+@pytest.mark.parametrize("text", [b"word\n " * 500_000, b"x" * 3_000_000 + b" y", b""], ids=len)
+def test_no_word_of_a_very_long_text_is_cut_or_lost(text):
+    assert list(each_word(text)) == text.split()
+
+
 @pytest.mark.parametrize("radius", range(6))
 def test_ball_hashing_connects_what_all_close_pairs_do(spark, radius):
     random, values = Random(radius), {0, 1, -1, -(2**63)}
