@@ -3,6 +3,7 @@
 import io
 import math
 import operator
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -58,7 +59,9 @@ def schema_of(columns: Iterable[str]) -> str:
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path in it. As in Hadoop, the characters of a URI stand for themselves."""
-    return fs.FileSystem.from_uri(quote(path, safe=":/@")) if ":/" in path else (fs.LocalFileSystem(), path)
+    if ":/" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
 def _tested_column(predicate: api.Filter) -> str | None:
