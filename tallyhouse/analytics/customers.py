@@ -13,7 +13,8 @@ from tallyhouse.functions.numbers import or_zero, ratio, sum_or_zero
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.pairs import member_pairs
-from tallyhouse.operators.ranking import tile, top_rows, top_rows_per_group, with_tile
+from tallyhouse.operators.ranking import tile, top_rows, top_rows_per_group, with_tiles
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.warehouse.model import cents, completed, is_completed
 from tallyhouse.warehouse.sales import line_sales, with_product
 from tallyhouse.warehouse.store import Staging
@@ -80,10 +81,9 @@ def rfm_values(staging: Staging, as_of: date) -> DataFrame:
 
 def rfm_scores(staging: Staging, as_of: date) -> DataFrame:
     """The RFM values with their quintiles, 1 being best. Ties go to the lower customer id."""
-    best_first = {"r_score": F.asc("recency_days"), "f_score": F.desc("frequency"), "m_score": F.desc("monetary")}
-    scored = rfm_values(staging, as_of)
-    for score, order in best_first.items():
-        scored = with_tile(scored, score, [order, "customer_id"], QUINTILES)
+    best_first = {"r_score": F.col("recency_days"), "f_score": -F.col("frequency"), "m_score": -F.col("monetary")}
+    orders = {score: [value, "customer_id"] for score, value in best_first.items()}
+    scored = with_tiles(materialize(rfm_values(staging, as_of)), orders, QUINTILES)
     return staging.customers.select("customer_id", "customer_name").join(scored, "customer_id")
 
 

@@ -11,31 +11,24 @@ from tallyhouse.operators.ranking import top_rows, with_standings
 from tallyhouse.operators.reshape import rollup_levels, subtotals
 from tallyhouse.plans.scratch import reusable
 from tallyhouse.warehouse.model import cents
-from tallyhouse.warehouse.sales import line_sales, with_product
+from tallyhouse.warehouse.sales import line_sales, sales_totals, with_product
 from tallyhouse.warehouse.store import Staging
 
 
 def category_results(staging: Staging) -> DataFrame:
     """All-time sales and margin of every listed category, sold or not."""
-    sold = (
-        with_product(line_sales(staging), staging, "category", "cost")
-        .groupBy("category")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("product_id").alias("unique_products"),
-            F.sum("quantity").alias("total_items"),
-            F.sum("revenue").alias("revenue"),
-            F.sum(F.col("cost") * F.col("quantity")).alias("cost"),
-        )
-    )
+    lines = with_product(line_sales(staging), staging, "category", "cost")
+    costed = lines.withColumn("cost", F.col("cost") * F.col("quantity"))
+    sold = sales_totals(costed, ["category"], ["quantity", "revenue", "cost"])
     listed = staging.products.groupBy("category").agg(
         F.count("*").alias("listed_products"), ratio(F.sum("price"), F.count("*")).alias("avg_price")
     )
-    counts = ("total_orders", "unique_customers", "unique_products", "total_items")
     return listed.join(sold, "category", "left").select(
         *listed.columns,
-        *[or_zero(name).alias(name) for name in counts],
+        or_zero("orders").alias("total_orders"),
+        or_zero("customers").alias("unique_customers"),
+        or_zero("products").alias("unique_products"),
+        or_zero("quantity").alias("total_items"),
         cents(or_zero("revenue")).alias("total_revenue"),
         ratio((F.col("revenue") - F.col("cost")) * 100, "revenue").alias("margin_pct"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, Names, all_present, as_columns, as_names
-from tallyhouse.operators.skew import PIECES, hot_keys, mark_hot
+from tallyhouse.operators.skew import PIECES, KeyCensus, hot_keys, mark_hot
 from tallyhouse.plans.sizing import fits_broadcast
 
 LOOKUP_FORMS = ("inner", "left", "semi", "anti")
@@ -45,7 +45,7 @@ def lookup_join(
     *,
     nulls_match: bool = False,
     spread_by: ColumnLike | None = None,
-    count_keys_in: DataFrame | None = None,
+    count_keys_in: DataFrame | KeyCensus | None = None,
     strategy: str | None = None,
 ) -> DataFrame:
     """Join many rows per key to at most a few rows per key.
@@ -54,14 +54,15 @@ def lookup_join(
     are salted and only their dimension rows are copied.
 
     ``spread_by``, such as an id, tells a hot key's rows apart; without it, all their columns are hashed.
-    ``count_keys_in`` names a frame with the same hot keys that is cheaper to scan than the facts.
+    ``count_keys_in`` names a frame with the same hot keys that is cheaper to scan than the facts, or its census.
     ``strategy`` insists on a shuffled join, by sorting (``merge``) or without (``shuffle_hash``).
     """
     _require("form", how, LOOKUP_FORMS)
     keys = as_names(keys)
     hot = None
     if strategy or not (fits_broadcast(dimension) or fits_broadcast(facts)):
-        hot = hot_keys(facts if count_keys_in is None else count_keys_in, keys)
+        counted = facts if count_keys_in is None else count_keys_in
+        hot = counted.hot_keys(keys) if isinstance(counted, KeyCensus) else hot_keys(counted, keys)
 
     helpers = []
     if hot is not None:

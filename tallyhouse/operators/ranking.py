@@ -1,6 +1,6 @@
 """Top-k reports, ranks and equal-sized tiles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnLike, as_column, as_columns
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import number_rows, running_sums
+from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import reusable
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -80,15 +81,38 @@ def with_tile(
     return numbered.withColumn(name, tile("_position", "_size", tiles)).drop("_position", "_size")
 
 
-def value_standings(frame: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:
+def with_tiles(frame: DataFrame, orders: Mapping[str, Sequence[ColumnLike]], tiles: int) -> DataFrame:
+    """Add what ``ntile`` gives over the whole table for each of several ascending orders that end in a unique column.
+
+    Only the keys are sorted, side by side, to find those at which a tile begins. The rows are then compared with these
+    few cuts in one projection. The frame is read several times.
+    """
+
+    def key(name: str) -> Column:
+        return F.struct(*[part.alias(f"part_{number}") for number, part in enumerate(as_columns(orders[name]))])
+
+    def tile_number(name: str) -> Column:
+        keys = frame.select(key(name).alias("key"))
+        numbered, position = number_rows(keys.select("key.*"), keys.schema["key"].dataType.names), F.col("position")
+        begins = (position > 1) & (tile(position, "group_size", tiles) > tile(position - 1, "group_size", tiles))
+        cuts = numbered.filter(begins).drop("position", "group_size").collect()
+        reached = (key(name) >= F.struct(*map(F.lit, cut)).cast(keys.schema["key"].dataType) for cut in cuts)
+        return sum((each.cast("int") for each in reached), F.lit(1))
+
+    return frame.withColumns(for_each(frame.sparkSession, orders, tile_number))
+
+
+def value_standings(frame: DataFrame, column: str, groups: Sequence[str] = (), total: str | None = None) -> DataFrame:
     """One row per group and distinct non-null value, with how many rows and values lie on either side.
 
     Ranks, dense ranks, relative ranks, cumulative shares and quantiles all follow from the columns
     ``rows_equal``, ``rows_below``, ``rows_above``, ``values_below``, ``values_above`` and ``group_rows``.
+    ``total`` names a further column for the sum of the group's values.
     """
     keys = as_columns([*groups, column])
     counts = frame.filter(as_column(column).isNotNull()).groupBy(keys).agg(F.count("*").alias("rows_equal"))
-    ladder = running_sums(counts, [column], {"_rows": "rows_equal", "_values": F.lit(1)}, groups)
+    summed = {"_sum": F.col("rows_equal") * as_column(column)} if total else {}
+    ladder = running_sums(counts, [column], {"_rows": "rows_equal", "_values": F.lit(1), **summed}, groups)
     return ladder.select(
         *keys,
         "rows_equal",
@@ -97,6 +121,7 @@ def value_standings(frame: DataFrame, column: str, groups: Sequence[str] = ()) -
         (F.col("_values") - 1).alias("values_below"),
         (F.col("_values_total") - F.col("_values")).alias("values_above"),
         F.col("_rows_total").alias("group_rows"),
+        *[F.col(f"{name}_total").alias(total) for name in summed],
     )
 
 

@@ -1,6 +1,7 @@
 """Find the keys that hold too many rows for one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,19 @@ def hot_keys(
     return None if hot.isEmpty() else hot
 
 
+@dataclass(frozen=True)
+class KeyCensus:
+    """The hot keys of one table, counted when a join first needs them and reused by the joins after it."""
+
+    table: DataFrame
+    _found: dict[tuple[str, ...], DataFrame | None] = field(default_factory=dict)
+
+    def hot_keys(self, keys: Sequence[str]) -> DataFrame | None:
+        if tuple(keys) not in self._found:
+            self._found[tuple(keys)] = hot_keys(self.table, keys)
+        return self._found[tuple(keys)]
+
+
 def mark_hot(frame: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the piece numbers of ``hot_keys`` to the rows; they are null for every other key."""
     renamed = {key: f"_hot_{position}" for position, key in enumerate(keys)}

@@ -18,6 +18,7 @@ from tallyhouse.shop.feed import ORDER_MONTH, is_completed, mean, total, typed,
 from tallyhouse.sources.catalog import Database, bucket_count
 
 PROFILE_COLUMNS = ("name", "age", "city", "tier")
+RANKED_ORDER_COLUMNS = ("record_id", "order_id", "customer_id", "product_id", "order_date", "price", "amount", "status")
 
 
 def plain_sales(feed: DataFrame, customers: DataFrame) -> DataFrame:

@@ -135,7 +135,8 @@ def city_customer_ranking(
     top: int = 100,
 ) -> DataFrame:
     """Rank the best customers of some cities by completed revenue, with their share of the city's revenue."""
-    feed, customers, catalog = _feed(spark, data_dir), _customers(spark, data_dir), _catalog(spark, data_dir)
+    feed, catalog = _feed(spark, data_dir).select(*bucketed.RANKED_ORDER_COLUMNS), _catalog(spark, data_dir)
+    customers = _customers(spark, data_dir).select("customer_id", *bucketed.PROFILE_COLUMNS)
     if use_buckets:
         stored = Database.open(spark, database)
         sales, catalog = bucketed.bucketed_sales(stored, feed, customers), bucketed.bucketed_products(stored, catalog)

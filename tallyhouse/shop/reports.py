@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnLike, as_column
 from tallyhouse.functions.numbers import growth_percentage, or_zero, percentage, ratio, sum_or_zero
 from tallyhouse.operators.ranking import top_rows_per_group
 from tallyhouse.operators.reshape import cube_levels, level_name, pivot_table, rollup_levels, stack, subtotals
 from tallyhouse.operators.statistics import most_frequent
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.shop.feed import is_completed, mean, total, typed
+from tallyhouse.shop.feed import is_completed, total, typed
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.sinks import replace_table
 
@@ -22,7 +21,7 @@ _SUMMARY, _DAILY = "summary", "order_date"
 _TOP_SECTIONS = {"product_id": "top_product", "customer_id": "top_customer"}
 
 
-def _top_ids(orders: DataFrame, top: int) -> dict[str, list[str]]:
+def _top_ids(orders: DataFrame, top: int) -> list[tuple[str, list[str]]]:
     """The product ids and the customer ids with most revenue, from one scan."""
     revenue = (
         orders.unpivot("amount", list(_TOP_SECTIONS), "column", "id")
@@ -31,34 +30,49 @@ def _top_ids(orders: DataFrame, top: int) -> dict[str, list[str]]:
         .agg(total().alias("revenue"))
     )
     best = top_rows_per_group(revenue, ["column"], [F.desc("revenue"), "id"], top).collect()
-    return {column: [row.id for row in best if row.column == column] for column in _TOP_SECTIONS}
+    return [(column, [row.id for row in best if row.column == column]) for column in _TOP_SECTIONS]
 
 
 def sales_sections(feed: DataFrame, top: int) -> DataFrame:
     """The same measures for the whole feed, per dimension and day, and for the best products and customers.
 
-    The winners are found first, so distinct counts are never computed for the other products and customers.
+    The winners are found first, so distinct counts are never computed for the other products and customers. Orders
+    are reduced to sums and to distinct ids per combination of labels before they are copied into each section.
     """
-
-    def entry(section: str, label: ColumnLike) -> Column:
-        return F.struct(F.lit(section).alias("section"), as_column(label).cast("string").alias("label"))
-
     orders = typed(feed)
-    entries = [entry(_SUMMARY, F.lit("all")), *[entry(name, name) for name in (*DIMENSIONS, _DAILY)]]
-    for column, ids in _top_ids(orders, top).items():
-        entries.append(F.when(F.col(column).isin(ids), entry(_TOP_SECTIONS[column], column)))
-    counted = orders.select(F.inline(F.array(*entries)), "record_id", "customer_id", "product_id", "quantity", "amount")
-    summary_of_nothing = literal_table(feed.sparkSession, [(_SUMMARY, "all")], "section string, label string")
+    winners = {_TOP_SECTIONS[name]: F.when(F.col(name).isin(ids), F.col(name)) for name, ids in _top_ids(orders, top)}
+    orders = orders.withColumns({_SUMMARY: F.lit("all"), **winners})
+    # Days are so many that their combinations with the other labels would reduce nothing.
+    families = ((_SUMMARY, *DIMENSIONS, *winners), (_DAILY,))
+
+    def in_sections(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+        as_text = rows.withColumns({name: F.col(name).cast("string") for name in labels})
+        copies = as_text.unpivot([name for name in rows.columns if name not in labels], labels, "section", "label")
+        return copies.filter(F.col("label").isNotNull() | ~F.col("section").isin(*winners))
+
+    def sums(labels: Sequence[str]) -> DataFrame:
+        counts = F.count("*").alias("orders"), F.count("amount").alias("amounts")
+        totals = F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")
+        return in_sections(orders.groupBy(*labels).agg(*counts, *totals), labels)
+
+    def distinct(column: str, counted: str, labels: Sequence[str]) -> DataFrame:
+        pairs = in_sections(orders.select(*labels, column).dropna(subset=column).distinct(), labels)
+        return (pairs.distinct() if len(labels) > 1 else pairs).select("section", "label", F.lit(1).alias(counted))
+
+    parts = [
+        literal_table(feed.sparkSession, [(_SUMMARY, "all")], "section string, label string"),
+        *[sums(labels) for labels in families],
+        *[distinct("customer_id", "customers", labels) for labels in families],
+        *[distinct("product_id", "products", labels) for labels in families],
+    ]
     sections = materialize(
-        stack([counted.dropna(subset="section"), summary_of_nothing])
+        stack(parts)
         .groupBy("section", "label")
         .agg(
-            F.count("record_id").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("product_id").alias("products"),
+            *[sum_or_zero(name).alias(name) for name in ("orders", "customers", "products")],
             sum_or_zero("quantity").alias("items_sold"),
             total().alias("revenue"),
-            mean().alias("avg_order_value"),
+            ratio(F.sum("amount"), F.sum("amounts")).alias("avg_order_value"),
         )
     )
     all_revenue = sections.filter(F.col("section") == _SUMMARY).select("revenue").scalar()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero, percentage, ratio, rounded_ratio
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.operators.ranking import tile, value_standings, with_standings
+from tallyhouse.operators.ranking import tile, value_standings
 from tallyhouse.plans.scratch import reusable
 from tallyhouse.staff.roster import HIGH_SALARY, is_active
 
@@ -24,9 +24,9 @@ def salary_ranks(employees: DataFrame) -> DataFrame:
     """Each paid, active employee's ranks, quartile and relative standing in their department."""
     paid = employees.filter(is_active() & F.col("salary").isNotNull()).select("employee_id", "department", "salary")
     numbered = number_rows(paid, [F.desc("salary"), "employee_id"], ["department"], position="row_num", size="staff")
-    payroll = reusable(paid.groupBy("department").agg(F.sum("salary").alias("payroll")))
-    ranked = with_standings(numbered, "salary", ["department"])
-    ranked = lookup_join(ranked, payroll, "department", nulls_match=True, count_keys_in=paid)
+    standings = value_standings(paid, "salary", ["department"], total="payroll")
+    keys = ["department", "salary"]
+    ranked = lookup_join(numbered, reusable(standings), keys, nulls_match=True, count_keys_in=paid)
     quartile = tile("row_num", "staff", len(SALARY_BRACKETS))
     return ranked.select(
         *paid.columns,

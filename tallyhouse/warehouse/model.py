@@ -14,7 +14,8 @@ from tallyhouse.functions.columns import ColumnLike, as_column
 RAW, STAGING, PROD = "raw", "staging", "prod"
 
 KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "order_items": "order_item_id"}
-PARENTS = {"customers": (), "products": (), "orders": ("customers",), "order_items": ("orders", "products")}
+# Lines meet their orders last, so that a shuffled join leaves each order's lines together for the marts to sum.
+PARENTS = {"customers": (), "products": (), "orders": ("customers",), "order_items": ("products", "orders")}
 ENTITIES = tuple(KEYS)
 MARTS = ("daily_sales", "monthly_sales", "daily_category_metrics", "daily_product_metrics", "customer_metrics")
 DAILY_MARTS = ("daily_sales", "daily_category_metrics", "daily_product_metrics")

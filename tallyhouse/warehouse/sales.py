@@ -1,5 +1,7 @@
 """Completed sales by order and by line, the two facts behind the marts and the analytics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def line_sales(staging: Staging) -> DataFrame:
     """One row per line of a completed order, with its exact ``revenue`` and its order's date and customer."""
     lines = staging.order_items
     orders = completed(staging.orders).select("order_id", "order_date", "customer_id")
-    return lookup_join(lines, orders, "order_id", spread_by="order_item_id").select(
+    census = staging.census("order_items")
+    return lookup_join(lines, orders, "order_id", spread_by="order_item_id", count_keys_in=census).select(
         *orders.columns, "order_item_id", "product_id", "quantity", line_revenue().alias("revenue")
     )
 
@@ -37,9 +40,29 @@ def line_sales(staging: Staging) -> DataFrame:
 def with_product(lines: DataFrame, staging: Staging, *columns: str) -> DataFrame:
     """Add columns of each order line's staged product."""
     products = staging.products.select("product_id", *columns)
-    return lookup_join(lines, products, "product_id", count_keys_in=staging.order_items)
+    return lookup_join(lines, products, "product_id", count_keys_in=staging.census("order_items"))
 
 
 def with_customer(rows: DataFrame, staging: Staging, *columns: str) -> DataFrame:
     """Add columns of each row's staged customer."""
     return lookup_join(rows, staging.customers.select("customer_id", *columns), "customer_id")
+
+
+def sales_totals(lines: DataFrame, groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each group's distinct ``orders``, ``customers`` and ``products``, and the sums of the measures.
+
+    Three distinct counts in one aggregate would make four rows of every line, two of which hardly shrink before the
+    shuffle. Here a line makes one row for its order and one for its product, and customers are counted among the
+    orders, since an order has one customer.
+    """
+    sums = [F.sum(name).alias(name) for name in measures]
+    of_order = F.struct(F.col("customer_id").alias("owner"), "order_id", *measures)
+    of_product = F.struct(F.col("product_id").alias("owner"), *map(F.lit(None).alias, ["order_id", *measures]))
+    reduced = lines.select(*groups, F.inline(F.array(of_order, of_product))).groupBy(*groups, "owner", "order_id")
+    is_order = F.col("order_id").isNotNull()
+    return reduced.agg(*sums).groupBy(*groups).agg(
+        F.count_if(is_order).alias("orders"),
+        F.count_distinct(F.when(is_order, F.col("owner"))).alias("customers"),
+        F.count_if(~is_order).alias("products"),
+        *sums,
+    )

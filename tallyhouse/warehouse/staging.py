@@ -1,6 +1,7 @@
 """The staging layer: one valid row per id, whose parents are staged too.
 
-The first copy of an id is chosen before it is validated, so a bad first copy hides good later ones.
+The first copy of an id is chosen before it is validated, so a bad first copy hides good later ones. Of customers who
+share an email, the lowest id stays.
 """
 
 from collections.abc import Callable, Sequence
@@ -61,50 +62,24 @@ def _is_complete(rows: DataFrame) -> Column:
     return all_present(name for name in rows.columns if name not in CUSTOMER_DEFAULTS)
 
 
-def _valid_rows(raw: DataFrame, entity: str, settings: Settings, **parents: DataFrame) -> DataFrame:
+def _staged(entity: str, raw: DataFrame, staging: Staging, settings: Settings) -> DataFrame:
+    """The entity's valid first copies whose parents are staged, with tidy names and derived columns."""
     first_copies = _first_copies(raw, entity, settings)
     _, has_valid_values = _value_check(entity, settings)
     rows = first_copies.filter(_is_complete(first_copies) & has_valid_values)
-    for parent, staged in parents.items():
-        rows = lookup_join(rows, staged.select(KEYS[parent]), KEYS[parent], "semi", count_keys_in=raw)
-    return rows.select(first_copies.columns)
-
-
-def staged_customers(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Valid customers with tidy names. Of those who share an email, the lowest id stays."""
-    unique = first_per_key(_valid_rows(raw, "customers", settings), "email", ["customer_id"])
-    return unique.withColumn("customer_name", tidy_name("customer_name")).fillna(CUSTOMER_DEFAULTS)
-
-
-def staged_products(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Valid products with tidy names, at the price of their first delivery."""
-    return _valid_rows(raw, "products", settings).withColumn("product_name", tidy_name("product_name"))
-
-
-def staged_orders(raw: DataFrame, customers: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Valid orders of staged customers, with the status of their first delivery."""
-    return _valid_rows(raw, "orders", settings, customers=customers)
-
-
-def staged_order_items(
-    raw: DataFrame, orders: DataFrame, products: DataFrame, settings: Settings = Settings()
-) -> DataFrame:
-    """Valid lines of staged orders and products. One without a discount goes unless there is a default."""
-    # Orders come last, so that a shuffled join leaves each order's lines together for the marts to sum.
-    lines = _valid_rows(raw, "order_items", settings, products=products, orders=orders)
-    return lines.withColumn("line_total", cents(line_revenue()))
-
-
-_TRANSFORMS = {
-    "customers": staged_customers,
-    "products": staged_products,
-    "orders": staged_orders,
-    "order_items": staged_order_items,
-}
-
-
-def _staged(entity: str, raw: DataFrame, staging: Staging, settings: Settings) -> DataFrame:
-    return _TRANSFORMS[entity](raw, **for_each(staging.spark, PARENTS[entity], staging.table), settings=settings)
+    census = staging.census(entity, raw)
+    for parent, staged in for_each(staging.spark, PARENTS[entity], staging.table).items():
+        rows = lookup_join(rows, staged.select(KEYS[parent]), KEYS[parent], "semi", count_keys_in=census)
+    rows = rows.select(first_copies.columns)
+    match entity:
+        case "customers":
+            unique = first_per_key(rows, "email", ["customer_id"])
+            return unique.withColumn("customer_name", tidy_name("customer_name")).fillna(CUSTOMER_DEFAULTS)
+        case "products":
+            return rows.withColumn("product_name", tidy_name("product_name"))
+        case "order_items":
+            return rows.withColumn("line_total", cents(line_revenue()))
+    return rows
 
 
 def rebuild_on_demand(

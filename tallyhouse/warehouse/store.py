@@ -8,11 +8,21 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import KeyCensus
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.folders import Folder, limit_listing_tasks
 from tallyhouse.sources.sinks import clustered, empty_dates, overwrite_dates, read_stored, replace_table, stored_dates
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
-from tallyhouse.warehouse.model import DAILY_MARTS, ENTITIES, INGESTED_AT, PARTITION_DATE, PROD, RAW, SOURCE_FILE, STAGING
+from tallyhouse.warehouse.model import (
+    DAILY_MARTS,
+    ENTITIES,
+    INGESTED_AT,
+    PARTITION_DATE,
+    PROD,
+    RAW,
+    SOURCE_FILE,
+    STAGING,
+)
 
 STAMPS = ("created_at", "updated_at")
 ORDER_MONTH = "order_month"
@@ -38,6 +48,7 @@ class Staging:
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._censuses: dict[str, KeyCensus] = {}
         self._locks = {entity: Lock() for entity in ENTITIES}
 
     def table(self, entity: str) -> DataFrame:
@@ -46,6 +57,12 @@ class Staging:
                 self._opened[entity] = self._open_table(entity)
             return self._opened[entity]
 
+    def census(self, entity: str, raw: DataFrame | None = None) -> KeyCensus:
+        """The entity's hot keys. Those that staging found in its raw rows also serve for the staged table."""
+        if entity not in self._censuses:
+            self._censuses.setdefault(entity, KeyCensus(self.table(entity) if raw is None else raw))
+        return self._censuses[entity]
+
     @property
     def customers(self) -> DataFrame:
         return self.table("customers")

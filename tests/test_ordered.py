@@ -8,7 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import carry_values, number_rows, over_neighbours, running_sums
-from tallyhouse.operators.ranking import highest_per_group, page, top_rows_per_group, value_standings, with_tile
+from tallyhouse.operators.ranking import (
+    highest_per_group,
+    page,
+    top_rows_per_group,
+    value_standings,
+    with_tile,
+    with_tiles,
+)
 from tallyhouse.operators.statistics import exact_quantiles, most_frequent
 from tallyhouse.session import settings
 from tallyhouse.sources.literals import literal_table
@@ -106,6 +113,13 @@ def test_quantiles_equal_numpy(spark, values):
     assert list(found) == pytest.approx(np.quantile(values, list(fractions.values())))
 
 
+@pytest.mark.parametrize("rows", [0, 3, 598])
+def test_tiles_from_cut_points_equal_plain_ones(scores, rows):
+    some, orders = scores.filter(F.col("id") < rows), {"best": [-F.col("score"), "id"], "named": ["team", "id"]}
+    plain = some.withColumns({name: F.ntile(5).over(Window.orderBy(*keys)) for name, keys in orders.items()})
+    assert_same_rows(with_tiles(some, orders, 5), plain)
+
+
 def test_the_mode_ignores_nulls_and_prefers_the_smallest(spark):
     frame = literal_table(spark, [(value,) for value in [None, None, None, "b", "b", "a", "a", "c"]], "value string")
     assert rows_of(most_frequent(frame, "value")) == [("a", 2)]

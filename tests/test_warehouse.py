@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.warehouse import audits, jobs, raw, runner, staging
 from tallyhouse.warehouse.health import health_report
@@ -135,14 +136,24 @@ def test_a_bad_first_copy_hides_a_good_one_and_takes_its_orders_along(warehouse,
     assert rows_of(staged.orders, "order_id") == [(1,), (2,)]
 
 
-def test_a_line_without_a_discount_needs_a_default(built):
+def test_a_line_without_a_discount_needs_a_default(spark, built):
     lines = built.raw("order_items").withColumn("discount_percent", F.lit(None).cast("decimal(5,2)"))
-    parents = built.staging().orders, built.staging().products
-    assert staging.staged_order_items(lines, *parents).isEmpty()
-    defaulted = staging.staged_order_items(lines, *parents, Settings(default_discount=Decimal(10)))
+
+    def landed(entity: str):
+        return lines if entity == "order_items" else built.raw(entity)
+
+    assert staging.derive_on_demand(spark, landed).order_items.isEmpty()
+    defaulted = staging.derive_on_demand(spark, landed, Settings(default_discount=Decimal(10))).order_items
     assert rows_of(defaulted, "line_total") == [(9,), (9,)]
 
 
+def test_each_key_of_a_table_is_counted_once_on_the_way_to_a_mart(spark, awkward_dir, as_if_large, monkeypatch):
+    counted, hot_keys = [], skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda table, keys: counted.extend(keys) or hot_keys(table, keys))
+    jobs.mart_daily_category(spark, awkward_dir)
+    assert sorted(counted) == ["customer_id", "order_id", "product_id"]
+
+
 def test_the_marts_hold_the_worked_out_figures(built):
     daily = built.read(PROD, "daily_sales").drop("created_at", "updated_at")
     assert rows_of(daily) == [(SECOND, 2, 2, Decimal("15.00"), 1, Decimal("7.50"))]
