@@ -138,3 +138,79 @@ def test_a_category_tree_with_a_ring_beside_it(spark, store):
         (2, "All", "All > Office"),
         (3, "Office", "All > Office > Pens"),
     ]
+
+
+def test_domestic_orders_are_found_however_the_country_is_written(spark, store):
+    homes = {"C1": " usa", "C2": "GERMANY", "C3": "", "C4": None, "C5": "New\xa0 Zealand"}
+    store("customer_profiles", [{"customer_id": key, "country": home, "salary": 3650.0} for key, home in homes.items()])
+    placed = [("C1", "USA"), ("C2", "Germany "), ("C1", "UK"), ("C3", ""), ("C4", None), ("C5", "new zealand")]
+    feed = orders(*[{"customer_id": key, "country": country} for key, country in placed])
+    data_dir = store("order_feed", [*feed, {**feed[0], "amount": 10.0}])
+    found = rows_of(shop.order_large_domestic(spark, data_dir), "record_id", "country", "daily_income")
+    assert found == [(1, "USA", 10), (2, "Germany ", 10), (6, "new zealand", 10)]
+
+
+@pytest.mark.parametrize(("rows", "salary"), [(21, 50000.0), (20, 50000.1)])
+def test_a_constant_column_in_several_files_has_no_deviation(spark, tmp_path, rows, salary):
+    accounts = literal_table(spark, [{"salary": salary}] * rows, SCHEMAS["customer_profiles"]).coalesce(1)
+    for _ in range(3):
+        accounts.write.parquet(table_path(str(tmp_path), "customer_profiles"), "append")
+    assert rows_of(cleaning.clean_outliers(spark, str(tmp_path)), "kept_zscore") == [(False,)] * 3 * rows
+    report = quality.validate_distributions(spark, str(tmp_path)).filter("column_name = 'salary'")
+    assert rows_of(report, "mean_value", "stddev_value", "zscore_outliers") == [(salary, 0, 0)]
+
+
+def test_the_feed_is_capped_at_the_reported_fences(spark, store, tmp_path):
+    amounts = [-90.0, 2.0, 3.0, 4.0, 5.0, 6.0, 99.0, float("inf"), None]
+    data_dir = store("order_feed", orders(*[{"amount": amount, "quantity": 2} for amount in amounts]))
+    assert rows_of(cleaning.clean_feed_estimated_fences(spark, data_dir, output_dir=data_dir)) == [
+        ("amount", 7, 2, 6, -4, 12, 1, 1, 4, 9),
+        ("price", 0, None, None, None, None, 0, 0, None, 9),
+        ("quantity", 9, 2, 2, 2, 2, 0, 0, 2, 9),
+    ]
+    stored = rows_of(spark.read.parquet(str(tmp_path / "capped_order_feed")), "record_id", "amount")
+    assert [amount for _, amount in stored] == [-4, 2, 3, 4, 5, 6, 12, None, None]
+    exact = cleaning.clean_feed_estimated_fences(spark, data_dir, columns=["amount"], exact=True)
+    assert rows_of(exact, "q1", "q3") == [(2.5, 5.5)]
+
+
+def test_the_sales_report_with_ties_nulls_and_dirty_text(spark, store):
+    changes = [
+        {"product_id": "P2", "quantity": 1, "amount": 10.005},
+        {"product_id": "P2", "quantity": 2, "amount": 9.99, "country": "uk", "order_date": "2024-02-30"},
+        {"product_id": "P1", "customer_id": "C2", "amount": 20.0},
+        {"product_id": None, "customer_id": None, "amount": None, "country": None},
+    ]
+    assert rows_of(shop.sales_report(spark, store("order_feed", orders(*changes)), top=1)) == [
+        ("category", "Books", 4, 2, 2, 3, 40, 40 / 3, 100),
+        ("channel", None, 4, 2, 2, 3, 40, 40 / 3, 100),
+        ("country", None, 1, 0, 0, 0, 0, None, 0),
+        ("country", "UK", 2, 2, 2, 1, Decimal("30.01"), 15.005, Decimal("75.03")),
+        ("country", "uk", 1, 1, 1, 2, Decimal("9.99"), 9.99, Decimal("24.98")),
+        ("order_date", None, 1, 1, 1, 2, Decimal("9.99"), 9.99, Decimal("24.98")),
+        ("order_date", "2024-03-01", 3, 2, 2, 1, Decimal("30.01"), 15.005, Decimal("75.03")),
+        ("summary", "all", 4, 2, 2, 3, 40, 40 / 3, 100),
+        ("top_customer", "C1", 2, 1, 1, 3, 20, 10, 50),
+        ("top_product", "P1", 1, 1, 1, 0, 20, 20, 50),
+    ]
+
+
+def test_each_implausible_order_is_listed_with_the_rules_that_it_breaks(spark, store):
+    changes = [{}, {"order_date": "2025-01-01"}, {"order_date": "2019-12-31", "amount": 0.0}, {"order_date": "1/3/24"}]
+    data_dir = store("order_feed", orders(*changes))
+    assert rows_of(quality.order_rule_violations(spark, data_dir), "record_id", "violations") == [
+        (2, ["not_in_future", "placed_before_received"]),
+        (3, ["not_too_old", "completed_is_paid"]),
+        (4, ["readable_date"]),
+    ]
+
+
+def test_equal_salaries_share_their_place_in_the_lower_tails(spark, store):
+    pay = [(10, "Active"), (20, "Active"), (20, "active"), (31, "Active"), (80_001, None), (None, "Active")]
+    people = [{"department": "HR", "salary": salary, "status": status} for salary, status in pay]
+    data_dir = store("employees", [*people, {"salary": 80_000, "status": "Active"}, {"department": "hr"}])
+    assert rows_of(staff.department_pay_summary(spark, data_dir)) == [
+        (None, 1, 0, 0, 0, 80_000, 80_000, 80_000),
+        ("HR", 6, 1, *map(Decimal, ("16.67", "10.67", "16.67", "16.67", "20.25"))),
+        ("hr", 1, 0, 0, None, None, None, None),
+    ]
