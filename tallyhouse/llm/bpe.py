@@ -8,7 +8,8 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import AnyStr
 
 import numpy as np
@@ -30,7 +31,7 @@ _ID_BYTES = 4
 _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _CLOSING_SIGNS = ".,;:!?"
-_PLAIN_CHUNK = re.compile(f"( ?[{_LATIN_LETTERS}]+)([{_CLOSING_SIGNS}]?)")
+_PLAIN_CHUNK = f"^ ?[{_LATIN_LETTERS}]+[{_CLOSING_SIGNS}]?$"
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -41,80 +42,97 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class _Remembered(dict):
-    """The results of a function of short strings, forgotten all at once when there are too many."""
+    """The packed ids that a function gives for short strings, forgotten all at once when there are too many."""
 
-    def __init__(self, compute: Callable[[AnyStr], bytes]):
+    def __init__(self, ids_of: Callable[[AnyStr], Iterable[int]]):
         super().__init__()
-        self._compute = compute
+        self._ids_of = ids_of
 
     def __missing__(self, key: AnyStr) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        result = self._compute(key)
+        packed = array("i", self._ids_of(key)).tobytes()
         if len(key) <= _LONGEST_REMEMBERED:
-            self[key] = result
-        return result
+            self[key] = packed
+        return packed
 
+    def of_each(self, keys: pa.Array) -> pa.Array:
+        return pa.array([*map(self.__getitem__, keys.to_numpy(zero_copy_only=False))], pa.binary())
 
-class _WordSplitter:
-    """Cuts a chunk of text into normalised words, in the vocabulary's spelling of bytes.
 
-    Most chunks are a run of Latin letters with perhaps a sign after it. If the tokenizer's rules treat such a run
-    letter by letter, a table made from those rules stands in for them, which is many times faster.
+def _encode_parts(lists: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The packed ids of each list's parts, one after another. Each distinct part is encoded once."""
+    parts = lists.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, encode(parts.dictionary).take(parts.indices)), b"")
+
+
+class _Splitter:
+    """Cuts texts at spaces into chunks, and those into normalised words in the vocabulary's spelling of bytes.
+
+    Most chunks are plain: a run of Latin letters with perhaps a sign after it. If the tokenizer's rules treat such a
+    run letter by letter, a table made from those rules stands in for them, which is many times faster.
     """
 
     def __init__(self, definition: dict):
         without_vocabulary = {**definition, "model": {**definition["model"], "vocab": {}, "merges": []}}
         rules = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normaliser, self._pre_tokeniser = rules.normalizer, rules.pre_tokenizer
-        self.keeps_white_space = bool(self._by_rules(" \t\n\v\f\r"))
+        self._keeps_white_space = bool(self.words(" \t\n\v\f\r"))
 
         run = f" {_LATIN_LETTERS}{_LATIN_LETTERS[::-1]}"
-        self._spelling = {ord(letter): "".join(self._by_rules(letter)) for letter in run}
-        self._table_holds = all(self._spelling[ord(letter)] for letter in _LATIN_LETTERS) and all(
-            self._by_rules(run + sign) == [run.translate(self._spelling), sign] for sign in _CLOSING_SIGNS
+        self._table = {ord(letter): "".join(self.words(letter)) for letter in run}
+        self._table |= {ord(sign): f" {sign}" for sign in _CLOSING_SIGNS} | {ord("\n"): "\n"}
+        self._table_holds = all(self._table[ord(letter)] for letter in _LATIN_LETTERS) and all(
+            self.words(run + sign) == (run + sign).translate(self._table).split(" ") for sign in _CLOSING_SIGNS
         )
 
-    def _by_rules(self, chunk: str) -> list[str]:
+    def chunks(self, texts: pa.Array) -> pa.ListArray:
+        if self._keeps_white_space:
+            return pa.array(map(_BEFORE_SPACE.split, texts.to_pylist()), pa.list_(pa.binary()))
+        return pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string())).view(pa.list_(pa.binary()))
+
+    def words(self, chunk: str) -> list[str]:
         normalised = chunk if self._normaliser is None else self._normaliser.normalize_str(chunk)
         return [word for word, _ in self._pre_tokeniser.pre_tokenize_str(normalised)]
 
-    def words(self, chunk: str) -> list[str]:
-        if self._table_holds and (plain := _PLAIN_CHUNK.fullmatch(chunk)):
-            return [plain[1].translate(self._spelling), *plain[2]]
-        return self._by_rules(chunk)
+    def are_plain(self, chunks: pa.Array) -> pa.Array:
+        return pc.and_(pc.match_substring_regex(chunks.view(pa.string()), _PLAIN_CHUNK), self._table_holds)
+
+    def words_of_plain(self, chunks: pa.Array) -> pa.ListArray:
+        lines = "\n".join(chunks.view(pa.string()).to_numpy(zero_copy_only=False)).translate(self._table)
+        return pc.split_pattern(pa.array(lines.splitlines(), pa.string()), " ")
 
 
 class _Encoder:
-    """Turns batches of texts into lists of ids. A task encodes a frequent word or chunk between spaces only once."""
+    """Turns batches of texts into lists of ids. A task encodes a frequent word only once."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = MergeTable(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
-        self._splitter = _WordSplitter(definition)
-        self._chunks = _BEFORE_SPACE.split if self._splitter.keeps_white_space else bytes.split
-        self._word_ids, self._chunk_ids = _Remembered(self._encode_word), _Remembered(self._encode_chunk)
+        self._splitter = _Splitter(definition)
+        self._words, self._other_chunks = _Remembered(self._merges.encode), _Remembered(self._ids_of_chunk)
 
-        self._added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
+        self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
-
-    def _encode_word(self, word: str) -> bytes:
-        return array("i", self._merges.encode(word)).tobytes()
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        return b"".join(map(self._word_ids.__getitem__, self._splitter.words(chunk.decode(errors="replace"))))
-
-    def _encode_text(self, text: bytes) -> Iterator[bytes]:
-        for number, stretch in enumerate(self._added_pattern.split(text)):
+    def _ids_of_chunk(self, chunk: bytes) -> Iterator[int]:
+        for number, stretch in enumerate(self._added_pattern.split(chunk.decode(errors="replace"))):
             if number % 2:
-                yield array("i", [self._added[stretch]]).tobytes()
+                yield self._added[stretch]
             else:
-                yield b"".join(map(self._chunk_ids.__getitem__, self._chunks(stretch)))
+                yield from chain.from_iterable(map(self._merges.encode, self._splitter.words(stretch)))
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        is_plain = self._splitter.are_plain(chunks).to_numpy(zero_copy_only=False)
+        plain = _encode_parts(self._splitter.words_of_plain(chunks.filter(is_plain)), self._words.of_each)
+        others = self._other_chunks.of_each(chunks.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = [b"".join(self._encode_text(text)) for text in texts.to_pylist()]
+        encoded = _encode_parts(self._splitter.chunks(texts), self._encode_chunks).to_pylist()
         offsets = np.cumsum([0, *map(len, encoded)]) // _ID_BYTES
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
 
@@ -139,6 +157,7 @@ def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
         "a model other than byte-level BPE": model["type"] != "BPE" or _byte_of_letter().keys() - model["vocab"].keys(),
         **{option: model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")},
         **{option: any(token[option] for token in definition["added_tokens"]) for option in matching_options},
+        "white space in added tokens": any(re.search(r"\s", token["content"]) for token in definition["added_tokens"]),
         "add_prefix_space": '"add_prefix_space": true' in json.dumps(definition["pre_tokenizer"]),
         "a decoder other than ByteLevel": definition["decoder"] and definition["decoder"]["type"] != "ByteLevel",
     }
