@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, map_batches, map_values, utf8
@@ -106,14 +106,18 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def corpus_dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS, *, text_column: str = "text") -> list[str]:
-    """``USUAL_WORDS`` and then the ``size`` commonest words of the corpus, so that its own prose is cheap to guess.
+    """``USUAL_WORDS`` and then the commonest words of the corpus, so that its own prose is cheap to guess.
 
     Words are counted in every text that has no credential context: a password must not become a common word by being
-    leaked often.
+    leaked often. At most ``size`` are taken, and of equally common words all or none.
     """
     texts = documents.select(F.make_valid_utf8(utf8(text_column).cast("string")).alias("text"))
     counts = map_batches(texts, _count_words, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [*USUAL_WORDS, *(row["word"] for row in counts.orderBy(F.desc("uses"), "word").limit(size).collect())]
+    # A top-k would fetch that many words from every partition. The few distinct counts show where to cut instead.
+    as_common = F.sum("count").over(Window.orderBy(F.desc("uses")))
+    fitting = counts.groupBy("uses").count().withColumn("words", as_common).filter(F.col("words") <= size)
+    common = counts.filter(F.col("uses") >= fitting.agg(F.min("uses")).scalar()).collect()
+    return [*USUAL_WORDS, *(word for word, _ in sorted(common, key=lambda row: (-row.uses, row.word)))]
 
 
 def word_ranks(dictionary: Sequence[str]) -> dict[str, int]:
