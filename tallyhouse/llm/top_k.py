@@ -17,6 +17,9 @@ from tallyhouse.operators.ranking import top_rows_per_group
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.sizing import shuffle_partitions
 
+BLOCK_ROWS = 8192
+
+_QUERIES_AT_ONCE = 256
 _LONG = np.iinfo(np.int64)
 _NO_SCORE = _LONG.min
 
@@ -52,41 +55,46 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return scores[chosen], ids[chosen]
 
 
-def threshold_search(
-    queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The best ``k`` scores and ids of each query within one block, and the number of pairs that were scored.
-
-    Every dimension lists the candidates by their component. A query reads a list from the top if its own component is
-    not negative, and otherwise from the bottom. The queries read deeper together, and each candidate that turns up is
-    scored in full, once. No candidate that is still unseen can score more than the components at the current depth
-    would, so a query stops as soon as that bound is below its ``k``-th score.
-    """
-    lists = np.argsort(candidates, axis=0)
-    components = np.take_along_axis(candidates, lists, axis=0)
-    best_scores, best_ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
-    active, unseen = np.arange(len(queries)), np.ones(len(candidates), bool)
-    depth = scored = 0
-    while len(active) and unseen.any():
-        start, depth = depth, min(depth + depth // 2 + 1, len(candidates))
-        asking = queries[active]
-        from_top = asking >= 0
-        ends = (lists[::-1][start:depth, from_top.any(axis=0)], lists[start:depth, ~from_top.all(axis=0)])
-        met = np.unique(np.concatenate(ends, axis=None))
-        met = met[unseen[met]]
-        unseen[met] = False
-
-        scores = _as_scores(asking @ candidates[met].T)
-        scores[query_ids[active, None] == ids[met]] = _NO_SCORE
-        scored += scores.size
-        best_scores[active], best_ids[active] = _best(
-            np.hstack([best_scores[active], scores]),
-            np.hstack([best_ids[active], np.broadcast_to(ids[met], scores.shape)]),
-            k,
-        )
-        bound = _as_scores((asking * np.where(from_top, components[-depth], components[depth - 1])).sum(axis=1))
-        active = active[bound >= best_scores[active, -1]]  # An equal score with a smaller id would still win.
-    return best_scores, best_ids, scored
+class SortedLists:
+    """A block of candidates, listed in each dimension by their component."""
+
+    def __init__(self, candidates: np.ndarray, ids: np.ndarray):
+        self._candidates, self._ids = candidates, ids
+        self._lists = np.argsort(candidates, axis=0)
+        self._components = np.take_along_axis(candidates, self._lists, axis=0)
+        self.pairs_scored = 0
+
+    def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> np.ndarray:
+        """Each query's best ``k`` candidates, as three rows: the query's id, the candidate's id and the score.
+
+        A query reads a list from the top if its own component is not negative, and otherwise from the bottom. The
+        queries read deeper together, and each candidate that turns up is scored in full, once. No candidate that is
+        still unseen can score more than the components at the current depth would, so a query stops as soon as that
+        bound is below its ``k``-th score.
+        """
+        lists, components = self._lists, self._components
+        best_scores, best_ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
+        active, unseen, depth = np.arange(len(queries)), np.ones(len(lists), bool), 0
+        while len(active) and unseen.any():
+            start, depth = depth, min(depth + depth // 2 + 1, len(lists))
+            asking = queries[active]
+            from_top = asking >= 0
+            ends = (lists[::-1][start:depth, from_top.any(axis=0)], lists[start:depth, ~from_top.all(axis=0)])
+            met = np.unique(np.concatenate(ends, axis=None))
+            met = met[unseen[met]]
+            unseen[met] = False
+
+            scores = _as_scores(asking @ self._candidates[met].T)
+            scores[query_ids[active, None] == self._ids[met]] = _NO_SCORE
+            self.pairs_scored += scores.size
+            best_scores[active], best_ids[active] = _best(
+                np.hstack([best_scores[active], scores]),
+                np.hstack([best_ids[active], np.broadcast_to(self._ids[met], scores.shape)]),
+                k,
+            )
+            bound = _as_scores((asking * np.where(from_top, components[-depth], components[depth - 1])).sum(axis=1))
+            active = active[bound >= best_scores[active, -1]]  # An equal score with a smaller id would still win.
+        return np.stack(np.broadcast_arrays(query_ids[:, None], best_ids, best_scores))[:, best_scores != _NO_SCORE]
 
 
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -101,8 +109,8 @@ def top_k_search(
     candidates: DataFrame,
     k: int,
     *,
-    query_block: int = 512,
-    candidate_block: int = 8192,
+    query_block: int = BLOCK_ROWS,
+    candidate_block: int = BLOCK_ROWS,
     id_column: str = "vec_id",
     vector_column: str = "vector",
 ) -> DataFrame:
@@ -136,12 +144,13 @@ def top_k_search(
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     def search(asking: pa.Table, asked: pa.Table) -> pa.Table:
-        found = np.empty((3, 0), np.int64)
+        found = [np.empty((3, 0), np.int64)]
         if asking.num_rows and asked.num_rows:
-            query_ids, vectors = asking["id"].to_numpy(), _matrices(asking["vector"], asked["vector"])
-            scores, ids, _ = threshold_search(vectors[0], query_ids, vectors[1], asked["id"].to_numpy(), k)
-            found = np.stack(np.broadcast_arrays(query_ids[:, None], ids, scores))[:, scores != _NO_SCORE]
-        return pa.table(list(found), names=["query_id", "id", "score"])
+            query_vectors, vectors = _matrices(asking["vector"], asked["vector"])
+            lists, query_ids = SortedLists(vectors, asked["id"].to_numpy()), asking["id"].to_numpy()
+            turns = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(query_ids), _QUERIES_AT_ONCE))
+            found += [lists.search(query_vectors[turn], query_ids[turn], k) for turn in turns]
+        return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
 
     asking = dealt(queries, one_block("id", query_blocks), every_block(candidate_blocks)).groupBy("task", "visit")
     asked = dealt(candidates, every_block(query_blocks), one_block("row", candidate_blocks)).groupBy("task", "visit")

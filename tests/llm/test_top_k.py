@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.top_k import quantise, threshold_search, top_k_search
+from tallyhouse.llm.top_k import SortedLists, quantise, top_k_search
 from tallyhouse.sources.literals import literal_table
 from tests.llm.corpus import sample_rows, with_clashing_columns
 from tests.support import rows_of, sample_dir
@@ -39,12 +39,19 @@ def test_ties_and_large_numbers_are_exact_over_many_blocks(spark, magnitude):
     assert rows_of(top_k_search(*frames, 4, query_block=16, candidate_block=128)) == brute_force(queries, rows, 4)
 
 
+def test_a_block_with_many_queries_answers_them_all(spark):
+    random = Random(1)
+    rows = [(number, [random.randint(-9, 9), random.randint(-9, 9)]) for number in range(600)]
+    frame = literal_table(spark, rows, VECTOR_COLUMNS)
+    assert rows_of(top_k_search(frame, frame, 2)) == brute_force(rows, rows, 2)
+
+
 def test_the_search_stops_long_before_the_end_of_the_lists():
     candidates = np.random.default_rng(1).normal(0, 100, (20_000, 3)).round()
-    query, ids = np.array([[5.0, -3.0, 2.0]]), np.arange(20_000)
-    scores, _, scored = threshold_search(query, np.array([-1]), candidates, ids, 5)
-    assert scores[0].tolist() == sorted(candidates @ query[0], reverse=True)[:5]
-    assert scored < 2000
+    query, lists = np.array([[5.0, -3.0, 2.0]]), SortedLists(candidates, np.arange(20_000))
+    *_, scores = lists.search(query, np.array([-1]), 5)
+    assert scores.tolist() == sorted(candidates @ query[0], reverse=True)[:5]
+    assert lists.pairs_scored < 2000
 
 
 def test_unusable_vectors_take_no_part(spark):
