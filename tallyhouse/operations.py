@@ -148,7 +148,7 @@ def expire_orders(
     bronze_days: int = retention.BRONZE_DAYS,
     silver_months: int = retention.SILVER_MONTHS,
 ) -> DataFrame:
-    """Expire old orders from bronze and silver for good, after gold has taken in their revenue."""
+    """Expire old orders from bronze and silver, after gold has taken in their revenue."""
     stored = Database.open(spark, database)
     return retention.expire_orders(stored, bronze_dir, gold_dir, as_of, bronze_days, silver_months)
 

@@ -9,10 +9,9 @@ from pyspark.sql.types import BooleanType, StringType
 
 from tallyhouse.errors import VerificationError
 from tallyhouse.functions.columns import as_column, as_columns
-from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.sizing import is_tiny
 from tallyhouse.sources.folders import Folder, dates_among, limit_listing_tasks
-from tallyhouse.sources.versions import current_version, new_version
+from tallyhouse.sources.versions import current_version, new_version, withdraw
 
 _CODEC = "snappy"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -113,13 +112,5 @@ def overwrite_dates(frame: DataFrame, table: Folder, column: str) -> None:
 
 
 def empty_dates(table: Folder, column: str, dates: Iterable[date]) -> None:
-    """Overwrite the folders of the dates with no rows, unless they have none already."""
-    # Unlike a plain write, a partitioned one leaves no file when there is no row.
-    nothing = table.spark.range(0).withColumn(column, F.lit(0))
-
-    def empty(day: date) -> None:
-        folder = table.child(f"{column}={day}")
-        if any(name.endswith(".parquet") for name in folder.names()):
-            nothing.write.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", column)
-
-    for_each(table.spark, dates, empty)
+    """Take the rows of the dates out of the table. Their files are kept among its versions."""
+    withdraw(table, [f"{column}={day}" for day in dates])

@@ -1,18 +1,18 @@
-"""Replace the content of a folder without putting what it holds at risk.
+"""Replace or empty the content of a folder without putting what it holds at risk.
 
 A new version is written beside the folder, under ``_versions/<name>``, and takes the folder's place by a rename once it
-is complete. The version that it replaces moves there and is kept, since only its owner can tell when it may go. This
+is complete. Whatever leaves the folder moves there and is kept, since only its owner can tell when it may go. This
 relies on a file system whose folder renames are atomic.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from tallyhouse.sources.folders import Folder, TemporaryFolder
 
-_REPLACED = "replaced-"
+_OUTGOING = "outgoing"
 
 
 def _versions_of(folder: Folder) -> Folder:
@@ -20,36 +20,52 @@ def _versions_of(folder: Folder) -> Folder:
     return Folder(folder.spark, f"{parent}/_versions/{name}")
 
 
+def _stamped(reason: str) -> str:
+    return f"{reason}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def earlier_versions(folder: Folder) -> list[Folder]:
     """The versions that were replaced, oldest first."""
     versions = _versions_of(folder)
-    return [versions.child(name) for name in versions.names() if name.startswith(_REPLACED)]
+    return [versions.child(name) for name in versions.names() if name.startswith("replaced")]
 
 
 def current_version(folder: Folder) -> Folder:
     """The folder or, if a replacement has moved it aside and not yet put the new one in place, what it held."""
-    if folder.exists():
-        return folder
-    is_interrupted = any(not name.startswith(_REPLACED) for name in _versions_of(folder).names())
-    return [folder, *earlier_versions(folder)][-1] if is_interrupted else folder
+    if not folder.exists() and (outgoing := _versions_of(folder).child(_OUTGOING)).exists():
+        return outgoing
+    return folder
 
 
 @contextmanager
 def new_version(folder: Folder) -> Iterator[Folder]:
     """An empty folder to write to. It becomes the given one if the block ends well, and is discarded if not."""
     versions = _versions_of(folder)
-    incoming = TemporaryFolder.make_in(versions, "incoming")
+    incoming, outgoing = TemporaryFolder.make_in(versions, "incoming"), versions.child(_OUTGOING)
+
+    def settle_outgoing() -> None:
+        if outgoing.exists():
+            outgoing.rename(versions.child(_stamped("replaced")) if folder.exists() else folder)
+
     try:
         yield incoming
     except BaseException:
         incoming.remove()
         raise
-    aside = versions.child(f"{_REPLACED}{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    settle_outgoing()
     if folder.exists():
-        folder.rename(aside)
+        folder.rename(outgoing)
     try:
         incoming.rename(folder)
-    except Exception:
-        if aside.exists():
-            aside.rename(folder)
-        raise
+    finally:
+        settle_outgoing()
+
+
+def withdraw(folder: Folder, names: Sequence[str]) -> None:
+    """Leave those subfolders empty, and keep what they held among the folder's versions."""
+    withdrawn = _versions_of(folder).child(_stamped("withdrawn"))
+    for name in names:
+        if folder.child(name).names():
+            withdrawn.make()
+            folder.child(name).rename(withdrawn.child(name))
+            folder.child(name).make()

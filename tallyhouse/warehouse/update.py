@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.periods import WAREHOUSE_AS_OF
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.sources.versions import current_version
 from tallyhouse.warehouse import marts, raw
 from tallyhouse.warehouse.model import ENTITIES, MARTS, PROD, Settings
 from tallyhouse.warehouse.staging import rebuild_on_demand
@@ -41,7 +42,7 @@ def update_warehouse(
 
     If a run fails, every table still holds its earlier or its new rows, and running again completes the update.
     """
-    spark, has_sales = warehouse.spark, warehouse.folder(PROD, "daily_sales").exists()
+    spark, has_sales = warehouse.spark, current_version(warehouse.folder(PROD, "daily_sales")).exists()
     before = materialize(warehouse.read(PROD, "daily_sales")) if has_sales else None
 
     for_each(spark, ENTITIES, lambda entity: raw.ingest_new_dates(warehouse, landing_dir, entity))

@@ -153,6 +153,7 @@ def test_expiry_keeps_each_layers_period_and_all_of_gold(spark, tmp_path, monkey
         "gold": [(1, 1)] * 6,
     }
     assert list(tmp_path.glob("bronze/order_date=2024-12-24/*.parquet")) == []
+    assert len(list(tmp_path.glob("_versions/bronze/withdrawn-*/order_date=2024-12-24/*.parquet"))) == 1
     assert database.read(layers.SILVER_TABLE).count() == 5
     assert expire() == {"bronze": [(1, 1), (2, 2), (1, 1)], "silver": [(1, 1)] * 5, "gold": [(1, 1)] * 6}
 
