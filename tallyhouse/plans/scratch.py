@@ -1,7 +1,8 @@
 """Intermediate results that survive the loss of an executor.
 
 They are Parquet tables in the shared folder named by ``spark.checkpoint.dir``. Each application makes
-one folder of its own there, which is removed when the application ends.
+one folder of its own there, which is removed when the application ends. Only with a local master, where all
+tasks share one machine, does the temporary folder stand in for a missing setting.
 """
 
 import tempfile
@@ -27,8 +28,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
