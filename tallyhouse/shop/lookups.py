@@ -110,7 +110,8 @@ def large_domestic_orders(feed: DataFrame, customers: DataFrame) -> DataFrame:
     )
     is_domestic = (F.col("home") != "") & (standardize("country") == F.col("home"))
     is_large = (F.col("daily_income") > 0) & (F.col("amount") > F.col("daily_income"))
-    matched = lookup_join(orders, earners, "customer_id", spread_by="record_id")
+    # A task's share of the earners is a few short values per customer, so hashing it saves sorting the orders.
+    matched = lookup_join(orders, earners, "customer_id", spread_by="record_id", strategy="shuffle_hash")
     return matched.filter(is_domestic & is_large).select(*orders.columns, "daily_income")
 
 
