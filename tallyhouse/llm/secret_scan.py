@@ -8,6 +8,7 @@ long assigned values, cloud access key ids and long hexadecimal numbers.
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,8 +43,11 @@ class _Context:
 
 
 _NAME = r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[_-]?key)"
-# A bare value ends at white space or a delimiter. One that goes on as a call or an index is code.
-_VALUE = r"""(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"'`,;&<>(){}\[\]]*[^\s"'`,;&<>(){}\[\].])\.*(?:[\s"'`,;&<)}\]]|$))"""
+_DELIMITERS = r"""\s"'`,;&<>(){}\[\]"""
+# A bare value ends at a delimiter, less any full stops. One that goes on as a call or an index is code, and is passed
+# over without a group, so that the search does not start again inside it.
+_BARE_VALUE = rf"""([^{_DELIMITERS}]*[^{_DELIMITERS}.])\.*(?:[\s"'`,;&<)}}\]]|$)|[^{_DELIMITERS}]+"""
+_VALUE = rf"""(?:"([^"\s]+)"|'([^'\s]+)'|{_BARE_VALUE})"""
 _CONTEXTS = (
     _Context(
         "assign",
@@ -80,7 +84,7 @@ def secrets_in(text: str, ranks: Mapping[str, int], min_bits: float = MIN_BITS)
     """
     found, spans = [], set()
     for context in _CONTEXTS:
-        for match in re.finditer(context.pattern, text, re.ASCII):
+        for match in filter(attrgetter("lastindex"), re.finditer(context.pattern, text, re.ASCII)):
             value, span = match[match.lastindex], match.span(match.lastindex)
             if len(value) < context.min_length or (span in spans and not context.by_shape):
                 continue
