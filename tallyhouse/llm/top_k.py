@@ -39,7 +39,8 @@ def _matrices(*vector_columns: pa.ChunkedArray) -> list[np.ndarray]:
     for matrix, some, vectors in zip(matrices, lengths, vector_columns):
         matrix[np.arange(width) < some[:, None]] = pc.list_flatten(vectors).to_numpy()
     largest_score = width * math.prod(max(int(matrix.max()), -int(matrix.min())) for matrix in matrices)
-    return [matrix.astype(np.float64 if largest_score < 2**53 else object) for matrix in matrices]
+    number_type = np.float64 if largest_score < 2**53 else np.int64 if largest_score <= _LONG.max else object
+    return [matrix.astype(number_type) for matrix in matrices]
 
 
 def _as_scores(products: np.ndarray) -> np.ndarray:
