@@ -28,11 +28,13 @@ def with_results(frame: DataFrame, found: Column, results: Callable[[Column], Ma
 
 
 def one_row_per_key(frame: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One row of the frame for each value in the column ``key`` of ``wanted``.
+    """One row of the frame for each value in the column ``key`` of ``wanted``, which has each value once.
 
-    Repeated rows are reduced before the shuffle, and the join reuses that shuffle.
+    Repeated rows are reduced before the shuffle, and the join reuses that shuffle. For that, the keys must
+    agree in type down to their nullability.
     """
     comparable = [name for name, data_type in frame.dtypes if "map<" not in data_type]
+    key = key.cast(wanted.schema["key"].dataType)
     keyed = frame.select(packed(frame.columns), key.alias("key"), F.xxhash64(*as_columns(comparable)).alias("lot"))
     first = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("lot"))).filter("copy = 1")
-    return unpacked(first.join(wanted, "key", "semi"))
+    return unpacked(first.join(wanted.select("key"), "key"))
