@@ -26,8 +26,8 @@ class MergeTable:
     def __init__(self, ids: Mapping[str, int], merges: Iterable[Sequence[str]], word_end: str = ""):
         self._end_shift = _WORD_END_SHIFT if word_end else 0
         self._rank_of_pair: dict[tuple[int, int], int] = {}
-        self._verdicts: dict[int, dict[int, bool]] = defaultdict(dict)
-        self._judged = 0
+        self._known: dict[int, dict[int, bool]] = defaultdict(dict)
+        self._tested = 0
 
         spellings = {ids[byte]: byte for byte in ids if len(byte) == 1}
         spellings |= {ids[byte + word_end]: self._ended(byte) for byte in spellings.values()}
@@ -69,24 +69,24 @@ class MergeTable:
                 return True
         return False
 
-    def _judge(self, left: int, right: int) -> bool:
-        if self._judged >= _REMEMBERED_PAIRS:
-            self._verdicts.clear()
-            self._judged = 0
-        self._judged += 1
-        verdict = self._verdicts[right][left] = left == _WORD_START or self._stay_apart(left, right)
-        return verdict
+    def _test_pair(self, left: int, right: int) -> bool:
+        if self._tested >= _REMEMBERED_PAIRS:
+            self._known.clear()
+            self._tested = 0
+        self._tested += 1
+        compatible = self._known[right][left] = left == _WORD_START or self._stay_apart(left, right)
+        return compatible
 
     def encode(self, word: str) -> list[int]:
         """The ids of a non-empty word in the vocabulary's spelling of bytes, in time linear in its length."""
-        verdicts = self._verdicts
+        known = self._known
         # For the prefix of each length: its last token, and the length of the prefix before that token.
         last, back, solved = [_WORD_START], [0], 0
         for last_byte, (token, length) in self._suffixes.iter(self._ended(word)):
             if last_byte == solved:
                 start = last_byte + 1 - length
-                compatible = verdicts[token].get(last[start])
-                if compatible or (compatible is None and self._judge(last[start], token)):
+                compatible = known[token].get(last[start])
+                if compatible or (compatible is None and self._test_pair(last[start], token)):
                     last.append(token)
                     back.append(start)
                     solved += 1
