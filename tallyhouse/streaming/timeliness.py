@@ -13,7 +13,7 @@ from tallyhouse.streaming.screening import received_date, screen
 
 ACCEPTED, QUARANTINE = "timely_orders", "misdated_orders"
 
-_VERDICTS = ("undated", "future", "accepted")
+_OUTCOMES = ("undated", "future", "accepted")
 
 
 def freshness_table(spark: SparkSession, output_dir: str) -> DailyTable:
@@ -28,13 +28,13 @@ def freshness_table(spark: SparkSession, output_dir: str) -> DailyTable:
 def with_timeliness(orders: DataFrame) -> DataFrame:
     """Add ``timeliness``, which is undated, future or accepted, and an accepted order's ``delay_days``."""
     delay = F.datediff(received_date(), parse_date("order_date"))
-    verdict = F.when(delay >= 0, "accepted").when(delay < 0, "future").otherwise("undated")
-    return orders.withColumns({"timeliness": verdict, "delay_days": F.when(delay >= 0, delay)})
+    outcome = F.when(delay >= 0, "accepted").when(delay < 0, "future").otherwise("undated")
+    return orders.withColumns({"timeliness": outcome, "delay_days": F.when(delay >= 0, delay)})
 
 
 def _daily_freshness(figures: DataFrame) -> DataFrame:
     return figures.groupBy("received_date").agg(
-        *[F.sum(f"{kind}_rows").alias(f"{kind}_rows") for kind in ("total", *_VERDICTS)],
+        *[F.sum(f"{kind}_rows").alias(f"{kind}_rows") for kind in ("total", *_OUTCOMES)],
         ratio(F.sum("future_rows") * 100, F.sum("total_rows")).alias("future_pct"),
         F.sum("late_rows").alias("late_rows"),
         F.max("max_delay_days").alias("max_delay_days"),
@@ -44,14 +44,14 @@ def _daily_freshness(figures: DataFrame) -> DataFrame:
 
 def start_timeliness(spark: SparkSession, feed_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Follow the feed's files, and hold back the orders that are undated or dated after their arrival."""
-    judged, verdict = with_timeliness(pace.read(spark, feed_dir, SCHEMAS["order_feed"])), F.col("timeliness")
+    judged, outcome = with_timeliness(pace.read(spark, feed_dir, SCHEMAS["order_feed"])), F.col("timeliness")
     figures = [
         F.lit(1).alias("total_rows"),
-        *[(verdict == kind).cast("int").alias(f"{kind}_rows") for kind in _VERDICTS],
+        *[(outcome == kind).cast("int").alias(f"{kind}_rows") for kind in _OUTCOMES],
         F.when(F.col("delay_days") > 0, 1).otherwise(0).alias("late_rows"),
         F.col("delay_days").alias("max_delay_days"),
-        F.when(verdict == "accepted", parse_date("order_date")).alias("latest_order_date"),
+        F.when(outcome == "accepted", parse_date("order_date")).alias("latest_order_date"),
     ]
     paths, table = (f"{output_dir}/{ACCEPTED}", f"{output_dir}/{QUARANTINE}"), freshness_table(spark, output_dir)
-    writer = screen(judged, verdict == "accepted", *paths, table, figures, _daily_freshness)
+    writer = screen(judged, outcome == "accepted", *paths, table, figures, _daily_freshness)
     return pace.start(writer, f"{output_dir}/_checkpoints/timeliness")
