@@ -36,7 +36,8 @@ def test_publishing_twice_leaves_one_stamped_copy(spark, data_dir, tmp_path):
     stamps = {row.write_timestamp for row in months.collect()}
     assert None not in stamps
     assert len(stamps) <= 1
-    assert len(list(tmp_path.glob("published_orders/order_year=*/order_month=*/*.snappy.parquet"))) == months.count()
+    files = list(tmp_path.glob("published_orders/order_year=*/order_month=*/*.snappy.parquet"))
+    assert len(files) == (months.count() or 1)  # An empty table has one file, which holds its schema.
 
 
 def test_every_export_reads_back_with_the_feeds_totals(spark, data_dir):
