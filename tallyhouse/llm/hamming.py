@@ -31,6 +31,7 @@ _BITS = 64
 _MIN_BUCKET_BITS = 12
 _VARIANTS_PER_BUCKET = 2**20
 _VARIANTS_AT_ONCE = 2**18
+_ROWS_EMITTED_PER_TASK = 2**23
 # 2**64 divided by the golden ratio, for multiplicative hashing.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -130,16 +131,19 @@ def spanning_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"The radius must lie between 0 and {MAX_RADIUS} bits.")
     inner_radius, outer_radius = radius // 2, radius - radius // 2
-    variants = fingerprints.count() * sum(math.comb(_BITS, flips) for flips in range(outer_radius + 1))
+    spark, count = fingerprints.sparkSession, fingerprints.count()
+    variants = count * sum(math.comb(_BITS, flips) for flips in range(outer_radius + 1))
     bucket_bits = max((variants // _VARIANTS_PER_BUCKET).bit_length(), _MIN_BUCKET_BITS)
     inner, outer = _Ball.of(inner_radius, bucket_bits), _Ball.of(outer_radius, bucket_bits)
 
-    emitted = fingerprints.select(
+    moves = np.unique(outer.moves).view(np.int64)
+    tasks = max(count * len(moves) // _ROWS_EMITTED_PER_TASK, spark.sparkContext.defaultParallelism)
+    emitted = fingerprints.repartition(tasks).select(
         "fingerprint",
         _fold_column(F.col("fingerprint"), bucket_bits).alias("fold"),
-        F.explode(F.lit(np.unique(outer.moves).view(np.int64))).alias("move"),
+        F.explode(F.lit(moves)).alias("move"),
     ).select(F.col("fold").bitwiseXOR(F.col("move")).alias("bucket"), "fingerprint")
     # A row stands for many variants, so partitions must not be merged for being small.
-    met = emitted.repartition(shuffle_partitions(fingerprints.sparkSession), "bucket").sortWithinPartitions("bucket")
+    met = emitted.repartition(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket")
     link = partial(_spanning_links, radius=radius, bucket_bits=bucket_bits, inner=inner, outer=outer)
     return map_batches(met, link, "fingerprint long, reaches long")
