@@ -92,10 +92,11 @@ def archive_pages(
         utf8(html_column).alias("payload"),
         F.sha2(utf8(html_column), 256).alias("digest"),
     )
-    large = rows.filter(F.length("payload") >= min_revisit_bytes)
+    digests = materialize(rows.select("page_id", "digest", F.length("payload").alias("size")))
+    large = digests.filter(F.col("size") >= min_revisit_bytes)
     repeated = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
     repeated = materialize(repeated.filter("copies > 1").drop("copies"))
-    marked = lookup_join(rows, repeated, "digest", "left", spread_by="page_id")
+    marked = lookup_join(rows, repeated, "digest", "left", spread_by="page_id", count_keys_in=digests)
 
     revisits = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
     records = marked.select(
