@@ -8,7 +8,8 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import chain
 from typing import AnyStr
 
@@ -78,6 +79,8 @@ class _Splitter:
         rules = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normaliser, self._pre_tokeniser = rules.normalizer, rules.pre_tokenizer
         self._keeps_white_space = bool(self.words(" \t\n\v\f\r"))
+        longest_first = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
+        self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         run = f" {_LATIN_LETTERS}{_LATIN_LETTERS[::-1]}"
         self._table = {ord(letter): "".join(self.words(letter)) for letter in run}
@@ -91,6 +94,10 @@ class _Splitter:
             return pa.array(map(_BEFORE_SPACE.split, texts.to_pylist()), pa.list_(pa.binary()))
         return pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string())).view(pa.list_(pa.binary()))
 
+    def around_added_tokens(self, chunk: str) -> list[str]:
+        """Stretches of ordinary text, with the string of an added token between each two."""
+        return self._added_token.split(chunk)
+
     def words(self, chunk: str) -> list[str]:
         normalised = chunk if self._normaliser is None else self._normaliser.normalize_str(chunk)
         return [word for word, _ in self._pre_tokeniser.pre_tokenize_str(normalised)]
@@ -103,26 +110,28 @@ class _Splitter:
         return pc.split_pattern(pa.array(lines.splitlines(), pa.string()), " ")
 
 
+def _ids_by_rules(chunk: bytes, splitter: _Splitter, merges: MergeTable, added: Mapping[str, int]) -> Iterator[int]:
+    for number, stretch in enumerate(splitter.around_added_tokens(chunk.decode(errors="replace"))):
+        if number % 2:
+            yield added[stretch]
+        else:
+            yield from chain.from_iterable(map(merges.encode, splitter.words(stretch)))
+
+
 class _Encoder:
-    """Turns batches of texts into lists of ids. A task encodes a frequent word only once."""
+    """Turns batches of texts into lists of ids. A task encodes a frequent word only once.
+
+    Nothing that it remembers refers back to it, so that memory is freed as soon as its task ends.
+    """
 
     def __init__(self, definition: dict):
         model = definition["model"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = MergeTable(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
+        merges = MergeTable(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
+        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._splitter = _Splitter(definition)
-        self._words, self._other_chunks = _Remembered(self._merges.encode), _Remembered(self._ids_of_chunk)
-
-        self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def _ids_of_chunk(self, chunk: bytes) -> Iterator[int]:
-        for number, stretch in enumerate(self._added_pattern.split(chunk.decode(errors="replace"))):
-            if number % 2:
-                yield self._added[stretch]
-            else:
-                yield from chain.from_iterable(map(self._merges.encode, self._splitter.words(stretch)))
+        self._words = _Remembered(merges.encode)
+        self._other_chunks = _Remembered(partial(_ids_by_rules, splitter=self._splitter, merges=merges, added=added))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         is_plain = self._splitter.are_plain(chunks).to_numpy(zero_copy_only=False)
