@@ -23,11 +23,20 @@ def task_bytes(spark: SparkSession) -> int:
     return _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
+def _input_bytes(frame: DataFrame) -> int:
+    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+
+
 def is_tiny(frame: DataFrame) -> bool:
-    """Whether the frame would fit one task, and adaptive execution would leave cores idle after shuffling it."""
+    """Whether the frame would fit one task, and adaptive execution would leave cores idle after shuffling it.
+
+    A join is estimated as the product of its sides, so the size of all that the frame reads counts too.
+    """
     spark = frame.sparkSession
     smallest_partition = _bytes_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
-    return estimated_bytes(frame) <= min(task_bytes(spark), smallest_partition * spark.sparkContext.defaultParallelism)
+    limit = min(task_bytes(spark), smallest_partition * spark.sparkContext.defaultParallelism)
+    return estimated_bytes(frame) <= limit or _input_bytes(frame) <= limit
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
