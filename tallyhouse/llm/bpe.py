@@ -16,13 +16,14 @@ from typing import AnyStr
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.functions.columns import as_column
 from tallyhouse.llm.batches import map_values, utf8
 from tallyhouse.llm.merges import MergeTable
+from tallyhouse.llm.rows import with_results
 from tallyhouse.sources.folders import Folder
 
 _REMEMBERED = 600_000
@@ -149,6 +150,31 @@ class _Encoder:
         return pc.list_value_length(self.encode(texts)).cast(pa.int64())
 
 
+class _Decoder:
+    """Turns batches of lists of ids into the bytes of their texts."""
+
+    def __init__(self, definition: dict):
+        vocabulary, byte_of = definition["model"]["vocab"], _byte_of_letter()
+        if definition["decoder"]:
+            pieces = {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.items()}
+        else:
+            pieces = {number: token.encode() for token, number in vocabulary.items()}
+        pieces |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        self._ids, self._pieces = pa.array(pieces.keys(), pa.int64()), pa.array(pieces.values(), pa.binary())
+        self._separator = b"" if definition["decoder"] else b" "
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        places = pc.index_in(lists.flatten().cast(pa.int64()), self._ids)
+        ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+        skipped = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False))
+        offsets = np.r_[0, ends - np.searchsorted(skipped, ends)].astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._pieces.take(places.drop_null())), self._separator)
+
+
+def _as_text(decoded: Column) -> Column:
+    return F.make_valid_utf8(decoded.cast("string"))
+
+
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> dict:
     """The definition in a tokenizer file, which only the application's own process has to reach.
 
@@ -201,20 +227,17 @@ def decode(documents: DataFrame, tokenizer: dict, *, ids_column: str = "ids", te
     decoder gives the tokens as its vocabulary writes them, joined by spaces. Null and unknown ids are skipped, and a
     null list gives an empty text. A column named like the result is replaced.
     """
-    vocabulary, byte_of = tokenizer["model"]["vocab"], _byte_of_letter()
-    if tokenizer["decoder"]:
-        separator, pieces = b"", {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.items()}
-    else:
-        separator, pieces = b" ", {number: token.encode() for token, number in vocabulary.items()}
-    pieces |= {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
-    known_ids, known_pieces = pa.array(pieces.keys(), pa.int64()), pa.array(pieces.values(), pa.binary())
-
-    def join_pieces(lists: pa.Array) -> pa.Array:
-        places = pc.index_in(lists.flatten().cast(pa.int64()), known_ids)
-        ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
-        skipped = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False))
-        offsets = np.r_[0, ends - np.searchsorted(skipped, ends)].astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, known_pieces.take(places.drop_null())), separator)
+    text = map_values(documents.sparkSession, _Decoder(tokenizer).decode, as_column(ids_column), "binary")
+    return documents.withColumn(text_column, _as_text(text))
+
+
+def encode_and_decode(documents: DataFrame, tokenizer: dict, *, text_column: str = "text") -> DataFrame:
+    """Add the ``ids`` of ``encode`` and the ``decoded`` text of ``decode``, with one Python worker instead of two."""
+    encoder, decoder = _Encoder(tokenizer), _Decoder(tokenizer)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
-    text = map_values(documents.sparkSession, join_pieces, as_column(ids_column), "binary")
-    return documents.withColumn(text_column, F.make_valid_utf8(text.cast("string")))
+    both = map_values(documents.sparkSession, both_ways, utf8(text_column), "ids array<int>, decoded binary")
+    return with_results(documents, both, lambda found: {"ids": found["ids"], "decoded": _as_text(found["decoded"])})

@@ -47,12 +47,11 @@ def document_tokens(
 ) -> DataFrame:
     """Encode and decode every document, and report its token count and digests of the ids and the decoded text."""
     definition = bpe.read_tokenizer(spark, tokenizer, tokenizer_dir)
-    encoded = bpe.encode(_table(spark, data_dir, "documents", "doc_id", "text"), definition).drop("text")
-    return bpe.decode(encoded, definition).select(
+    return bpe.encode_and_decode(_table(spark, data_dir, "documents", "doc_id", "text"), definition).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-        _sha256(F.col("text")).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
 
 
