@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import bpe, jobs
 from tallyhouse.llm.merges import MergeTable
+from tallyhouse.session import settings
 from tallyhouse.sources.literals import literal_table
 from tests.llm.corpus import documents, odd_rows, sample_rows, with_clashing_columns
 from tests.support import planned, rows_of, sample_dir
@@ -62,6 +63,18 @@ def test_odd_texts_are_encoded_and_decoded_like_the_library(spark, name):
         assert row["decoded"] == expected.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_a_batch_may_hold_only_one_kind_of_chunk(spark, name):
+    # The last text is deliberately not UTF-8.
+    texts, expected = [b"", b" ", b"plain", "日本".encode(), b"<|endoftext|>", b"caf\xe9 \xff"], library(name)
+    frame = literal_table(spark, [(text,) for text in texts], "text binary")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = bpe.encode_and_decode(frame, bpe.read_tokenizer(spark, name)).collect()
+    for text, row in zip(texts, found, strict=True):
+        ids = expected.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        assert (row.ids, row.decoded) == (ids, expected.decode(ids, skip_special_tokens=False))
+
+
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_any_ids_can_be_decoded(spark, name):
     random, expected = Random(2), library(name)

@@ -2,6 +2,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tallyhouse.cli import public_functions
@@ -59,6 +60,20 @@ def test_each_stage_takes_odd_rows_and_keeps_further_columns(spark, stage, rows)
     assert set(found) <= set(frame.collect())
 
 
+def test_tasks_that_fail_once_change_no_stages_result(spark):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is lost.")
+
+    random = Random(2)
+    texts = [(prose(random, 30, language), language) for language in [*SYLLABLES] * 10]
+    steady = documents(spark, [(number, *text) for number, text in enumerate(texts * 2)]).coalesce(2)
+    unsteady = steady.mapInArrow(fail_once_at_the_end, steady.schema)
+    for _, stage in corpus_pipeline.STAGES:
+        assert rows_of(stage(spark, unsteady, "")) == rows_of(stage(spark, steady, ""))
+
+
 def test_the_last_stage_takes_odd_rows(spark):
     frame = with_clashing_columns(documents(spark, odd_rows()))
     batches = corpus_pipeline.plan_batches(spark, frame, "")
