@@ -7,11 +7,9 @@ pre-tokeniser cut a text into words, so that they agree on every Unicode charact
 import json
 import os
 import re
+import string
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
-from itertools import chain
-from typing import AnyStr
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +20,23 @@ from tokenizers import Tokenizer
 
 from tallyhouse.functions.columns import as_column
 from tallyhouse.llm.batches import map_values, utf8
+from tallyhouse.llm.lockstep import LockstepEncoder
 from tallyhouse.llm.merges import MergeTable
 from tallyhouse.llm.rows import with_results
 from tallyhouse.sources.folders import Folder
 
-_REMEMBERED = 600_000
-_LONGEST_REMEMBERED = 64
+# Longer words are too few in a batch to share their steps, and are quicker to encode one by one.
+_LONGEST_IN_LOCKSTEP = 24
 _ID_BYTES = 4
+# No word is spelled with a space, so none can be taken for an added token.
+_ADDED_MARK = " "
 # No word goes on from a visible ASCII character into a space, so a text can be cut between the two.
 _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_CLOSING_SIGNS = ".,;:!?"
-_PLAIN_CHUNK = f"^ ?[{_LATIN_LETTERS}]+[{_CLOSING_SIGNS}]?$"
+_SIGNS = string.punctuation
+_PLAIN_CHUNK = f"^ ?[{_LATIN_LETTERS}]+[{re.escape(_SIGNS)}]*$"
+
+Convert = Callable[[pa.Array], pa.Array]
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -43,26 +46,20 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + number): byte for number, byte in enumerate(hidden)}
 
 
-class _Remembered(dict):
-    """The packed ids that a function gives for short strings, forgotten all at once when there are too many."""
-
-    def __init__(self, ids_of: Callable[[AnyStr], Iterable[int]]):
-        super().__init__()
-        self._ids_of = ids_of
+def _either(chosen: pa.Array, values: pa.Array, then: Convert, otherwise: Convert) -> pa.Array:
+    """One function's results for the chosen values and the other's for the rest, in the order of the values."""
+    chosen = chosen.to_numpy(zero_copy_only=False)
+    places = np.where(chosen, np.cumsum(chosen), chosen.sum() + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([then(values.filter(chosen)), otherwise(values.filter(~chosen))]).take(places)
 
-    def __missing__(self, key: AnyStr) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        packed = array("i", self._ids_of(key)).tobytes()
-        if len(key) <= _LONGEST_REMEMBERED:
-            self[key] = packed
-        return packed
 
-    def of_each(self, keys: pa.Array) -> pa.Array:
-        return pa.array([*map(self.__getitem__, keys.to_numpy(zero_copy_only=False))], pa.binary())
+def _terminated(strings: pa.Array, end: str) -> str:
+    """All strings as one, each followed by ``end``."""
+    parts = pa.concat_arrays([strings, pa.array([""])])
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), end)[0].as_py()
 
 
-def _encode_parts(lists: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+def _encode_parts(lists: pa.ListArray, encode: Convert) -> pa.Array:
     """The packed ids of each list's parts, one after another. Each distinct part is encoded once."""
     parts = lists.flatten().dictionary_encode()
     return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, encode(parts.dictionary).take(parts.indices)), b"")
@@ -71,23 +68,25 @@ def _encode_parts(lists: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -
 class _Splitter:
     """Cuts texts at spaces into chunks, and those into normalised words in the vocabulary's spelling of bytes.
 
-    Most chunks are plain: a run of Latin letters with perhaps a sign after it. If the tokenizer's rules treat such a
-    run letter by letter, a table made from those rules stands in for them, which is many times faster.
+    Most chunks are plain: a run of Latin letters with perhaps some signs after it. If the tokenizer's rules make a word
+    of each, letter by letter, a table made from those rules stands in for them, which is many times faster.
     """
 
     def __init__(self, definition: dict):
         without_vocabulary = {**definition, "model": {**definition["model"], "vocab": {}, "merges": []}}
         rules = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normaliser, self._pre_tokeniser = rules.normalizer, rules.pre_tokenizer
-        self._keeps_white_space = bool(self.words(" \t\n\v\f\r"))
+        self._keeps_white_space = bool(self._words(" \t\n\v\f\r"))
         longest_first = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         run = f" {_LATIN_LETTERS}{_LATIN_LETTERS[::-1]}"
-        self._table = {ord(letter): "".join(self.words(letter)) for letter in run}
-        self._table |= {ord(sign): f" {sign}" for sign in _CLOSING_SIGNS} | {ord("\n"): "\n"}
-        self._table_holds = all(self._table[ord(letter)] for letter in _LATIN_LETTERS) and all(
-            self.words(run + sign) == (run + sign).translate(self._table).split(" ") for sign in _CLOSING_SIGNS
+        self._table = {ord(letter): "".join(self._words(letter)) for letter in run}
+        self._table |= str.maketrans(f"{_SIGNS}\n\t", f"{_SIGNS}\n ")
+        self._table_holds = (
+            all(self._table[ord(letter)] for letter in _LATIN_LETTERS)
+            and all(self._words(run + signs) == [run.translate(self._table), signs] for signs in [*_SIGNS, _SIGNS * 2])
+            and all(token.rstrip(_SIGNS).lstrip(_LATIN_LETTERS) for token in longest_first)
         )
 
     def chunks(self, texts: pa.Array) -> pa.ListArray:
@@ -95,51 +94,55 @@ class _Splitter:
             return pa.array(map(_BEFORE_SPACE.split, texts.to_pylist()), pa.list_(pa.binary()))
         return pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string())).view(pa.list_(pa.binary()))
 
-    def around_added_tokens(self, chunk: str) -> list[str]:
-        """Stretches of ordinary text, with the string of an added token between each two."""
-        return self._added_token.split(chunk)
-
-    def words(self, chunk: str) -> list[str]:
+    def _words(self, chunk: str) -> list[str]:
         normalised = chunk if self._normaliser is None else self._normaliser.normalize_str(chunk)
         return [word for word, _ in self._pre_tokeniser.pre_tokenize_str(normalised)]
 
-    def are_plain(self, chunks: pa.Array) -> pa.Array:
-        return pc.and_(pc.match_substring_regex(chunks.view(pa.string()), _PLAIN_CHUNK), self._table_holds)
-
-    def words_of_plain(self, chunks: pa.Array) -> pa.ListArray:
-        lines = "\n".join(chunks.view(pa.string()).to_numpy(zero_copy_only=False)).translate(self._table)
+    def _words_by_table(self, chunks: pa.Array) -> pa.ListArray:
+        chunks = chunks.view(pa.string())
+        letters, signs = pc.ascii_rtrim(chunks, _SIGNS), pc.utf8_ltrim(chunks, f" {_LATIN_LETTERS}")
+        apart = pc.ascii_rtrim(pc.binary_join_element_wise(letters, signs, "\t"), "\t")
+        lines = _terminated(apart, "\n").translate(self._table)
         return pc.split_pattern(pa.array(lines.splitlines(), pa.string()), " ")
 
+    def _words_by_rules(self, chunks: pa.Array) -> pa.ListArray:
+        lists = [[] for _ in range(len(chunks))]
+        for words, chunk in zip(lists, chunks.to_numpy(zero_copy_only=False), strict=True):
+            for number, stretch in enumerate(self._added_token.split(chunk.decode(errors="replace"))):
+                words += [_ADDED_MARK + stretch] if number % 2 else self._words(stretch)
+        return pa.array(lists, pa.list_(pa.string()))
 
-def _ids_by_rules(chunk: bytes, splitter: _Splitter, merges: MergeTable, added: Mapping[str, int]) -> Iterator[int]:
-    for number, stretch in enumerate(splitter.around_added_tokens(chunk.decode(errors="replace"))):
-        if number % 2:
-            yield added[stretch]
-        else:
-            yield from chain.from_iterable(map(merges.encode, splitter.words(stretch)))
+    def words(self, chunks: pa.Array) -> pa.ListArray:
+        """The words of each chunk. An added token stands among them as its string behind a mark."""
+        are_plain = pc.and_(pc.match_substring_regex(chunks.view(pa.string()), _PLAIN_CHUNK), self._table_holds)
+        return _either(are_plain, chunks, self._words_by_table, self._words_by_rules)
 
 
 class _Encoder:
-    """Turns batches of texts into lists of ids. A task encodes a frequent word only once.
-
-    Nothing that it remembers refers back to it, so that memory is freed as soon as its task ends.
-    """
+    """Turns batches of texts into lists of ids. Each distinct word of a batch is encoded once."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        merges = MergeTable(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
-        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._splitter = _Splitter(definition)
-        self._words = _Remembered(merges.encode)
-        self._other_chunks = _Remembered(partial(_ids_by_rules, splitter=self._splitter, merges=merges, added=added))
+        self._merges = MergeTable(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
+        self._added = {_ADDED_MARK + token["content"]: [token["id"]] for token in definition["added_tokens"]}
+        self._splitter, self._lockstep = _Splitter(definition), LockstepEncoder(self._merges)
+
+    def _encode_in_lockstep(self, words: pa.Array) -> pa.Array:
+        ids, offsets = self._lockstep.encode(_terminated(words, " "))
+        buffers = map(pa.py_buffer, (offsets.astype(np.int32) * _ID_BYTES, ids.astype(np.int32)))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
+
+    def _encode_one_by_one(self, words: pa.Array) -> pa.Array:
+        lists = (self._added.get(word) or self._merges.encode(word) for word in words.to_pylist())
+        return pa.array([array("i", ids).tobytes() for ids in lists], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        go_alone = pc.or_(pc.greater(pc.utf8_length(words), _LONGEST_IN_LOCKSTEP), pc.starts_with(words, _ADDED_MARK))
+        return _either(go_alone, words, self._encode_one_by_one, self._encode_in_lockstep)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        is_plain = self._splitter.are_plain(chunks).to_numpy(zero_copy_only=False)
-        plain = _encode_parts(self._splitter.words_of_plain(chunks.filter(is_plain)), self._words.of_each)
-        others = self._other_chunks.of_each(chunks.filter(~is_plain))
-        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        return pa.concat_arrays([plain, others]).take(places)
+        return _encode_parts(self._splitter.words(chunks), self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         encoded = _encode_parts(self._splitter.chunks(texts), self._encode_chunks).to_pylist()

@@ -12,26 +12,29 @@ from collections.abc import Iterable, Mapping, Sequence
 import ahocorasick
 
 # What stands before the first token of a word. Every token is compatible with it.
-_WORD_START = -1
+WORD_START = -1
 # The rank of a token that no merge makes.
-_GIVEN = -1
+GIVEN = -1
 # Byte-level vocabularies spell bytes with code points below this. Adding it marks a byte as the end of a word.
-_WORD_END_SHIFT = 0x200
+WORD_END_SHIFT = 0x200
 _REMEMBERED_PAIRS = 300_000
 
 
 class MergeTable:
-    """The ranked merges of a byte-level vocabulary, and an automaton that finds the tokens ending at any byte."""
+    """The ranked merges of a byte-level vocabulary, and an automaton that finds the tokens ending at any byte.
+
+    ``spellings`` has each token that the merges can produce, and ``origin`` the rank and the two parts of its merge.
+    """
 
     def __init__(self, ids: Mapping[str, int], merges: Iterable[Sequence[str]], word_end: str = ""):
-        self._end_shift = _WORD_END_SHIFT if word_end else 0
+        self.end_shift = WORD_END_SHIFT if word_end else 0
         self._rank_of_pair: dict[tuple[int, int], int] = {}
         self._known: dict[int, dict[int, bool]] = defaultdict(dict)
         self._tested = 0
 
         spellings = {ids[byte]: byte for byte in ids if len(byte) == 1}
         spellings |= {ids[byte + word_end]: self._ended(byte) for byte in spellings.values()}
-        self._origin = {token: (_GIVEN, token, token) for token in spellings}
+        self.origin = {token: (GIVEN, token, token) for token in spellings}
         made = set(spellings)
         for rank, (left_text, right_text) in enumerate(merges):
             left, right, token = ids[left_text], ids[right_text], ids[left_text + right_text]
@@ -41,16 +44,16 @@ class MergeTable:
             # A merge never happens if an earlier one always takes a piece of its parts first.
             if left in spellings and right in spellings and self._stay_apart(left, right):
                 spellings[token] = spellings[left] + spellings[right]
-                self._origin[token] = (rank, left, right)
+                self.origin[token] = (rank, left, right)
                 self._rank_of_pair[left, right] = rank
 
-        self._suffixes = ahocorasick.Automaton()
+        self.spellings, self._suffixes = spellings, ahocorasick.Automaton()
         for token, spelling in spellings.items():
             self._suffixes.add_word(spelling, (token, len(spelling)))
         self._suffixes.make_automaton()
 
     def _ended(self, word: str) -> str:
-        return word[:-1] + chr(ord(word[-1]) + self._end_shift)
+        return word[:-1] + chr(ord(word[-1]) + self.end_shift)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge would join the two tokens, or pieces of them, across their border.
@@ -60,10 +63,10 @@ class MergeTable:
         """
         undone = math.inf
         while self._rank_of_pair.get((left, right), math.inf) >= undone:
-            (left_rank, _, left_tail), (right_rank, right_head, _) = self._origin[left], self._origin[right]
+            (left_rank, _, left_tail), (right_rank, right_head, _) = self.origin[left], self.origin[right]
             if left_rank > right_rank:
                 undone, left = left_rank, left_tail
-            elif right_rank != _GIVEN:
+            elif right_rank != GIVEN:
                 undone, right = right_rank + 1, right_head
             else:
                 return True
@@ -74,14 +77,14 @@ class MergeTable:
             self._known.clear()
             self._tested = 0
         self._tested += 1
-        compatible = self._known[right][left] = left == _WORD_START or self._stay_apart(left, right)
+        compatible = self._known[right][left] = left == WORD_START or self._stay_apart(left, right)
         return compatible
 
     def encode(self, word: str) -> list[int]:
         """The ids of a non-empty word in the vocabulary's spelling of bytes, in time linear in its length."""
         known = self._known
         # For the prefix of each length: its last token, and the length of the prefix before that token.
-        last, back, solved = [_WORD_START], [0], 0
+        last, back, solved = [WORD_START], [0], 0
         for last_byte, (token, length) in self._suffixes.iter(self._ended(word)):
             if last_byte == solved:
                 start = last_byte + 1 - length

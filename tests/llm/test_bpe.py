@@ -1,6 +1,7 @@
 import hashlib
 import json
 import os
+import string
 from itertools import pairwise, product
 from pathlib import Path
 from random import Random
@@ -9,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import bpe, jobs
+from tallyhouse.llm.lockstep import LockstepEncoder
 from tallyhouse.llm.merges import MergeTable
 from tallyhouse.session import settings
 from tallyhouse.sources.literals import literal_table
@@ -42,8 +44,11 @@ def test_the_dynamic_programme_equals_merging_one_by_one(seed):
             merges.append(pair)
             tokens.append("".join(pair))
     table = MergeTable({token: number for number, token in enumerate(tokens)}, merges)
-    for word in ("".join(letters) for length in range(1, 10) for letters in product("ab", repeat=length)):
+    words = ["".join(letters) for length in range(1, 10) for letters in product("ab", repeat=length)]
+    ids, offsets = LockstepEncoder(table).encode("".join(f"{word} " for word in words))
+    for word, (start, end) in zip(words, pairwise(offsets), strict=True):
         assert [tokens[number] for number in table.encode(word)] == merged_one_by_one(word, merges)
+        assert ids[start:end].tolist() == table.encode(word)
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
@@ -51,6 +56,8 @@ def test_odd_texts_are_encoded_and_decoded_like_the_library(spark, name):
     random, expected = Random(1), library(name)
     texts = [text for _, text, *_ in odd_rows()] + ["a" * 100_001, "=" * 5000, "".join(map(chr, range(0x3000)))]
     texts += ["".join(random.choices(PIECES, k=random.randint(1, 12))) for _ in range(5000)]
+    texts += [" ".join(letter * length for length in range(1, 70)) for letter in "aé=日"]
+    texts += [" ".join(f"Café{first}{second}" for first, second in product(string.punctuation, repeat=2))]
     tokenizer = bpe.read_tokenizer(spark, name)
     encoded = bpe.encode(with_clashing_columns(documents(spark, [(1, text) for text in texts])), tokenizer)
     found = bpe.count_tokens(bpe.decode(encoded, tokenizer, text_column="decoded"), tokenizer)
@@ -84,6 +91,17 @@ def test_any_ids_can_be_decoded(spark, name):
     assert found == [expected.decode([n for n in ids or () if n is not None], False) for ids in lists]
 
 
+@pytest.mark.parametrize("content", ["STOP", "##", "end!"])
+def test_an_added_token_is_found_inside_a_plain_word(spark, content):
+    definition = bpe.read_tokenizer(spark, TOKENIZERS[0])
+    number = definition["model"]["vocab"].get(content, definition["added_tokens"][-1]["id"] + 1)
+    definition["added_tokens"].append({**definition["added_tokens"][-1], "id": number, "content": content})
+    text = f"non{content} {content} weekend"
+    expected = Tokenizer.from_str(json.dumps(definition)).encode(text, add_special_tokens=False).ids
+    assert expected.count(number) == 2
+    assert bpe.encode(documents(spark, [(1, text)]), definition).first().ids == expected
+
+
 def test_a_tokenizer_that_cannot_be_followed_is_refused(spark, tmp_path):
     definition = bpe.read_tokenizer(spark, TOKENIZERS[0])
     definition["model"]["dropout"] = 0.1
