@@ -7,6 +7,9 @@ of its outer ball, which contains the inner, and the variants are shuffled so th
 A radius of 3 means 2,081 variants per fingerprint. To make that shuffle affordable, a variant's bucket is its
 XOR-fold. Flipping a bit of a value flips one bit of its fold, so a ball falls into a few dozen buckets, and all its
 variants in one bucket travel as one row: the bucket and the fingerprint. The receiving task spells them out again.
+
+A very large group of near copies crowds the buckets around its centre. Those are counted beforehand, and their variants
+are shuffled one by one instead: a variant cannot have more owners than a ball has members, however dense the group.
 """
 
 import math
@@ -18,14 +21,18 @@ from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, map_batches
 from tallyhouse.llm.components import stars_by_block
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.sizing import shuffle_partitions
+from tallyhouse.sources.literals import literal_table
 
 MAX_RADIUS = 6
+CROWDED_VARIANTS = 2**22
 
 _BITS = 64
 _MIN_BUCKET_BITS = 12
@@ -121,12 +128,42 @@ def _spanning_links(batches: Batches, radius: int, bucket_bits: int, inner: _Bal
         yield pa.record_batch({"fingerprint": nodes[nodes != roots], "reaches": roots[nodes != roots]})
 
 
-def spanning_links(fingerprints: DataFrame, radius: int) -> DataFrame:
+def _in_buckets(folded: DataFrame, ball: _Ball) -> DataFrame:
+    """Each row once for every ``bucket`` of its ball, with the ``move`` that leads there and its ``variants`` there."""
+    moves, variants = np.unique(ball.moves.view(np.int64), return_counts=True)
+    reach = F.arrays_zip(F.lit(moves).alias("move"), F.lit(variants).alias("variants"))
+    return folded.select("*", F.inline(reach)).withColumn("bucket", F.col("fold").bitwiseXOR(F.col("move")))
+
+
+def _crowded_buckets(folded: DataFrame, ball: _Ball, limit: int) -> DataFrame:
+    """The buckets that would get more variants than the limit. That follows from the fingerprints per fold alone."""
+    arriving = _in_buckets(folded.groupBy("fold").count(), ball)
+    loads = arriving.groupBy("bucket").agg(F.sum(F.col("count") * F.col("variants")).alias("load"))
+    return materialize(loads.filter(F.col("load") > limit).select("bucket"))
+
+
+def _links_by_variant(emitted: DataFrame, radius: int, outer: _Ball) -> DataFrame:
+    """Shuffle on the variants themselves, and link the owners of each with its hub."""
+    ball = zip(outer.moves.view(np.int64).tolist(), outer.flips.view(np.int64).tolist(), strict=True)
+    flips = literal_table(emitted.sparkSession, ball, "move long, flip long")
+    variants = emitted.join(F.broadcast(flips), "move").select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant")
+    )
+
+    def distance_to(other: str) -> Column:
+        return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col(other)))
+
+    inner_owner = F.when(distance_to("variant") <= radius // 2, F.col("fingerprint"))
+    pairs = variants.select("fingerprint", F.min(inner_owner).over(Window.partitionBy("variant")).alias("reaches"))
+    return pairs.filter(distance_to("reaches").between(1, radius)).distinct()
+
+
+def spanning_links(fingerprints: DataFrame, radius: int, crowded_variants: int = CROWDED_VARIANTS) -> DataFrame:
     """Links that connect the same fingerprints as all pairs within the radius would, without listing those pairs.
 
-    ``fingerprints`` has each value once, in the long column ``fingerprint``, and is read twice. The buckets become more
-    with the fingerprints, so their mean size is bounded. Each task verifies its colliding pairs, and then drops the
-    repeated ones and those that others imply.
+    ``fingerprints`` has each value once, in the long column ``fingerprint``, and is read several times. The buckets
+    become more with the fingerprints, and no task holds one of more than ``crowded_variants`` variants; that limit
+    changes the plan, never what is connected. Colliding pairs are verified, and the repeated ones are dropped.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"The radius must lie between 0 and {MAX_RADIUS} bits.")
@@ -136,14 +173,18 @@ def spanning_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     bucket_bits = max((variants // _VARIANTS_PER_BUCKET).bit_length(), _MIN_BUCKET_BITS)
     inner, outer = _Ball.of(inner_radius, bucket_bits), _Ball.of(outer_radius, bucket_bits)
 
-    moves = np.unique(outer.moves).view(np.int64)
-    tasks = max(count * len(moves) // _ROWS_EMITTED_PER_TASK, spark.sparkContext.defaultParallelism)
-    emitted = fingerprints.repartition(tasks).select(
-        "fingerprint",
-        _fold_column(F.col("fingerprint"), bucket_bits).alias("fold"),
-        F.explode(F.lit(moves)).alias("move"),
-    ).select(F.col("fold").bitwiseXOR(F.col("move")).alias("bucket"), "fingerprint")
-    # A row stands for many variants, so partitions must not be merged for being small.
-    met = emitted.repartition(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket")
-    link = partial(_spanning_links, radius=radius, bucket_bits=bucket_bits, inner=inner, outer=outer)
-    return map_batches(met, link, "fingerprint long, reaches long")
+    tasks = max(count * len(np.unique(outer.moves)) // _ROWS_EMITTED_PER_TASK, spark.sparkContext.defaultParallelism)
+    folded = fingerprints.select("fingerprint", _fold_column(F.col("fingerprint"), bucket_bits).alias("fold"))
+    emitted = _in_buckets(folded.repartition(tasks), outer)
+
+    def links_by_bucket(rows: DataFrame) -> DataFrame:
+        # A row stands for many variants, so partitions must not be merged for being small.
+        met = rows.select("bucket", "fingerprint").repartition(shuffle_partitions(spark), "bucket")
+        link = partial(_spanning_links, radius=radius, bucket_bits=bucket_bits, inner=inner, outer=outer)
+        return map_batches(met.sortWithinPartitions("bucket"), link, "fingerprint long, reaches long")
+
+    crowded = _crowded_buckets(folded, outer, crowded_variants) if variants > crowded_variants else None
+    if crowded is None or crowded.isEmpty():
+        return links_by_bucket(emitted)
+    calm, dense = (lookup_join(emitted, crowded, "bucket", how, spread_by="fingerprint") for how in ("anti", "semi"))
+    return links_by_bucket(calm).union(_links_by_variant(dense, radius, outer))

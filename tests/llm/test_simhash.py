@@ -12,7 +12,7 @@ from tallyhouse.llm.hamming import spanning_links
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import table_path
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.support import planned, rows_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -68,6 +68,19 @@ def test_a_dense_cluster_is_linked_without_listing_its_pairs(spark):
     assert len(links) < 16 * 2**11
 
 
+@pytest.mark.parametrize(("radius", "crowded_variants"), [(2, 8), (3, 0), (3, 200)])
+def test_crowded_buckets_lose_no_link(spark, any_size, radius, crowded_variants):
+    random, values = Random(radius), set()
+    for centre in [random.getrandbits(64)] * 100 + [random.getrandbits(64) for _ in range(150)]:
+        bits = [random.choice([0, 63]), *random.sample(range(1, 63), random.choice([radius - 1, radius]))]
+        values |= {signed(centre), signed(centre ^ sum(1 << bit for bit in bits))}
+    fingerprints = literal_table(spark, [(value,) for value in values], "fingerprint long")
+    links = spanning_links(fingerprints, radius, crowded_variants)
+    assert "hashpartitioning(variant" in planned(links)
+    close = [pair for pair in combinations(values, 2) if distance(*pair) <= radius]
+    assert smallest_reachable(values, links.collect()) == smallest_reachable(values, close)
+
+
 def test_components_span_many_blocks(spark):
     random = Random(5)
     links = [*pairwise(range(120)), *((1000, leaf) for leaf in range(1001, 1200)), (5000, 5000)]
