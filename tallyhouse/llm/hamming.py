@@ -5,8 +5,9 @@ rounded down for one (the inner ball) and up for the other (the outer ball). So
 of its outer ball, which contains the inner, and the variants are shuffled so that equal ones meet.
 
 A radius of 3 means 2,081 variants per fingerprint. To make that shuffle affordable, a variant's bucket is its
-XOR-fold. Flipping a bit of a value flips one bit of its fold, so a ball falls into a few dozen buckets, and all its
-variants in one bucket travel as one row: the bucket and the fingerprint. The receiving task spells them out again.
+XOR-fold. Flipping a bit of a value flips one bit of its fold, so a ball falls into a few dozen buckets, which are the
+same for all fingerprints of one fold. Those travel to each bucket together, a lot to a row, and the receiving task
+spells out their variants.
 
 A very large group of near copies crowds the buckets around its centre. Those are counted beforehand, and their variants
 are shuffled one by one instead: a variant cannot have more owners than a ball has members, however dense the group.
@@ -17,7 +18,8 @@ import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,10 @@ CROWDED_VARIANTS = 2**22
 _BITS = 64
 _MIN_BUCKET_BITS = 12
 _VARIANTS_PER_BUCKET = 2**20
-_VARIANTS_AT_ONCE = 2**18
-_ROWS_EMITTED_PER_TASK = 2**23
+# Few enough to stay in a processor's cache.
+_VARIANTS_AT_ONCE = 2**15
+_FINGERPRINTS_PER_LOT = 2**10
+_FINGERPRINTS_EMITTED_PER_TASK = 2**23
 # 2**64 divided by the golden ratio, for multiplicative hashing.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,6 +57,14 @@ def _fold_column(values: Column, bits: int) -> Column:
     return reduce(lambda left, right: left.bitwiseXOR(right), slices).bitwiseAND(2**bits - 1)
 
 
+class _Bucket(NamedTuple):
+    """The fingerprints that reach a bucket, lot after lot, and each lot's move and size."""
+
+    fingerprints: np.ndarray
+    moves: np.ndarray
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Ball:
     """Every way to flip up to some number of bits, sorted by the ``moves`` that the flips make to a fold."""
@@ -68,40 +80,49 @@ class _Ball:
         order = np.argsort(moves)
         return cls(flips[order], moves[order])
 
-    def variants(self, fingerprints: np.ndarray, moves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The variants that each fingerprint reaches by its move, beside their owners, in bounded portions."""
-        first = np.searchsorted(self.moves, moves)
-        counts = np.searchsorted(self.moves, moves, side="right") - first
-        portions = np.flatnonzero(np.diff(np.cumsum(counts) // _VARIANTS_AT_ONCE)) + 1
-        for owners, start, count in zip(*(np.split(array, portions) for array in (fingerprints, first, counts))):
-            owners = np.repeat(owners, count)
-            flip = np.arange(len(owners)) + np.repeat(start - (np.cumsum(count) - count), count)
-            yield owners ^ self.flips[flip], owners
-
-
-def _buckets(batches: Batches) -> Iterator[tuple[np.uint64, np.ndarray]]:
-    """Each bucket of a sorted partition with its fingerprints."""
-
-    def stretches() -> Iterator[tuple[np.uint64, np.ndarray]]:
+    def variants(self, bucket: _Bucket) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The variants in the bucket, a row for each owner, and those owners, in bounded portions."""
+        first = np.searchsorted(self.moves, bucket.moves)
+        counts = np.searchsorted(self.moves, bucket.moves, side="right") - first
+        for count in set(counts.tolist()) - {0}:
+            alike = counts == count
+            flips = self.flips[first[alike, None] + np.arange(count)]
+            owners = bucket.fingerprints[alike.repeat(bucket.sizes)]
+            lots = np.arange(len(flips)).repeat(bucket.sizes[alike])
+            step = max(_VARIANTS_AT_ONCE // count, 1)
+            for start in range(0, len(owners), step):
+                some = slice(start, start + step)
+                yield flips.take(lots[some], axis=0) ^ owners[some, None], owners[some]
+
+
+def _buckets(batches: Batches) -> Iterator[_Bucket]:
+    """Each bucket of a sorted partition."""
+
+    def stretches() -> Iterator[tuple[np.int64, pa.Array, pa.Array]]:
         for batch in filter(len, batches):
-            buckets, fingerprints = (column.to_numpy().view(np.uint64) for column in batch.columns)
-            starts = np.flatnonzero(np.diff(buckets)) + 1
-            yield from zip(buckets[np.r_[0, starts]], np.split(fingerprints, starts))
+            buckets, moves, lots = batch["bucket"].to_numpy(), batch["move"], batch["fingerprints"]
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(buckets)) + 1, len(buckets)]):
+                yield buckets[start], moves[start:end], lots[start:end]
 
-    for bucket, parts in groupby(stretches(), key=operator.itemgetter(0)):
-        yield bucket, np.concatenate([fingerprints for _, fingerprints in parts])
+    for _, parts in groupby(stretches(), key=operator.itemgetter(0)):
+        moves, lots = map(pa.concat_arrays, zip(*(part[1:] for part in parts)))
+        fingerprints, sizes = lots.flatten().to_numpy(), lots.value_lengths().to_numpy()
+        yield _Bucket(fingerprints.view(np.uint64), moves.to_numpy().view(np.uint64), sizes)
 
 
-def _collisions(fingerprints: np.ndarray, moves: np.ndarray, inner: _Ball, outer: _Ball) -> Iterator[np.ndarray]:
+def _collisions(bucket: _Bucket, inner: _Ball, outer: _Ball) -> Iterator[np.ndarray]:
     """Pair the owners of each variant in a bucket with its hub: the least fingerprint that has it as an inner one.
 
     The hub is within the radius of every owner, so pairs with it connect all that pairs among the owners would.
     """
-    variants, owners = map(np.concatenate, zip(*inner.variants(fingerprints, moves)))
-    if not len(variants):
+    portions = [(variants.ravel(), owners.repeat(variants.shape[1])) for variants, owners in inner.variants(bucket)]
+    if not portions:
         return
-    order = np.lexsort((owners, variants))
-    meeting_points, hubs = variants[order], owners[order]
+    variants, owners = map(np.concatenate, zip(*portions))
+    order = np.argsort(variants)
+    variants, owners = variants[order], owners[order]
+    starts = np.flatnonzero(np.concatenate([[True], variants[1:] != variants[:-1]]))
+    meeting_points, hubs = variants[starts], np.minimum.reduceat(owners, starts)
 
     # Nearly all outer variants meet nothing. A sparse table of flags rules them out faster than a search.
     flag_bits = len(meeting_points).bit_length() + 5
@@ -109,25 +130,32 @@ def _collisions(fingerprints: np.ndarray, moves: np.ndarray, inner: _Ball, outer
     flags = np.zeros(2**flag_bits, bool)
     flags[(meeting_points * _SCATTER >> to_flag).view(np.int64)] = True
 
-    for variants, owners in outer.variants(fingerprints, moves):
-        likely = np.flatnonzero(flags[(variants * _SCATTER >> to_flag).view(np.int64)])
-        variants, owners = variants[likely], owners[likely]
+    for variants, owners in outer.variants(bucket):
+        likely = np.flatnonzero(flags.take((variants * _SCATTER >> to_flag).view(np.int64)))
+        variants, owners = variants.take(likely), owners[likely // variants.shape[1]]
         point = np.minimum(np.searchsorted(meeting_points, variants), len(meeting_points) - 1)
         # A close pair also meets where its lesser member is the inner one, so the other way round is not needed.
         met = (meeting_points[point] == variants) & (hubs[point] < owners)
         yield np.stack([hubs[point[met]], owners[met]])
 
 
-def _spanning_links(batches: Batches, radius: int, bucket_bits: int, inner: _Ball, outer: _Ball) -> Batches:
+def _spanning_links(batches: Batches, radius: int, inner: _Ball, outer: _Ball) -> Batches:
     verified = (
         pairs[:, np.bitwise_count(pairs[0] ^ pairs[1]) <= radius].view(np.int64)
-        for bucket, fingerprints in _buckets(batches)
-        for pairs in _collisions(fingerprints, _fold(fingerprints, bucket_bits) ^ bucket, inner, outer)
+        for bucket in _buckets(batches)
+        for pairs in _collisions(bucket, inner, outer)
     )
     for nodes, roots in stars_by_block(verified):
         yield pa.record_batch({"fingerprint": nodes[nodes != roots], "reaches": roots[nodes != roots]})
 
 
+def _in_lots(folded: DataFrame) -> DataFrame:
+    """The ``fingerprints`` of each ``fold``, in a row for each ``lot`` of a bounded size."""
+    place = F.row_number().over(Window.partitionBy("fold").orderBy("fingerprint"))
+    numbered = folded.withColumn("lot", F.ceil(place / _FINGERPRINTS_PER_LOT))
+    return numbered.groupBy("fold", "lot").agg(F.collect_list("fingerprint").alias("fingerprints"))
+
+
 def _in_buckets(folded: DataFrame, ball: _Ball) -> DataFrame:
     """Each row once for every ``bucket`` of its ball, with the ``move`` that leads there and its ``variants`` there."""
     moves, variants = np.unique(ball.moves.view(np.int64), return_counts=True)
@@ -146,7 +174,8 @@ def _links_by_variant(emitted: DataFrame, radius: int, outer: _Ball) -> DataFram
     """Shuffle on the variants themselves, and link the owners of each with its hub."""
     ball = zip(outer.moves.view(np.int64).tolist(), outer.flips.view(np.int64).tolist(), strict=True)
     flips = literal_table(emitted.sparkSession, ball, "move long, flip long")
-    variants = emitted.join(F.broadcast(flips), "move").select(
+    owners = emitted.select("move", F.explode("fingerprints").alias("fingerprint"))
+    variants = owners.join(F.broadcast(flips), "move").select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant")
     )
 
@@ -173,18 +202,19 @@ def spanning_links(fingerprints: DataFrame, radius: int, crowded_variants: int =
     bucket_bits = max((variants // _VARIANTS_PER_BUCKET).bit_length(), _MIN_BUCKET_BITS)
     inner, outer = _Ball.of(inner_radius, bucket_bits), _Ball.of(outer_radius, bucket_bits)
 
-    tasks = max(count * len(np.unique(outer.moves)) // _ROWS_EMITTED_PER_TASK, spark.sparkContext.defaultParallelism)
+    copies = count * len(np.unique(outer.moves))
+    tasks = max(copies // _FINGERPRINTS_EMITTED_PER_TASK, spark.sparkContext.defaultParallelism)
     folded = fingerprints.select("fingerprint", _fold_column(F.col("fingerprint"), bucket_bits).alias("fold"))
-    emitted = _in_buckets(folded.repartition(tasks), outer)
+    emitted = _in_buckets(_in_lots(folded).repartition(tasks, "fold", "lot"), outer)
 
     def links_by_bucket(rows: DataFrame) -> DataFrame:
         # A row stands for many variants, so partitions must not be merged for being small.
-        met = rows.select("bucket", "fingerprint").repartition(shuffle_partitions(spark), "bucket")
-        link = partial(_spanning_links, radius=radius, bucket_bits=bucket_bits, inner=inner, outer=outer)
+        met = rows.select("bucket", "move", "fingerprints").repartition(shuffle_partitions(spark), "bucket")
+        link = partial(_spanning_links, radius=radius, inner=inner, outer=outer)
         return map_batches(met.sortWithinPartitions("bucket"), link, "fingerprint long, reaches long")
 
     crowded = _crowded_buckets(folded, outer, crowded_variants) if variants > crowded_variants else None
     if crowded is None or crowded.isEmpty():
         return links_by_bucket(emitted)
-    calm, dense = (lookup_join(emitted, crowded, "bucket", how, spread_by="fingerprint") for how in ("anti", "semi"))
+    calm, dense = (lookup_join(emitted, crowded, "bucket", how, spread_by="fingerprints") for how in ("anti", "semi"))
     return links_by_bucket(calm).union(_links_by_variant(dense, radius, outer))

@@ -12,7 +12,7 @@ from tallyhouse.llm.hamming import spanning_links
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import table_path
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
-from tests.support import planned, rows_of
+from tests.support import planned, rows_of, shuffled_rows
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -81,6 +81,17 @@ def test_crowded_buckets_lose_no_link(spark, any_size, radius, crowded_variants)
     assert smallest_reachable(values, links.collect()) == smallest_reachable(values, close)
 
 
+def test_fingerprints_of_one_fold_are_shuffled_together(spark):
+    random = Random(7)
+    # Equal stretches of 24 bits cancel in a fold of 12, so these fill several lots of a single fold.
+    same_fold = [half << 24 | half for half in random.sample(range(2**24), 2500)]
+    values = {*same_fold, *(value ^ 7 << random.randrange(60) for value in same_fold[:50])}
+    links = spanning_links(literal_table(spark, [(value,) for value in values], "fingerprint long"), 3)
+    assert max(shuffled_rows(links)) <= len(values)
+    close = [pair for pair in combinations(values, 2) if distance(*pair) <= 3]
+    assert smallest_reachable(values, links.collect()) == smallest_reachable(values, close)
+
+
 def test_components_span_many_blocks(spark):
     random = Random(5)
     links = [*pairwise(range(120)), *((1000, leaf) for leaf in range(1001, 1200)), (5000, 5000)]

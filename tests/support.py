@@ -82,6 +82,20 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run the frame and return the rows that each of its shuffles moved."""
+    frame.collect()
+    moved, steps = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            moved.append(step.metrics().apply("shuffleRecordsWritten").value())
+        steps += map(step.children().apply, range(step.children().size()))
+    return moved
+
+
 def planned(frame: DataFrame) -> str:
     """The frame's physical plan in full detail, without running it."""
     with redirect_stdout(io.StringIO()) as plan:
