@@ -114,13 +114,22 @@ def training_batches(
 
 
 def document_secrets(spark: SparkSession, data_dir: str, *, min_bits: float = secret_scan.MIN_BITS) -> DataFrame:
-    """Locate the keys and hard-to-guess credentials in each document, without repeating them in the result."""
+    """Locate the keys and hard-to-guess credentials in each document, without repeating them in the result.
+
+    The span of a secret known by its shape is the whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def located(secret: Column) -> Column:
+        start = F.when(secret.kind.isin(*secret_scan.SHAPE_KINDS), secret.match_start).otherwise(secret.start)
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), secret.kind)
+        return F.struct(start.alias("start"), rank.alias("rank"), secret.end.alias("end"), secret.kind.alias("kind"))
+
     def spans(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
+        ordered = F.sort_array(F.transform(secrets, located))
+        return F.array_join(F.transform(ordered, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
 
     documents = _table(spark, data_dir, "documents", "doc_id", "text")
     return secret_scan.scan_secrets(documents, secret_scan.corpus_dictionary(documents), min_bits=min_bits).select(

@@ -75,6 +75,7 @@ class Secret(NamedTuple):
     start: int
     end: int
     guess_bits: float
+    match_start: int
 
 
 def secrets_in(text: str, ranks: Mapping[str, int], min_bits: float = MIN_BITS) -> list[Secret]:
@@ -90,7 +91,7 @@ def secrets_in(text: str, ranks: Mapping[str, int], min_bits: float = MIN_BITS)
                 continue
             bits = guess_bits(value, ranks)
             if context.by_shape or (bits >= min_bits and not _VARIABLE.fullmatch(value)):
-                found.append(Secret(context.kind, *span, bits))
+                found.append(Secret(context.kind, *span, bits, match.start()))
                 spans.add(span)
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
@@ -137,6 +138,7 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``: a list of ``kind``, ``start``, ``end`` (code points from 0, exclusive) and ``guess_bits``.
 
+    ``start`` and ``end`` enclose the value. ``match_start`` is where its context begins, such as the assigned name.
     ``dictionary`` lists words, commonest first. A value in a credential context is a secret from ``min_bits`` on.
 
     Long texts and long values are scanned whole, and a null or empty text has no secrets. Each row is scanned alone and
@@ -146,11 +148,12 @@ def scan_secrets(
     ranks = word_ranks(dictionary)
 
     def scan(texts: pa.Array) -> pa.Array:
-        secret = pa.struct(zip(Secret._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64()), strict=True))
+        types = (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64())
+        secret = pa.struct(zip(Secret._fields, types, strict=True))
         found = [secrets_in(text, ranks, min_bits) if text else [] for text in _suspect_texts(texts)]
         return pa.array(found, pa.list_(secret))
 
-    secret_list = "array<struct<kind: string, start: long, end: long, guess_bits: double>>"
+    secret_list = "array<struct<kind: string, start: long, end: long, guess_bits: double, match_start: long>>"
     return documents.withColumn("secrets", map_values(documents.sparkSession, scan, utf8(text_column), secret_list))
 
 
