@@ -10,8 +10,9 @@ from tallyhouse.operators.pairs import member_pairs
 from tallyhouse.operators.ranking import top_rows, with_standings
 from tallyhouse.operators.reshape import rollup_levels, subtotals
 from tallyhouse.plans.scratch import reusable
+from tallyhouse.plans.sizing import in_bounded_tasks
 from tallyhouse.warehouse.model import cents
-from tallyhouse.warehouse.sales import line_sales, sales_totals, with_product
+from tallyhouse.warehouse.sales import line_sales, most_lines, sales_totals, with_product
 from tallyhouse.warehouse.store import Staging
 
 
@@ -37,7 +38,7 @@ def category_results(staging: Staging) -> DataFrame:
 def best_sellers(staging: Staging, top: int) -> DataFrame:
     """The products with most revenue. Only the winners are joined to their names."""
     totals = (
-        line_sales(staging)
+        in_bounded_tasks(line_sales(staging), most_lines(staging), "product_id", "order_id")
         .groupBy("product_id")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import products
 from tallyhouse.plans import sizing
 from tallyhouse.warehouse import marts
 from tallyhouse.warehouse.sales import line_sales
@@ -48,3 +49,9 @@ def test_the_product_mart_shuffles_its_lines_once_into_bounded_tasks(staging):
     assert shuffled_rows(mart) == [LINES]
     figures = rows_of(mart, "product_id", "total_orders", "total_quantity", "unique_customers")
     assert figures == [(0, 10, 20, 5)] * 100 + [(1, 10, 10, 5)] * 100
+
+
+def test_best_sellers_count_their_orders_in_bounded_tasks(staging):
+    best = products.best_sellers(staging, 10)
+    assert is_dealt_by_rows(best)
+    assert rows_of(best, "revenue_rank", "total_orders", "total_revenue") == [(1, 1000, 4000), (2, 1000, 2000)]
