@@ -20,7 +20,7 @@ def category_results(staging: Staging) -> DataFrame:
     """All-time sales and margin of every listed category, sold or not."""
     lines = with_product(line_sales(staging), staging, "category", "cost")
     costed = lines.withColumn("cost", F.col("cost") * F.col("quantity"))
-    sold = sales_totals(costed, ["category"], ["quantity", "revenue", "cost"])
+    sold = sales_totals(costed, staging, ["category"], ["quantity", "revenue", "cost"])
     listed = staging.products.groupBy("category").agg(
         F.count("*").alias("listed_products"), ratio(F.sum("price"), F.count("*")).alias("avg_price")
     )

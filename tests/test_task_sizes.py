@@ -55,3 +55,9 @@ def test_best_sellers_count_their_orders_in_bounded_tasks(staging):
     best = products.best_sellers(staging, 10)
     assert is_dealt_by_rows(best)
     assert rows_of(best, "revenue_rank", "total_orders", "total_revenue") == [(1, 1000, 4000), (2, 1000, 2000)]
+
+
+def test_the_category_mart_is_counted_in_bounded_tasks(staging):
+    mart = marts.daily_category_metrics(line_sales(staging), staging)
+    assert is_dealt_by_rows(mart, rows_per_line=2)
+    assert rows_of(mart.drop("order_date")) == [("Home", 10, 30, 60, 5, 2)] * 100
