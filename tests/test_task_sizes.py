@@ -61,3 +61,9 @@ def test_the_category_mart_is_counted_in_bounded_tasks(staging):
     mart = marts.daily_category_metrics(line_sales(staging), staging)
     assert is_dealt_by_rows(mart, rows_per_line=2)
     assert rows_of(mart.drop("order_date")) == [("Home", 10, 30, 60, 5, 2)] * 100
+
+
+def test_category_results_count_customers_and_products_once_over_all_tasks(staging):
+    results = products.category_results(staging)
+    assert is_dealt_by_rows(results, rows_per_line=2)
+    assert rows_of(results) == [("Home", 2, 2.0, 1000, 5, 2, 3000, 6000, 50.0)]
