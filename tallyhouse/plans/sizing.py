@@ -1,10 +1,13 @@
 """Size checks that choose between a plan for small input and one that holds at any size."""
 
 import math
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 500_000
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 16 * 1024 * 1024, "spark.sql.files.openCostInBytes": 512 * 1024}
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -57,3 +60,22 @@ def in_bounded_tasks(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
     """
     tasks = max(math.ceil(rows / ROWS_PER_TASK), frame.sparkSession.sparkContext.defaultParallelism)
     return frame.repartition(tasks, *keys)
+
+
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The batch or stream of files that ``read`` opens, with few bytes to a task, for rows that swell in memory.
+
+    Spark takes the size of splits from the session that opened the files. So a copy of the session opens them, and
+    the caller's settings stay as they are for the jobs that run beside this one.
+    """
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    for name, most in SMALL_SPLITS.items():
+        reader.conf.set(name, min(_bytes_setting(spark, name), most))
+    view = f"files_{uuid.uuid4().hex}"
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -2,6 +2,7 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.plans.sizing import in_small_splits
 from tallyhouse.sources.sinks import stored_dates
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
 from tallyhouse.streaming.pace import Pace
@@ -22,6 +23,8 @@ def start_raw_ingest(warehouse: Warehouse, landing_dir: str, entity: str, pace:
     if stored_dates(table, PARTITION_DATE) and not table.child(raw.STREAM_LOG).exists():
         raise RuntimeError(f"{table.path} was loaded in batches; a stream would hide those rows from its readers.")
     deliveries = raw.landing_folder(warehouse.spark, landing_dir, entity).child(_DATE_FOLDERS)
-    rows = raw.with_lineage(pace.read(warehouse.spark, deliveries.path, DELIVERED_COLUMNS[entity]))
+    rows = in_small_splits(
+        warehouse.spark, lambda spark: raw.with_lineage(pace.read(spark, deliveries.path, DELIVERED_COLUMNS[entity]))
+    )
     writer = rows.writeStream.format("parquet").partitionBy(PARTITION_DATE).option("path", table.path)
     return pace.start(writer, table.child("_checkpoint").path)

@@ -1,5 +1,6 @@
 """Warehouse work is cut into more tasks as the tables grow, and moves no more data than it needs."""
 
+from collections.abc import Iterator
 from datetime import date
 
 import pytest
@@ -7,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import products
 from tallyhouse.plans import sizing
+from tallyhouse.session import settings
+from tallyhouse.sources.tables import DELIVERED_COLUMNS
+from tallyhouse.streaming.raw_ingest import start_raw_ingest
 from tallyhouse.warehouse import marts
 from tallyhouse.warehouse.sales import line_sales
-from tallyhouse.warehouse.store import Staging
-from tests.support import final_plan, rows_of, shuffled_rows
+from tallyhouse.warehouse.store import Staging, Warehouse
+from tests.support import final_plan, rows_of, shuffled_rows, write_parquet
 
 DAY = date(2025, 1, 1)
 LINES, TASKS = 3000, 150
@@ -67,3 +71,22 @@ def test_category_results_count_customers_and_products_once_over_all_tasks(stagi
     results = products.category_results(staging)
     assert is_dealt_by_rows(results, rows_per_line=2)
     assert rows_of(results) == [("Home", 2, 2.0, 1000, 5, 2, 3000, 6000, 50.0)]
+
+
+@pytest.fixture
+def landing(spark, tmp_path, monkeypatch) -> Iterator[str]:
+    """Three files of one day. Each fills a small split, and the session itself would give all to one task."""
+    for number in range(3):
+        file = tmp_path / "landing" / "orders" / str(DAY) / f"{number}.parquet"
+        write_parquet(file, [(number, 1, DAY, "completed", None)], DELIVERED_COLUMNS["orders"])
+    monkeypatch.setitem(sizing.SMALL_SPLITS, "spark.sql.files.maxPartitionBytes", file.stat().st_size + 100)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield str(tmp_path / "landing")
+
+
+def test_a_stream_takes_landing_files_in_small_splits(spark, tmp_path, landing):
+    warehouse = Warehouse(spark, str(tmp_path))
+    start_raw_ingest(warehouse, landing, "orders").awaitTermination()
+    assert rows_of(warehouse.raw("orders"), "order_id") == [(0,), (1,), (2,)]
+    assert len(warehouse.raw("orders").inputFiles()) == 3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
