@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.sizing import in_small_splits
 from tallyhouse.sources.folders import Folder, dates_among
 from tallyhouse.sources.sinks import empty_dates, overwrite_dates, stored_dates
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
@@ -57,12 +58,20 @@ def with_lineage(files: DataFrame) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, landing_dir: str, entity: str, dates: Iterable[date] | None = None) -> DataFrame:
-    """The rows delivered on the dates, by default on all, with lineage."""
+    """The rows delivered on the dates, by default on all, with lineage.
+
+    A writing task sorts its rows by date, each with the path of its file, so it must not get many.
+    """
     folder = landing_folder(spark, landing_dir, entity)
     delivered = dates_among(folder.names())
     chosen = delivered if dates is None else delivered.intersection(dates)
-    reader = spark.read.schema(DELIVERED_COLUMNS[entity]).option("pathGlobFilter", DELIVERY_FILES)
-    return with_lineage(reader.parquet(*[folder.child(str(day)).path for day in sorted(chosen)]))
+    paths = [folder.child(str(day)).path for day in sorted(chosen)]
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.read.schema(DELIVERED_COLUMNS[entity]).option("pathGlobFilter", DELIVERY_FILES)
+        return with_lineage(reader.parquet(*paths))
+
+    return in_small_splits(spark, read)
 
 
 def _dates_not_loaded(table: Folder) -> set[date]:

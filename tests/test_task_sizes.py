@@ -11,7 +11,7 @@ from tallyhouse.plans import sizing
 from tallyhouse.session import settings
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
 from tallyhouse.streaming.raw_ingest import start_raw_ingest
-from tallyhouse.warehouse import marts
+from tallyhouse.warehouse import marts, raw
 from tallyhouse.warehouse.sales import line_sales
 from tallyhouse.warehouse.store import Staging, Warehouse
 from tests.support import final_plan, rows_of, shuffled_rows, write_parquet
@@ -90,3 +90,9 @@ def test_a_stream_takes_landing_files_in_small_splits(spark, tmp_path, landing):
     assert rows_of(warehouse.raw("orders"), "order_id") == [(0,), (1,), (2,)]
     assert len(warehouse.raw("orders").inputFiles()) == 3
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_load_takes_landing_files_in_small_splits(spark, tmp_path, landing):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert raw.ingest_new_dates(warehouse, landing, "orders") == raw.Load(frozenset({DAY}), 3)
+    assert len(warehouse.raw("orders").inputFiles()) == 3
