@@ -34,7 +34,7 @@ def line_sales(staging: Staging) -> DataFrame:
     orders = completed(staging.orders).select("order_id", "order_date", "customer_id")
     census = staging.census("order_items")
     return lookup_join(lines, orders, "order_id", spread_by="order_item_id", count_keys_in=census).select(
-        *orders.columns, "order_item_id", "product_id", "quantity", line_revenue().alias("revenue")
+        *orders.columns, "product_id", "quantity", line_revenue().alias("revenue")
     )
 
 

@@ -96,3 +96,7 @@ def test_a_load_takes_landing_files_in_small_splits(spark, tmp_path, landing):
     warehouse = Warehouse(spark, str(tmp_path))
     assert raw.ingest_new_dates(warehouse, landing, "orders") == raw.Load(frozenset({DAY}), 3)
     assert len(warehouse.raw("orders").inputFiles()) == 3
+
+
+def test_sold_lines_carry_only_what_is_summed_or_grouped(staging):
+    assert line_sales(staging).columns == ["order_id", "order_date", "customer_id", "product_id", "quantity", "revenue"]
