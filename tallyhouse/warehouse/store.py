@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import as_columns
 from tallyhouse.operators.skew import KeyCensus
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.folders import Folder, limit_listing_tasks
@@ -37,8 +38,13 @@ def _as_stored(table: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns({stamp: F.current_timestamp() for stamp in stamps} | month)
 
 
-def _months_of(rows: DataFrame) -> set[date]:
-    return {month for (month,) in rows.select(F.trunc("order_date", "month")).distinct().collect()}
+def _month_digests(rows: DataFrame) -> dict[date, list]:
+    """For each month, its row count and the sums of two 64-bit hashes of its rows, whatever their order."""
+    # A hash passes over nulls, so their places are hashed too.
+    values = [part for column in as_columns(rows.columns) for part in (column.isNull(), column)]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in range(2)]
+    months = rows.groupBy(F.trunc("order_date", "month")).agg(F.count("*"), *sums)
+    return {month: digest for month, *digest in months.collect()}
 
 
 class Staging:
@@ -110,20 +116,21 @@ class Warehouse:
     def restate(self, mart: str, rows: DataFrame) -> DataFrame:
         """Make a mart hold the rows, and return them as stored. A daily mart rewrites only the months that differ.
 
-        The comparison is with what is stored, so it also completes a restatement that was stopped halfway.
+        The comparison is with what is stored, so it also completes a restatement that was stopped halfway. Months
+        are compared by digests, so no row is shuffled for it.
         """
         folder = self.folder(PROD, mart)
         if mart not in DAILY_MARTS or not stored_dates(folder, ORDER_MONTH):
             return self.replace(PROD, mart, rows)
         rows = materialize(rows)
         stored = self.spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
-        unmatched = stored.unionByName(rows).groupBy(rows.columns).count().filter("count = 1")
-        changed, present = (_months_of(some) for some in (unmatched, rows))
+        held, present = _month_digests(stored), _month_digests(rows)
+        changed = {month for month in held | present if held.get(month) != present.get(month)}
         if not present:
             return self.replace(PROD, mart, rows)
         restated = _as_stored(mart, rows).filter(F.col(ORDER_MONTH).isin(*changed))
         overwrite_dates(clustered(restated, [ORDER_MONTH]), folder, ORDER_MONTH)
-        empty_dates(folder, ORDER_MONTH, changed - present)
+        empty_dates(folder, ORDER_MONTH, changed - present.keys())
         return self.read(PROD, mart).select(rows.columns)
 
     def raw(self, entity: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.plans import sizing
 from tallyhouse.session import settings
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
 from tallyhouse.streaming.raw_ingest import start_raw_ingest
-from tallyhouse.warehouse import marts, raw
+from tallyhouse.warehouse import marts, raw, store
 from tallyhouse.warehouse.sales import line_sales
 from tallyhouse.warehouse.store import Staging, Warehouse
 from tests.support import final_plan, rows_of, shuffled_rows, write_parquet
@@ -100,3 +100,14 @@ def test_a_load_takes_landing_files_in_small_splits(spark, tmp_path, landing):
 
 def test_sold_lines_carry_only_what_is_summed_or_grouped(staging):
     assert line_sales(staging).columns == ["order_id", "order_date", "customer_id", "product_id", "quantity", "revenue"]
+
+
+def test_month_digests_ignore_the_order_of_rows_but_not_a_moved_null_or_a_repeat(spark):
+    def digests(*rows: tuple) -> dict:
+        return store._month_digests(spark.createDataFrame(rows, "order_date date, orders long, items long"))
+
+    first, second = (DAY, 1, None), (DAY, 2, 3)
+    original = digests(first, second)
+    assert digests(second, first) == original
+    assert digests((DAY, None, 1), second) != original
+    assert digests(first, second, second) != original
