@@ -9,6 +9,11 @@ from tallyhouse.functions.columns import ColumnLike, Names, as_column, as_column
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top_rows_per_group
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.sizing import fits_broadcast, in_bounded_tasks
+
+# Repeated keys are marked in a bitmap of at most this many 64-bit words, however large the table is.
+_BITMAP_WORDS = 1 << 20
 
 
 def first_per_key(frame: DataFrame, keys: Names, order: Sequence[ColumnLike]) -> DataFrame:
@@ -38,6 +43,32 @@ def deduplicate(
     return first_per_key(frame, keys, [direction(as_column(name)) for name in others])
 
 
+def deduplicate_mostly_unique(frame: DataFrame, keys: Names, order: Sequence[str] = ()) -> DataFrame:
+    """The first rows that ``deduplicate`` keeps, for a stored table in which most keys come once.
+
+    Only the keys are shuffled to find the repeated ones, and each of those sets the bit of its hash in a bitmap. A row
+    whose bit is clear is the only one of its key, so it is neither sorted nor shuffled. All other rows are compared in
+    full: a key that merely shares a bit costs some work, but never a row.
+    """
+    if fits_broadcast(frame):
+        return deduplicate(frame, keys, order)
+    keys = as_names(keys)
+    key_hash = F.xxhash64(*as_columns(keys))
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, F.lit(64)).cast("int"))
+    bitmap = materialize(
+        in_bounded_tasks(frame.select(as_columns(keys)), frame.count(), *keys)
+        .groupBy(as_columns(keys))
+        .agg(F.count("*").alias("_copies"))
+        .filter(F.col("_copies") > 1)
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_bits"))
+    )
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    single, marked = (frame.join(F.broadcast(bitmap), is_marked, how) for how in ("anti", "semi"))
+    return single.unionByName(deduplicate(marked, keys, order))
+
+
 def surplus_copies(frame: DataFrame, keys: Names) -> DataFrame:
     """One row with ``surplus``, the number of rows beyond the first of each key."""
     counts = frame.groupBy(as_columns(as_names(keys))).agg(F.count("*").alias("_copies"))

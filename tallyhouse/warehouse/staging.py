@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.text import is_email, tidy_name
-from tallyhouse.operators.duplicates import deduplicate, first_per_key
+from tallyhouse.operators.duplicates import deduplicate, deduplicate_mostly_unique, first_per_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.concurrency import for_each
 from tallyhouse.plans.scratch import reusable
@@ -32,6 +32,9 @@ from tallyhouse.warehouse.store import Staging, Warehouse
 # The only columns that may be delivered as null, and what they then become.
 CUSTOMER_DEFAULTS = {"country": "Unknown", "customer_segment": "Standard"}
 
+# These entities record events, which are sent again only as an exception. A list such as the products comes whole.
+_EVENTS = ("orders", "order_items")
+
 
 def _value_check(entity: str, settings: Settings) -> tuple[str, Column]:
     """The fault of a row with bad values, and what the entity's values must satisfy."""
@@ -51,7 +54,8 @@ def _value_check(entity: str, settings: Settings) -> tuple[str, Column]:
 def _first_copies(raw: DataFrame, entity: str, settings: Settings) -> DataFrame:
     """Each id's earliest delivery; within one day, the row with the smallest values. Defaults have no say in that."""
     delivered = raw.drop(INGESTED_AT, SOURCE_FILE)
-    chosen = deduplicate(delivered, KEYS[entity], order=[PARTITION_DATE]).drop(PARTITION_DATE)
+    first_rows = deduplicate_mostly_unique if entity in _EVENTS else deduplicate
+    chosen = first_rows(delivered, KEYS[entity], order=[PARTITION_DATE]).drop(PARTITION_DATE)
     if entity != "order_items" or settings.default_discount is None:
         return chosen
     default = F.lit(settings.default_discount).cast(raw.schema["discount_percent"].dataType)
