@@ -16,7 +16,7 @@ from tallyhouse.sources.folders import Folder, dates_among
 from tallyhouse.sources.sinks import empty_dates, overwrite_dates, stored_dates
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
 from tallyhouse.warehouse.model import INGESTED_AT, PARTITION_DATE, RAW, SOURCE_FILE
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import CODEC, Warehouse
 
 DELIVERY_FILES = "*.parquet"
 STREAM_LOG = "_spark_metadata"
@@ -95,7 +95,7 @@ def _replace_dates(warehouse: Warehouse, landing_dir: str, entity: str, dates: s
     left_over = _dates_not_loaded(table) - dates
     _note_not_loaded(table, left_over | dates)
     observed = rows.observe(seen, F.collect_set(PARTITION_DATE).alias("dates"), F.count("*").alias("rows"))
-    overwrite_dates(observed, table, PARTITION_DATE)
+    overwrite_dates(observed, table, PARTITION_DATE, CODEC)
     load = Load(frozenset(seen.get["dates"]), seen.get["rows"])
 
     withdrawn = (dates - load.dates) & stored_dates(table, PARTITION_DATE)
