@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, Names, all_present, as_columns, as_names
 from tallyhouse.operators.skew import PIECES, KeyCensus, hot_keys, mark_hot
-from tallyhouse.plans.sizing import fits_broadcast
+from tallyhouse.plans.sizing import fits_broadcast, in_bounded_tasks
 
 LOOKUP_FORMS = ("inner", "left", "semi", "anti")
 MATCH_FORMS = (*LOOKUP_FORMS, "right", "full")
@@ -37,6 +37,15 @@ def _every_piece(pieces: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(pieces, F.lit(1)) - 1))
 
 
+def _bounded_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, rows: int) -> DataFrame:
+    """Join up to that many facts, in tasks that grow in number and not in size. Each side is shuffled once."""
+    facts, dimension = (in_bounded_tasks(side, rows, *keys) for side in (facts, dimension))
+    if how == "semi":
+        # Spark would move a semi join ahead of the dealing, and so shuffle the facts twice.
+        return facts.join(dimension.select(as_columns(keys)).distinct(), keys)
+    return facts.join(dimension, keys, how)
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -55,12 +64,14 @@ def lookup_join(
 
     ``spread_by``, such as an id, tells a hot key's rows apart; without it, all their columns are hashed.
     ``count_keys_in`` names a frame with the same hot keys that is cheaper to scan than the facts, or its census.
+    A census also bounds the number of facts, by which a shuffled join of any form but ``anti`` sizes its tasks.
     ``strategy`` insists on a shuffled join, by sorting (``merge``) or without (``shuffle_hash``).
     """
     _require("form", how, LOOKUP_FORMS)
     keys = as_names(keys)
     hot = None
-    if strategy or not (fits_broadcast(dimension) or fits_broadcast(facts)):
+    is_shuffled = strategy or not (fits_broadcast(dimension) or fits_broadcast(facts))
+    if is_shuffled:
         counted = facts if count_keys_in is None else count_keys_in
         hot = counted.hot_keys(keys) if isinstance(counted, KeyCensus) else hot_keys(counted, keys)
 
@@ -78,6 +89,8 @@ def lookup_join(
     if strategy:
         _require("strategy", strategy, SHUFFLE_STRATEGIES)
         dimension = dimension.hint(strategy)
+    if is_shuffled and isinstance(count_keys_in, KeyCensus) and how != "anti":
+        return _bounded_join(facts, dimension, [*keys, *helpers], how, count_keys_in.rows).drop(*helpers)
     return facts.join(dimension, [*keys, *helpers], how).drop(*helpers)
 
 

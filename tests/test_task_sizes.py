@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import products
+from tallyhouse.operators.joins import LOOKUP_FORMS, lookup_join
+from tallyhouse.operators.skew import KeyCensus
 from tallyhouse.plans import sizing
 from tallyhouse.session import settings
 from tallyhouse.sources.tables import DELIVERED_COLUMNS
@@ -73,6 +75,23 @@ def test_category_results_count_customers_and_products_once_over_all_tasks(stagi
     assert rows_of(results) == [("Home", 2, 2.0, 1000, 5, 2, 3000, 6000, 50.0)]
 
 
+def test_lines_meet_their_orders_in_bounded_tasks_after_one_shuffle(staging, as_if_large):
+    lines = line_sales(staging)
+    assert is_dealt_by_rows(lines)
+    assert sorted(shuffled_rows(lines)) == [LINES // 3, LINES]
+
+
+@pytest.mark.parametrize("how", LOOKUP_FORMS)
+def test_a_join_sized_by_a_census_keeps_its_rows_with_hot_repeated_and_null_keys(spark, monkeypatch, as_if_large, how):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", LINES // TASKS)
+    facts = spark.range(LINES, numPartitions=2).selectExpr("IF(id % 2 = 0, 0, NULLIF(id % 99, 7)) key", "id")
+    dimension = spark.range(60, numPartitions=2).selectExpr("NULLIF(id % 50, 3) key", "id label")
+    joined = lookup_join(facts, dimension, "key", how, count_keys_in=KeyCensus(facts))
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
+    assert is_dealt_by_rows(joined) == (how != "anti")
+    assert len(shuffled_rows(joined)) == 2
+
+
 @pytest.fixture
 def landing(spark, tmp_path, monkeypatch) -> Iterator[str]:
     """Three files of one day. Each fills a small split, and the session itself would give all to one task."""
